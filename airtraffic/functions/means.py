@@ -5,13 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airtraffic.functions.columns import is_finite, total
 from airtraffic.schemas import Columns
 
 MILLION = 1_000_000
-INFINITY = float("inf")
 # Larger values are added as doubles, so that no garbage reading can overflow the integer sums.
-EXACT_BELOW = 1e9
+EXACT_BELOW = 1_000_000_000
 
 _PART_TYPES = {
     "count": "bigint",
@@ -39,33 +37,37 @@ class ExactMean:
     def part_columns(self) -> Columns:
         return {f"{self.column}_{part}": kind for part, kind in _PART_TYPES.items()}
 
-    def parts(self, weight: Column) -> list[Column]:
-        """The aggregates that fill `part_columns`. A row of weight -1 takes back an earlier row."""
-        value = F.col(self.column)
-        exact = F.when(F.abs(value) < EXACT_BELOW, value)
+    def parts(self, sign: str | None = None) -> list[Column]:
+        """The aggregates that fill `part_columns`. A row whose `sign` column is -1 takes back an earlier row."""
+        value = self.column
+        is_exact = f"abs({value}) < {EXACT_BELOW}"
         terms = {
-            "count": value.isNotNull(),
-            "units": F.rint(exact),
-            "millionths": F.rint((exact - F.rint(exact)) * MILLION),
-            "outsized": F.when(exact.isNull() & is_finite(value), value),
-            "above_all": F.isnan(value) | (value == INFINITY),
-            "below_all": F.isnan(value) | (value == -INFINITY),
+            "count": f"{value} IS NOT NULL",
+            "units": f"IF({is_exact}, rint({value}), 0)",
+            "millionths": f"IF({is_exact}, rint(({value} - rint({value})) * {MILLION}), 0)",
+            "outsized": f"IF(NOT {is_exact} AND abs({value}) < double('inf'), {value}, 0)",
+            "above_all": f"isnan({value}) OR {value} = double('inf')",
+            "below_all": f"isnan({value}) OR {value} = double('-inf')",
         }
         return [
-            total(terms[part].cast(kind) * weight).alias(f"{self.column}_{part}") for part, kind in _PART_TYPES.items()
+            F.expr(f"coalesce(sum(CAST({terms[part]} AS {kind}) * {sign or 1}), 0)").alias(f"{value}_{part}")
+            for part, kind in _PART_TYPES.items()
         ]
 
     def result(self) -> Column:
         """The mean, from `part_columns`; null without values."""
-        count, units, millionths, outsized, above_all, below_all = map(F.col, self.part_columns)
-        exact_sum = units.cast("decimal(19)") * MILLION + millionths
-        per_step = count.cast("decimal(19)") * (MILLION // 10**self.digits)
-        steps = F.call_function("div", 2 * F.abs(exact_sum) + per_step, 2 * per_step)
-        return (
-            F.when(count == 0, None)
-            .when((above_all > 0) & (below_all > 0), float("nan"))
-            .when(above_all > 0, INFINITY)
-            .when(below_all > 0, -INFINITY)
-            .when(outsized != 0, F.round((outsized + units + millionths / MILLION) / count, self.digits))
-            .otherwise(F.when(exact_sum < 0, -steps).otherwise(steps) / 10**self.digits)
+        count, units, millionths, outsized, above_all, below_all = self.part_columns
+        exact_sum = f"(CAST({units} AS decimal(19)) * {MILLION} + {millionths})"
+        per_step = f"(CAST({count} AS decimal(19)) * {MILLION // 10**self.digits})"
+        steps = f"((2 * abs({exact_sum}) + {per_step}) DIV (2 * {per_step}))"
+        return F.expr(
+            f"""
+            CASE WHEN {count} = 0 THEN NULL
+                 WHEN {above_all} > 0 AND {below_all} > 0 THEN double('nan')
+                 WHEN {above_all} > 0 THEN double('inf')
+                 WHEN {below_all} > 0 THEN double('-inf')
+                 WHEN {outsized} != 0 THEN round(({outsized} + {exact_sum} / {MILLION}) / {count}, {self.digits})
+                 ELSE IF({exact_sum} < 0, -{steps}, {steps}) / {10**self.digits}
+            END
+            """
         )

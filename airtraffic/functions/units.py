@@ -12,9 +12,18 @@ KMH_PER_METRE_PER_SECOND = 3.6
 
 def altitude_ft(metres: ColumnOrName) -> Column:
     """Whole feet, as a double."""
-    return F.round(as_column(metres) * FEET_PER_METRE)
+    return rounded(as_column(metres) * FEET_PER_METRE, 0)
 
 
 def velocity_kmh(metres_per_second: ColumnOrName) -> Column:
     """Kilometres per hour with one decimal."""
-    return F.round(as_column(metres_per_second) * KMH_PER_METRE_PER_SECOND, 1)
+    return rounded(as_column(metres_per_second) * KMH_PER_METRE_PER_SECOND, 1)
+
+
+def rounded(value: Column, digits: int) -> Column:
+    """The result of `F.round`, whose slow detour through decimal text is taken only by values next to a half."""
+    scaled = value * 10**digits
+    nearest = F.rint(scaled)
+    is_clear = (F.abs(scaled - nearest) < 0.499) & (F.abs(scaled) < 1e12)
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(is_clear, nearest / 10**digits + 0.0).otherwise(F.round(value, digits))

@@ -8,7 +8,7 @@ from airtraffic.functions.callsigns import operator_code
 from airtraffic.functions.clock import HOUR, from_epoch, period, utc_date
 from airtraffic.functions.columns import total
 from airtraffic.operators.clean import airborne_only
-from airtraffic.operators.relational import join_with_nulls
+from airtraffic.operators.relational import join_with_nulls, with_costly_columns
 from airtraffic.operators.timeline import as_series, in_slice, sliced
 from airtraffic.sources.scratch import materialize_and_measure
 
@@ -137,10 +137,10 @@ def top_operators(silver: DataFrame, places: int = 3) -> DataFrame:
     Three letters allow 17,576 codes, which bounds the rows that are ranked per country.
     """
     operators = (
-        airborne_only(silver)
-        .groupBy("origin_country", operator_code("callsign").alias("operator_code"))
-        .agg(F.count("*").alias("flights"), F.count_distinct("icao24").alias("aircraft"))
+        with_costly_columns(airborne_only(silver), {"operator_code": operator_code("callsign")})
         .where(F.isnotnull("operator_code"))
+        .groupBy("origin_country", "operator_code")
+        .agg(F.count("*").alias("flights"), F.count_distinct("icao24").alias("aircraft"))
     )
     country = Window.partitionBy("origin_country")
     ranked = operators.select(

@@ -11,6 +11,9 @@ from airtraffic.functions.geo import NORTH_AMERICA, BoundingBox, position
 from airtraffic.operators.relational import first_per_key
 from airtraffic.schemas import CONTACT
 
+# A contact's key with the time first, so that deduplicated rows reach their files in time order.
+CONTACT_BY_TIME = ("event_time", "icao24")
+
 
 def valid_rows(bronze: DataFrame) -> DataFrame:
     return bronze.where(validity.is_valid())
@@ -55,7 +58,7 @@ def survivor_order() -> list[Column]:
 
 
 def dedup_contacts(reports: DataFrame) -> DataFrame:
-    return first_per_key(reports, CONTACT, survivor_order())
+    return first_per_key(reports, CONTACT_BY_TIME, survivor_order())
 
 
 def build_silver(bronze: DataFrame) -> DataFrame:
@@ -66,8 +69,10 @@ def build_silver(bronze: DataFrame) -> DataFrame:
 def silver_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """What merging `incoming` into `stored` changes: rows to add have `sign` 1, rows that they replace have -1.
 
-    Both inputs hold one row per contact. A tie goes to the stored row, so merging the same rows again gives nothing.
+    `stored` holds one row per contact, `incoming` any number. A tie goes to the stored row, so merging the same rows
+    again gives nothing. One shuffle is enough, and no task sends it more than two rows of a contact.
     """
-    contenders = stored.withColumn("sign", F.lit(-1)).unionByName(incoming.withColumn("sign", F.lit(1)))
-    wins = F.row_number().over(Window.partitionBy(*CONTACT).orderBy(*survivor_order(), "sign")) == 1
+    both = stored.withColumn("sign", F.lit(-1)).unionByName(incoming.withColumn("sign", F.lit(1)))
+    contenders = first_per_key(both, CONTACT_BY_TIME, [F.asc("sign"), *survivor_order()], count=2)
+    wins = F.row_number().over(Window.partitionBy(*CONTACT_BY_TIME).orderBy(*survivor_order(), "sign")) == 1
     return contenders.withColumn("wins", wins).where(F.col("wins") == (F.col("sign") == 1)).drop("wins")

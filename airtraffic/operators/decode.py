@@ -13,11 +13,11 @@ makes these functions fail. What cannot be loaded gets a `reason` instead:
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtraffic import schemas
-from airtraffic.functions.columns import ColumnOrName
+from airtraffic.operators.relational import with_costly_columns
 
 HTTP_OK = 200
 
@@ -30,6 +30,15 @@ FITTING_TYPES = {
     "array<bigint>": ("VOID", "ARRAY<BIGINT>", "ARRAY<VOID>"),
 }
 
+# Tests of a state's `elements`, which are null if the state is no list. A decimal's precision is ignored.
+_IS_SHORT = f"coalesce(array_size(elements), 0) < {len(schemas.STATE)}"
+_MISFITS = " ".join(
+    f"WHEN substring_index(schema_of_variant(get(elements, {position})), '(', 1) NOT IN {FITTING_TYPES[kind]} "
+    f"THEN {position}"
+    for position, kind in enumerate(schemas.STATE.values())
+)
+_FIRST_MISFIT = f"CASE WHEN {_IS_SHORT} THEN NULL {_MISFITS} END"
+
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add `reason` and, for accepted responses only, `snapshot_time`, `states` and `state_count`."""
@@ -42,25 +51,23 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
     one_object = F.try_variant_get("body", "$[1]", "bigint").eqNullSafe(seal) & F.col("payload").rlike(r"^\s*\{")
     states_no_list = F.isnull("states") & F.try_variant_get("body", "$[0].states", "string").isNotNull()
+    time = F.try_variant_get("body", "$[0].time", "variant")
     reason = (
         F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "http_error")
         .when(~one_object | states_no_list, "bad_payload")
-        .when(~_type_at("body", "$[0].time").eqNullSafe("BIGINT"), "no_time")
+        .when(~F.schema_of_variant(time).eqNullSafe("BIGINT"), "no_time")
     )
-    accepted = F.isnull("reason")
-    contents = {
-        "snapshot_time": F.when(accepted, F.try_variant_get("body", "$[0].time", "bigint")),
-        "states": F.when(accepted, F.col("states")),
-        "state_count": F.when(accepted, F.zeroifnull(F.array_size("states")).cast("bigint")),
+    findings = {
+        "reason": reason,
+        "snapshot_time": time.try_cast("bigint"),
+        "state_count": F.zeroifnull(F.array_size("states")).cast("bigint"),
     }
-    return parsed.withColumn("reason", reason).withColumns(contents).drop("body")
+    return _without_rejected_contents(with_costly_columns(parsed, findings).drop("body"))
 
 
 def accepted_snapshots(responses: DataFrame) -> DataFrame:
     """The responses that `parse_responses` accepts."""
-    # A `where` would be pushed below the projection and parse the body again for each test in `reason`.
-    once_if_accepted = F.explode(F.when(F.isnull("reason"), F.array(F.lit(True))))
-    return parse_responses(responses).withColumn("accepted", once_if_accepted).drop("accepted", "reason")
+    return parse_responses(responses).where(F.isnull("reason")).drop("reason")
 
 
 def snapshot_sizes(responses: DataFrame) -> DataFrame:
@@ -81,14 +88,17 @@ def examine_states(parsed: DataFrame) -> DataFrame:
         "raw_text",
         F.posexplode_outer("states").alias("state_index", "state"),
     )
-    rows = rows.withColumn("bad_position", F.when(_is_complete("state"), _first_misfit("state")))
+    rows = with_costly_columns(
+        rows.withColumn("elements", F.col("state").try_cast("array<variant>")),
+        {"is_short": F.expr(_IS_SHORT), "bad_position": F.expr(_FIRST_MISFIT)},
+    )
     reason = (
         F.when(F.isnull("state_index"), F.col("reason"))
-        .when(~_is_complete("state"), "short_state")
+        .when(F.col("is_short"), "short_state")
         .when(F.isnotnull("bad_position"), "bad_type")
     )
     raw_text = F.when(F.isnotnull("reason"), F.coalesce("raw_text", F.to_json("state")))
-    return rows.withColumn("reason", reason).withColumn("raw_text", raw_text)
+    return rows.withColumn("reason", reason).withColumn("raw_text", raw_text).drop("state", "is_short")
 
 
 def explode_states(parsed: DataFrame) -> DataFrame:
@@ -98,12 +108,12 @@ def explode_states(parsed: DataFrame) -> DataFrame:
 
 def decode_states(examined: DataFrame) -> DataFrame:
     """Name and type the elements of each well-formed state. Elements after the last column are ignored."""
-    fields = [
-        F.try_variant_get("state", f"$[{position}]", kind).alias(name)
+    fields = (
+        f"try_cast(get(elements, {position}) AS {kind}) AS {name}"
         for position, (name, kind) in enumerate(schemas.STATE.items())
-    ]
+    )
     well_formed = examined.where(F.isnotnull("state_index") & F.isnull("reason"))
-    return well_formed.select("response_id", "state_index", *fields, "snapshot_time", "fetched_at")
+    return well_formed.selectExpr("response_id", "state_index", *fields, "snapshot_time", "fetched_at")
 
 
 def stamp_ingestion(decoded: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
@@ -125,10 +135,10 @@ def rejects(responses: DataFrame) -> DataFrame:
 
 def all_or_nothing(parsed: DataFrame) -> DataFrame:
     """Also reject, as `bad_state`, each parsed response that holds a malformed state."""
-    spoiled = F.exists("states", lambda state: ~_is_complete(state) | _first_misfit(state).isNotNull())
-    judged = parsed.withColumn("reason", F.when(spoiled, "bad_state").otherwise(F.col("reason")))
-    contents = ("snapshot_time", "states", "state_count")
-    return judged.withColumns({name: F.when(F.isnull("reason"), F.col(name)) for name in contents})
+    as_lists = "transform(states, state -> try_cast(state AS array<variant>))"
+    spoiled = F.expr(f"exists({as_lists}, elements -> {_IS_SHORT} OR {_FIRST_MISFIT} IS NOT NULL)")
+    reason = F.when(spoiled, "bad_state").otherwise(F.col("reason"))
+    return _without_rejected_contents(parsed.withColumn("reason", reason))
 
 
 def strict_outcomes(responses: DataFrame) -> DataFrame:
@@ -141,18 +151,6 @@ def strict_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
-def _type_at(value: ColumnOrName, path: str) -> Column:
-    """The variant type at a path, without a decimal's precision; null if there is nothing."""
-    return F.substring_index(F.schema_of_variant(F.try_variant_get(value, path, "variant")), "(", 1)
-
-
-def _is_complete(state: ColumnOrName) -> Column:
-    return F.try_variant_get(state, f"$[{len(schemas.STATE) - 1}]", "variant").isNotNull()
-
-
-def _first_misfit(state: ColumnOrName) -> Column:
-    misfits = (
-        F.when(~_type_at(state, f"$[{position}]").isin(*FITTING_TYPES[kind]), position)
-        for position, kind in enumerate(schemas.STATE.values())
-    )
-    return F.coalesce(*misfits)
+def _without_rejected_contents(parsed: DataFrame) -> DataFrame:
+    contents = ("snapshot_time", "states", "state_count")
+    return parsed.withColumns({name: F.when(F.isnull("reason"), F.col(name)) for name in contents})

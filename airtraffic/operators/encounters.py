@@ -1,11 +1,14 @@
 """Aircraft that come close to each other: a distance self-join on a grid.
 
+Reports at exactly the same position and altitude, such as a default that many transponders send, are first merged
+into one weighted spot. Their pairs are counted by multiplication and never listed.
+
 The grid has three axes through the Earth, so that poles and the 180th meridian need no special care, and one for
-altitude. A report is also entered in the next cell up on each axis where it lies within reach of that cell. Two
-close reports then always share a cell, and exactly one in which they are not both visitors along the same axis.
+altitude. A spot is also entered in the next cell up on each axis where it lies within reach of that cell. Two close
+spots then always share a cell, and exactly one in which they are not both visitors along the same axis.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtraffic.functions.columns import is_finite, sum_of
@@ -14,66 +17,104 @@ from airtraffic.operators.clean import airborne_only
 from airtraffic.operators.relational import broadcast_if_small
 from airtraffic.sources.scratch import materialize_and_measure
 
+PLACE = ("latitude", "longitude", "altitude_ft")
+SPOT = (*PLACE, "snapshot_ts")
 # The side of a cell, in multiples of the separation. Larger cells mean fewer copies and more comparisons.
 CELL_SIDE = 4
-BLOCK_ROWS = 500
+# Cell numbers wrap after this many per axis, so that four fit into one key. Cells that share it are far apart.
+CELLS_PER_AXIS = 2**15
+BLOCK_SPOTS = 500
 
 
-def close_pairs(
-    silver: DataFrame, radius_km: float = 9.26, height_ft: float = 1000.0, block_rows: int = BLOCK_ROWS
+def close_encounters(
+    silver: DataFrame, radius_km: float = 9.26, height_ft: float = 1000.0, block_spots: int = BLOCK_SPOTS
 ) -> DataFrame:
-    """Each pair of airborne reports of different addresses in one snapshot that are closer than both limits, once.
+    """Per snapshot: the pairs of airborne reports closer than both limits, their aircraft and their least distance.
+
+    Pairs of one address do not count. They are found by the same join, in which the reports of an address that
+    occurs several times in a snapshot take part a second time under that `owner`, and are subtracted.
+    """
+    reports = airborne_only(silver).where(is_finite("altitude_ft")).select(*SPOT, "icao24")
+    spots, found = materialize_and_measure(_spots(reports), shared=F.count_if(F.isnull("sole_address")))
+    a, b = F.col("a"), F.col("b")
+    two_addresses = F.coalesce(a.sole_address != b.sole_address, F.lit(True))
+    partners = F.when(_place(a) == _place(b), b.reports - 1).otherwise(b.reports)
+    ends = _close_spots(spots, radius_km, height_ft, block_spots).where(partners > 0).select(
+        a.snapshot_ts.alias("snapshot_ts"),
+        F.when(two_addresses, a.sole_address).alias("icao24"),
+        F.when(two_addresses, F.col("distance_km")).alias("distance_km"),
+        (F.when(a.owner.isNull(), 1).otherwise(-1) * a.reports * partners).alias("pair_ends"),
+    )
+    # Addresses that share a spot are close to each other, whatever else is near.
+    shared = broadcast_if_small(spots.where(F.isnull("sole_address")).select(*SPOT), found["shared"])
+    sharers = reports.join(shared, list(SPOT), "left_semi").select("snapshot_ts", "icao24")
+    return (
+        ends.unionByName(sharers, allowMissingColumns=True)
+        .groupBy("snapshot_ts")
+        .agg(
+            F.expr("sum(pair_ends) DIV 2").alias("pairs"),
+            F.count_distinct("icao24").alias("aircraft"),
+            F.min("distance_km").alias("nearest_km"),
+        )
+        .where(F.col("pairs") > 0)
+    )
+
 
-    A cell with more than `block_rows` reports is split into blocks of about that size, and each combination of two
+def _spots(reports: DataFrame) -> DataFrame:
+    """One row per spot and `owner`, null for everyone, with its `reports` and its address if it has only one."""
+    sender = ["snapshot_ts", "icao24"]
+    repeated = reports.groupBy(*sender).count().where(F.col("count") > 1)
+    owned = reports.join(repeated, sender, "left_semi").withColumn("owner", F.col("icao24"))
+    sole_address = F.when(F.min("icao24") == F.max("icao24"), F.min("icao24"))
+    return (
+        reports.unionByName(owned, allowMissingColumns=True)
+        .groupBy(*SPOT, "owner")
+        .agg(F.count("*").alias("reports"), sole_address.alias("sole_address"))
+    )
+
+
+def _close_spots(spots: DataFrame, radius_km: float, height_ft: float, block_spots: int) -> DataFrame:
+    """Each spot `a` with each close spot `b` of its snapshot and owner, itself included, and their `distance_km`.
+
+    A cell with more than `block_spots` spots is split into blocks of about that size, and each combination of two
     blocks is a join key of its own, so no task is left with the comparisons of a crowded cell.
     """
-    reports = airborne_only(silver).where(is_finite("altitude_ft"))
-    entries = _grid_entries(reports, {"x": radius_km, "y": radius_km, "z": radius_km, "altitude_ft": height_ft})
+    entries = _grid_entries(spots, {"x": radius_km, "y": radius_km, "z": radius_km, "altitude_ft": height_ft})
     crowded, size = materialize_and_measure(
-        entries.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks")).where(F.col("blocks") > 1),
+        entries.groupBy("cell").agg(F.ceil(F.count("*") / block_spots).alias("blocks")).where(F.col("blocks") > 1),
         cells=F.count("*"),
     )
     blocks = F.coalesce("blocks", F.lit(1))
-    report = F.struct("snapshot_ts", "icao24", "latitude", "longitude", "altitude_ft", "visiting", "block")
+    combination = F.xxhash64(F.least("block", "partner"), F.greatest("block", "partner"))
     placed = (
         entries.join(broadcast_if_small(crowded, size["cells"]), "cell", "left")
-        .withColumn("block", F.pmod(F.xxhash64("icao24", "event_time"), blocks))
+        .withColumn("block", F.pmod(F.xxhash64(*PLACE), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("cell", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"), report)
+        .select(F.col("cell").bitwiseXOR(combination), F.struct(*spots.columns, "visiting", "block", "partner"))
     )
-    key = ["cell", "low", "high"]
     a, b = F.col("a"), F.col("b")
-    candidates = placed.toDF(*key, "a").join(placed.toDF(*key, "b").hint("merge"), key).where(
-        (a.visiting.bitwiseAND(b.visiting) == 0)
-        & (a.block + b.block == F.col("low") + F.col("high"))
-        & (F.abs(a.altitude_ft - b.altitude_ft) < height_ft)
-        & (a.icao24 < b.icao24)
+    neighbours = placed.toDF("key", "a").join(placed.toDF("key", "b").hint("merge"), "key")
+    return (
+        neighbours.where((a.snapshot_ts == b.snapshot_ts) & a.owner.eqNullSafe(b.owner))
+        .where((a.block == b.partner) & (a.partner == b.block) & (a.visiting.bitwiseAND(b.visiting) == 0))
+        .where(F.abs(a.altitude_ft - b.altitude_ft) < height_ft)
+        .withColumn("distance_km", distance_km(position("a"), position("b")))
+        .where(F.col("distance_km") < radius_km)
     )
-    return candidates.select(
-        a.snapshot_ts.alias("snapshot_ts"),
-        a.icao24.alias("icao24"),
-        b.icao24.alias("other_icao24"),
-        distance_km(position("a"), position("b")).alias("distance_km"),
-    ).where(F.col("distance_km") < radius_km)
 
 
-def _grid_entries(reports: DataFrame, reach: dict[str, float]) -> DataFrame:
-    """Each report once per `cell` that it is entered in. `visiting` has a bit for each axis along which it moved up."""
-    entries = reports.withColumns(dict(zip("xyz", to_cartesian(position()))))
-    visiting = []
-    for bit, (axis, distance) in enumerate(reach.items()):
+def _grid_entries(spots: DataFrame, reach: dict[str, float]) -> DataFrame:
+    """Each spot once per `cell` that it is entered in. `visiting` has a bit for each axis along which it moved up."""
+    entries = spots.withColumns(dict(zip("xyz", to_cartesian(position()))))
+    cell, visiting = [], []
+    for number, (axis, distance) in enumerate(reach.items()):
         home, farthest = (F.floor((F.col(axis) + offset) / (CELL_SIDE * distance)) for offset in (0, distance))
         entries = entries.withColumn(f"{axis}_cell", F.explode(F.sequence(home, farthest)))
-        visiting.append((F.col(f"{axis}_cell") - home) * 2**bit)
-    cell = F.struct("snapshot_ts", *(f"{axis}_cell" for axis in reach))
-    return entries.withColumns({"cell": cell, "visiting": sum_of(visiting)})
-
-
-def close_encounters(pairs: DataFrame) -> DataFrame:
-    """Per snapshot, the number of `close_pairs`, the aircraft in them and their least distance."""
-    members = pairs.select("snapshot_ts", "distance_km", F.explode(F.array("icao24", "other_icao24")).alias("member"))
-    return members.groupBy("snapshot_ts").agg(
-        (F.count("*") / 2).cast("bigint").alias("pairs"),
-        F.count_distinct("member").alias("aircraft"),
-        F.min("distance_km").alias("nearest_km"),
-    )
+        cell.append(F.pmod(f"{axis}_cell", F.lit(CELLS_PER_AXIS)) * CELLS_PER_AXIS**number)
+        visiting.append((F.col(f"{axis}_cell") - home) * 2**number)
+    own_grid = F.xxhash64("snapshot_ts", "owner")
+    return entries.withColumns({"cell": sum_of(cell).bitwiseXOR(own_grid), "visiting": sum_of(visiting)})
+
+
+def _place(spot: Column) -> Column:
+    return F.struct(*(spot[name] for name in PLACE))

@@ -66,7 +66,7 @@ def feed_freshness(bronze: DataFrame, late_after: int = 600) -> DataFrame:
 
     The percentiles are read off a histogram of whole seconds, so the rows themselves are never sorted.
     """
-    delay = to_epoch("ingested_at") - F.col("snapshot_time")
+    delay = F.try_subtract(to_epoch("ingested_at"), "snapshot_time")
     histogram = bronze.groupBy(
         period_start("snapshot_time", HOUR).alias("hour_start"),
         F.try_subtract("snapshot_time", "last_contact").alias("age"),

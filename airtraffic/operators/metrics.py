@@ -18,8 +18,7 @@ MEAN_VELOCITY = ExactMean("velocity_kmh", digits=1)
 
 def country_sums(silver: DataFrame, sign: str | None = None) -> DataFrame:
     """Per country, the sums over airborne reports from which `country_means` follows."""
-    weight = _weight(sign)
-    sums = [total(weight).alias("flights"), *MEAN_ALTITUDE.parts(weight), *MEAN_VELOCITY.parts(weight)]
+    sums = [total(_weight(sign)).alias("flights"), *MEAN_ALTITUDE.parts(sign), *MEAN_VELOCITY.parts(sign)]
     return airborne_only(silver).groupBy("origin_country").agg(*sums)
 
 

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtraffic import schemas
@@ -10,6 +10,8 @@ from airtraffic.functions.clock import from_epoch, utc_date
 from airtraffic.functions.columns import any_of, total
 from airtraffic.functions.validity import RULES, is_valid, rejection_reason
 from airtraffic.operators.clean import valid_rows
+from airtraffic.operators.relational import possible_matches
+from airtraffic.sources.scratch import materialize_and_measure
 
 RAW_CONTACT = ("icao24", "last_contact")
 # Copies of a contact conflict if they differ in one of these.
@@ -26,9 +28,21 @@ def bronze_profile(bronze: DataFrame) -> DataFrame:
 
 
 def newest_rows(rows: DataFrame, time: str, count: int = 20) -> DataFrame:
-    """The newest rows by `time`, null times last. The other columns break ties, so every run shows the same rows."""
-    tie_breakers = (F.asc_nulls_last(name) for name in rows.columns if name != time)
-    return rows.orderBy(F.desc_nulls_last(time), *tie_breakers).limit(count)
+    """The newest rows by `time`, null times last. The other columns break ties, so every run shows the same rows.
+
+    The time column alone is searched first. Whole rows are then read only from the files that reach that time.
+    """
+    times = rows.select(time).dropna().orderBy(F.desc(time)).limit(count)
+    found, oldest = times.agg(F.count("*"), F.unix_micros(F.min(time))).first()
+    recent = rows.where(F.col(time) >= F.timestamp_micros(F.lit(oldest))) if found == count else rows
+
+    def ascending(name: str, kind: str) -> Column:
+        if kind.startswith("array"):
+            return F.transform(name, lambda element: F.struct(element.isNull(), element)).asc_nulls_last()
+        return F.asc_nulls_last(name)
+
+    tie_breakers = (ascending(name, kind) for name, kind in rows.dtypes if name != time)
+    return recent.orderBy(F.desc_nulls_last(time), *tie_breakers).limit(count)
 
 
 def rule_counts(bronze: DataFrame) -> DataFrame:
@@ -103,26 +117,24 @@ def column_completeness(bronze: DataFrame) -> DataFrame:
 def duplicate_contacts(bronze: DataFrame) -> DataFrame:
     """The contacts with several valid rows, where their copies came from, and whether they disagree.
 
-    Copies are counted per load first, so however often a contact is repeated, its window holds one row per load.
+    Most contacts have one copy. They are sorted out by their key alone, before anything else is gathered.
     """
-    per_load = (
-        valid_rows(bronze)
-        .groupBy(*RAW_CONTACT, "snapshot_time", "ingested_at")
+    rows = valid_rows(bronze)
+    repeated, found = materialize_and_measure(
+        rows.groupBy(*RAW_CONTACT).count().where(F.col("count") > 1), contacts=F.count("*")
+    )
+    return (
+        possible_matches(rows, repeated, RAW_CONTACT, found["contacts"])
+        .groupBy(*RAW_CONTACT)
         .agg(
             F.count("*").alias("copies"),
+            F.count_distinct("snapshot_time").alias("snapshots"),
+            F.count_distinct("ingested_at").alias("loads"),
+            F.min("snapshot_time").alias("first_snapshot"),
+            F.max("snapshot_time").alias("last_snapshot"),
             _readings_differ().alias("conflicting"),
-            *(F.min(name).alias(name) for name in COMPARED_READINGS),
         )
-    )
-    all_copies = F.sum("copies").over(Window.partitionBy(*RAW_CONTACT))
-    repeated = per_load.withColumn("all_copies", all_copies).where(F.col("all_copies") > 1)
-    return repeated.groupBy(*RAW_CONTACT).agg(
-        F.sum("copies").alias("copies"),
-        F.array_size(F.collect_set("snapshot_time")).cast("bigint").alias("snapshots"),
-        F.array_size(F.collect_set("ingested_at")).cast("bigint").alias("loads"),
-        F.min("snapshot_time").alias("first_snapshot"),
-        F.max("snapshot_time").alias("last_snapshot"),
-        (F.bool_or("conflicting") | _readings_differ()).alias("conflicting"),
+        .where(F.col("copies") > 1)
     )
 
 
@@ -136,15 +148,19 @@ def _readings_differ() -> Column:
 
 def snapshot_undercount(bronze: DataFrame) -> DataFrame:
     """Per snapshot, the contacts that it saw against those that Gold counts for it because it saw them first."""
-    sightings = valid_rows(bronze).select(*RAW_CONTACT, "snapshot_time").distinct()
-    is_first = F.row_number().over(Window.partitionBy(*RAW_CONTACT).orderBy("snapshot_time")) == 1
-    counts = (
-        sightings.withColumn("is_first", is_first)
-        .groupBy(from_epoch("snapshot_time").alias("snapshot_ts"))
-        .agg(
-            F.count_distinct("icao24").alias("aircraft_seen"),
-            F.count("*").alias("contacts_seen"),
-            F.count_if("is_first").alias("contacts_counted"),
-        )
+    rows = valid_rows(bronze)
+    seen = (
+        rows.select("snapshot_time", *RAW_CONTACT)
+        .distinct()
+        .groupBy("snapshot_time")
+        .agg(F.count_distinct("icao24").alias("aircraft_seen"), F.count("*").alias("contacts_seen"))
+    )
+    first_sightings = rows.groupBy(*RAW_CONTACT).agg(F.min("snapshot_time").alias("snapshot_time"))
+    counted = F.zeroifnull("count")
+    return seen.join(first_sightings.groupBy("snapshot_time").count(), "snapshot_time", "left").select(
+        from_epoch("snapshot_time").alias("snapshot_ts"),
+        "aircraft_seen",
+        "contacts_seen",
+        counted.alias("contacts_counted"),
+        (F.col("contacts_seen") - counted).alias("carried_over"),
     )
-    return counts.withColumn("carried_over", F.col("contacts_seen") - F.col("contacts_counted"))

@@ -1,23 +1,24 @@
 """Relational building blocks that several operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtraffic.functions.columns import all_of
 
-# At up to a hundred bytes a row, a broadcast of this many rows stays near 20 MB.
+# Both limits keep a broadcast to a few tens of megabytes: rows of up to a hundred bytes, or 8-byte hashes.
 BROADCAST_ROWS = 200_000
+BROADCAST_HASHES = 2_000_000
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first whole row of each key; null keys are equal.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int = 1) -> DataFrame:
+    """The first `count` whole rows of each key; null keys are equal.
 
-    Spark applies the limit before the shuffle as well, so each task passes on one row of even the hottest key.
+    Spark applies the limit before the shuffle as well, so each task passes on `count` rows of even the hottest key.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,3 +31,22 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark narrow rows for broadcast if their counted number allows it; otherwise the join shuffles."""
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows.hint("merge")
+
+
+def possible_matches(rows: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
+    """At least those `rows` whose key occurs in a batch of `batch_rows` rows, found without a shuffle.
+
+    A small batch sieves the rows through the hashes of its keys. For a large one, all rows are returned.
+    """
+    if batch_rows > BROADCAST_HASHES:
+        return rows
+    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_hash")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns that are computed once per row.
+
+    After a plain `withColumns`, Spark would copy their expressions into every later filter that uses them.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from airtraffic import schemas
 from airtraffic.functions.clock import to_epoch
 from airtraffic.operators import metrics
-from airtraffic.operators.clean import build_silver, project_silver, silver_changes, valid_rows
+from airtraffic.operators.clean import CONTACT_BY_TIME, project_silver, silver_changes, survivor_order, valid_rows
 from airtraffic.operators.maps import latest_positions, upsert_positions
-from airtraffic.operators.relational import broadcast_if_small, join_with_nulls
+from airtraffic.operators.relational import broadcast_if_small, join_with_nulls, possible_matches
 from airtraffic.plans.layers import GOLD_COUNTRY_TRAFFIC, SILVER_BY_EVENT_DATE, SILVER_BY_SNAPSHOT_DATE
-from airtraffic.plans.merging import LAST_BATCH, add_once, stored_matches
+from airtraffic.plans.merging import LAST_BATCH, add_once, stored_candidates, unseen
 from airtraffic.schemas import CONTACT
-from airtraffic.sources.scratch import cached, materialize, materialize_and_measure
+from airtraffic.sources.scratch import materialize, materialize_and_measure
 from airtraffic.sources.tables import Namespace, TableSpec
 
 log = logging.getLogger(__name__)
@@ -45,13 +45,13 @@ def merge_into_silver(
     """
     table = namespace.table(SILVER_BY_EVENT_DATE)
     day, is_removal = table.partition_value(), F.col("sign") < 0
-    with cached(build_silver(bronze_batch)) as incoming:
-        changes, found = materialize_and_measure(
-            silver_changes(stored_matches(table, incoming, CONTACT), incoming),
-            additions=F.count_if(~is_removal),
-            removals=F.count_if(is_removal),
-            days_to_rewrite=F.collect_set(F.when(is_removal, day.cast("string"))),
-        )
+    incoming = project_silver(valid_rows(bronze_batch))
+    changes, found = materialize_and_measure(
+        silver_changes(stored_candidates(table, incoming, CONTACT), incoming),
+        additions=F.count_if(~is_removal),
+        removals=F.count_if(is_removal),
+        days_to_rewrite=F.collect_set(F.when(is_removal, day.cast("string"))),
+    )
     if found["additions"]:
         if on_changes:
             on_changes(changes)
@@ -61,7 +61,7 @@ def merge_into_silver(
         if days:
             removals = broadcast_if_small(changes.where(is_removal).select(*CONTACT), found["removals"])
             kept = join_with_nulls(table.read(days), removals, CONTACT, "left_anti")
-            table.replace_partitions(table.balanced(kept.unionByName(additions.where(day.isin(days)))))
+            table.replace_partitions(kept.unionByName(table.balanced(additions.where(day.isin(days)))))
     counts = {"inserted": found["additions"] - found["removals"], "replaced": found["removals"]}
     log.info("merged into %s: %s", table.spec.name, counts)
     return counts
@@ -115,11 +115,10 @@ def backfill_silver(namespace: Namespace, bronze: DataFrame) -> DataFrame:
         table.scan().groupBy("snapshot_date").agg(F.count("*").alias("rows_before"), F.max("snapshot_ts").alias("end")),
         newest=to_epoch(F.max("end")),
     )
-    with cached(build_silver(bronze.where(F.col("snapshot_time") <= F.lit(stored["newest"])))) as late:
-        # A contact may be stored under any day, so the key columns of all days are searched.
-        wanted = broadcast_if_small(late.select(*CONTACT), late.count())
-        known = join_with_nulls(table.read().select(*CONTACT), wanted, CONTACT, "left_semi")
-        written = table.append(table.balanced(join_with_nulls(late, known, CONTACT, "left_anti")))
+    late = project_silver(valid_rows(bronze.where(F.col("snapshot_time") <= F.lit(stored["newest"]))))
+    # A contact may be stored under any day, so the key columns of all days are searched.
+    candidates = possible_matches(table.read(), late, CONTACT, late.count())
+    written = table.append(table.balanced(unseen(late, candidates, CONTACT_BY_TIME, survivor_order())))
     log.info("backfilled %s: %s", table.spec.name, written)
 
     after = materialize(table.scan().groupBy("snapshot_date").agg(F.count("*").alias("rows_after")))

@@ -15,8 +15,6 @@ from airtraffic.sources.tables import Namespace
 
 log = logging.getLogger(__name__)
 
-Z_ORDER_BITS = 16
-
 
 def compact_bronze(namespace: Namespace, target_file_bytes: int = 128 * 2**20) -> None:
     """Rewrite Bronze's many small loads into files of about the target size, day by day.
@@ -107,11 +105,15 @@ def cluster_silver(
 
 
 def _z_order() -> Column:
-    """The bits of latitude and longitude in turn, on a grid of square cells."""
-    steps_per_degree = (2**Z_ORDER_BITS - 1) / 360
-    axes = [F.floor((F.col(name) + limit) * steps_per_degree) for name, limit in (("latitude", 90), ("longitude", 180))]
+    """The bits of latitude and longitude in turn, on a grid of square cells that is two bytes wide."""
+    # Reading a byte's binary digits in base 4 puts a zero bit between each two of them.
+    spaced = F.expr(f"array({', '.join(str(int(f'{byte:b}', 4)) for byte in range(256))})")
+    steps_per_degree = (2**16 - 1) / 360
+    axes = (((F.col(name) + 180) * steps_per_degree).cast("int") for name in ("latitude", "longitude"))
     return sum_of(
-        F.shiftleft(axis.bitwiseAND(1 << bit), bit + turn) for bit in range(Z_ORDER_BITS) for turn, axis in enumerate(axes)
+        F.shiftleft(spaced[F.shiftright(axis, 8 * byte).bitwiseAND(255)].cast("bigint"), 16 * byte + turn)
+        for turn, axis in enumerate(axes)
+        for byte in range(2)
     )
 
 

@@ -1,30 +1,35 @@
 """Repeatable ways to fold a batch into a partitioned table, reading and writing only the partitions that it touches.
 
-Each function uses its batch more than once, so pass one that is cached or materialised.
+Each function reads its batch more than once, so cache or materialise one that is costly to compute.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtraffic.operators.relational import broadcast_if_small, join_with_nulls
+from airtraffic.operators.relational import first_per_key, join_with_nulls, possible_matches
 from airtraffic.sources.tables import Table
 
 LAST_BATCH = "last_batch"
 
 
-def stored_matches(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in the batch. A small batch finds them without shuffling the table."""
+def stored_candidates(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the stored rows whose key occurs in the batch. The key must determine the partition."""
     footprint = table.footprint(batch)
-    wanted = broadcast_if_small(batch.select(*keys), sum(footprint.values()))
-    return join_with_nulls(table.read(footprint), wanted, keys, "left_semi")
+    return possible_matches(table.read(footprint), batch, keys, sum(footprint.values()))
 
 
-def append_unseen(table: Table, batch: DataFrame, keys: Sequence[str]) -> int:
-    """Append the batch's rows whose key is not yet stored, and return their number."""
-    unseen = join_with_nulls(batch, stored_matches(table, batch, keys), keys, "left_anti")
-    return table.append(table.balanced(unseen))["rows"]
+def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()) -> DataFrame:
+    """The batch's first row by `order` of each key that is not among the stored rows, in one shuffle."""
+    known = stored.select(*keys, F.lit(False).alias("is_new"))
+    both = batch.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    return first_per_key(both, keys, [F.asc("is_new"), *order]).where("is_new").drop("is_new")
+
+
+def append_unseen(table: Table, batch: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()) -> int:
+    """Append the batch's `unseen` rows, and return their number."""
+    return table.append(table.balanced(unseen(batch, stored_candidates(table, batch, keys), keys, order)))["rows"]
 
 
 def merge_partitions(table: Table, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:

@@ -56,8 +56,7 @@ SNAPSHOT_SIZES_SQL = f"SELECT response_id, snapshot_time, state_count FROM ({REA
 def explode_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per state of each usable response with its number of elements, which shows when the feed adds fields."""
     states = decode.explode_states(decode.parse_responses(dataset.responses(spark, data_dir)))
-    elements = F.array_size(F.col("state").try_cast("array<variant>")).alias("elements")
-    return states.select("response_id", "state_index", "snapshot_time", elements)
+    return states.select("response_id", "state_index", "snapshot_time", F.array_size("elements").alias("elements"))
 
 
 _STATES_SQL = f"""

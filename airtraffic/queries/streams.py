@@ -1,6 +1,6 @@
 """The streaming jobs, fed with the stored history in three deliveries and restarted after each."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +12,22 @@ from airtraffic.queries.dialect import BY_AIRCRAFT, IN_BOX, period_start, second
 from airtraffic.queries.ingestion import BRONZE_INGEST_SQL
 from airtraffic.queries.metrics import traffic_by_snapshot_sql
 from airtraffic.queries.workspace import empty_workspace, inbox
+from airtraffic.schemas import SILVER_SOURCE
 from airtraffic.sources import dataset
-from airtraffic.sources.landing import land_responses
+from airtraffic.sources.landing import land_responses, stream_responses
 from airtraffic.sources.tables import Namespace
 from airtraffic.streaming import layers, monitors
 from airtraffic.streaming.ingest import ingest_new_snapshots
 from airtraffic.streaming.replay import replay, split_evenly
 
 
-def _replayed(rows: DataFrame, arrival: str, job: Callable[[Namespace, DataFrame], StreamingQuery]) -> Namespace:
+def _replayed(
+    rows: DataFrame, columns: Sequence[str], job: Callable[[Namespace, DataFrame], StreamingQuery]
+) -> Namespace:
+    """A workspace in which `job` has been fed the columns that it needs, in the order of the rows' load times."""
     namespace = empty_workspace(rows.sparkSession)
-    replay(split_evenly(rows, arrival), inbox(namespace), partial(job, namespace))
+    deliveries = [delivery.select(*columns) for delivery in split_evenly(rows, "ingested_at")]
+    replay(deliveries, inbox(namespace), partial(job, namespace))
     return namespace
 
 
@@ -40,13 +45,17 @@ STREAM_BRONZE_INGEST_SQL = BRONZE_INGEST_SQL
 
 def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, convert and deduplicate raw rows as they arrive; returns the Silver table."""
-    namespace = _replayed(dataset.bronze(spark, data_dir), "ingested_at", layers.clean_new_rows)
+    namespace = _replayed(dataset.bronze(spark, data_dir), SILVER_SOURCE, layers.clean_new_rows)
     return namespace.table(SILVER_BY_EVENT_DATE).read()
 
 
 def stream_gold_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the Gold time series current straight from arriving responses; returns it."""
-    return layers.live_traffic(_replayed(dataset.responses(spark, data_dir), "fetched_at", layers.count_new_traffic))
+    namespace = empty_workspace(spark)
+    for delivery in split_evenly(dataset.responses(spark, data_dir), "fetched_at"):
+        land_responses(delivery, inbox(namespace))
+        layers.count_new_traffic(namespace, stream_responses(spark, inbox(namespace))).awaitTermination()
+    return layers.live_traffic(namespace)
 
 
 STREAM_GOLD_TRAFFIC_SQL = traffic_by_snapshot_sql(survivors_sql(converted_sql(BRONZE_INGEST_SQL)))
@@ -54,7 +63,7 @@ STREAM_GOLD_TRAFFIC_SQL = traffic_by_snapshot_sql(survivors_sql(converted_sql(BR
 
 def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling one-hour traffic per country, advanced every 15 minutes, from the stream of cleaned reports."""
-    namespace = _replayed(dataset.silver(spark, data_dir), "ingested_at", monitors.roll_traffic_windows)
+    namespace = _replayed(dataset.silver(spark, data_dir), monitors.WINDOWS_INPUT, monitors.roll_traffic_windows)
     return namespace.table(monitors.TRAFFIC_WINDOWS).read()
 
 
@@ -69,7 +78,7 @@ STREAM_TRAFFIC_WINDOWS_SQL = f"""
 
 def stream_live_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's current position and last known callsign, kept from the raw stream."""
-    namespace = _replayed(dataset.bronze(spark, data_dir), "ingested_at", monitors.track_live_map)
+    namespace = _replayed(dataset.bronze(spark, data_dir), monitors.MAP_INPUT, monitors.track_live_map)
     return namespace.table(monitors.LIVE_MAP).read()
 
 
@@ -86,7 +95,8 @@ STREAM_LIVE_MAP_SQL = f"""
 
 def stream_signal_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for airborne aircraft that fall silent, with when each was heard again."""
-    return monitors.signal_alerts(_replayed(dataset.silver(spark, data_dir), "ingested_at", monitors.track_signals))
+    namespace = _replayed(dataset.silver(spark, data_dir), monitors.SIGNAL_INPUT, monitors.track_signals)
+    return monitors.signal_alerts(namespace)
 
 
 STREAM_SIGNAL_LOSS_SQL = f"""
@@ -100,7 +110,7 @@ STREAM_SIGNAL_LOSS_SQL = f"""
 def stream_sector_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct aircraft over each sector per quarter of an hour, counted as raw rows arrive."""
     job = partial(monitors.count_sector_load, boxes=dataset.boxes(spark, data_dir))
-    return _replayed(dataset.bronze(spark, data_dir), "ingested_at", job).table(monitors.SECTOR_LOAD).read()
+    return _replayed(dataset.bronze(spark, data_dir), monitors.SECTOR_INPUT, job).table(monitors.SECTOR_LOAD).read()
 
 
 STREAM_SECTOR_LOAD_SQL = f"""

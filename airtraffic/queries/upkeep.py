@@ -90,7 +90,7 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw history as hourly loads and compact it; returns each day's contents and files afterwards."""
     namespace = empty_workspace(spark)
     hourly_loads = dataset.bronze(spark, data_dir).withColumn("load_id", period("ingested_at", HOUR).cast("string"))
-    namespace.table(BRONZE).append(hourly_loads)
+    namespace.table(BRONZE).append(dataset.spread(hourly_loads, "load_id"))
     maintenance.compact_bronze(namespace)
     return maintenance.bronze_days(namespace)
 

@@ -58,6 +58,9 @@ SILVER: Columns = {
     "ingested_at": "timestamp",
 }
 
+# The Bronze columns that Silver is made from.
+SILVER_SOURCE = tuple(name for name in BRONZE if name in SILVER or name in ("last_contact", "snapshot_time"))
+
 # Silver holds one row per contact. Null times are equal to each other.
 CONTACT = ("icao24", "event_time")
 

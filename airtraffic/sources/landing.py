@@ -6,6 +6,8 @@ from airtraffic import schemas
 
 # Spark's default format would cut `fetched_at` down to milliseconds.
 MICROSECOND_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# By default a stream would pass over a file that is copied in with a modification time more than a week back.
+ANY_AGE = "36500d"
 
 
 def land_responses(responses: DataFrame, landing: str) -> None:
@@ -21,7 +23,7 @@ def read_responses(spark: SparkSession, landing: str) -> DataFrame:
 
 def stream_responses(spark: SparkSession, landing: str, batch_bytes: int | None = None) -> DataFrame:
     """The folder as a stream. `batch_bytes` cuts a large backlog into batches of about that size."""
-    reader = spark.readStream.schema(schemas.ddl(schemas.RESPONSE))
+    reader = spark.readStream.schema(schemas.ddl(schemas.RESPONSE)).option("maxFileAge", ANY_AGE)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.json(landing)

@@ -6,7 +6,7 @@
   table readable. Old versions are never deleted here; `superseded` lists them.
 
 A table's folder is enough to register it again, so the jobs also work with a catalog that forgets its tables when
-the session ends.
+the session ends. A table that was created in some other way is read, but never written.
 """
 
 import re
@@ -66,9 +66,8 @@ class Namespace:
 
     def mount(self, spec: TableSpec, path: str) -> None:
         """Give existing unpartitioned Parquet files the table's name, so that jobs can read them in place."""
-        self.spark.sql(
-            f"CREATE TABLE {self.name}.{spec.name} ({ddl(spec.columns)}) USING parquet LOCATION {_quoted(path)}"
-        )
+        location = _quoted(files.qualified(self.spark, path))
+        self.spark.sql(f"CREATE TABLE {self.name}.{spec.name} ({ddl(spec.columns)}) USING parquet LOCATION {location}")
 
     def progress_folder(self, stream: str) -> str:
         return f"{self.location}/stream_progress/{stream}"
@@ -90,8 +89,9 @@ class Table:
         self._partition_names = [partition.name for partition in spec.partitions]
 
     def scan(self) -> DataFrame:
-        """The current rows with their partition columns, including what other sessions have written."""
-        self._ensure_registered()
+        """The current rows with their partition columns."""
+        if not self._spark.catalog.tableExists(self.name):
+            self._register_current()
         self._spark.catalog.refreshTable(self.name)
         return self._spark.table(self.name)
 
@@ -112,7 +112,7 @@ class Table:
 
     def balanced(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that each partition gets few files. Spark splits large partitions over several tasks."""
-        return self._with_partitions(rows).hint("rebalance", *self._partition_names)
+        return self._with_partitions(rows).hint("rebalance", *self._partition_names).select(*rows.columns)
 
     def sorted_within_files(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Sort each task's rows in such a way that the writer, which sorts by partition, keeps the order."""
@@ -131,26 +131,26 @@ class Table:
         self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, **aggregates: Column
     ) -> dict[str, Any]:
         """Replace rows and schema. `check` sees the written files first, and keeps the old table by raising."""
+        self._refuse_foreign_table()
         rows, observation = _observed(self._with_partitions(rows), aggregates)
         version = self._next_version()
         rows.write.format(self._format).partitionBy(*self._partition_names).save(version)
         if check:
             check(self._spark.read.format(self._format).schema(rows.schema).load(version))
         files.touch(self._spark, f"{version}/{PUBLISHED_MARKER}")
-        self._spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self._register(version, dict(rows.dtypes))
         return observation.get
 
     def superseded(self) -> list[str]:
         """Folders of earlier versions, which can be deleted once nobody reads them any more."""
-        current = self._current_version()
-        return [version for version in self._versions() if current and version < current]
+        current = self._register_current()
+        return [version for version in self._versions() if version < current]
 
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({p.name: p.value() for p in self.spec.partitions if p.name not in rows.columns})
 
     def _insert(self, rows: DataFrame, aggregates: dict[str, Column], overwrite: bool) -> dict[str, Any]:
-        self._ensure_registered()
+        self._register_current()
         # A stream writes through a session of its own, which may still know an earlier version of the table.
         session = rows.sparkSession
         session.catalog.refreshTable(self.name)
@@ -159,20 +159,34 @@ class Table:
         rows.write.insertInto(self.name, overwrite=overwrite)
         return observation.get
 
-    def _ensure_registered(self) -> None:
-        if self._spark.catalog.tableExists(self.name):
-            return
+    def _registered_version(self) -> str | None:
+        """The catalog's comment on the table, which is its version folder; None if there is no such table."""
+        catalog = self._spark.catalog
+        return (catalog.getTable(self.name).description or "") if catalog.tableExists(self.name) else None
+
+    def _refuse_foreign_table(self) -> None:
+        registered = self._registered_version()
+        if registered is not None and not registered.startswith(f"{self._folder}/"):
+            raise ValueError(f"{self.name} is not kept under {self._folder} by these jobs, so it is read-only here")
+
+    def _register_current(self) -> str:
+        """Make the catalog show the newest published version, or a new empty one, and return its folder."""
         version = self._current_version()
-        if version is None:
-            version = self._next_version()
-            files.touch(self._spark, f"{version}/{PUBLISHED_MARKER}")
-        self._register(version, {**self.spec.columns, **{p.name: p.kind for p in self.spec.partitions}})
+        if version is None or version != self._registered_version():
+            self._refuse_foreign_table()
+            if version is None:
+                version = self._next_version()
+                files.touch(self._spark, f"{version}/{PUBLISHED_MARKER}")
+            self._register(version, {**self.spec.columns, **{p.name: p.kind for p in self.spec.partitions}})
+        return version
 
     def _register(self, version: str, columns: Columns) -> None:
         partitioning = f"PARTITIONED BY ({', '.join(self._partition_names)})" if self._partition_names else ""
+        # The table is external, so dropping it leaves its files alone.
+        self._spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(columns)}) USING {self._format} "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION {_quoted(version)}"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(columns)}) USING {self._format} {partitioning} "
+            f"OPTIONS (partitionOverwriteMode 'dynamic') LOCATION {_quoted(version)} COMMENT {_quoted(version)}"
         )
         if self._partition_names:
             self._spark.catalog.recoverPartitions(self.name)

@@ -18,13 +18,15 @@ def ingest_new_snapshots(
     landing: str,
     bbox: BoundingBox | None = None,
     every: str | None = None,
+    batch_bytes: int | None = None,
     on_load: Callable[[dict[str, int]], None] | None = None,
 ) -> StreamingQuery:
     """Append to Bronze the responses that have landed since the last run. `on_load` gets each batch's counts."""
 
-    def write_batch(responses: DataFrame, batch_id: str) -> None:
-        counts = load_responses(namespace, responses, batch_id, bbox)
+    def write_batch(batch: DataFrame, batch_id: str) -> None:
+        counts = load_responses(namespace, batch, batch_id, bbox)
         if on_load:
             on_load(counts)
 
-    return start_stream(namespace, BRONZE.name, stream_responses(namespace.spark, landing), write_batch, every)
+    responses = stream_responses(namespace.spark, landing, batch_bytes)
+    return start_stream(namespace, BRONZE.name, responses, write_batch, every)

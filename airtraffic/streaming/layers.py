@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airtraffic.operators.clean import build_silver
+from airtraffic.operators.clean import CONTACT_BY_TIME, project_silver, survivor_order, valid_rows
 from airtraffic.operators.decode import to_bronze
 from airtraffic.operators.metrics import traffic_by_snapshot
 from airtraffic.operators.quality import rule_counts
 from airtraffic.plans.incremental import merge_into_silver
 from airtraffic.plans.layers import GOLD_TRAFFIC_BY_SNAPSHOT, SILVER_BY_EVENT_DATE, by_day
 from airtraffic.plans.merging import LAST_BATCH, add_once, append_unseen, merge_partitions
-from airtraffic.schemas import CONTACT
-from airtraffic.sources.scratch import cached
+from airtraffic.schemas import SILVER_SOURCE
+from airtraffic.sources.scratch import cached, materialize
 from airtraffic.sources.tables import Namespace, TableSpec
 from airtraffic.streaming.runner import start_stream
 
@@ -36,8 +36,8 @@ def clean_new_rows(namespace: Namespace, bronze: DataFrame, every: str | None =
 
     def write_batch(batch: DataFrame, batch_id: str) -> None:
         counts = rule_counts(batch).first().asDict()
-        with cached(build_silver(batch)) as contacts:
-            counts["appended_rows"] = append_unseen(table, contacts, CONTACT)
+        reports = project_silver(valid_rows(batch))
+        counts["appended_rows"] = append_unseen(table, reports, CONTACT_BY_TIME, survivor_order())
         log.info("cleaned batch %s: %s", batch_id, counts)
 
     return start_stream(namespace, table.spec.name, bronze, write_batch, every)
@@ -52,10 +52,11 @@ def count_new_traffic(namespace: Namespace, responses: DataFrame, every: str | N
 
     def write_batch(batch: DataFrame, batch_id: str) -> None:
         def update_traffic(changes: DataFrame) -> None:
-            with cached(traffic_by_snapshot(changes, "sign")) as counts:
-                merge_partitions(table, counts, lambda stored: add_once(stored, counts, ["snapshot_ts"], batch_id))
+            counts = materialize(traffic_by_snapshot(changes, "sign"))
+            merge_partitions(table, counts, lambda stored: add_once(stored, counts, ["snapshot_ts"], batch_id))
 
-        merge_into_silver(namespace, to_bronze(batch), update_traffic)
+        with cached(to_bronze(batch).select(*SILVER_SOURCE)) as rows:
+            merge_into_silver(namespace, rows, update_traffic)
 
     return start_stream(namespace, table.spec.name, responses, write_batch, every)
 

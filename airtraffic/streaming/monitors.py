@@ -18,6 +18,12 @@ from airtraffic.streaming.runner import start_stream
 SILENCE_SECONDS = 900
 MAP_SHARDS = 8
 
+# The columns that each view needs of its stream.
+WINDOWS_INPUT = ("event_time", "origin_country", "on_ground", "velocity_kmh")
+MAP_INPUT = ("icao24", "last_contact", "latitude", "longitude", "callsign", "snapshot_time", "ingested_at")
+SECTOR_INPUT = ("icao24", "latitude", "longitude", "on_ground", "snapshot_time")
+SIGNAL_INPUT = ("icao24", "event_time", "latitude", "longitude", "altitude_ft", "on_ground")
+
 BY_WINDOW_DATE = (by_day("window_date", "window_start"),)
 
 TRAFFIC_WINDOWS = TableSpec(
@@ -56,7 +62,9 @@ HEARD_SPANS = TableSpec(
         "icao24": "string",
         "started_at": "timestamp",
         "ended_at": "timestamp",
-        "last_report": "struct<event_time:timestamp,latitude:double,longitude:double,altitude_ft:double,on_ground:boolean>",
+        "last_report": (
+            "struct<event_time:timestamp,latitude:double,longitude:double,altitude_ft:double,on_ground:boolean>"
+        ),
     },
     (by_day("start_date", "started_at"),),
 )
@@ -120,9 +128,10 @@ def count_sector_load(
         with cached(sectors.matches(batch).select("box.box_id", window_start, "icao24").distinct()) as seen:
             append_unseen(presence, seen, seen.columns)
             days = presence.read(presence.footprint(seen))
-        load.replace_partitions(load.balanced(days.groupBy("box_id", "window_start").agg(F.count("*").alias("aircraft"))))
+        counts = days.groupBy("box_id", "window_start").agg(F.count("*").alias("aircraft"))
+        load.replace_partitions(load.balanced(counts))
 
-    flying = airborne_only(valid_rows(bronze)).select("icao24", "latitude", "longitude", "snapshot_time")
+    flying = airborne_only(valid_rows(bronze.select(*SECTOR_INPUT)))
     return start_stream(namespace, SECTOR_LOAD.name, flying, write_batch, every)
 
 
@@ -132,17 +141,17 @@ def track_signals(namespace: Namespace, silver: DataFrame, every: str | None = N
     A late report can only add a span or join two, so the spans and their last reports are all that must be kept.
     """
     table = namespace.table(HEARD_SPANS)
-    report = ("event_time", "latitude", "longitude", "altitude_ft", "on_ground")
+    last_report = {"last_report": (F.max, F.struct(*(name for name in SIGNAL_INPUT if name != "icao24")))}
 
     def write_batch(batch: DataFrame, _batch_id: str) -> None:
         def with_new_spans(stored: DataFrame) -> DataFrame:
             dated = stored.unionByName(spans).withColumn("start_date", table.partition_value())
             return _merge_heard(dated, "icao24", "start_date")
 
-        with cached(short_spans(batch, AIRCRAFT, SILENCE_SECONDS, {"last_report": (F.max, F.struct(*report))})) as spans:
+        with cached(short_spans(batch, AIRCRAFT, SILENCE_SECONDS, last_report)) as spans:
             merge_partitions(table, spans, with_new_spans)
 
-    return start_stream(namespace, HEARD_SPANS.name, silver.select("icao24", *report), write_batch, every)
+    return start_stream(namespace, HEARD_SPANS.name, silver.select(*SIGNAL_INPUT), write_batch, every)
 
 
 def signal_alerts(namespace: Namespace) -> DataFrame:
