@@ -124,7 +124,7 @@ ZONE_VISITS_SQL = f"""
 
 def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot, the pairs of airborne aircraft within five nautical miles and a thousand feet of each other."""
-    return encounters.close_encounters(encounters.close_pairs(dataset.silver(spark, data_dir)))
+    return encounters.close_encounters(dataset.silver(spark, data_dir))
 
 
 CLOSE_ENCOUNTERS_SQL = f"""
