@@ -1,11 +1,13 @@
 """From response bodies to typed Bronze rows.
 
-A body is `{"time": epoch, "states": [[...], ...]}`, and a state is a list of mixed JSON types. Bodies are parsed
-into Spark's variant type, which keeps those types apart: the text "12" is no number, and 12 is no text. No input
-makes these functions fail. What cannot be loaded gets a `reason` instead:
+A body is `{"time": epoch, "states": [[...], ...]}`, and a state is a list of mixed JSON types. Spark reads such a list
+as strings, in which the text "12" and the number 12 would look alike, so every JSON string is given a leading mark
+before the body is parsed. An element then fits its column exactly if it converts to it.
+
+No input makes these functions fail. What cannot be loaded gets a `reason` instead:
 
 * `http_error`: the status is not 200.
-* `bad_payload`: the body is not exactly one JSON object with distinct keys, or its `states` is not a list.
+* `bad_payload`: the body is not exactly one JSON object, or its `states` is not a list.
 * `no_time`: `time` is missing or not an integer.
 * `short_state`: a state is not a list of at least 17 elements.
 * `bad_type`: the state's element at `bad_position` does not fit its column.
@@ -13,7 +15,7 @@ makes these functions fail. What cannot be loaded gets a `reason` instead:
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtraffic import schemas
@@ -21,136 +23,138 @@ from airtraffic.operators.relational import with_costly_columns
 
 HTTP_OK = 200
 
-# The variant types that fit each column type. VOID is JSON's null.
-FITTING_TYPES = {
-    "string": ("VOID", "STRING"),
-    "bigint": ("VOID", "BIGINT"),
-    "double": ("VOID", "BIGINT", "DECIMAL", "DOUBLE"),
-    "boolean": ("VOID", "BOOLEAN"),
-    "array<bigint>": ("VOID", "ARRAY<BIGINT>", "ARRAY<VOID>"),
+_MARK = "_"
+# What follows the opening quote of a JSON string.
+_STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
+
+# Spark's parser stops after the first JSON value. The body is therefore parsed in a list with an end sign, which is
+# found in second place only if nothing else follows the body. Its key is unmarked, so no body can imitate it.
+_WRAPPER = ('{"items": [', ', {"is_end": true}]}')
+_WRAPPER_SCHEMA = "items array<struct<_time: string, _states: array<string>, is_end: boolean>>, damage string"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+
+# Per column type, the value of a marked element, which is null if the element is of another type.
+_CONVERSIONS = {
+    "string": f"IF(startswith({{0}}, '{_MARK}'), substring({{0}}, 2), NULL)",
+    "bigint": "try_cast({0} AS bigint)",
+    "double": "try_cast({0} AS double)",
+    "boolean": "CASE {0} WHEN 'true' THEN true WHEN 'false' THEN false END",
+    "array<bigint>": "from_json({0}, 'array<bigint>')",
 }
 
-# Tests of a state's `elements`, which are null if the state is no list. A decimal's precision is ignored.
-_IS_SHORT = f"coalesce(array_size(elements), 0) < {len(schemas.STATE)}"
-_MISFITS = " ".join(
-    f"WHEN substring_index(schema_of_variant(get(elements, {position})), '(', 1) NOT IN {FITTING_TYPES[kind]} "
-    f"THEN {position}"
-    for position, kind in enumerate(schemas.STATE.values())
-)
-_FIRST_MISFIT = f"CASE WHEN {_IS_SHORT} THEN NULL {_MISFITS} END"
-
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add `reason` and, for accepted responses only, `snapshot_time`, `states` and `state_count`."""
-    # Spark's parser stops after the first JSON value. The body is therefore put in a list with its own hash, which
-    # is found in second place only if nothing else follows the body.
-    seal = F.xxhash64("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = responses.withColumn("body", F.try_parse_json(sealed)).withColumn(
-        "states", F.try_variant_get("body", "$[0].states", "array<variant>")
-    )
-    one_object = F.try_variant_get("body", "$[1]", "bigint").eqNullSafe(seal) & F.col("payload").rlike(r"^\s*\{")
-    states_no_list = F.isnull("states") & F.try_variant_get("body", "$[0].states", "string").isNotNull()
-    time = F.try_variant_get("body", "$[0].time", "variant")
+    """Add `reason` and, for accepted responses only, `snapshot_time`, `state_count` and the undecoded `states`."""
+    opening, closing = map(F.lit, _WRAPPER)
+    wrapper = F.from_json(F.concat(opening, _marked("payload"), closing), _WRAPPER_SCHEMA, _STRICT_JSON)
+    body, follower = F.get("wrapper.items", 0), F.get("wrapper.items", 1)
+    time, states = body["_time"].try_cast("bigint"), body["_states"]
     reason = (
         F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "http_error")
-        .when(~one_object | states_no_list, "bad_payload")
-        .when(~F.schema_of_variant(time).eqNullSafe("BIGINT"), "no_time")
+        .when(F.isnotnull("wrapper.damage") | body.isNull() | follower["is_end"].isNull(), "bad_payload")
+        .when(time.isNull(), "no_time")
+    )
+    contents = {"snapshot_time": time, "state_count": F.zeroifnull(F.array_size(states)).cast("bigint"), "states": states}
+    return (
+        with_costly_columns(responses.withColumn("wrapper", wrapper), {"reason": reason})
+        .withColumns({name: F.when(F.isnull("reason"), value) for name, value in contents.items()})
+        .drop("wrapper")
     )
-    findings = {
-        "reason": reason,
-        "snapshot_time": time.try_cast("bigint"),
-        "state_count": F.zeroifnull(F.array_size("states")).cast("bigint"),
-    }
-    return _without_rejected_contents(with_costly_columns(parsed, findings).drop("body"))
-
-
-def accepted_snapshots(responses: DataFrame) -> DataFrame:
-    """The responses that `parse_responses` accepts."""
-    return parse_responses(responses).where(F.isnull("reason")).drop("reason")
 
 
 def snapshot_sizes(responses: DataFrame) -> DataFrame:
     """The number of states, well-formed or not, in each accepted response."""
-    return accepted_snapshots(responses).select("response_id", "snapshot_time", "state_count")
+    return parse_responses(responses).where(F.isnull("reason")).select("response_id", "snapshot_time", "state_count")
+
+
+def explode_states(responses: DataFrame) -> DataFrame:
+    """One row per state of each accepted response, with its untyped `elements`, which are null if it is no list."""
+    return _states_or_response(responses).where(F.isnotnull("state_index"))
 
 
-def examine_states(parsed: DataFrame) -> DataFrame:
-    """One row per state of parsed responses, and one with a null `state_index` per response that gives no state.
+def examine(responses: DataFrame) -> DataFrame:
+    """One row per state with its typed fields, and one with a null `state_index` per response that gives no state.
 
-    Rejected rows of both kinds have a `reason` and their JSON in `raw_text`.
+    Rejected rows of both kinds have a `reason` and their JSON in `raw_text`. Elements after the 17th are ignored.
     """
-    rows = parsed.withColumn("raw_text", F.when(F.isnotnull("reason"), F.col("payload"))).select(
-        "response_id",
-        "fetched_at",
-        "snapshot_time",
-        "reason",
-        "raw_text",
-        F.posexplode_outer("states").alias("state_index", "state"),
+    elements = {name: f"get(elements, {position})" for position, name in enumerate(schemas.STATE)}
+    fields = (f"{_CONVERSIONS[kind].format(elements[name])} AS {name}" for name, kind in schemas.STATE.items())
+    is_short = f"coalesce(array_size(elements), 0) < {len(elements)}"
+    misfits = " ".join(
+        f"WHEN {name} IS NULL AND {element} IS NOT NULL THEN {position}"
+        for position, (name, element) in enumerate(elements.items())
     )
-    rows = with_costly_columns(
-        rows.withColumn("elements", F.col("state").try_cast("array<variant>")),
-        {"is_short": F.expr(_IS_SHORT), "bad_position": F.expr(_FIRST_MISFIT)},
+    states = with_costly_columns(
+        _states_or_response(responses).selectExpr("*", *fields),
+        {"is_short": F.expr(is_short), "bad_position": F.expr(f"CASE WHEN {is_short} THEN NULL {misfits} END")},
     )
     reason = (
         F.when(F.isnull("state_index"), F.col("reason"))
         .when(F.col("is_short"), "short_state")
         .when(F.isnotnull("bad_position"), "bad_type")
     )
-    raw_text = F.when(F.isnotnull("reason"), F.coalesce("raw_text", F.to_json("state")))
-    return rows.withColumn("reason", reason).withColumn("raw_text", raw_text).drop("state", "is_short")
+    raw_text = F.when(reason.isNotNull(), F.when(F.isnull("state_index"), F.col("body")).otherwise(_unmarked("state")))
+    return states.withColumns({"reason": reason, "raw_text": raw_text}).drop("body", "state", "elements", "is_short")
 
 
-def explode_states(parsed: DataFrame) -> DataFrame:
-    """One row per state of parsed responses. Null, absent or empty `states` give none."""
-    return examine_states(parsed).where(F.isnotnull("state_index"))
+def well_formed(examined: DataFrame) -> DataFrame:
+    """The examined states that can be loaded, with the response and the place in it that each came from."""
+    states = examined.where(F.isnotnull("state_index") & F.isnull("reason"))
+    return states.select("response_id", "state_index", *schemas.STATE, "snapshot_time", "fetched_at")
 
 
-def decode_states(examined: DataFrame) -> DataFrame:
-    """Name and type the elements of each well-formed state. Elements after the last column are ignored."""
-    fields = (
-        f"try_cast(get(elements, {position}) AS {kind}) AS {name}"
-        for position, (name, kind) in enumerate(schemas.STATE.items())
-    )
-    well_formed = examined.where(F.isnotnull("state_index") & F.isnull("reason"))
-    return well_formed.selectExpr("response_id", "state_index", *fields, "snapshot_time", "fetched_at")
-
-
-def stamp_ingestion(decoded: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
+def stamp_ingestion(states: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
     """Bronze rows. The load time is when each response was fetched, unless one is given for the whole batch."""
     load_time = F.col("fetched_at") if ingested_at is None else F.lit(ingested_at)
-    return decoded.withColumn("ingested_at", load_time).select(*schemas.BRONZE)
+    return states.withColumn("ingested_at", load_time).select(*schemas.BRONZE)
 
 
-def to_bronze(responses: DataFrame) -> DataFrame:
+def to_bronze(responses: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
     """One Bronze row per well-formed state of each accepted response."""
-    return stamp_ingestion(decode_states(examine_states(parse_responses(responses))))
+    return stamp_ingestion(well_formed(examine(responses)), ingested_at)
 
 
 def rejects(responses: DataFrame) -> DataFrame:
     """What `to_bronze` leaves out: one row per rejected response or state."""
-    examined = examine_states(parse_responses(responses)).where(F.isnotnull("reason"))
-    return examined.select("response_id", "state_index", "reason", "bad_position", "raw_text", "fetched_at")
+    rejected = examine(responses).where(F.isnotnull("reason"))
+    return rejected.select("response_id", "state_index", "reason", "bad_position", "raw_text", "fetched_at")
 
 
-def all_or_nothing(parsed: DataFrame) -> DataFrame:
-    """Also reject, as `bad_state`, each parsed response that holds a malformed state."""
-    as_lists = "transform(states, state -> try_cast(state AS array<variant>))"
-    spoiled = F.expr(f"exists({as_lists}, elements -> {_IS_SHORT} OR {_FIRST_MISFIT} IS NOT NULL)")
-    reason = F.when(spoiled, "bad_state").otherwise(F.col("reason"))
-    return _without_rejected_contents(parsed.withColumn("reason", reason))
+def strict_outcomes(examined: DataFrame) -> DataFrame:
+    """For each examined response, whether an all-or-nothing load takes it and how many rows it then gives."""
+    loaded = F.count("reason") == 0
+    return examined.groupBy("response_id").agg(
+        loaded.alias("loaded"),
+        F.when(loaded, F.max("snapshot_time")).alias("snapshot_time"),
+        F.when(loaded, F.count("state_index")).otherwise(0).alias("rows_appended"),
+    )
 
 
-def strict_outcomes(responses: DataFrame) -> DataFrame:
-    """For each response, whether an all-or-nothing load takes it and how many rows it gives."""
-    return all_or_nothing(parse_responses(responses)).select(
-        "response_id",
-        F.isnull("reason").alias("loaded"),
-        "snapshot_time",
-        F.zeroifnull("state_count").alias("rows_appended"),
+def _states_or_response(responses: DataFrame) -> DataFrame:
+    """One row per state, or a single one for a response without any. Only a rejected response keeps its `body`."""
+    rows = (
+        parse_responses(responses)
+        .withColumn("body", F.when(F.isnotnull("reason"), F.col("payload")))
+        .select(
+            "response_id",
+            "fetched_at",
+            "snapshot_time",
+            "reason",
+            "body",
+            F.posexplode_outer("states").alias("state_index", "state"),
+        )
     )
+    return rows.withColumn("elements", F.from_json("state", "array<string>"))
 
 
-def _without_rejected_contents(parsed: DataFrame) -> DataFrame:
-    contents = ("snapshot_time", "states", "state_count")
-    return parsed.withColumns({name: F.when(F.isnull("reason"), F.col(name)) for name in contents})
+def _marked(json: str) -> Column:
+    return F.regexp_replace(json, f'"{_STRING_REST}', f'"{_MARK}$1')
+
+
+def _unmarked(value: str) -> Column:
+    """The JSON text of a value that was read, as a string, from marked JSON."""
+    return F.coalesce(
+        F.to_json(F.expr(_CONVERSIONS["string"].format(value)).cast("variant")),
+        F.regexp_replace(value, f'"{_MARK}{_STRING_REST}', '"$1'),
+        F.lit("null"),
+    )

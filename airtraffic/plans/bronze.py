@@ -3,56 +3,70 @@
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from airtraffic.functions.geo import BoundingBox
 from airtraffic.operators import decode
 from airtraffic.operators.clean import within_bbox
 from airtraffic.operators.quality import bronze_profile
+from airtraffic.operators.relational import broadcast_if_small
 from airtraffic.plans.layers import BRONZE, INGEST_QUARANTINE
+from airtraffic.sources.scratch import materialize, materialize_and_measure
 from airtraffic.sources.tables import Namespace
 
 log = logging.getLogger(__name__)
 
 
 def load_responses(
-    namespace: Namespace,
-    responses: DataFrame,
-    load_id: str | None = None,
-    bbox: BoundingBox | None = None,
-    strict: bool = False,
+    namespace: Namespace, responses: DataFrame, load_id: str | None = None, bbox: BoundingBox | None = None
 ) -> dict[str, int]:
-    """Append the states of `responses` to Bronze and count the rejects, in one pass and without a shuffle.
+    """Append the well-formed states of `responses` to Bronze and count the rejects, in one pass without a shuffle.
 
     Loading the same responses under the same `load_id` again leaves Bronze as it is. With `bbox`, only states inside
-    it are kept. With `strict`, one malformed state keeps its whole response out.
+    it are kept.
     """
-    parsed = decode.parse_responses(responses)
-    examined = decode.examine_states(decode.all_or_nothing(parsed) if strict else parsed)
-    rejects, rejected = Observation(), F.isnotnull("reason")
-    counted = examined.drop("raw_text", "bad_position").observe(
-        rejects,
-        F.count_if(rejected & F.isnull("state_index")).alias("rejected_responses"),
-        F.count_if(rejected & F.isnotnull("state_index")).alias("rejected_states"),
-    )
-    rows = decode.stamp_ingestion(decode.decode_states(counted))
-    if bbox:
-        rows = within_bbox(rows, bbox)
-    written = namespace.table(BRONZE).replace_partitions(rows.withColumn("load_id", F.lit(load_id or uuid.uuid4().hex)))
-    counts = {"appended_rows": written["rows"], **rejects.get}
+    rejects = Observation()
+    named_counts = (count.alias(name) for name, count in _reject_counts().items())
+    states = decode.well_formed(decode.examine(responses).drop("raw_text").observe(rejects, *named_counts))
+    appended = _append(namespace, within_bbox(states, bbox) if bbox else states, load_id)
+    counts = {"appended_rows": appended, **rejects.get}
     log.info("loaded %s: %s", BRONZE.name, counts)
     return counts
 
 
+def load_responses_strictly(namespace: Namespace, responses: DataFrame, load_id: str | None = None) -> DataFrame:
+    """Append each response whole, or not at all if any of its states is malformed, and return the outcome of each."""
+    examined = materialize(decode.examine(responses).drop("raw_text"))
+    failed = ~F.col("loaded")
+    outcomes, found = materialize_and_measure(decode.strict_outcomes(examined), failed_responses=F.count_if(failed))
+    failures = broadcast_if_small(outcomes.where(failed).select("response_id"), found["failed_responses"])
+    appended = _append(namespace, decode.well_formed(examined).join(failures, "response_id", "left_anti"), load_id)
+    log.info("loaded %s: %s", BRONZE.name, {"appended_rows": appended, **found})
+    return outcomes
+
+
 def log_profile(namespace: Namespace) -> None:
     """Report Bronze's rows, distinct aircraft and latest load time."""
     log.info("%s holds %s", BRONZE.name, bronze_profile(namespace.table(BRONZE).read()).first().asDict())
 
 
-def quarantine_responses(namespace: Namespace, responses: DataFrame) -> None:
-    """Replace the quarantine table with the responses and states that cannot be loaded, raw text included."""
-    written = namespace.table(INGEST_QUARANTINE).replace(
-        decode.rejects(responses), responses=F.count_if(F.isnull("state_index")), states=F.count("state_index")
-    )
-    log.info("replaced %s: %s", INGEST_QUARANTINE.name, written)
+def quarantine_responses(namespace: Namespace, responses: DataFrame) -> dict[str, int]:
+    """Replace the table of responses and states that cannot be loaded, raw text included, and return their numbers."""
+    counts = namespace.table(INGEST_QUARANTINE).replace(decode.rejects(responses), **_reject_counts())
+    log.info("replaced %s: %s", INGEST_QUARANTINE.name, counts)
+    return counts
+
+
+def _append(namespace: Namespace, states: DataFrame, load_id: str | None) -> int:
+    """Write states into the partitions of their load, which no other load shares, and return their number."""
+    rows = decode.stamp_ingestion(states).withColumn("load_id", F.lit(load_id or uuid.uuid4().hex))
+    return namespace.table(BRONZE).replace_partitions(rows)["rows"]
+
+
+def _reject_counts() -> dict[str, Column]:
+    rejected = F.isnotnull("reason")
+    return {
+        "rejected_responses": F.count_if(rejected & F.isnull("state_index")),
+        "rejected_states": F.count_if(rejected & F.isnotnull("state_index")),
+    }

@@ -15,9 +15,14 @@ LAST_BATCH = "last_batch"
 
 
 def stored_candidates(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least the stored rows whose key occurs in the batch. The key must determine the partition."""
-    footprint = table.footprint(batch)
-    return possible_matches(table.read(footprint), batch, keys, sum(footprint.values()))
+    """At least the stored rows whose key occurs in the batch. The key must determine the partition.
+
+    The bulk of a batch usually opens new partitions, and only the rest of it is looked up.
+    """
+    stored = table.stored_partitions()
+    overlap = {partition: rows for partition, rows in table.footprint(batch).items() if str(partition) in stored}
+    looked_up = batch.where(table.partition_value().isin(list(overlap)))
+    return possible_matches(table.read(overlap), looked_up, keys, sum(overlap.values()))
 
 
 def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()) -> DataFrame:

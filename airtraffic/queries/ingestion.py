@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airtraffic import schemas
 from airtraffic.operators import decode
-from airtraffic.plans.bronze import load_responses, log_profile, quarantine_responses
+from airtraffic.plans.bronze import load_responses, load_responses_strictly, log_profile, quarantine_responses
 from airtraffic.plans.layers import BRONZE, INGEST_QUARANTINE
 from airtraffic.queries.workspace import empty_workspace, inbox
 from airtraffic.sources import dataset
@@ -55,7 +55,7 @@ SNAPSHOT_SIZES_SQL = f"SELECT response_id, snapshot_time, state_count FROM ({REA
 
 def explode_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per state of each usable response with its number of elements, which shows when the feed adds fields."""
-    states = decode.explode_states(decode.parse_responses(dataset.responses(spark, data_dir)))
+    states = decode.explode_states(dataset.responses(spark, data_dir))
     return states.select("response_id", "state_index", "snapshot_time", F.array_size("elements").alias("elements"))
 
 
@@ -73,7 +73,7 @@ EXPLODE_STATES_SQL = f"""
 
 def decode_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed state as typed columns, with the response and the place in it that it came from."""
-    return decode.decode_states(decode.explode_states(decode.parse_responses(dataset.responses(spark, data_dir))))
+    return decode.well_formed(decode.examine(dataset.responses(spark, data_dir)))
 
 
 _FITS_SQL = {
@@ -120,9 +120,7 @@ BRONZE_INGEST_SQL = f"""
 
 def bronze_ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each response all or nothing into a new Bronze table; returns each response's outcome."""
-    responses = dataset.responses(spark, data_dir)
-    load_responses(empty_workspace(spark), responses, strict=True)
-    return decode.strict_outcomes(responses)
+    return load_responses_strictly(empty_workspace(spark), dataset.responses(spark, data_dir))
 
 
 BRONZE_INGEST_STRICT_SQL = f"""

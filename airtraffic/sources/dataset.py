@@ -20,15 +20,13 @@ def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(TABLES[table])).parquet(path(data_dir, table))
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal out rows that come from fewer files than there are cores, ahead of work that is costly per row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows
-
-
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answers of the polled service that are not yet loaded. Each row can hold thousands of states to decode."""
-    return spread(_read(spark, data_dir, "api_responses"), "response_id")
+    """Answers of the polled service that are not yet loaded.
+
+    Each row can hold thousands of states to decode, so rows from fewer files than there are cores are dealt out.
+    """
+    rows, cores = _read(spark, data_dir, "api_responses"), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, "response_id") if len(rows.inputFiles()) < cores else rows
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:

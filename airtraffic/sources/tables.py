@@ -21,6 +21,7 @@ from airtraffic.schemas import Columns, ddl
 from airtraffic.sources import files
 
 PUBLISHED_MARKER = "_PUBLISHED"
+WRITERS_PER_PARTITION = 16
 _VERSION_FOLDER = re.compile(r"v\d{8}")
 _NAMESPACE_NAME = re.compile(r"\w+(\.\w+)?")
 
@@ -106,13 +107,24 @@ class Table:
         """The top-level partition to which a row belongs."""
         return self.spec.partitions[0].value()
 
+    def stored_partitions(self) -> set[str]:
+        """The values, as text, of the top-level partitions that the table has."""
+        prefix = f"{self._partition_names[0]}="
+        folders = files.children(self._spark, self._register_current())
+        return {folder.removeprefix(prefix) for folder in folders if folder.startswith(prefix)}
+
     def footprint(self, rows: DataFrame) -> dict[Any, int]:
         """How many of `rows` belong to each top-level partition."""
         return dict(rows.groupBy(self.partition_value()).count().collect())
 
     def balanced(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that each partition gets few files. Spark splits large partitions over several tasks."""
-        return self._with_partitions(rows).hint("rebalance", *self._partition_names).select(*rows.columns)
+        """Shuffle rows so that each partition gets few files.
+
+        A partition's rows are dealt to a few writers. Spark merges those that get little and splits any that get much.
+        """
+        writer = F.pmod(F.hash(*rows.columns), F.lit(WRITERS_PER_PARTITION))
+        dealt = self._with_partitions(rows).withColumn("_writer", writer)
+        return dealt.hint("rebalance", *self._partition_names, "_writer").select(*rows.columns)
 
     def sorted_within_files(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Sort each task's rows in such a way that the writer, which sorts by partition, keeps the order."""
