@@ -1,5 +1,6 @@
 """Positions on a spherical Earth. Angles are degrees and distances kilometres."""
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
+AXES = ("x", "y", "z")
 
 
 class Position(NamedTuple):
@@ -75,6 +77,16 @@ def from_cartesian(x: Column, y: Column, z: Column) -> Position:
     return Position(F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x)))
 
 
+def chord_km(arc: float) -> float:
+    """The straight distance, through the Earth, between two positions at this great-circle distance."""
+    return 2 * EARTH_RADIUS_KM * math.sin(arc / (2 * EARTH_RADIUS_KM))
+
+
+def arc_km(chord: Column) -> Column:
+    """The great-circle distance between two positions at this straight distance."""
+    return 2 * EARTH_RADIUS_KM * F.asin(chord / (2 * EARTH_RADIUS_KM))
+
+
 def travel(start: Position, direction: Column, km: Column) -> Position:
     """Where the great circle that leaves `start` in `direction` has got to after `km`."""
     lat, heading, arc = F.radians(start.latitude), F.radians(direction), km / EARTH_RADIUS_KM

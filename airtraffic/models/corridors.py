@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from airtraffic.functions.clock import period, seconds_between
 from airtraffic.functions.columns import finite_or_null, sum_of
-from airtraffic.functions.geo import distance_km, from_cartesian, position, to_cartesian
+from airtraffic.functions.geo import AXES, distance_km, from_cartesian, position, to_cartesian
 from airtraffic.models.fitting import as_vector, fit_kmeans
 from airtraffic.operators.timeline import AIRCRAFT, summarize_runs
 from airtraffic.operators.tracks import LEG_GAP, leg_steps
 from airtraffic.sources.scratch import materialize_and_measure
 
-AXES = ("x", "y", "z")
 MAX_CORRIDORS = 200
 # A leg is a track worth clustering if it gets this far and no step of it is faster than this.
 MIN_TRACK_KM = 100.0

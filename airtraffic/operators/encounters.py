@@ -11,19 +11,19 @@ spots then always share a cell, and exactly one in which they are not both visit
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtraffic.functions.columns import is_finite, sum_of
-from airtraffic.functions.geo import distance_km, position, to_cartesian
+from airtraffic.functions.columns import all_of, is_finite, sum_of
+from airtraffic.functions.geo import AXES, arc_km, chord_km, position, to_cartesian
 from airtraffic.operators.clean import airborne_only
-from airtraffic.operators.relational import broadcast_if_small
+from airtraffic.operators.relational import as_lookup, broadcast_if_small
 from airtraffic.sources.scratch import materialize_and_measure
 
-PLACE = ("latitude", "longitude", "altitude_ft")
+PLACE = (*AXES, "altitude_ft")
 SPOT = (*PLACE, "snapshot_ts")
 # The side of a cell, in multiples of the separation. Larger cells mean fewer copies and more comparisons.
-CELL_SIDE = 4
+CELL_SIDE = 5
 # Cell numbers wrap after this many per axis, so that four fit into one key. Cells that share it are far apart.
 CELLS_PER_AXIS = 2**15
-BLOCK_SPOTS = 500
+BLOCK_SPOTS = 1000
 
 
 def close_encounters(
@@ -34,36 +34,40 @@ def close_encounters(
     Pairs of one address do not count. They are found by the same join, in which the reports of an address that
     occurs several times in a snapshot take part a second time under that `owner`, and are subtracted.
     """
-    reports = airborne_only(silver).where(is_finite("altitude_ft")).select(*SPOT, "icao24")
+    flying = airborne_only(silver).where(is_finite("altitude_ft"))
+    reports = flying.withColumns(dict(zip(AXES, to_cartesian(position())))).select(*SPOT, "icao24")
     spots, found = materialize_and_measure(_spots(reports), shared=F.count_if(F.isnull("sole_address")))
-    a, b = F.col("a"), F.col("b")
-    two_addresses = F.coalesce(a.sole_address != b.sole_address, F.lit(True))
-    partners = F.when(_place(a) == _place(b), b.reports - 1).otherwise(b.reports)
-    ends = _close_spots(spots, radius_km, height_ft, block_spots).where(partners > 0).select(
-        a.snapshot_ts.alias("snapshot_ts"),
-        F.when(two_addresses, a.sole_address).alias("icao24"),
-        F.when(two_addresses, F.col("distance_km")).alias("distance_km"),
-        (F.when(a.owner.isNull(), 1).otherwise(-1) * a.reports * partners).alias("pair_ends"),
-    )
-    # Addresses that share a spot are close to each other, whatever else is near.
-    shared = broadcast_if_small(spots.where(F.isnull("sole_address")).select(*SPOT), found["shared"])
-    sharers = reports.join(shared, list(SPOT), "left_semi").select("snapshot_ts", "icao24")
-    return (
-        ends.unionByName(sharers, allowMissingColumns=True)
-        .groupBy("snapshot_ts")
-        .agg(
-            F.expr("sum(pair_ends) DIV 2").alias("pairs"),
-            F.count_distinct("icao24").alias("aircraft"),
-            F.min("distance_km").alias("nearest_km"),
+
+    two_addresses = F.coalesce(F.col("sole_address") != _other("sole_address"), F.lit(True))
+    is_itself = all_of(F.col(name) == _other(name) for name in PLACE)
+    partners = _other("reports") - is_itself.cast("int")
+    ends = (
+        _close_spots(spots, chord_km(radius_km), height_ft, block_spots)
+        .where(partners > 0)
+        .select(
+            "snapshot_ts",
+            F.when(two_addresses, F.col("sole_address")).alias("icao24"),
+            F.when(two_addresses, _squared_chord()).alias("squared_chord"),
+            (F.when(F.isnull("owner"), 1).otherwise(-1) * F.col("reports") * partners).alias("pair_ends"),
         )
-        .where(F.col("pairs") > 0)
     )
+    if found["shared"]:
+        # Addresses that share a spot are close to each other, whatever else is near.
+        shared = broadcast_if_small(spots.where(F.isnull("sole_address")).select(*SPOT), found["shared"])
+        sharers = reports.join(shared, list(SPOT), "left_semi").select("snapshot_ts", "icao24")
+        ends = ends.unionByName(sharers, allowMissingColumns=True)
+    encounters = ends.groupBy("snapshot_ts").agg(
+        F.expr("sum(pair_ends) DIV 2").alias("pairs"),
+        F.count_distinct("icao24").alias("aircraft"),
+        arc_km(F.sqrt(F.min("squared_chord"))).alias("nearest_km"),
+    )
+    return encounters.where(F.col("pairs") > 0)
 
 
 def _spots(reports: DataFrame) -> DataFrame:
     """One row per spot and `owner`, null for everyone, with its `reports` and its address if it has only one."""
     sender = ["snapshot_ts", "icao24"]
-    repeated = reports.groupBy(*sender).count().where(F.col("count") > 1)
+    repeated = as_lookup(reports.groupBy(*sender).count().where(F.col("count") > 1))
     owned = reports.join(repeated, sender, "left_semi").withColumn("owner", F.col("icao24"))
     sole_address = F.when(F.min("icao24") == F.max("icao24"), F.min("icao24"))
     return (
@@ -73,40 +77,38 @@ def _spots(reports: DataFrame) -> DataFrame:
     )
 
 
-def _close_spots(spots: DataFrame, radius_km: float, height_ft: float, block_spots: int) -> DataFrame:
-    """Each spot `a` with each close spot `b` of its snapshot and owner, itself included, and their `distance_km`.
+def _close_spots(spots: DataFrame, reach_km: float, height_ft: float, block_spots: int) -> DataFrame:
+    """Each spot beside each close `other_` spot of its snapshot and owner, itself included.
 
     A cell with more than `block_spots` spots is split into blocks of about that size, and each combination of two
     blocks is a join key of its own, so no task is left with the comparisons of a crowded cell.
     """
-    entries = _grid_entries(spots, {"x": radius_km, "y": radius_km, "z": radius_km, "altitude_ft": height_ft})
-    crowded, size = materialize_and_measure(
-        entries.groupBy("cell").agg(F.ceil(F.count("*") / block_spots).alias("blocks")).where(F.col("blocks") > 1),
-        cells=F.count("*"),
-    )
+    entries = _grid_entries(spots, {**dict.fromkeys(AXES, reach_km), "altitude_ft": height_ft})
+    cells = entries.groupBy("cell").agg(F.ceil(F.count("*") / block_spots).alias("blocks"))
     blocks = F.coalesce("blocks", F.lit(1))
     combination = F.xxhash64(F.least("block", "partner"), F.greatest("block", "partner"))
+    carried = (*spots.columns, "visiting", "block", "partner")
     placed = (
-        entries.join(broadcast_if_small(crowded, size["cells"]), "cell", "left")
+        entries.join(as_lookup(cells.where(F.col("blocks") > 1)), "cell", "left")
         .withColumn("block", F.pmod(F.xxhash64(*PLACE), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(F.col("cell").bitwiseXOR(combination), F.struct(*spots.columns, "visiting", "block", "partner"))
+        .select(F.col("cell").bitwiseXOR(combination).alias("key"), *carried)
     )
-    a, b = F.col("a"), F.col("b")
-    neighbours = placed.toDF("key", "a").join(placed.toDF("key", "b").hint("merge"), "key")
+    # Columns are renamed only after the join, so that its two sides are the same and share one shuffle.
     return (
-        neighbours.where((a.snapshot_ts == b.snapshot_ts) & a.owner.eqNullSafe(b.owner))
-        .where((a.block == b.partner) & (a.partner == b.block) & (a.visiting.bitwiseAND(b.visiting) == 0))
-        .where(F.abs(a.altitude_ft - b.altitude_ft) < height_ft)
-        .withColumn("distance_km", distance_km(position("a"), position("b")))
-        .where(F.col("distance_km") < radius_km)
+        placed.alias("one")
+        .join(placed.alias("other").hint("merge"), "key")
+        .select("one.*", *(F.col(f"other.{name}").alias(f"other_{name}") for name in carried))
+        .where(F.col("visiting").bitwiseAND(_other("visiting")) == 0)
+        .where((F.abs(F.col("altitude_ft") - _other("altitude_ft")) < height_ft) & (_squared_chord() < reach_km**2))
+        .where((F.col("block") == _other("partner")) & (F.col("partner") == _other("block")))
+        .where((F.col("snapshot_ts") == _other("snapshot_ts")) & F.col("owner").eqNullSafe(_other("owner")))
     )
 
 
 def _grid_entries(spots: DataFrame, reach: dict[str, float]) -> DataFrame:
     """Each spot once per `cell` that it is entered in. `visiting` has a bit for each axis along which it moved up."""
-    entries = spots.withColumns(dict(zip("xyz", to_cartesian(position()))))
-    cell, visiting = [], []
+    entries, cell, visiting = spots, [], []
     for number, (axis, distance) in enumerate(reach.items()):
         home, farthest = (F.floor((F.col(axis) + offset) / (CELL_SIDE * distance)) for offset in (0, distance))
         entries = entries.withColumn(f"{axis}_cell", F.explode(F.sequence(home, farthest)))
@@ -116,5 +118,10 @@ def _grid_entries(spots: DataFrame, reach: dict[str, float]) -> DataFrame:
     return entries.withColumns({"cell": sum_of(cell).bitwiseXOR(own_grid), "visiting": sum_of(visiting)})
 
 
-def _place(spot: Column) -> Column:
-    return F.struct(*(spot[name] for name in PLACE))
+def _other(name: str) -> Column:
+    return F.col(f"other_{name}")
+
+
+def _squared_chord() -> Column:
+    """The square of the straight distance between two spots, which takes no trigonometry to compare."""
+    return sum_of(gap * gap for gap in (F.col(axis) - _other(axis) for axis in AXES))

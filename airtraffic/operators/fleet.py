@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airtraffic.functions.callsigns import normalize_callsign
 from airtraffic.functions.clock import DAY, from_epoch, period, utc_date
 from airtraffic.operators.graph import connected_components
+from airtraffic.operators.relational import as_lookup
 from airtraffic.sources.scratch import materialize
 
 
@@ -80,13 +81,13 @@ def address_groups(silver: DataFrame) -> DataFrame:
         .agg(F.min("icao24").alias("smallest_user"), F.count("*").alias("users"))
         .where(F.col("users") > 1)
     )
-    links = uses.join(shared, ["callsign", "date"]).select("icao24", "smallest_user")
+    links = uses.join(as_lookup(shared), ["callsign", "date"]).select("icao24", "smallest_user")
     linked = materialize(connected_components(links).withColumnRenamed("node", "icao24"))
     groups = linked.groupBy("component").agg(F.min("icao24").alias("smallest"), F.count("*").alias("members"))
     return (
         uses.select("icao24")
         .distinct()
-        .join(linked.join(groups, "component"), "icao24", "left")
+        .join(linked.join(as_lookup(groups), "component"), "icao24", "left")
         .select(
             "icao24",
             F.coalesce("smallest", "icao24").alias("group_id"),

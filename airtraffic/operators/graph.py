@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtraffic.operators.relational import broadcast_if_small
+from airtraffic.operators.relational import as_lookup
 from airtraffic.sources.scratch import materialize, materialize_and_measure
 
 STEPS_PER_CHECKPOINT = 5
@@ -24,12 +24,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges, size = materialize_and_measure(edges.where(F.col("node") != F.col("peer")).distinct(), rows=F.count("*"))
         if not size["rows"]:
             break
-        merger = _choose_mergers(edges, seed=len(mergers))
+        merger = as_lookup(_choose_mergers(edges, seed=len(mergers)))
         mergers.append(merger)
-        lookup = broadcast_if_small(merger, size["rows"])
         # Edges run both ways, so twice renaming one end and turning the edge about renames both ends.
         for _ in range(2):
-            edges = edges.join(lookup, "node").select(F.col("peer").alias("node"), F.col("component").alias("peer"))
+            edges = edges.join(merger, "node").select(F.col("peer").alias("node"), F.col("component").alias("peer"))
 
     components = mergers.pop() if mergers else edges.toDF("node", "component")
     for merger in reversed(mergers):

@@ -11,9 +11,16 @@ from airtraffic.functions.bands import band_label, band_order
 from airtraffic.functions.columns import total
 from airtraffic.functions.means import ExactMean
 from airtraffic.operators.clean import airborne_only
+from airtraffic.schemas import Columns
 
 MEAN_ALTITUDE = ExactMean("altitude_ft", digits=0)
 MEAN_VELOCITY = ExactMean("velocity_kmh", digits=1)
+COUNTRY_SUMS: Columns = {
+    "origin_country": "string",
+    "flights": "bigint",
+    **MEAN_ALTITUDE.part_columns,
+    **MEAN_VELOCITY.part_columns,
+}
 
 
 def country_sums(silver: DataFrame, sign: str | None = None) -> DataFrame:
@@ -40,10 +47,14 @@ def country_altitude(silver: DataFrame) -> DataFrame:
     return country_traffic(silver).drop("avg_velocity_kmh")
 
 
-def altitude_bands(silver: DataFrame, unknown_apart: bool = False) -> DataFrame:
+def altitude_bands(silver: DataFrame, sign: str | None = None, unknown_apart: bool = False) -> DataFrame:
     """Airborne reports per occupied altitude band."""
-    counts = airborne_only(silver).groupBy(band_order("altitude_ft", unknown_apart).alias("band_order")).count()
-    return counts.select(band_label("band_order").alias("altitude_band"), "band_order", F.col("count").alias("flights"))
+    return (
+        airborne_only(silver)
+        .groupBy(band_order("altitude_ft", unknown_apart).alias("band_order"))
+        .agg(total(_weight(sign)).alias("flights"))
+        .select(band_label("band_order").alias("altitude_band"), "band_order", "flights")
+    )
 
 
 def traffic_by_snapshot(silver: DataFrame, sign: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtraffic.functions.columns import all_of
+from airtraffic.sources.scratch import materialize_and_measure
 
 # Both limits keep a broadcast to a few tens of megabytes: rows of up to a hundred bytes, or 8-byte hashes.
 BROADCAST_ROWS = 200_000
@@ -22,7 +23,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which a null key matches a null key."""
+    """An inner, left or anti join in which a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in keys}
     same_key = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
@@ -33,6 +34,16 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows.hint("merge")
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Compute and count the narrow side of a join whose other side may have hot keys.
+
+    If it is small, it is broadcast. If not, both sides reach the join straight from a shuffle, which is the only shape
+    in which Spark's adaptive execution splits a hot key over several tasks.
+    """
+    stored, size = materialize_and_measure(rows, rows=F.count("*"))
+    return broadcast_if_small(stored, size["rows"])
+
+
 def possible_matches(rows: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
     """At least those `rows` whose key occurs in a batch of `batch_rows` rows, found without a shuffle.
 

@@ -1,4 +1,4 @@
-"""Keeping Silver and Gold current from new loads alone, with the result that a full rebuild would give."""
+"""Keeping Silver and the map's table current from new loads alone, without reading earlier loads again."""
 
 import logging
 from collections.abc import Callable
@@ -8,29 +8,17 @@ from pyspark.sql import functions as F
 
 from airtraffic import schemas
 from airtraffic.functions.clock import to_epoch
-from airtraffic.operators import metrics
 from airtraffic.operators.clean import CONTACT_BY_TIME, project_silver, silver_changes, survivor_order, valid_rows
 from airtraffic.operators.maps import latest_positions, upsert_positions
 from airtraffic.operators.relational import broadcast_if_small, join_with_nulls, possible_matches
-from airtraffic.plans.layers import GOLD_COUNTRY_TRAFFIC, SILVER_BY_EVENT_DATE, SILVER_BY_SNAPSHOT_DATE
-from airtraffic.plans.merging import LAST_BATCH, add_once, stored_candidates, unseen
+from airtraffic.plans.layers import SILVER_BY_EVENT_DATE, SILVER_BY_SNAPSHOT_DATE
+from airtraffic.plans.merging import stored_candidates, unseen
 from airtraffic.schemas import CONTACT
 from airtraffic.sources.scratch import materialize, materialize_and_measure
 from airtraffic.sources.tables import Namespace, TableSpec
 
 log = logging.getLogger(__name__)
 
-# The sums behind the country Gold table, whose means have lost too many digits to be updated.
-COUNTRY_SUMS = TableSpec(
-    "country_sums",
-    {
-        "origin_country": "string",
-        "flights": "bigint",
-        **metrics.MEAN_ALTITUDE.part_columns,
-        **metrics.MEAN_VELOCITY.part_columns,
-        LAST_BATCH: "string",
-    },
-)
 LATEST_POSITIONS = TableSpec("latest_positions", {**schemas.SILVER, "outcome": "string"})
 
 
@@ -67,28 +55,6 @@ def merge_into_silver(
     return counts
 
 
-def add_to_country_traffic(namespace: Namespace, changes: DataFrame, batch_id: str) -> None:
-    """Apply signed Silver rows to the stored sums, and publish the country Gold table from those."""
-    sums = namespace.table(COUNTRY_SUMS)
-    sums.replace(add_once(sums.read(), metrics.country_sums(changes, "sign"), ["origin_country"], batch_id))
-    namespace.table(GOLD_COUNTRY_TRAFFIC).replace(metrics.country_means(sums.read()))
-
-
-def start_country_traffic(namespace: Namespace) -> None:
-    """Aggregate the stored Silver history once, as the base for `update_country_traffic`."""
-    sums, history = namespace.table(COUNTRY_SUMS), namespace.table(SILVER_BY_EVENT_DATE).read()
-    sums.replace(metrics.country_sums(history).withColumn(LAST_BATCH, F.lit(None).cast("string")))
-    namespace.table(GOLD_COUNTRY_TRAFFIC).replace(metrics.country_means(sums.read()))
-
-
-def update_country_traffic(namespace: Namespace, bronze_batch: DataFrame, batch_id: str) -> dict[str, int]:
-    """Merge a batch into Silver and carry only its changes into the country Gold table.
-
-    After a failure, run the same batch under the same `batch_id` again before any other.
-    """
-    return merge_into_silver(namespace, bronze_batch, lambda rows: add_to_country_traffic(namespace, rows, batch_id))
-
-
 def start_latest_positions(namespace: Namespace, silver: DataFrame) -> None:
     """Store each aircraft's newest report, as the base for `upsert_latest_positions`."""
     namespace.table(LATEST_POSITIONS).replace(latest_positions(silver).withColumn("outcome", F.lit("inserted")))

@@ -18,6 +18,7 @@ from airtraffic.plans.layers import BRONZE, GOLD_TRAFFIC_BY_SNAPSHOT, SILVER
 from airtraffic.plans.silver import rebuild_silver
 from airtraffic.sources.tables import Namespace, Table, TableSpec
 from airtraffic.streaming.ingest import ingest_new_snapshots
+from airtraffic.streaming.layers import merge_new_rows
 
 RUN_LOG = TableSpec(
     "run_log", {"run_number": "int", "task": "string", "counts": "map<string,bigint>", "finished_at": "timestamp"}
@@ -50,6 +51,15 @@ def refresh(namespace: Namespace, landing: str, bbox: BoundingBox | None = None,
         confirm_agreement(finished)
 
 
+def refresh_incrementally(namespace: Namespace, landing: str, bbox: BoundingBox | None = None) -> None:
+    """Arrive at the Gold tables of `refresh` with work that grows with the new rows, not with the history.
+
+    Silver is kept by event date. The first run takes in all of Bronze, and an interrupted run is finished by the next.
+    """
+    ingest_new_snapshots(namespace, landing, bbox).awaitTermination()
+    merge_new_rows(namespace, namespace.table(BRONZE).stream()).awaitTermination()
+
+
 def _open_run(run_log: Table) -> tuple[int, dict[str, dict[str, int]]]:
     """The number of the run to work on, and the counts of the tasks that it has already finished."""
     newest = run_log.read().orderBy(F.desc("run_number")).take(len(TASKS))

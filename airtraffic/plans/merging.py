@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from airtraffic.operators.relational import first_per_key, join_with_nulls, possible_matches
 from airtraffic.sources.tables import Table
 
-LAST_BATCH = "last_batch"
-
 
 def stored_candidates(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least the stored rows whose key occurs in the batch. The key must determine the partition.
@@ -46,22 +44,3 @@ def merge_partitions(table: Table, batch: DataFrame, combine: Callable[[DataFram
 def upsert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     """Store the batch's rows in place of those with the same key."""
     merge_partitions(table, batch, lambda stored: join_with_nulls(stored, batch, keys, "left_anti").unionByName(batch))
-
-
-def add_once(stored: DataFrame, increments: DataFrame, keys: Sequence[str], batch_id: str) -> DataFrame:
-    """Add a batch's increments to stored sums.
-
-    Each row remembers in `last_batch` the batch that changed it last. If that batch is run again after a failure,
-    the rows that it had already reached stay as they are.
-    """
-    is_increment = F.col("is_increment")
-    both = stored.withColumn("is_increment", F.lit(False)).unionByName(
-        increments.withColumns({LAST_BATCH: F.lit(batch_id), "is_increment": F.lit(True)})
-    )
-    already_added = F.bool_or(~is_increment & (F.col(LAST_BATCH) == batch_id))
-    sums = (
-        F.when(already_added, F.sum(F.when(~is_increment, F.col(name)))).otherwise(F.sum(name)).alias(name)
-        for name in increments.columns
-        if name not in keys
-    )
-    return both.groupBy(*keys).agg(*sums, F.max_by(LAST_BATCH, is_increment).alias(LAST_BATCH))

@@ -11,7 +11,7 @@ from airtraffic.operators.clean import build_silver
 from airtraffic.plans import gold, medallion
 from airtraffic.plans.layers import BRONZE, GOLD_COUNTRY_TRAFFIC
 from airtraffic.queries.cleaning import IS_VALID, SILVER_CLEAN_SQL, converted_sql, survivors_sql
-from airtraffic.queries.ingestion import BRONZE_INGEST_SQL
+from airtraffic.queries.ingestion import BRONZE_INGEST_SQL, SECOND_LOAD_FROM
 from airtraffic.queries.workspace import empty_workspace, inbox, silver_workspace
 from airtraffic.schemas import CONTACT
 from airtraffic.sources import dataset
@@ -157,8 +157,7 @@ _REFRESHED_TABLES = f"""
     bronze AS MATERIALIZED (FROM bronze_flights UNION ALL ({BRONZE_INGEST_SQL})),
     {_gold_tables_sql(survivors_sql(converted_sql("FROM bronze")))}
 """
-MEDALLION_REFRESH_SQL = f"""
-    WITH {_REFRESHED_TABLES}
+_GOLD_ROWS = """
     SELECT 'gold_country_traffic' AS table_name, origin_country AS group_key, flights AS reports,
            avg_altitude_ft, avg_velocity_kmh FROM countries
     UNION ALL BY NAME
@@ -167,6 +166,19 @@ MEDALLION_REFRESH_SQL = f"""
     SELECT 'gold_traffic_by_snapshot' AS table_name, epoch(snapshot_ts)::BIGINT::VARCHAR AS group_key,
            aircraft_total AS reports, airborne, grounded FROM series
 """
+MEDALLION_REFRESH_SQL = f"WITH {_REFRESHED_TABLES} {_GOLD_ROWS}"
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job incrementally, once per day of responses; returns every row of the three Gold tables."""
+    namespace = empty_workspace(spark)
+    for responses in split_at(dataset.responses(spark, data_dir), "fetched_at", [SECOND_LOAD_FROM]):
+        land_responses(responses, inbox(namespace))
+        medallion.refresh_incrementally(namespace, inbox(namespace))
+    return gold.gold_rows(namespace)
+
+
+INCREMENTAL_REFRESH_SQL = f"WITH {_gold_tables_sql(survivors_sql(converted_sql(BRONZE_INGEST_SQL)))} {_GOLD_ROWS}"
 
 
 def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from airtraffic.plans.layers import BRONZE, SILVER_BY_EVENT_DATE
+from airtraffic.plans.layers import BRONZE, GOLD_TRAFFIC_BY_SNAPSHOT, SILVER_BY_EVENT_DATE
 from airtraffic.queries.cleaning import IS_VALID, converted_sql, survivors_sql
 from airtraffic.queries.dialect import BY_AIRCRAFT, IN_BOX, period_start, seconds_between
 from airtraffic.queries.ingestion import BRONZE_INGEST_SQL
@@ -55,7 +55,7 @@ def stream_gold_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in split_evenly(dataset.responses(spark, data_dir), "fetched_at"):
         land_responses(delivery, inbox(namespace))
         layers.count_new_traffic(namespace, stream_responses(spark, inbox(namespace))).awaitTermination()
-    return layers.live_traffic(namespace)
+    return namespace.table(GOLD_TRAFFIC_BY_SNAPSHOT).read()
 
 
 STREAM_GOLD_TRAFFIC_SQL = traffic_by_snapshot_sql(survivors_sql(converted_sql(BRONZE_INGEST_SQL)))

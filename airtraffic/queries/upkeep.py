@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from airtraffic.functions.clock import HOUR, period
-from airtraffic.plans import incremental, maintenance
+from airtraffic.plans import incremental, maintenance, running_gold
 from airtraffic.plans.layers import BRONZE, GOLD_COUNTRY_TRAFFIC, SILVER_BY_EVENT_DATE, SILVER_BY_SNAPSHOT_DATE
 from airtraffic.queries.cleaning import PROJECT_SILVER_SQL, SILVER_CLEAN_SQL, survivors_sql
 from airtraffic.queries.dialect import utc_date
@@ -38,9 +38,10 @@ SILVER_INCREMENTAL_MERGE_SQL = survivors_sql(f"FROM silver_history UNION ALL {PR
 def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the country Gold table current over three batches from their changes alone; returns the table."""
     namespace = _stored_history(spark, data_dir, SILVER_BY_EVENT_DATE)
-    incremental.start_country_traffic(namespace)
+    tables = [running_gold.COUNTRY_TRAFFIC]
+    running_gold.start_gold(namespace, tables)
     for number, batch in enumerate(split_at(dataset.bronze(spark, data_dir), "ingested_at", MERGE_TIMES)):
-        incremental.update_country_traffic(namespace, batch, batch_id=str(number))
+        running_gold.update_gold(namespace, batch, str(number), tables)
     return namespace.table(GOLD_COUNTRY_TRAFFIC).read()
 
 

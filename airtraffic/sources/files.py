@@ -1,6 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+# By default a stream would pass over a file that is copied in with a modification time more than a week back.
+ANY_AGE = "36500d"
 
 
 def _open(spark: SparkSession, path: str):
@@ -29,3 +33,9 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file and the folders above it."""
     system, target = _open(spark, path)
     system.createNewFile(target)
+
+
+def stream_reader(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file, in batches of about `batch_bytes` if that is given."""
+    reader = spark.readStream.option("maxFileAge", ANY_AGE)
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader

@@ -1,13 +1,15 @@
 """The landing folder: JSON Lines files with one response per line, as a poller leaves them."""
 
+from http import HTTPStatus
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtraffic import schemas
+from airtraffic.sources.files import stream_reader
 
 # Spark's default format would cut `fetched_at` down to milliseconds.
 MICROSECOND_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-# By default a stream would pass over a file that is copied in with a modification time more than a week back.
-ANY_AGE = "36500d"
 
 
 def land_responses(responses: DataFrame, landing: str) -> None:
@@ -23,7 +25,15 @@ def read_responses(spark: SparkSession, landing: str) -> DataFrame:
 
 def stream_responses(spark: SparkSession, landing: str, batch_bytes: int | None = None) -> DataFrame:
     """The folder as a stream. `batch_bytes` cuts a large backlog into batches of about that size."""
-    reader = spark.readStream.schema(schemas.ddl(schemas.RESPONSE)).option("maxFileAge", ANY_AGE)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.json(landing)
+    return stream_reader(spark, batch_bytes).schema(schemas.ddl(schemas.RESPONSE)).json(landing)
+
+
+def read_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that each hold one body as the service sent it, as responses fetched when their file was written."""
+    return spark.read.text(folder, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("response_id"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.lit(None).cast("bigint").alias("box_id"),
+        F.lit(HTTPStatus.OK.value).alias("http_status"),
+        F.col("value").alias("payload"),
+    )

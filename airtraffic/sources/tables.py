@@ -73,6 +73,15 @@ class Namespace:
     def progress_folder(self, stream: str) -> str:
         return f"{self.location}/stream_progress/{stream}"
 
+    def superseded(self) -> list[str]:
+        """The folders of all tables' earlier versions, which can be deleted once nobody reads them any more."""
+        earlier = []
+        for name in files.children(self.spark, self.location):
+            folder = f"{self.location}/{name}"
+            if current := _current_version(self.spark, folder):
+                earlier += [version for version in _versions(self.spark, folder) if version < current]
+        return earlier
+
 
 class Table:
     """One table of a namespace. It is created empty when first used.
@@ -103,6 +112,11 @@ class Table:
             rows = rows.where(F.col(self._partition_names[0]).isin(list(partitions)))
         return rows.drop(*self._partition_names)
 
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The rows of each new file. Rows come again when they are rewritten, for instance by compaction."""
+        columns = self.read().columns
+        return files.stream_reader(self._spark, batch_bytes).table(self.name).select(*columns)
+
     def partition_value(self) -> Column:
         """The top-level partition to which a row belongs."""
         return self.spec.partitions[0].value()
@@ -145,7 +159,7 @@ class Table:
         """Replace rows and schema. `check` sees the written files first, and keeps the old table by raising."""
         self._refuse_foreign_table()
         rows, observation = _observed(self._with_partitions(rows), aggregates)
-        version = self._next_version()
+        version = _next_version(self._spark, self._folder)
         rows.write.format(self._format).partitionBy(*self._partition_names).save(version)
         if check:
             check(self._spark.read.format(self._format).schema(rows.schema).load(version))
@@ -153,11 +167,6 @@ class Table:
         self._register(version, dict(rows.dtypes))
         return observation.get
 
-    def superseded(self) -> list[str]:
-        """Folders of earlier versions, which can be deleted once nobody reads them any more."""
-        current = self._register_current()
-        return [version for version in self._versions() if version < current]
-
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({p.name: p.value() for p in self.spec.partitions if p.name not in rows.columns})
 
@@ -183,11 +192,11 @@ class Table:
 
     def _register_current(self) -> str:
         """Make the catalog show the newest published version, or a new empty one, and return its folder."""
-        version = self._current_version()
+        version = _current_version(self._spark, self._folder)
         if version is None or version != self._registered_version():
             self._refuse_foreign_table()
             if version is None:
-                version = self._next_version()
+                version = _next_version(self._spark, self._folder)
                 files.touch(self._spark, f"{version}/{PUBLISHED_MARKER}")
             self._register(version, {**self.spec.columns, **{p.name: p.kind for p in self.spec.partitions}})
         return version
@@ -203,17 +212,19 @@ class Table:
         if self._partition_names:
             self._spark.catalog.recoverPartitions(self.name)
 
-    def _versions(self) -> list[str]:
-        names = files.children(self._spark, self._folder)
-        return [f"{self._folder}/{name}" for name in names if _VERSION_FOLDER.fullmatch(name)]
 
-    def _current_version(self) -> str | None:
-        newest_first = reversed(self._versions())
-        return next((v for v in newest_first if files.exists(self._spark, f"{v}/{PUBLISHED_MARKER}")), None)
+def _versions(spark: SparkSession, table_folder: str) -> list[str]:
+    return [f"{table_folder}/{name}" for name in files.children(spark, table_folder) if _VERSION_FOLDER.fullmatch(name)]
+
+
+def _current_version(spark: SparkSession, table_folder: str) -> str | None:
+    newest_first = reversed(_versions(spark, table_folder))
+    return next((version for version in newest_first if files.exists(spark, f"{version}/{PUBLISHED_MARKER}")), None)
+
 
-    def _next_version(self) -> str:
-        latest = max((int(version.rpartition("/v")[2]) for version in self._versions()), default=0)
-        return f"{self._folder}/v{latest + 1:08d}"
+def _next_version(spark: SparkSession, table_folder: str) -> str:
+    latest = max((int(version.rpartition("/v")[2]) for version in _versions(spark, table_folder)), default=0)
+    return f"{table_folder}/v{latest + 1:08d}"
 
 
 def _observed(rows: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:

@@ -1,36 +1,30 @@
-"""Silver and Gold as streams."""
+"""Silver and Gold as streams. Silver by event date takes one writer, so run only one of these jobs per namespace."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtraffic.operators.clean import CONTACT_BY_TIME, project_silver, survivor_order, valid_rows
 from airtraffic.operators.decode import to_bronze
-from airtraffic.operators.metrics import traffic_by_snapshot
 from airtraffic.operators.quality import rule_counts
-from airtraffic.plans.incremental import merge_into_silver
-from airtraffic.plans.layers import GOLD_TRAFFIC_BY_SNAPSHOT, SILVER_BY_EVENT_DATE, by_day
-from airtraffic.plans.merging import LAST_BATCH, add_once, append_unseen, merge_partitions
+from airtraffic.plans.layers import GOLD_TRAFFIC_BY_SNAPSHOT, SILVER_BY_EVENT_DATE
+from airtraffic.plans.merging import append_unseen
+from airtraffic.plans.running_gold import TRAFFIC_BY_SNAPSHOT, update_gold
 from airtraffic.schemas import SILVER_SOURCE
-from airtraffic.sources.scratch import cached, materialize
-from airtraffic.sources.tables import Namespace, TableSpec
+from airtraffic.sources.scratch import cached
+from airtraffic.sources.tables import Namespace
 from airtraffic.streaming.runner import start_stream
 
 log = logging.getLogger(__name__)
 
-GOLD_LIVE_TRAFFIC = TableSpec(
-    "gold_live_traffic",
-    {**GOLD_TRAFFIC_BY_SNAPSHOT.columns, LAST_BATCH: "string"},
-    (by_day("snapshot_date", "snapshot_ts"),),
-)
-
 
 def clean_new_rows(namespace: Namespace, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each contact of a Bronze stream to Silver once. The copy that arrives first stays.
 
-    Silver itself is the record of what has been seen, so copies are recognised however far apart they arrive.
+    Silver itself is the record of what has been seen, so copies are recognised however far apart they arrive. It is
+    only ever appended to, and can therefore feed further streams.
     """
     table = namespace.table(SILVER_BY_EVENT_DATE)
 
@@ -40,27 +34,23 @@ def clean_new_rows(namespace: Namespace, bronze: DataFrame, every: str | None =
         counts["appended_rows"] = append_unseen(table, reports, CONTACT_BY_TIME, survivor_order())
         log.info("cleaned batch %s: %s", batch_id, counts)
 
-    return start_stream(namespace, table.spec.name, bronze, write_batch, every)
+    return start_stream(namespace, table.spec.name, bronze.select(*SILVER_SOURCE), write_batch, every)
+
+
+def merge_new_rows(namespace: Namespace, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep Silver and all three Gold tables equal to a full rebuild from the rows of a Bronze stream."""
+    rows = bronze.select(*SILVER_SOURCE)
+    return start_stream(namespace, "silver_and_gold", rows, partial(update_gold, namespace), every)
 
 
 def count_new_traffic(namespace: Namespace, responses: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep Silver and the traffic per snapshot current from a stream of responses.
+    """Keep Silver and the Gold time series current straight from a stream of responses, without a Bronze table.
 
     When the earliest copy of a contact arrives last, the contact is taken out of the snapshot that had counted it.
     """
-    table = namespace.table(GOLD_LIVE_TRAFFIC)
 
     def write_batch(batch: DataFrame, batch_id: str) -> None:
-        def update_traffic(changes: DataFrame) -> None:
-            counts = materialize(traffic_by_snapshot(changes, "sign"))
-            merge_partitions(table, counts, lambda stored: add_once(stored, counts, ["snapshot_ts"], batch_id))
-
         with cached(to_bronze(batch).select(*SILVER_SOURCE)) as rows:
-            merge_into_silver(namespace, rows, update_traffic)
-
-    return start_stream(namespace, table.spec.name, responses, write_batch, every)
-
+            update_gold(namespace, rows, batch_id, [TRAFFIC_BY_SNAPSHOT])
 
-def live_traffic(namespace: Namespace) -> DataFrame:
-    """The series that `count_new_traffic` keeps, without snapshots that have lost all their contacts."""
-    return namespace.table(GOLD_LIVE_TRAFFIC).read().where(F.col("aircraft_total") > 0).drop(LAST_BATCH)
+    return start_stream(namespace, GOLD_TRAFFIC_BY_SNAPSHOT.name, responses, write_batch, every)
