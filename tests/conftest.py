@@ -1,9 +1,12 @@
+import logging
 import os
 
 import pytest
 
 from airtraffic.queries.workspace import empty_workspace
 from airtraffic.session import start_session
+from tests import awkward
+from tests.rows import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -28,6 +31,22 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return data_folder(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
 @pytest.fixture
 def namespace(spark):
     return empty_workspace(spark)
+
+
+@pytest.fixture
+def job_log(caplog):
+    caplog.set_level(logging.INFO, logger="airtraffic")
+    return caplog

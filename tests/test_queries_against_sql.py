@@ -4,11 +4,30 @@ import pytest
 
 from airtraffic.queries.catalog import all_queries, sql_for
 from tests.compare import assert_same_rows, run_sql
+from tests.rows import data_folder
 
-STATED = {name: query for name, query in all_queries().items() if sql_for(query)}
+QUERIES = all_queries()
+STATED = [name for name, query in QUERIES.items() if sql_for(query)]
+UNSTATED = [name for name in QUERIES if name not in STATED]
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_sql(spark, request, name, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, sql_for(QUERIES[name])))
+
+
+@pytest.mark.parametrize("name", UNSTATED)
+def test_query_without_sql_gives_nothing_for_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).count() == 0
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_sql(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
-    assert_same_rows(STATED[name](spark, data_dir), run_sql(data_dir, sql_for(STATED[name])))
+def test_awkward_history_gives_the_query_something_to_find(awkward_dir, name):
+    assert run_sql(awkward_dir, sql_for(QUERIES[name])).num_rows > 0
