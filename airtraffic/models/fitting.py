@@ -71,4 +71,5 @@ def fit_kmeans(points: DataFrame, clusters: int, iterations: int = 15) -> KMeans
     stored, size = materialize_and_measure(arranged.sortWithinPartitions(F.xxhash64("features")), rows=F.count("*"))
     if not size["rows"]:
         return None
-    return KMeans(k=clusters, weightCol="weight", maxIter=iterations, tol=0.01, seed=SEED).fit(stored)
+    # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+    return KMeans(k=clusters, weightCol="weight", maxIter=iterations, tol=0.01, seed=SEED, solver="row").fit(stored)

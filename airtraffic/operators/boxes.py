@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airtraffic.functions.clock import seconds_between
 from airtraffic.functions.columns import clamp
 from airtraffic.functions.geo import Position, position
-from airtraffic.operators.relational import BROADCAST_ROWS
+from airtraffic.operators.relational import is_small
 from airtraffic.operators.timeline import summarize_runs, with_neighbours
 from airtraffic.schemas import CONTACT
 
@@ -29,7 +29,7 @@ class BoxIndex:
     A box with a null or NaN edge, or with a minimum above its maximum, holds nothing.
     """
 
-    def __init__(self, boxes: DataFrame, kind: str | None = None, broadcast_rows: int = BROADCAST_ROWS):
+    def __init__(self, boxes: DataFrame, kind: str | None = None):
         lat_min, lat_max, lon_min, lon_max = map(F.col, EDGES)
         chosen = boxes if kind is None else boxes.where(F.col("box_kind") == kind)
         entries = (
@@ -39,7 +39,7 @@ class BoxIndex:
             .withColumn("column", F.explode(F.sequence(_degree(lon_min, 180), _degree(lon_max, 180))))
             .select(_cell(F.col("row"), F.col("column")).alias("cell"), F.struct("box_id", *EDGES).alias("box"))
         )
-        self._is_small = entries.limit(broadcast_rows + 1).count() <= broadcast_rows
+        self._is_small = is_small(entries.count())
         self._entries = entries
 
     def matches(self, positions: DataFrame, how: str = "inner") -> DataFrame:

@@ -29,9 +29,14 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def is_small(row_count: int) -> bool:
+    """Whether this many narrow rows may be broadcast."""
+    return row_count <= BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark narrow rows for broadcast if their counted number allows it; otherwise the join shuffles."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows.hint("merge")
+    return F.broadcast(rows) if is_small(row_count) else rows.hint("merge")
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:

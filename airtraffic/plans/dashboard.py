@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 
 from airtraffic.operators import charts, maps
 from airtraffic.plans import layers
-from airtraffic.sources.tables import Namespace, TableSpec
+from airtraffic.sources.tables import Namespace
 
 
-def flight_map(namespace: Namespace, silver: TableSpec = layers.SILVER) -> DataFrame:
+def flight_map(namespace: Namespace) -> DataFrame:
     """Each aircraft's newest position. No Gold table has coordinates, so this is the one that reads Silver."""
-    return maps.latest_positions(namespace.table(silver).read())
+    return maps.latest_positions(layers.current_silver(namespace).read())
 
 
 def country_chart(namespace: Namespace) -> DataFrame:

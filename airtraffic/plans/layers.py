@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airtraffic import schemas
 from airtraffic.functions.clock import utc_date
-from airtraffic.sources.tables import Partition, TableSpec
+from airtraffic.sources.tables import Namespace, Partition, Table, TableSpec
 
 UNDATED = date(1970, 1, 1)
 SETTLED_LOAD = "settled"
@@ -62,3 +62,9 @@ GOLD_TRAFFIC_BY_SNAPSHOT = TableSpec(
     "gold_traffic_by_snapshot",
     {"snapshot_ts": "timestamp", "aircraft_total": "bigint", "airborne": "bigint", "grounded": "bigint"},
 )
+
+
+def current_silver(namespace: Namespace) -> Table:
+    """The Silver table to read: the rebuilt one, until the namespace has gone over to incremental upkeep."""
+    merged = namespace.table(SILVER_BY_EVENT_DATE)
+    return merged if merged.exists() else namespace.table(SILVER)

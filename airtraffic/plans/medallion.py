@@ -5,7 +5,7 @@ off before that is safe to repeat: the Bronze task takes each landed file exactl
 table only when it is complete.
 """
 
-from collections import Counter
+import json
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,14 +14,22 @@ from pyspark.sql import functions as F
 from airtraffic.functions.geo import BoundingBox
 from airtraffic.operators.metrics import layer_counts
 from airtraffic.plans.gold import GOLD_TABLES, confirm_agreement, gold_summary, rebuild_gold_table
-from airtraffic.plans.layers import BRONZE, GOLD_TRAFFIC_BY_SNAPSHOT, SILVER
+from airtraffic.plans.layers import BRONZE, GOLD_TRAFFIC_BY_SNAPSHOT, SILVER, current_silver
 from airtraffic.plans.silver import rebuild_silver
-from airtraffic.sources.tables import Namespace, Table, TableSpec
+from airtraffic.sources.tables import Namespace, TableSpec
 from airtraffic.streaming.ingest import ingest_new_snapshots
 from airtraffic.streaming.layers import merge_new_rows
 
+# One entry per finished task, and one with a `load_id` per batch that the Bronze task loaded.
 RUN_LOG = TableSpec(
-    "run_log", {"run_number": "int", "task": "string", "counts": "map<string,bigint>", "finished_at": "timestamp"}
+    "run_log",
+    {
+        "run_number": "int",
+        "task": "string",
+        "load_id": "string",
+        "counts": "map<string,bigint>",
+        "finished_at": "timestamp",
+    },
 )
 TASKS = (BRONZE.name, SILVER.name, *(gold.spec.name for gold in GOLD_TABLES))
 
@@ -34,17 +42,22 @@ def refresh(namespace: Namespace, landing: str, bbox: BoundingBox | None = None,
     """
     if stop_after not in (None, *TASKS):
         raise ValueError(f"no such task: {stop_after!r}")
+    run_number, finished = _open_run(namespace)
+    record = partial(_record, namespace, run_number)
+
+    def load_bronze() -> dict[str, int]:
+        ingest_new_snapshots(namespace, landing, bbox, on_load=partial(record, BRONZE.name)).awaitTermination()
+        return {}
+
     actions = (
-        partial(_load_new_responses, namespace, landing, bbox),
+        load_bronze,
         partial(rebuild_silver, namespace),
         *(partial(rebuild_gold_table, namespace, gold) for gold in GOLD_TABLES),
     )
-    run_log = namespace.table(RUN_LOG)
-    run_number, finished = _open_run(run_log)
     for task, action in zip(TASKS, actions):
         if task not in finished:
             finished[task] = action()
-            run_log.append(_log_entry(namespace, run_number, task, finished[task]))
+            record(task, finished[task])
         if task == stop_after:
             break
     if len(finished) == len(TASKS):
@@ -60,28 +73,24 @@ def refresh_incrementally(namespace: Namespace, landing: str, bbox: BoundingBox
     merge_new_rows(namespace, namespace.table(BRONZE).stream()).awaitTermination()
 
 
-def _open_run(run_log: Table) -> tuple[int, dict[str, dict[str, int]]]:
+def _open_run(namespace: Namespace) -> tuple[int, dict[str, dict[str, int]]]:
     """The number of the run to work on, and the counts of the tasks that it has already finished."""
-    newest = run_log.read().orderBy(F.desc("run_number")).take(len(TASKS))
+    tasks = namespace.table(RUN_LOG).read().where(F.isnull("load_id"))
+    newest = tasks.orderBy(F.desc("run_number")).take(len(TASKS))
     last_run = newest[0].run_number if newest else 0
     finished = {entry.task: entry.counts for entry in newest if entry.run_number == last_run}
     return (last_run, finished) if 0 < len(finished) < len(TASKS) else (last_run + 1, {})
 
 
-def _log_entry(namespace: Namespace, run_number: int, task: str, counts: dict[str, int]) -> DataFrame:
-    values = F.lit(list(counts.values())).cast("array<bigint>")
-    return namespace.spark.range(0, 1, numPartitions=1).select(
-        F.lit(run_number).alias("run_number"),
+def _record(namespace: Namespace, run: int, task: str, counts: dict[str, int], load_id: str | None = None) -> None:
+    entry = namespace.spark.range(0, 1, numPartitions=1).select(
+        F.lit(run).alias("run_number"),
         F.lit(task).alias("task"),
-        F.map_from_arrays(F.lit(list(counts)), values).alias("counts"),
+        F.lit(load_id).alias("load_id"),
+        F.from_json(F.lit(json.dumps(counts)), RUN_LOG.columns["counts"]).alias("counts"),
         F.current_timestamp().alias("finished_at"),
     )
-
-
-def _load_new_responses(namespace: Namespace, landing: str, bbox: BoundingBox | None) -> dict[str, int]:
-    counts = Counter(appended_rows=0, rejected_responses=0, rejected_states=0)
-    ingest_new_snapshots(namespace, landing, bbox, on_load=counts.update).awaitTermination()
-    return dict(counts)
+    namespace.table(RUN_LOG).append(entry)
 
 
 def run_summary(namespace: Namespace) -> DataFrame:
@@ -97,16 +106,16 @@ def run_summary(namespace: Namespace) -> DataFrame:
         "snapshots": (series, "rows"),
     }
     figures = (
-        F.max(F.when(F.col("task") == task, F.col("counts")[count])).alias(name)
+        F.sum(F.when(F.col("task") == task, F.col("counts")[count])).alias(name)
         for name, (task, count) in origins.items()
     )
-    return namespace.table(RUN_LOG).read().groupBy("run_number").agg(*figures)
+    entries = namespace.table(RUN_LOG).read().dropDuplicates(["run_number", "task", "load_id"])
+    return entries.groupBy("run_number").agg(*figures).fillna({"appended_rows": 0}).orderBy("run_number")
 
 
 def table_summary(namespace: Namespace) -> DataFrame:
     """One row per table that the job writes, with its size and its airborne reports."""
     summary = gold_summary(namespace)
-    for spec in (BRONZE, SILVER):
-        counts = layer_counts(namespace.table(spec).read())
-        summary = summary.unionByName(counts.withColumn("table_name", F.lit(spec.name)))
+    for table in (namespace.table(BRONZE), current_silver(namespace)):
+        summary = summary.unionByName(layer_counts(table.read()).withColumn("table_name", F.lit(table.spec.name)))
     return summary

@@ -98,6 +98,10 @@ class Table:
         self._folder = f"{namespace.location}/{spec.name}"
         self._partition_names = [partition.name for partition in spec.partitions]
 
+    def exists(self) -> bool:
+        """Whether the jobs have ever created the table, whatever the catalog remembers."""
+        return _current_version(self._spark, self._folder) is not None
+
     def scan(self) -> DataFrame:
         """The current rows with their partition columns."""
         if not self._spark.catalog.tableExists(self.name):

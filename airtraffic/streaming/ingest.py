@@ -19,14 +19,17 @@ def ingest_new_snapshots(
     bbox: BoundingBox | None = None,
     every: str | None = None,
     batch_bytes: int | None = None,
-    on_load: Callable[[dict[str, int]], None] | None = None,
+    on_load: Callable[[dict[str, int], str], None] | None = None,
 ) -> StreamingQuery:
-    """Append to Bronze the responses that have landed since the last run. `on_load` gets each batch's counts."""
+    """Append to Bronze the responses that have landed since the last run.
+
+    `on_load` gets each batch's counts and id before the batch counts as done, so a failure can repeat but not skip it.
+    """
 
     def write_batch(batch: DataFrame, batch_id: str) -> None:
         counts = load_responses(namespace, batch, batch_id, bbox)
         if on_load:
-            on_load(counts)
+            on_load(counts, batch_id)
 
     responses = stream_responses(namespace.spark, landing, batch_bytes)
     return start_stream(namespace, BRONZE.name, responses, write_batch, every)

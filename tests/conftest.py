@@ -3,6 +3,7 @@ import os
 
 import pytest
 
+from airtraffic.operators import relational
 from airtraffic.queries.workspace import empty_workspace
 from airtraffic.session import start_session
 from tests import awkward
@@ -50,3 +51,25 @@ def namespace(spark):
 def job_log(caplog):
     caplog.set_level(logging.INFO, logger="airtraffic")
     return caplog
+
+
+@pytest.fixture
+def setting(spark):
+    """A function that changes a Spark setting until the end of the test."""
+    changed = []
+
+    def change(name: str, value: str) -> None:
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def no_broadcasts(monkeypatch, setting):
+    """Make every table count as too large to broadcast."""
+    monkeypatch.setattr(relational, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(relational, "BROADCAST_HASHES", -1)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
