@@ -6,10 +6,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtraffic.functions.clock import HOUR, seconds_between, utc_date
+from airtraffic.functions.clock import HOUR, QUARTER_HOUR, period_start, seconds_between, utc_date
 from airtraffic.operators.boxes import BoxIndex
 from airtraffic.operators.graph import connected_components, page_rank
-from airtraffic.operators.relational import broadcast_if_small
+from airtraffic.operators.relational import as_lookup, broadcast_if_small
 from airtraffic.operators.timeline import with_neighbours
 from airtraffic.schemas import CONTACT
 from airtraffic.sources.scratch import materialize, materialize_and_measure
@@ -40,6 +40,24 @@ def airfield_movements(silver: DataFrame, boxes: DataFrame, max_gap: int = 900)
     )
 
 
+def airfield_occupancy(silver: DataFrame, boxes: DataFrame, window_seconds: int = QUARTER_HOUR) -> DataFrame:
+    """Per airfield and day, the windows with aircraft on the ground, and the first window with the most of them."""
+    window_start = period_start("snapshot_ts", window_seconds).alias("window_start")
+    grounded = silver.where(F.col("on_ground")).select("icao24", "latitude", "longitude", window_start)
+    return (
+        BoxIndex(boxes, "airfield")
+        .first_match(grounded)
+        .groupBy("box_id", "window_start")
+        .agg(F.count_distinct("icao24").alias("aircraft"))
+        .groupBy("box_id", utc_date("window_start").alias("snapshot_date"))
+        .agg(
+            F.count("*").alias("occupied_windows"),
+            F.max("aircraft").alias("peak_aircraft"),
+            F.min_by("window_start", F.struct(-F.col("aircraft"), "window_start")).alias("peak_at"),
+        )
+    )
+
+
 def trips(silver: DataFrame, boxes: DataFrame, max_seconds: int = 8 * HOUR) -> DataFrame:
     """One row per time that an aircraft stood at one airfield and next, under the same callsign, at another."""
     grounded = silver.where(F.col("on_ground") & F.isnotnull("callsign"))
@@ -69,6 +87,14 @@ def route_matrix(trips: DataFrame) -> DataFrame:
     )
 
 
+def trip_delays(trips: DataFrame) -> DataFrame:
+    """Each trip with the seconds by which it exceeded the median of its route, and the trips behind that median."""
+    timetable = materialize(trips)
+    usual = as_lookup(route_matrix(timetable).select(*ROUTE, F.col("trips").alias("route_trips"), "median_seconds"))
+    delay = seconds_between("departed_at", "arrived_at") - F.col("median_seconds")
+    return timetable.join(usual, list(ROUTE)).select(*trips.columns, delay.alias("delay_seconds"), "route_trips")
+
+
 def airfield_rank(trips: DataFrame, iterations: int = 20) -> DataFrame:
     """Each airfield's departures, arrivals and PageRank in the network of trips."""
     routes = trips.groupBy(*ROUTE).count().toDF("source", "target", "weight")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtraffic.operators import airfields
 from airtraffic.queries.aircraft import FLAGGED_REPORTS, SINCE_PREVIOUS
-from airtraffic.queries.dialect import IN_BOX, seconds_between, utc_date
+from airtraffic.queries.dialect import IN_BOX, period_start, seconds_between, utc_date
 from airtraffic.sources import dataset
 
 _AIRFIELD = f"(SELECT min(box_id) FROM bounding_boxes WHERE box_kind = 'airfield' AND {IN_BOX})"
@@ -26,6 +26,23 @@ AIRFIELD_MOVEMENTS_SQL = f"""
 """
 
 
+def airfield_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For planning stands: each airfield's daily peak of aircraft on the ground, and when it was reached."""
+    return airfields.airfield_occupancy(dataset.silver(spark, data_dir), dataset.boxes(spark, data_dir))
+
+
+AIRFIELD_OCCUPANCY_SQL = f"""
+    WITH windows AS (
+        SELECT box_id, {period_start("epoch(snapshot_ts)", 900)} AS window_start, count(DISTINCT icao24) AS aircraft
+        FROM (SELECT *, {_AIRFIELD} AS box_id FROM silver_history WHERE on_ground)
+        WHERE box_id IS NOT NULL GROUP BY ALL
+    )
+    SELECT box_id, {utc_date("window_start")} AS snapshot_date, count(*) AS occupied_windows,
+           max(aircraft) AS peak_aircraft, first(window_start ORDER BY aircraft DESC, window_start) AS peak_at
+    FROM windows GROUP BY ALL
+"""
+
+
 def observed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip from one airfield to another that the reports show, with its departure and arrival."""
     return airfields.trips(dataset.silver(spark, data_dir), dataset.boxes(spark, data_dir))
@@ -55,6 +72,18 @@ ROUTE_MATRIX_SQL = f"""
 """
 
 
+def trip_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For tracking freight: how much longer each trip took than is usual on its route."""
+    return airfields.trip_delays(observed_trips(spark, data_dir))
+
+
+_DURATION = seconds_between("departed_at", "arrived_at")
+TRIP_DELAYS_SQL = f"""
+    SELECT *, {_DURATION} - median({_DURATION}) OVER route AS delay_seconds, count(*) OVER route AS route_trips
+    FROM ({OBSERVED_TRIPS_SQL}) WINDOW route AS (PARTITION BY origin_box_id, destination_box_id)
+"""
+
+
 def airfield_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airfields ranked by their importance in the network of observed trips."""
     return airfields.airfield_rank(observed_trips(spark, data_dir))
