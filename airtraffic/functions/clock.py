@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from airtraffic.functions.columns import ColumnOrName, as_column
 
+# Lengths in seconds, and the microseconds in one.
 MINUTE = 60
 QUARTER_HOUR = 900
 HOUR = 3600
 DAY = 86400
+MICROSECONDS = 1_000_000
 
 
 def from_epoch(seconds: ColumnOrName) -> Column:

@@ -114,4 +114,5 @@ def _comparison(profile: np.ndarray) -> Column:
     """A leg's squared distance from a profile, over `all` traits and per aspect."""
     centre = dict(zip(TRAITS, profile))
     groups = {"all": TRAITS, **ASPECTS}
-    return F.struct(*(squared_distance(group, [centre[t] for t in group]).alias(name) for name, group in groups.items()))
+    parts = (squared_distance(group, [centre[trait] for trait in group]).alias(name) for name, group in groups.items())
+    return F.struct(*parts)

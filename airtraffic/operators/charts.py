@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airtraffic.functions.bands import UNKNOWN_ORDER, band_label, band_order
 from airtraffic.functions.callsigns import operator_code
-from airtraffic.functions.clock import HOUR, from_epoch, period, utc_date
+from airtraffic.functions.clock import HOUR, MICROSECONDS, from_epoch, period, utc_date
 from airtraffic.functions.columns import total
 from airtraffic.operators.clean import airborne_only
 from airtraffic.operators.relational import join_with_nulls, with_costly_columns
@@ -13,7 +13,6 @@ from airtraffic.operators.timeline import as_series, in_slice, sliced
 from airtraffic.sources.scratch import materialize_and_measure
 
 BAND_COLUMNS = ("band_0_10k", "band_10_20k", "band_20_30k", "band_30k_plus")
-MICROSECONDS = 1_000_000
 
 
 def busiest_countries(country_traffic: DataFrame, limit: int | None = None) -> DataFrame:
@@ -65,31 +64,27 @@ def traffic_series(by_snapshot: DataFrame) -> DataFrame:
     )
 
 
-def per_aircraft(reports: DataFrame, *keys: str) -> DataFrame:
-    """Reports and altitude sums per group and aircraft: a small base from which `roll_up` serves coarser groups."""
-    return reports.groupBy(*keys, "icao24").agg(
-        F.count("*").alias("reports"),
-        F.sum("altitude_ft").alias("altitude_sum"),
-        F.count("altitude_ft").alias("altitudes"),
-    )
-
+def traffic_totals(silver: DataFrame) -> DataFrame:
+    """Airborne reports, distinct aircraft and mean altitude by country and day, with every subtotal.
 
-def roll_up() -> list:
-    """Aggregates over `per_aircraft` rows: `reports`, exact distinct `aircraft` and `avg_altitude_ft`."""
-    return [
-        F.sum("reports").alias("reports"),
+    Reports are first summed per aircraft and day, so that the cube multiplies only those few rows.
+    """
+    aircraft_days = (
+        airborne_only(silver)
+        .groupBy("origin_country", utc_date("snapshot_ts").alias("snapshot_date"), "icao24")
+        .agg(
+            F.count("*").alias("reports"),
+            F.sum("altitude_ft").alias("altitude_sum"),
+            F.count("altitude_ft").alias("altitudes"),
+        )
+    )
+    totals = aircraft_days.cube("origin_country", "snapshot_date").agg(
+        F.get(F.lit(["country_day", "country", "day", "all"]), F.grouping_id().cast("int")).alias("grain"),
+        F.sum("reports").alias("flights"),
         F.count_distinct("icao24").alias("aircraft"),
         F.try_divide(F.sum("altitude_sum"), F.sum("altitudes")).alias("avg_altitude_ft"),
-    ]
-
-
-def traffic_totals(silver: DataFrame) -> DataFrame:
-    """Airborne reports, distinct aircraft and mean altitude by country and day, with every subtotal."""
-    dated = airborne_only(silver).withColumn("snapshot_date", utc_date("snapshot_ts"))
-    grain = F.get(F.lit(["country_day", "country", "day", "all"]), F.grouping_id().cast("int")).alias("grain")
-    keys = ("origin_country", "snapshot_date")
-    totals = per_aircraft(dated, *keys).cube(*keys).agg(grain, *roll_up())
-    return totals.select("grain", *keys, F.col("reports").alias("flights"), "aircraft", "avg_altitude_ft")
+    )
+    return totals.select("grain", "origin_country", "snapshot_date", "flights", "aircraft", "avg_altitude_ft")
 
 
 def country_band_matrix(silver: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ No input makes these functions fail. What cannot be loaded gets a `reason` inste
 """
 
 from datetime import datetime
+from http import HTTPStatus
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,6 @@ from pyspark.sql import functions as F
 from airtraffic import schemas
 from airtraffic.operators.relational import with_costly_columns
 
-HTTP_OK = 200
-
 _MARK = "_"
 # What follows the opening quote of a JSON string.
 _STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
@@ -50,11 +49,12 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     body, follower = F.get("wrapper.items", 0), F.get("wrapper.items", 1)
     time, states = body["_time"].try_cast("bigint"), body["_states"]
     reason = (
-        F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "http_error")
+        F.when(~F.col("http_status").eqNullSafe(HTTPStatus.OK.value), "http_error")
         .when(F.isnotnull("wrapper.damage") | body.isNull() | follower["is_end"].isNull(), "bad_payload")
         .when(time.isNull(), "no_time")
     )
-    contents = {"snapshot_time": time, "state_count": F.zeroifnull(F.array_size(states)).cast("bigint"), "states": states}
+    state_count = F.zeroifnull(F.array_size(states)).cast("bigint")
+    contents = {"snapshot_time": time, "state_count": state_count, "states": states}
     return (
         with_costly_columns(responses.withColumn("wrapper", wrapper), {"reason": reason})
         .withColumns({name: F.when(F.isnull("reason"), value) for name, value in contents.items()})

@@ -86,23 +86,24 @@ def _close_spots(spots: DataFrame, reach_km: float, height_ft: float, block_spot
     entries = _grid_entries(spots, {**dict.fromkeys(AXES, reach_km), "altitude_ft": height_ft})
     cells = entries.groupBy("cell").agg(F.ceil(F.count("*") / block_spots).alias("blocks"))
     blocks = F.coalesce("blocks", F.lit(1))
-    combination = F.xxhash64(F.least("block", "partner"), F.greatest("block", "partner"))
-    carried = (*spots.columns, "visiting", "block", "partner")
+    compared = (*PLACE, "reports", "sole_address", "visiting", "block")
+    keys = ("cell", "snapshot_ts", "owner", "lower_block", "upper_block")
     placed = (
         entries.join(as_lookup(cells.where(F.col("blocks") > 1)), "cell", "left")
         .withColumn("block", F.pmod(F.xxhash64(*PLACE), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(F.col("cell").bitwiseXOR(combination).alias("key"), *carried)
+        .withColumns({"lower_block": F.least("block", "partner"), "upper_block": F.greatest("block", "partner")})
+        .select(*keys, *compared)
     )
     # Columns are renamed only after the join, so that its two sides are the same and share one shuffle.
+    same_key = all_of(F.col(f"one.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys)
     return (
         placed.alias("one")
-        .join(placed.alias("other").hint("merge"), "key")
-        .select("one.*", *(F.col(f"other.{name}").alias(f"other_{name}") for name in carried))
+        .join(placed.alias("other").hint("merge"), same_key)
+        .select("one.*", *(F.col(f"other.{name}").alias(f"other_{name}") for name in compared))
         .where(F.col("visiting").bitwiseAND(_other("visiting")) == 0)
+        .where(F.col("block") + _other("block") == F.col("lower_block") + F.col("upper_block"))
         .where((F.abs(F.col("altitude_ft") - _other("altitude_ft")) < height_ft) & (_squared_chord() < reach_km**2))
-        .where((F.col("block") == _other("partner")) & (F.col("partner") == _other("block")))
-        .where((F.col("snapshot_ts") == _other("snapshot_ts")) & F.col("owner").eqNullSafe(_other("owner")))
     )
 
 

@@ -1,6 +1,8 @@
 """The health of the feed: polling, gaps, delays, receivers and impossible movements."""
 
-from pyspark.sql import Column, DataFrame, Window
+from http import HTTPStatus
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtraffic.functions.clock import HOUR, from_epoch, period_start, seconds_between, to_epoch
@@ -10,7 +12,6 @@ from airtraffic.operators.clean import valid_rows
 from airtraffic.operators.decode import parse_responses
 from airtraffic.operators.timeline import as_series
 
-HTTP_TOO_MANY_REQUESTS = 429
 AGE_PERCENTILES = (50, 95, 99)
 
 
@@ -23,7 +24,7 @@ def poll_health(responses: DataFrame, boxes: DataFrame) -> DataFrame:
     usable = F.isnull("reason")
     counts = {
         "requests": F.count("*"),
-        "throttled": F.count_if(F.col("http_status") == HTTP_TOO_MANY_REQUESTS),
+        "throttled": F.count_if(F.col("http_status") == HTTPStatus.TOO_MANY_REQUESTS.value),
         "usable": F.count_if(usable),
         "empty_answers": F.count_if(F.col("state_count") == 0),
         "states": total("state_count"),
@@ -123,39 +124,43 @@ def position_jumps(bronze: DataFrame, slack_km: float = 5.0, top_speed_km_s: flo
         .repartitionByRange("icao24", *order, "input_split")
         .withColumn("range", F.spark_partition_id())
     )
-
-    def measure_step(pairs: DataFrame) -> DataFrame:
-        allowed_km = slack_km + top_speed_km_s * (F.col("fix.last_contact").cast("double") - F.col("before.last_contact"))
-        steps = pairs.withColumn("km", distance_km(position("before"), position("fix")))
-        is_step = F.isnotnull("km") & (F.col("fix") != F.col("before"))
-        return steps.withColumns({"is_step": is_step, "is_jump": F.col("km") > allowed_km})
-
-    def of_jumps(value: str) -> Column:
-        return F.when(F.col("is_jump"), F.col(value))
-
     in_range = Window.partitionBy("range", "icao24").orderBy(*order)
-    previous = F.struct(*(F.lag(name).over(in_range).alias(name) for name in order))
+    previous_fix = F.struct(*(F.lag(name).over(in_range).alias(name) for name in order))
+    pairs = fixes.withColumn("before", previous_fix).withColumn("fix", F.struct(*order))
     ranges = (
-        measure_step(fixes.withColumn("before", previous).withColumn("fix", F.struct(*order)))
+        _judge_steps(pairs, slack_km, top_speed_km_s)
         .groupBy("range", "icao24")
         .agg(
             F.min("fix").alias("fix"),
             F.max("fix").alias("last_fix"),
             F.count_if("is_step").alias("steps"),
-            F.count_if("is_jump").alias("jumps"),
-            F.min(of_jumps("last_contact")).alias("first_jump"),
-            F.max(of_jumps("km")).alias("longest_jump"),
+            F.count("jump_km").alias("jumps"),
+            F.min("jump_at").alias("first_jump_at"),
+            F.max("jump_km").alias("longest_jump_km"),
         )
     )
     end_of_previous_range = F.lag("last_fix").over(Window.partitionBy("icao24").orderBy("range"))
     return (
-        measure_step(ranges.withColumn("before", end_of_previous_range))
+        _judge_steps(ranges.withColumn("before", end_of_previous_range), slack_km, top_speed_km_s)
         .groupBy("icao24")
         .agg(
             (F.sum("steps") + F.count_if("is_step")).alias("steps"),
-            (F.sum("jumps") + F.count_if("is_jump")).alias("jumps"),
-            from_epoch(F.min(F.least("first_jump", of_jumps("fix.last_contact")))).alias("first_jump_at"),
-            F.max(F.greatest("longest_jump", of_jumps("km"))).alias("longest_jump_km"),
+            (F.sum("jumps") + F.count("jump_km")).alias("jumps"),
+            from_epoch(F.min(F.least("first_jump_at", "jump_at"))).alias("first_jump_at"),
+            F.max(F.greatest("longest_jump_km", "jump_km")).alias("longest_jump_km"),
         )
         .where(F.col("jumps") > 0)
     )
+
+
+def _judge_steps(pairs: DataFrame, slack_km: float, top_speed_km_s: float) -> DataFrame:
+    """Add whether going from `before` to `fix` `is_step` and, if it is a jump, `jump_km` and `jump_at`."""
+    seconds = F.col("fix.last_contact").cast("double") - F.col("before.last_contact")
+    is_jump = F.col("km") > slack_km + top_speed_km_s * seconds
+    return pairs.withColumn("km", distance_km(position("before"), position("fix"))).withColumns(
+        {
+            "is_step": F.isnotnull("km") & (F.col("fix") != F.col("before")),
+            "jump_km": F.when(is_jump, F.col("km")),
+            "jump_at": F.when(is_jump, F.col("fix.last_contact")),
+        }
+    )

@@ -42,9 +42,10 @@ def callsign_history(bronze: DataFrame) -> DataFrame:
         .dropna()
         .groupBy("icao24", "valid_from")
         .agg(F.min("callsign").alias("callsign"))
-        .withColumns({"day": period("valid_from", DAY), "valid_to": F.lit(None).cast("timestamp"), "contacts": F.lit(1)})
+        .withColumns({"valid_to": F.lit(None).cast("timestamp"), "contacts": F.lit(1)})
+        .withColumn("day", period("valid_from", DAY))
     )
-    daily = _join_up_periods(contacts, "icao24", "day")
+    daily = materialize(_join_up_periods(contacts, "icao24", "day"))
     at_midnight = (F.col("period") == 1) | F.isnull("valid_to")
     joined = _join_up_periods(daily.where(at_midnight), "icao24")
     periods = daily.where(~at_midnight).drop("day").unionByName(joined)
@@ -55,10 +56,12 @@ def callsign_history(bronze: DataFrame) -> DataFrame:
 def _join_up_periods(periods: DataFrame, *keys: str) -> DataFrame:
     """End each open period where the key's next one starts, and merge the two if they have the same callsign."""
     in_order = Window.partitionBy(*keys).orderBy("valid_from")
-    continues = F.lag("callsign").over(in_order).eqNullSafe(F.col("callsign")) & F.lag("valid_to").over(in_order).isNull()
+    same_callsign = F.lag("callsign").over(in_order).eqNullSafe(F.col("callsign"))
+    continues = same_callsign & F.lag("valid_to").over(in_order).isNull()
+    until = F.coalesce("valid_to", F.lead("valid_from").over(in_order))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        periods.withColumns({"continues": continues, "until": F.coalesce("valid_to", F.lead("valid_from").over(in_order))})
+        periods.withColumns({"continues": continues, "until": until})
         .withColumn("period", F.count_if(~F.col("continues")).over(so_far))
         .groupBy(*keys, "period", "callsign")
         .agg(

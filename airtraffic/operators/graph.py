@@ -16,9 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Brand and Todor, 2020): every node merges into the neighbour with the least hash, which shrinks the graph by a
     constant factor each time. Even a long chain therefore takes a logarithmic number of ever cheaper passes.
     """
-    one, other = map(F.col, links.columns)
-    both_ways = F.array(F.struct(one.alias("node"), other.alias("peer")), F.struct(other.alias("node"), one.alias("peer")))
-    edges = links.select(F.inline(both_ways))
+    one, other = links.columns
+    edges = links.select(F.stack(F.lit(2), one, other, other, one).alias("node", "peer"))
     mergers = []
     while True:
         edges, size = materialize_and_measure(edges.where(F.col("node") != F.col("peer")).distinct(), rows=F.count("*"))
@@ -65,11 +64,13 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     even_share = 1 / max(graph["size"], 1)
     # The pool borrows the id of one dead end. Without dead ends, its edges carry only the random jump.
     pool = F.lit(graph["pool"]).cast(nodes.schema["node"].dataType)
-    holders = nodes.select(F.col("node").alias("target"), F.when(dead_end, pool).otherwise(F.col("node")).alias("holder"))
+    holder = F.when(dead_end, pool).otherwise(F.col("node"))
+    holders = nodes.select(F.col("node").alias("target"), holder.alias("holder"))
     along_edges = (
         edges.join(nodes.select(F.col("node").alias("source"), "outgoing"), "source")
         .join(holders, "target")
-        .select("source", "target", "holder", (F.col("weight") / F.col("outgoing")).alias("share"), F.lit(0.0).alias("jump"))
+        .withColumns({"share": F.col("weight") / F.col("outgoing"), "jump": F.lit(0.0)})
+        .drop("weight", "outgoing")
     )
     from_pool = holders.withColumns(
         {

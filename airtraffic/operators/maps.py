@@ -4,15 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtraffic.functions.clock import MINUTE, QUARTER_HOUR, from_epoch, seconds_between, ticks
-from airtraffic.operators.charts import per_aircraft, roll_up
+from airtraffic.functions.geo import position
 from airtraffic.operators.clean import airborne_only, survivor_order
 from airtraffic.operators.relational import first_per_key
 from airtraffic.operators.timeline import AIRCRAFT, with_neighbours
 from airtraffic.schemas import CONTACT
 
-FINEST_CELL_DEGREES = 0.25
-# Per zoom level, how many of the finest cells make the side of one of its cells.
-ZOOM_LEVELS = {1: 16, 2: 4, 3: 1}
+CELL = ("cell_y", "cell_x")
+CELL_DEGREES_BY_ZOOM = {1: 4, 2: 1, 3: 0.25}
 PLACE = ("latitude", "longitude", "altitude_ft")
 
 
@@ -66,22 +65,17 @@ def track_resample(silver: DataFrame, max_gap: int = 600) -> DataFrame:
 
 def density_grid(silver: DataFrame) -> DataFrame:
     """Airborne reports, distinct aircraft and mean altitude per map cell of 4, 1 and 0.25 degrees."""
-    located = airborne_only(silver).withColumns(
-        {
-            "fine_y": F.floor(F.col("latitude") / FINEST_CELL_DEGREES),
-            "fine_x": F.floor(F.col("longitude") / FINEST_CELL_DEGREES),
-        }
-    )
-    cells = (
-        F.struct(
-            F.lit(zoom).alias("zoom"),
-            F.floor(F.col("fine_y") / side).cast("int").alias("cell_y"),
-            F.floor(F.col("fine_x") / side).cast("int").alias("cell_x"),
+    cells = (F.struct(F.lit(zoom).alias("zoom"), *_cell(degrees)) for zoom, degrees in CELL_DEGREES_BY_ZOOM.items())
+    return (
+        airborne_only(silver)
+        .select("icao24", "altitude_ft", F.inline(F.array(*cells)))
+        .groupBy("zoom", *CELL)
+        .agg(
+            F.count("*").alias("reports"),
+            F.count_distinct("icao24").alias("aircraft"),
+            F.avg("altitude_ft").alias("avg_altitude_ft"),
         )
-        for zoom, side in ZOOM_LEVELS.items()
     )
-    at_each_zoom = per_aircraft(located, "fine_y", "fine_x").select("*", F.inline(F.array(*cells)))
-    return at_each_zoom.groupBy("zoom", "cell_y", "cell_x").agg(*roll_up())
 
 
 def map_sample(silver: DataFrame, per_cell: int = 10, seed: int = 0) -> DataFrame:
@@ -90,11 +84,14 @@ def map_sample(silver: DataFrame, per_cell: int = 10, seed: int = 0) -> DataFram
     Reports are drawn in the order of a hash of their key, so row order does not matter, and each task forwards at
     most `per_cell` rows of a cell.
     """
-    cell = ["cell_y", "cell_x"]
-    located = silver.withColumns({"cell_y": F.floor("latitude").cast("int"), "cell_x": F.floor("longitude").cast("int")})
-    by_lot = Window.partitionBy(*cell).orderBy(F.xxhash64(F.lit(seed), *CONTACT), *CONTACT)
+    located = silver.select(*_cell(degrees=1), *CONTACT, "latitude", "longitude", "on_ground")
+    by_lot = Window.partitionBy(*CELL).orderBy(F.xxhash64(F.lit(seed), *CONTACT), *CONTACT)
     drawn = located.withColumn("draw_number", F.row_number().over(by_lot)).where(F.col("draw_number") <= per_cell)
-    weights = located.groupBy(*cell).agg((F.count("*") / F.least(F.count("*"), F.lit(per_cell))).alias("weight"))
-    return drawn.join(weights, cell).select(
-        *cell, "draw_number", "weight", *CONTACT, "latitude", "longitude", "on_ground"
+    weights = located.groupBy(*CELL).agg((F.count("*") / F.least(F.count("*"), F.lit(per_cell))).alias("weight"))
+    return drawn.join(weights, list(CELL)).select(
+        *CELL, "draw_number", "weight", *CONTACT, "latitude", "longitude", "on_ground"
     )
+
+
+def _cell(degrees: float) -> list[Column]:
+    return [F.floor(coordinate / degrees).cast("int").alias(name) for coordinate, name in zip(position(), CELL)]

@@ -64,7 +64,8 @@ def flight_quantiles(
         .agg(F.array(*summaries).alias("summaries"))
         .select("origin_country", F.inline("summaries"))
         .select("*", F.posexplode("estimates").alias("index", "estimate"))
-        .select("origin_country", "metric", F.get(F.lit(list(percents)), "index").alias("pct"), "value_count", "estimate")
+        .withColumn("pct", F.get(F.lit(list(percents)), "index"))
+        .select("origin_country", "metric", "pct", "value_count", "estimate")
     )
 
 

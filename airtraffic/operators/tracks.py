@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtraffic.functions.clock import HOUR, from_epoch, seconds_between
+from airtraffic.functions.clock import HOUR, MICROSECONDS, from_epoch, seconds_between
 from airtraffic.functions.geo import Position, distance_km, position
 from airtraffic.functions.validity import is_valid
 from airtraffic.operators.clean import airborne_only
@@ -14,7 +14,6 @@ from airtraffic.schemas import CONTACT
 
 # Transponder codes for unlawful interference, radio failure and general emergency.
 EMERGENCY_SQUAWKS = ("7500", "7600", "7700")
-MICROSECONDS = 1_000_000
 LEG_GAP = 1800
 
 

@@ -24,18 +24,19 @@ def compact_bronze(namespace: Namespace, target_file_bytes: int = 128 * 2**20) -
     """
     table = namespace.table(BRONZE)
     rows = table.scan().withColumns({"file": F.col("_metadata.file_path"), "bytes": F.col("_metadata.file_size")})
-    files_read = set(rows.inputFiles())
     days, old = materialize_and_measure(
         rows.groupBy("snapshot_date", "file", "bytes")
         .agg(F.count("*").alias("rows"), _checksum().alias("checksum"))
         .groupBy("snapshot_date")
         .agg(
+            F.count("*").alias("files"),
             F.sum("rows").alias("rows"),
             F.sum("checksum").alias("checksum"),
             F.ceil(F.sum("bytes") / target_file_bytes).alias("new_files"),
         )
         .withColumn("first_file", F.sum("new_files").over(Window.orderBy("snapshot_date")) - F.col("new_files")),
         days=F.count("*"),
+        files=total("files"),
         rows=total("rows"),
         checksum=F.sum("checksum").cast("string"),
         new_files=total("new_files"),
@@ -44,7 +45,7 @@ def compact_bronze(namespace: Namespace, target_file_bytes: int = 128 * 2**20) -
         return
 
     def confirm_same_rows(written: DataFrame) -> None:
-        if set(table.scan().inputFiles()) != files_read:
+        if table.scan().count() != old["rows"]:
             raise RuntimeError(f"{table.name} was written during compaction and is left as it is")
         if written.agg(F.count("*"), _checksum().cast("string")).first() != (old["rows"], old["checksum"]):
             raise RuntimeError(f"the compacted files differ from {table.name}, which is left as it was")
@@ -59,7 +60,7 @@ def compact_bronze(namespace: Namespace, target_file_bytes: int = 128 * 2**20) -
         .drop("new_file")
     )
     table.replace(table.sorted_within_files(compacted, "snapshot_time", "icao24"), check=confirm_same_rows)
-    log.info("compacted %s from %d files into at most %d", BRONZE.name, len(files_read), old["new_files"])
+    log.info("compacted %s from %d files into at most %d", BRONZE.name, old["files"], old["new_files"])
 
 
 def _checksum() -> Column:
@@ -83,7 +84,8 @@ def bronze_days(namespace: Namespace) -> DataFrame:
             F.count_distinct("file_path").alias("file_count"),
         )
     )
-    return storage.join(aircraft, "snapshot_date").select("snapshot_date", "row_count", "aircraft", "loads", "file_count")
+    days = storage.join(aircraft, "snapshot_date")
+    return days.select("snapshot_date", "row_count", "aircraft", "loads", "file_count")
 
 
 def cluster_silver(

@@ -18,6 +18,8 @@ def stored_candidates(table: Table, batch: DataFrame, keys: Sequence[str]) -> Da
     The bulk of a batch usually opens new partitions, and only the rest of it is looked up.
     """
     stored = table.stored_partitions()
+    if not stored:
+        return table.read([])
     overlap = {partition: rows for partition, rows in table.footprint(batch).items() if str(partition) in stored}
     looked_up = batch.where(table.partition_value().isin(list(overlap)))
     return possible_matches(table.read(overlap), looked_up, keys, sum(overlap.values()))

@@ -21,7 +21,9 @@ from airtraffic.streaming.replay import split_at
 
 SCHEDULED_RUNS = (datetime(2024, 3, 11, 18, tzinfo=UTC), datetime(2024, 3, 12, 12, tzinfo=UTC))
 
-BAND_ORDER = "CASE WHEN altitude_ft < 10000 THEN 1 WHEN altitude_ft < 20000 THEN 2 WHEN altitude_ft < 30000 THEN 3 ELSE 4 END"
+BAND_ORDER = """
+    CASE WHEN altitude_ft < 10000 THEN 1 WHEN altitude_ft < 20000 THEN 2 WHEN altitude_ft < 30000 THEN 3 ELSE 4 END
+"""
 BAND_LABEL = "['0-10k ft', '10-20k ft', '20-30k ft', '30k+ ft', 'unknown'][band_order]"
 
 
@@ -30,7 +32,9 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.layer_counts(dataset.silver(spark, data_dir))
 
 
-LAYER_COUNTS_SQL = "SELECT count(*) AS row_count, count(*) FILTER (NOT on_ground) AS airborne_reports FROM silver_history"
+LAYER_COUNTS_SQL = """
+    SELECT count(*) AS row_count, count(*) FILTER (NOT on_ground) AS airborne_reports FROM silver_history
+"""
 
 
 def altitude_band(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,7 +104,7 @@ class Table:
 
     def scan(self) -> DataFrame:
         """The current rows with their partition columns."""
-        if not self._spark.catalog.tableExists(self.name):
+        if not self._is_foreign():
             self._register_current()
         self._spark.catalog.refreshTable(self.name)
         return self._spark.table(self.name)
@@ -189,9 +189,12 @@ class Table:
         catalog = self._spark.catalog
         return (catalog.getTable(self.name).description or "") if catalog.tableExists(self.name) else None
 
-    def _refuse_foreign_table(self) -> None:
+    def _is_foreign(self) -> bool:
         registered = self._registered_version()
-        if registered is not None and not registered.startswith(f"{self._folder}/"):
+        return registered is not None and not registered.startswith(f"{self._folder}/")
+
+    def _refuse_foreign_table(self) -> None:
+        if self._is_foreign():
             raise ValueError(f"{self.name} is not kept under {self._folder} by these jobs, so it is read-only here")
 
     def _register_current(self) -> str:

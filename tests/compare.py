@@ -59,12 +59,14 @@ def _signature(table: pa.Table) -> list[tuple[str, str]]:
 
 def _sort_key(row: tuple) -> tuple:
     """Exact values before floats, so that noise in the last digits cannot change the order of distinct rows."""
-    exact = [value.timestamp() if isinstance(value, datetime) else value for value in row if not isinstance(value, float)]
+    exact = [_orderable(value) for value in row if not isinstance(value, float)]
     floats = [(math.isnan(value), 0.0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
-    return [value is None for value in row], [_orderable(value) for value in exact], floats
+    return [value is None for value in row], exact, floats
 
 
 def _orderable(value):
+    if isinstance(value, datetime):
+        return value.timestamp()
     return str(value) if value is None or isinstance(value, list | dict) else value
 
 

@@ -58,8 +58,11 @@ def test_ground_flags_are_recalled_on_held_out_reports(spark, sample_dir):
 
 def test_every_report_not_trained_on_gets_a_ground_probability(spark, awkward_dir):
     predictions = estimates.ground_flag_model(spark, awkward_dir).toArrow()
-    held_out = "FROM silver_history WHERE on_ground IS NULL OR snapshot_ts >= '2024-03-02 00:00:00+00'"
-    assert_same_rows(predictions.select([0, 1, 2]), run_sql(awkward_dir, f"SELECT icao24, event_time, on_ground {held_out}"))
+    held_out = """
+        SELECT icao24, event_time, on_ground FROM silver_history
+        WHERE on_ground IS NULL OR snapshot_ts >= '2024-03-02 00:00:00+00'
+    """
+    assert_same_rows(predictions.select(range(3)), run_sql(awkward_dir, held_out))
     for row in records(predictions):
         assert 0 <= row["ground_probability"] <= 1 and row["predicted_on_ground"] is (row["ground_probability"] >= 0.5)
 
@@ -73,7 +76,8 @@ def test_a_ground_flag_model_trained_on_one_class_predicts_that_class(spark):
 def test_filled_altitudes_halve_the_error_on_held_out_rows(spark, sample_dir):
     rows = records(estimates.altitude_fill_model(spark, sample_dir).dropna(subset="baro_altitude"))
     model, plain = (
-        median(abs(row[guess] - row["baro_altitude"]) for row in rows) for guess in ("predicted_altitude", "geo_altitude")
+        median(abs(row[guess] - row["baro_altitude"]) for row in rows)
+        for guess in ("predicted_altitude", "geo_altitude")
     )
     assert len(rows) > 1000 and model <= plain / 2
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import filterfalse
 
 import numpy as np
 import pytest
@@ -45,15 +46,16 @@ def connections(trips: list[dict]) -> list[tuple]:
     boarded = [one for one in trips if one["origin_box_id"] == source]
     waiting = [one for one in trips if one["origin_box_id"] != source]
     reached, length = {}, 1
+
+    def connects(one: dict) -> bool:
+        arrivals = reached.get(one["origin_box_id"], [])
+        return any((one["departed_at"] - time).total_seconds() >= 1800 for time, _ in arrivals)
+
     while boarded:
         for one in boarded:
             reached.setdefault(one["destination_box_id"], []).append((one["arrived_at"], length))
-        boarded = [
-            one
-            for one in waiting
-            if any((one["departed_at"] - time).total_seconds() >= 1800 for time, _ in reached.get(one["origin_box_id"], []))
-        ]
-        waiting, length = [one for one in waiting if one not in boarded], length + 1
+        boarded, waiting = list(filter(connects, waiting)), list(filterfalse(connects, waiting))
+        length += 1
     return [(airfield, source, *map(min, zip(*found))) for airfield, found in reached.items() if airfield != source]
 
 
@@ -71,7 +73,9 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
 
 
 @pytest.mark.parametrize(
-    "routes", [[(1, 2), (2, 3), (3, 1), (1, 3), (1, 3)], [(1, 2), (1, 3), (1, 3), (4, 1), (4, 5)]], ids=["cycle", "dead ends"]
+    "routes",
+    [[(1, 2), (2, 3), (3, 1), (1, 3), (1, 3)], [(1, 2), (1, 3), (1, 3), (4, 1), (4, 5)]],
+    ids=["cycle", "dead ends"],
 )
 def test_rank_of_a_small_network(spark, routes):
     trips = [trip(*route) for route in routes]
@@ -94,7 +98,9 @@ def test_the_earliest_journey_need_not_be_the_shortest(spark):
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-@pytest.mark.parametrize(("query", "plain"), [(queries.airfield_rank, ranks), (queries.earliest_connections, connections)])
+@pytest.mark.parametrize(
+    ("query", "plain"), [(queries.airfield_rank, ranks), (queries.earliest_connections, connections)]
+)
 def test_the_network_of_observed_trips(spark, request, query, plain, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(query(spark, data_dir), plain(records(run_sql(data_dir, queries.OBSERVED_TRIPS_SQL))))

@@ -64,7 +64,8 @@ def assert_frequent(found: list[tuple], exact: Counter, error: int) -> None:
 def test_frequent_callsigns(spark, data_dir):
     trimmed = ((row["callsign"] or "").strip(" ") for row in records(dataset.bronze(spark, data_dir)))
     exact = Counter(filter(None, trimmed))
-    assert_frequent(tuples(estimates.approx_frequent_callsigns(spark, data_dir)), exact, math.ceil(exact.total() / 2000))
+    found = tuples(estimates.approx_frequent_callsigns(spark, data_dir))
+    assert_frequent(found, exact, error=math.ceil(exact.total() / 2000))
 
 
 @pytest.mark.parametrize("flood", [0, 6000], ids=["even", "flooded"])

@@ -88,7 +88,9 @@ def test_a_late_report_withdraws_an_alert(spark, namespace, tmp_path):
     ],
     ids=["windows", "map", "sectors"],
 )
-def test_live_tables_ignore_arrival_order_and_a_failure(spark, namespace, awkward_dir, tmp_path, source, job, table, sql):
+def test_live_tables_ignore_arrival_order_and_a_failure(
+    spark, namespace, awkward_dir, tmp_path, source, job, table, sql
+):
     rows = source(spark, awkward_dir)
     first, second = (rows.where(F.pmod(F.hash(*rows.columns), F.lit(2)) == half) for half in range(2))
     boxes = {"boxes": dataset.boxes(spark, awkward_dir)} if table is monitors.SECTOR_LOAD else {}
