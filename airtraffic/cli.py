@@ -126,7 +126,8 @@ def build_parser() -> argparse.ArgumentParser:
     tables.add_argument("--namespace", default="flights", help="schema or catalog.schema (default: %(default)s)")
     tables.add_argument("--location", help="folder of the tables; by default the catalog decides")
     inbox.add_argument("--landing", required=True, help="folder of landed responses")
-    area.add_argument("--bbox", type=_bounding_box, help="keep only states within LAT_MIN,LAT_MAX,LON_MIN,LON_MAX")
+    edges = ("LAT_MIN", "LAT_MAX", "LON_MIN", "LON_MAX")
+    area.add_argument("--bbox", nargs=4, type=float, action=_StoreBox, metavar=edges, help="load only this area")
     trigger.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of stopping")
     result.add_argument("--rows", type=int, default=20, help="rows to print (default: %(default)s)")
     result.add_argument("--output", help="write all rows to this new Parquet folder instead of printing")
@@ -150,12 +151,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _bounding_box(text: str) -> BoundingBox:
-    try:
-        lat_min, lat_max, lon_min, lon_max = map(float, text.split(","))
-        return BoundingBox(lat_min, lat_max, lon_min, lon_max)
-    except ValueError as error:
-        raise argparse.ArgumentTypeError(str(error)) from error
+class _StoreBox(argparse.Action):
+    def __call__(self, parser: argparse.ArgumentParser, options: Options, edges: list[float], flag: str = "") -> None:
+        try:
+            setattr(options, self.dest, BoundingBox(*edges))
+        except ValueError as error:
+            raise argparse.ArgumentError(self, str(error)) from error
 
 
 def _summary(function: Callable) -> str:

@@ -10,6 +10,7 @@ the session ends. A table that was created in some other way is read, but never
 """
 
 import re
+import secrets
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import Any
@@ -22,6 +23,8 @@ from airtraffic.sources import files
 
 PUBLISHED_MARKER = "_PUBLISHED"
 WRITERS_PER_PARTITION = 16
+# Writes with the same attempt number share a temporary folder, so one would commit what a killed one left there.
+_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 _VERSION_FOLDER = re.compile(r"v\d{8}")
 _NAMESPACE_NAME = re.compile(r"\w+(\.\w+)?")
 
@@ -181,7 +184,9 @@ class Table:
         session.catalog.refreshTable(self.name)
         in_table_order = self._with_partitions(rows).select(*session.table(self.name).columns)
         rows, observation = _observed(in_table_order, aggregates)
-        rows.write.insertInto(self.name, overwrite=overwrite)
+        own_attempt = f"'{_ATTEMPT_OPTION}' = {secrets.randbits(31)}"
+        mode = "OVERWRITE" if overwrite else "INTO"
+        session.sql(f"INSERT {mode} {self.name} WITH ({own_attempt}) SELECT * FROM {{rows}}", rows=rows)
         return observation.get
 
     def _registered_version(self) -> str | None:

@@ -35,7 +35,7 @@ def landing(run, tmp_path):
 
 @pytest.mark.parametrize("mode", [(), ("--incremental",)], ids=["rebuild", "incremental"])
 def test_from_saved_bodies_to_the_dashboard(run, tables, landing, mode):
-    run("refresh", *tables, *landing, "--bbox", "25,50,-125,-65", *mode)
+    run("refresh", *tables, *landing, "--bbox", 25, 50, -125, -65, *mode)
     assert "Northland" in run("show", "countries", *tables)
     flight_map = run("show", "map", *tables)
     assert "|a1 " in flight_map and "|a2 " not in flight_map
@@ -67,8 +67,8 @@ def test_queries_are_listed_with_their_purpose(capsys):
     assert "latest_positions           Each aircraft's newest known position." in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("box", ["50,25,-125,-65", "25,50", "north"])
+@pytest.mark.parametrize("box", ["50 25 -125 -65", "25 50", "north"])
 def test_a_bad_box_is_a_usage_error(capsys, box):
     with pytest.raises(SystemExit):
-        cli.main(["refresh", "--landing", "inbox", "--bbox", box])
-    assert "--bbox" in capsys.readouterr().err
+        cli.main(["refresh", "--landing", "inbox", "--bbox", *box.split()])
+    assert "argument --bbox" in capsys.readouterr().err

@@ -27,6 +27,16 @@ def test_appending_leaves_earlier_files_alone(spark, namespace):
     assert_same_rows(table.read(), rows.union(rows))
 
 
+def test_an_append_does_not_adopt_the_files_of_a_killed_one(spark, namespace):
+    table, rows = namespace.table(SILVER), silver(spark, [report("a1", 0)])
+    table.append(rows)
+    # A made-up leftover: the output of a task whose job was killed before it could commit.
+    folder = table.read().inputFiles()[0].rpartition("/")[0]
+    rows.write.parquet(f"{folder}/_temporary/0/task_202403020000_0001_m_000000")
+    table.append(rows)
+    assert table.read().count() == 2
+
+
 def test_replacing_changes_rows_and_schema(spark, namespace):
     table, rows = namespace.table(SILVER), silver(spark, [report("a1", 0)])
     table.replace(spark.range(3))
