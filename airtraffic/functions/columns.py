@@ -41,6 +41,11 @@ def clamp(value: ColumnOrName, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def reversed_order(integer: ColumnOrName) -> Column:
+    """A number that is least where `integer` is greatest. Unlike negation, it cannot overflow."""
+    return F.bitwise_not(integer)
+
+
 def total(value: ColumnOrName) -> Column:
     """A sum that is zero, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -1,81 +1,122 @@
-"""Air corridors: clusters of flights that follow a similar line in the same direction."""
+"""Air corridors: clusters of flights that follow a similar line in the same direction.
+
+A track is placed on a grid by where it starts, where it ends and how far its middle lies to the side of the direct
+line. Each cell then joins the busiest cell around it. Corridors are thus as many as the traffic has, and none is more
+than three cells wide. No two tracks are ever compared.
+"""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtraffic.functions.clock import period, seconds_between
-from airtraffic.functions.columns import finite_or_null, sum_of
-from airtraffic.functions.geo import AXES, distance_km, from_cartesian, position, to_cartesian
-from airtraffic.models.fitting import as_vector, fit_kmeans
+from airtraffic.functions.columns import sum_of
+from airtraffic.functions.geo import (
+    AXES,
+    EARTH_RADIUS_KM,
+    Position,
+    bearing,
+    distance_km,
+    from_cartesian,
+    position,
+    to_cartesian,
+)
+from airtraffic.operators.glitches import FLYABLE_KM, repair_glitches
+from airtraffic.operators.relational import as_lookup
 from airtraffic.operators.timeline import AIRCRAFT, summarize_runs
 from airtraffic.operators.tracks import LEG_GAP, leg_steps
-from airtraffic.sources.scratch import materialize_and_measure
+from airtraffic.schemas import CONTACT
+from airtraffic.sources.scratch import materialize
 
-MAX_CORRIDORS = 200
-# A leg is a track worth clustering if it gets this far and no step of it is faster than this.
 MIN_TRACK_KM = 100.0
-TOP_SPEED_KM_S = 0.5
+GRID_AXES = ("start_y", "start_x", "end_y", "end_x", "aside")
+
+
+def air_corridors(silver: DataFrame, cell_degrees: float = 1.0, min_flights: int = 3, waypoints: int = 7) -> DataFrame:
+    """One row per corridor and waypoint of its centre line, with the flights' mean altitude and scatter there."""
+    centre = from_cartesian(*map(F.avg, AXES))
+    return (
+        assign_corridors(resampled_tracks(silver, waypoints), cell_degrees)
+        .select("corridor_id", F.inline("points"))
+        .groupBy("corridor_id", (F.col("index") + 1).alias("point_number"))
+        .agg(
+            centre.latitude.alias("latitude"),
+            centre.longitude.alias("longitude"),
+            F.avg("altitude_ft").alias("altitude_ft"),
+            F.sqrt(sum_of(map(F.var_pop, AXES))).alias("spread_km"),
+            F.count("*").alias("flights"),
+        )
+        .where(F.col("flights") >= min_flights)
+    )
 
 
 def resampled_tracks(silver: DataFrame, waypoints: int) -> DataFrame:
-    """One row per flyable leg, with `points`: its positions in space at equal shares of its duration.
+    """One row per leg that could be flown and gets somewhere, with `points` in space at equal shares of its duration.
 
     Each waypoint is matched with the step during which it was passed by a join on aircraft and half hour.
     """
+    needed = (*CONTACT, "slice", "latitude", "longitude", "altitude_ft", "before", "step_km")
+    steps = materialize(leg_steps(repair_glitches(silver)).select(*needed))
     start, end = F.col("before.event_time").cast("double"), F.col("event_time").cast("double")
-    steps = leg_steps(silver)
-    fix = F.struct("event_time", "latitude", "longitude")
-    measures = {"first": (F.min, fix), "last": (F.max, fix), "fastest": (F.max, F.try_divide("step_km", end - start))}
-    legs = summarize_runs(steps, AIRCRAFT, F.isnull("before"), measures).where(
-        (distance_km(position("first"), position("last")) >= MIN_TRACK_KM) & (F.col("fastest") <= TOP_SPEED_KM_S)
-    )
-    elapsed = seconds_between("first.event_time", "last.event_time") * F.col("index") / (waypoints - 1)
+    measures = {
+        "departure": (F.min, "event_time"),
+        "arrival": (F.max, "event_time"),
+        "flyable": (F.bool_and, F.col("step_km") <= FLYABLE_KM.within(end - start)),
+    }
+    elapsed = seconds_between("departure", "arrival") * F.col("index") / (waypoints - 1)
     wanted = (
-        legs.withColumn("index", F.explode(F.lit(list(range(waypoints)))))
-        .withColumn("time", F.col("first.event_time").cast("double") + elapsed)
+        summarize_runs(steps, AIRCRAFT, F.isnull("before"), measures)
+        .where("flyable")
+        .withColumn("index", F.explode(F.lit(list(range(waypoints)))))
+        .withColumn("time", F.col("departure").cast("double") + elapsed)
         .select("icao24", "run_number", "index", "time", period("time", LEG_GAP).alias("period"))
     )
-    passing = steps.where(F.isnotnull("before")).withColumn(
-        "period", F.explode(F.sequence(period(start, LEG_GAP), period(end, LEG_GAP)))
-    )
+    passing = steps.withColumn("period", F.explode(F.sequence(period(start, LEG_GAP), period(end, LEG_GAP))))
+
     time = F.col("time")
     during_step = F.when(F.col("index") == 0, time == start).otherwise((start < time) & (time <= end))
     coordinates = (
         (behind + (ahead - behind) * (time - start) / (end - start)).alias(axis)
         for axis, behind, ahead in zip(AXES, to_cartesian(position("before")), to_cartesian(position()))
     )
-    point = F.struct("index", *coordinates, finite_or_null("altitude_ft").alias("altitude_ft"))
     return (
         wanted.join(passing, ["icao24", "period"])
         .where(during_step)
         .groupBy("icao24", F.col("run_number").alias("leg_number"))
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+        .agg(F.sort_array(F.collect_list(F.struct("index", *coordinates, "altitude_ft"))).alias("points"))
+        .where(distance_km(_waypoint(0.0), _waypoint(1.0)) >= MIN_TRACK_KM)
     )
 
 
-def air_corridors(silver: DataFrame, corridors: int | None = None, waypoints: int = 7) -> DataFrame:
-    """One row per corridor and waypoint of its centre line, with the flights' mean altitude and scatter there.
+def assign_corridors(tracks: DataFrame, cell_degrees: float) -> DataFrame:
+    """Add each resampled track's `corridor_id`, which is the id of the corridor's busiest cell."""
+    start, middle, end = map(_waypoint, (0.0, 0.5, 1.0))
+    aside_km = distance_km(start, middle) * F.sin(F.radians(bearing(start, middle) - bearing(start, end)))
+    degrees = (*start, *end, F.degrees(aside_km / EARTH_RADIUS_KM))
+    place = {axis: F.rint(value / cell_degrees).cast("bigint") for axis, value in zip(GRID_AXES, degrees)}
+    cell = _cell_id(cells_around=math.ceil(360 / cell_degrees))
+    placed = materialize(tracks.withColumns(place).withColumn("cell", cell))
 
-    Tracks are clustered by k-means on their waypoints, so the mean of a cluster is its centre line. Unless it is
-    given, the number of corridors grows with the square root of the number of tracks.
-    """
-    tracks, found = materialize_and_measure(resampled_tracks(silver, waypoints), rows=F.count("*"))
-    shape = as_vector([F.col("points")[index][axis] for index in range(waypoints) for axis in AXES])
-    tracks = tracks.withColumns({"features": shape, "weight": F.lit(1.0)})
-    model = fit_kmeans(tracks, corridors or min(max(2, round(math.sqrt(found["rows"]))), MAX_CORRIDORS))
-    assigned = model.transform(tracks) if model else tracks.withColumn("prediction", F.lit(0))
-
-    centre = from_cartesian(*map(F.avg, AXES))
-    return (
-        assigned.select(F.col("prediction").alias("corridor_id"), F.inline("points"))
-        .groupBy("corridor_id", (F.col("index") + 1).alias("point_number"))
-        .agg(
-            centre.latitude.alias("latitude"),
-            centre.longitude.alias("longitude"),
-            F.avg("altitude_ft").alias("altitude_ft"),
-            F.sqrt(sum_of(map(F.var_pop, AXES))).alias("spread_km"),
-            F.count("*").alias("flights"),
-        )
+    occupied = placed.groupBy("cell", *GRID_AXES).agg(F.count("*").alias("flights"))
+    surroundings = occupied.withColumnRenamed("cell", "centre")
+    for axis in GRID_AXES:
+        surroundings = surroundings.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    corridors = (
+        surroundings.withColumn("cell", cell)
+        .join(as_lookup(occupied.select("cell")), "cell", "left_semi")
+        .groupBy("cell")
+        .agg(F.max(F.struct("flights", "centre"))["centre"].alias("corridor_id"))
     )
+    return placed.join(as_lookup(corridors), "cell").select(*tracks.columns, "corridor_id")
+
+
+def _waypoint(share: float) -> Position:
+    """The position of the one among `points` at this share of the track."""
+    point = F.get("points", F.floor((F.array_size("points") - 1) * share).cast("int"))
+    return from_cartesian(*(point[axis] for axis in AXES))
+
+
+def _cell_id(cells_around: int) -> Column:
+    """One number per cell. Every axis wraps like longitude, so that the 180th meridian divides no corridor."""
+    return sum_of(F.pmod(axis, F.lit(cells_around)) * cells_around**power for power, axis in enumerate(GRID_AXES))

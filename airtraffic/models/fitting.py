@@ -22,10 +22,6 @@ def squared_distance(features: Sequence[ColumnOrName], centre: Sequence[float])
     return sum_of((as_column(feature) - float(value)) ** 2 for feature, value in zip(features, centre, strict=True))
 
 
-def as_vector(features: Sequence[ColumnOrName]) -> Column:
-    return array_to_vector(F.array(*features))
-
-
 def fit_robust_linear(
     examples: DataFrame, features: Sequence[Column], targets: Sequence[Column], typical_error: float, passes: int = 3
 ) -> np.ndarray:
@@ -61,7 +57,7 @@ def pool_on_grid(rows: DataFrame, features: Sequence[Column], step: float, *keys
     names = [f"feature_{index}" for index in range(len(features))]
     cell = ((F.rint(feature / step) * step).alias(name) for feature, name in zip(features, names))
     cells = rows.groupBy(*keys, *cell).agg(F.count("*").cast("double").alias("weight"))
-    return cells.select(*keys, as_vector(names).alias("features"), "weight")
+    return cells.select(*keys, array_to_vector(F.array(*names)).alias("features"), "weight")
 
 
 def fit_kmeans(points: DataFrame, clusters: int, iterations: int = 15) -> KMeansModel | None:

@@ -8,6 +8,7 @@ from airtraffic.functions.clock import HOUR, seconds_between
 from airtraffic.functions.columns import clamp, finite_or_null
 from airtraffic.functions.geo import distance_km, position, signed_angle
 from airtraffic.models.fitting import fit_kmeans, pool_on_grid, squared_distance
+from airtraffic.operators.glitches import repair_glitches
 from airtraffic.operators.timeline import AIRCRAFT, summarize_runs
 from airtraffic.operators.tracks import leg_steps
 from airtraffic.sources.scratch import materialize
@@ -34,14 +35,17 @@ def flight_traits(silver: DataFrame) -> DataFrame:
     * `detour`: distance flown over the distance from start to end. `turning`: half circles turned.
     * `ceiling`: greatest altitude. `porpoising`: height gained and lost beyond one climb and one descent.
     * `top_speed`: greatest reported speed. `pace`: speed according to the positions.
+
+    A lone faulty reading says nothing about the flight, so it is repaired first and only counted, in `glitches`.
     """
-    readings = ("altitude_ft", "velocity_kmh", "true_track")
-    steps = leg_steps(silver.withColumns({name: finite_or_null(name) for name in readings}), carry=readings)
+    reports = repair_glitches(silver).withColumn("true_track", finite_or_null("true_track"))
+    steps = leg_steps(reports, carry=("altitude_ft", "true_track"))
     fix = F.struct("event_time", "latitude", "longitude")
     measures = {
         "first": (F.min, fix),
         "last": (F.max, fix),
         "reports": (F.sum, F.lit(1)),
+        "glitches": (F.sum, F.col("repaired").cast("int")),
         "flown_km": (F.sum, "step_km"),
         "turned": (F.sum, F.abs(signed_angle(F.col("true_track") - F.col("before.true_track")))),
         "lowest": (F.min, "altitude_ft"),
@@ -65,6 +69,7 @@ def flight_traits(silver: DataFrame) -> DataFrame:
         F.col("first.event_time").alias("start_time"),
         F.col("last.event_time").alias("end_time"),
         "reports",
+        "glitches",
         *(F.log1p(clamp(sizes[trait], 0.0, 1e9)).alias(trait) for trait in TRAITS),
     )
 

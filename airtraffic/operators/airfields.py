@@ -1,6 +1,5 @@
 """Airfields: their movements, the trips between them, the network that these form, and finding them in the data."""
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -109,34 +108,39 @@ def earliest_connections(trips: DataFrame, transfer_seconds: int = 1800) -> Data
     """
     timetable = materialize(trips.drop("icao24"))
     busiest = timetable.groupBy("origin_box_id").count().orderBy(F.desc("count"), "origin_box_id").first()
-    source = F.lit(busiest and busiest.origin_box_id).cast("bigint")
+    source = F.lit(busiest.origin_box_id if busiest else None).cast("bigint")
     onward = timetable.where(F.col("destination_box_id") != source)
 
-    boarded, known = onward.where(F.col("origin_box_id") == source), []
+    journeys = _arrivals(onward.where(F.col("origin_box_id") == source), trip_count=1)
     for trip_count in count(1):
-        arrivals = boarded.select(
-            F.col("destination_box_id").alias("box_id"),
-            F.col("arrived_at").alias("earliest_arrival"),
-            F.lit(trip_count).alias("fewest_trips"),
-        )
-        earlier_best = F.min(F.when(F.col("fewest_trips") < trip_count, F.col("earliest_arrival")))
-        best, progress = materialize_and_measure(
-            reduce(DataFrame.unionByName, known, arrivals)
-            .groupBy("box_id")
-            .agg(
-                F.min("earliest_arrival").alias("earliest_arrival"),
-                F.min("fewest_trips").alias("fewest_trips"),
-                (~F.min("earliest_arrival").eqNullSafe(earlier_best)).alias("improved"),
-            ),
-            improved=F.count_if("improved"),
-        )
+        best, progress = materialize_and_measure(_best_journeys(journeys, trip_count), improved=F.count_if("improved"))
         if not progress["improved"]:
             return best.select("box_id", source.alias("source_box_id"), "earliest_arrival", "fewest_trips")
         frontier = best.where("improved").select(F.col("box_id").alias("origin_box_id"), "earliest_arrival")
         boarded = onward.join(broadcast_if_small(frontier, progress["improved"]), "origin_box_id").where(
             seconds_between("earliest_arrival", "departed_at") >= transfer_seconds
         )
-        known = [best.drop("improved")]
+        journeys = best.drop("improved").unionByName(_arrivals(boarded, trip_count + 1))
+
+
+def _arrivals(last_trips: DataFrame, trip_count: int) -> DataFrame:
+    """Where and when the journeys of `trip_count` trips end."""
+    return last_trips.select(
+        F.col("destination_box_id").alias("box_id"),
+        F.col("arrived_at").alias("earliest_arrival"),
+        F.lit(trip_count).alias("fewest_trips"),
+    )
+
+
+def _best_journeys(journeys: DataFrame, trip_count: int) -> DataFrame:
+    """One row per airfield, `improved` if a journey of `trip_count` trips gets there before all shorter ones."""
+    earliest = F.min("earliest_arrival")
+    earliest_before = F.min(F.when(F.col("fewest_trips") < trip_count, F.col("earliest_arrival")))
+    return journeys.groupBy("box_id").agg(
+        earliest.alias("earliest_arrival"),
+        F.min("fewest_trips").alias("fewest_trips"),
+        (~earliest.eqNullSafe(earliest_before)).alias("improved"),
+    )
 
 
 def ground_sites(silver: DataFrame, cells_per_degree: int = 128, min_reports: int = 2) -> DataFrame:

@@ -10,6 +10,7 @@ from airtraffic.functions.columns import total
 from airtraffic.functions.geo import distance_km, position
 from airtraffic.operators.clean import valid_rows
 from airtraffic.operators.decode import parse_responses
+from airtraffic.operators.glitches import FLYABLE_KM, Limit
 from airtraffic.operators.timeline import as_series
 
 AGE_PERCENTILES = (50, 95, 99)
@@ -108,7 +109,7 @@ def sensor_coverage(bronze: DataFrame) -> DataFrame:
     )
 
 
-def position_jumps(bronze: DataFrame, slack_km: float = 5.0, top_speed_km_s: float = 0.4) -> DataFrame:
+def position_jumps(bronze: DataFrame, flyable_km: Limit = FLYABLE_KM) -> DataFrame:
     """The addresses whose distinct fixes, in time order, lie farther apart than an aircraft can fly.
 
     Raw rows of a shared address are not bounded per second, so time slices would not spread them. They are
@@ -128,7 +129,7 @@ def position_jumps(bronze: DataFrame, slack_km: float = 5.0, top_speed_km_s: flo
     previous_fix = F.struct(*(F.lag(name).over(in_range).alias(name) for name in order))
     pairs = fixes.withColumn("before", previous_fix).withColumn("fix", F.struct(*order))
     ranges = (
-        _judge_steps(pairs, slack_km, top_speed_km_s)
+        _judge_steps(pairs, flyable_km)
         .groupBy("range", "icao24")
         .agg(
             F.min("fix").alias("fix"),
@@ -141,7 +142,7 @@ def position_jumps(bronze: DataFrame, slack_km: float = 5.0, top_speed_km_s: flo
     )
     end_of_previous_range = F.lag("last_fix").over(Window.partitionBy("icao24").orderBy("range"))
     return (
-        _judge_steps(ranges.withColumn("before", end_of_previous_range), slack_km, top_speed_km_s)
+        _judge_steps(ranges.withColumn("before", end_of_previous_range), flyable_km)
         .groupBy("icao24")
         .agg(
             (F.sum("steps") + F.count_if("is_step")).alias("steps"),
@@ -153,10 +154,10 @@ def position_jumps(bronze: DataFrame, slack_km: float = 5.0, top_speed_km_s: flo
     )
 
 
-def _judge_steps(pairs: DataFrame, slack_km: float, top_speed_km_s: float) -> DataFrame:
+def _judge_steps(pairs: DataFrame, flyable_km: Limit) -> DataFrame:
     """Add whether going from `before` to `fix` `is_step` and, if it is a jump, `jump_km` and `jump_at`."""
     seconds = F.col("fix.last_contact").cast("double") - F.col("before.last_contact")
-    is_jump = F.col("km") > slack_km + top_speed_km_s * seconds
+    is_jump = F.col("km") > flyable_km.within(seconds)
     return pairs.withColumn("km", distance_km(position("before"), position("fix"))).withColumns(
         {
             "is_step": F.isnotnull("km") & (F.col("fix") != F.col("before")),

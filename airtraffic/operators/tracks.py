@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtraffic.functions.clock import HOUR, MICROSECONDS, from_epoch, seconds_between
+from airtraffic.functions.columns import reversed_order
 from airtraffic.functions.geo import Position, distance_km, position
 from airtraffic.functions.validity import is_valid
 from airtraffic.operators.clean import airborne_only
@@ -121,7 +122,7 @@ def holding_detection(
 def emergency_episodes(bronze: DataFrame, max_gap: int = 900) -> DataFrame:
     """The stretches in which an aircraft sent one emergency code, each with its last valid position."""
     alarms = bronze.where(F.col("squawk").isin(*EMERGENCY_SQUAWKS) & F.isnotnull("icao24"))
-    newest_first = F.bitwise_not("last_contact").alias("age")
+    newest_first = reversed_order("last_contact").alias("age")
     contacts = alarms.groupBy("icao24", "squawk", from_epoch("last_contact").alias("event_time")).agg(
         F.min(F.when(is_valid(), F.struct(newest_first, "latitude", "longitude"))).alias("fix")
     )

@@ -15,8 +15,10 @@ from airtraffic.sources.tables import Namespace
 
 log = logging.getLogger(__name__)
 
+TARGET_FILE_BYTES = 128 * 2**20
 
-def compact_bronze(namespace: Namespace, target_file_bytes: int = 128 * 2**20) -> None:
+
+def compact_bronze(namespace: Namespace, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite Bronze's many small loads into files of about the target size, day by day.
 
     The new files take over only if they hold the same rows and no load arrived meanwhile. Loads lose their ids, so
@@ -25,16 +27,7 @@ def compact_bronze(namespace: Namespace, target_file_bytes: int = 128 * 2**20) -
     table = namespace.table(BRONZE)
     rows = table.scan().withColumns({"file": F.col("_metadata.file_path"), "bytes": F.col("_metadata.file_size")})
     days, old = materialize_and_measure(
-        rows.groupBy("snapshot_date", "file", "bytes")
-        .agg(F.count("*").alias("rows"), _checksum().alias("checksum"))
-        .groupBy("snapshot_date")
-        .agg(
-            F.count("*").alias("files"),
-            F.sum("rows").alias("rows"),
-            F.sum("checksum").alias("checksum"),
-            F.ceil(F.sum("bytes") / target_file_bytes).alias("new_files"),
-        )
-        .withColumn("first_file", F.sum("new_files").over(Window.orderBy("snapshot_date")) - F.col("new_files")),
+        _plan_files(rows, target_file_bytes),
         days=F.count("*"),
         files=total("files"),
         rows=total("rows"),
@@ -63,6 +56,22 @@ def compact_bronze(namespace: Namespace, target_file_bytes: int = 128 * 2**20) -
     log.info("compacted %s from %d files into at most %d", BRONZE.name, old["files"], old["new_files"])
 
 
+def _plan_files(rows: DataFrame, target_file_bytes: int) -> DataFrame:
+    """Per day, its `files`, `rows` and `checksum`, and the `new_files` that it gets, numbered from `first_file`."""
+    return (
+        rows.groupBy("snapshot_date", "file", "bytes")
+        .agg(F.count("*").alias("rows"), _checksum().alias("checksum"))
+        .groupBy("snapshot_date")
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("rows").alias("rows"),
+            F.sum("checksum").alias("checksum"),
+            F.ceil(F.sum("bytes") / target_file_bytes).alias("new_files"),
+        )
+        .withColumn("first_file", F.sum("new_files").over(Window.orderBy("snapshot_date")) - F.col("new_files"))
+    )
+
+
 def _checksum() -> Column:
     """Aggregate: a sum of 64-bit row hashes, which depends on the rows and their repeats but not on their order."""
     # The hash function skips nulls, so their places are hashed too. Those inside `sensors` show in its text.

@@ -1,7 +1,4 @@
-"""Repeatable ways to fold a batch into a partitioned table, reading and writing only the partitions that it touches.
-
-Each function reads its batch more than once, so cache or materialise one that is costly to compute.
-"""
+"""Repeatable ways to fold a batch into a partitioned table that read and write only the partitions it touches."""
 
 from collections.abc import Callable, Sequence
 
@@ -9,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtraffic.operators.relational import first_per_key, join_with_nulls, possible_matches
+from airtraffic.sources.scratch import materialize_and_measure
 from airtraffic.sources.tables import Table
 
 
 def stored_candidates(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least the stored rows whose key occurs in the batch. The key must determine the partition.
 
-    The bulk of a batch usually opens new partitions, and only the rest of it is looked up.
+    The bulk of a batch usually opens new partitions, and only the rest of it is looked up. The batch's keys are read
+    twice, so `stage` one that is costly to compute.
     """
     stored = table.stored_partitions()
     if not stored:
@@ -37,12 +36,23 @@ def append_unseen(table: Table, batch: DataFrame, keys: Sequence[str], order: Se
     return table.append(table.balanced(unseen(batch, stored_candidates(table, batch, keys), keys, order)))["rows"]
 
 
-def merge_partitions(table: Table, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace the partitions that the batch touches with what `combine` makes of their stored rows."""
-    if footprint := table.footprint(batch):
-        table.replace_partitions(table.balanced(combine(table.read(footprint))))
+def stage(table: Table, batch: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Compute a batch once, and return it with the table's partitions that it touches."""
+    rows, found = materialize_and_measure(batch, partitions=F.collect_set(table.partition_value().cast("string")))
+    return rows, list(found["partitions"])
+
+
+def merge_partitions(table: Table, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Replace the partitions that the batch touches with what `combine` makes of their stored rows and the batch."""
+    rows, partitions = stage(table, batch)
+    if partitions:
+        table.replace_partitions(table.balanced(combine(table.read(partitions), rows)))
 
 
 def upsert(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     """Store the batch's rows in place of those with the same key."""
-    merge_partitions(table, batch, lambda stored: join_with_nulls(stored, batch, keys, "left_anti").unionByName(batch))
+
+    def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return join_with_nulls(stored, rows, keys, "left_anti").unionByName(rows)
+
+    merge_partitions(table, batch, combine)

@@ -37,6 +37,8 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in split_evenly(dataset.responses(spark, data_dir), "fetched_at"):
         land_responses(delivery, inbox(namespace))
         ingest_new_snapshots(namespace, inbox(namespace)).awaitTermination()
+    # A scheduled run that finds nothing new adds nothing.
+    ingest_new_snapshots(namespace, inbox(namespace)).awaitTermination()
     return namespace.table(BRONZE).read()
 
 

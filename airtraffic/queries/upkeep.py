@@ -87,12 +87,14 @@ SILVER_PARTITION_BACKFILL_SQL = f"""
 """
 
 
-def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_compaction(
+    spark: SparkSession, data_dir: str, target_file_bytes: int = maintenance.TARGET_FILE_BYTES
+) -> DataFrame:
     """Store the raw history as hourly loads and compact it; returns each day's contents and files afterwards."""
     namespace = empty_workspace(spark)
     hourly_loads = dataset.bronze(spark, data_dir).withColumn("load_id", period("ingested_at", HOUR).cast("string"))
     namespace.table(BRONZE).append(hourly_loads)
-    maintenance.compact_bronze(namespace)
+    maintenance.compact_bronze(namespace, target_file_bytes)
     return maintenance.bronze_days(namespace)
 
 

@@ -8,8 +8,14 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default encoding, this one has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark drop intermediate results that are no longer used, which a long-running stream would pile up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every batch runs the same plans, so compile them once, for all streams, and spend less on building them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

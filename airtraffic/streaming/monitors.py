@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtraffic.functions.callsigns import normalize_callsign
 from airtraffic.functions.clock import QUARTER_HOUR, from_epoch, period_start, seconds_between
+from airtraffic.functions.columns import reversed_order
 from airtraffic.operators.boxes import BoxIndex
 from airtraffic.operators.clean import airborne_only, valid_rows
 from airtraffic.operators.timeline import AIRCRAFT, merge_spans, short_spans
 from airtraffic.plans.layers import by_day
-from airtraffic.plans.merging import append_unseen, merge_partitions, upsert
-from airtraffic.sources.scratch import cached, materialize
+from airtraffic.plans.merging import append_unseen, merge_partitions, stage, upsert
 from airtraffic.sources.tables import Namespace, Partition, TableSpec
 from airtraffic.streaming.runner import start_stream
 
@@ -85,7 +85,7 @@ def roll_traffic_windows(namespace: Namespace, silver: DataFrame, every: str | N
 
 def track_live_map(namespace: Namespace, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each aircraft's newest position and last known callsign. A late row never replaces a newer one."""
-    age = F.bitwise_not("last_contact").alias("age")
+    age = reversed_order("last_contact").alias("age")
     callsign = normalize_callsign("callsign")
     aircraft = (
         valid_rows(bronze)
@@ -108,7 +108,7 @@ def _store_updates(
     """Mirror a streaming aggregate in a table by upserting the groups that each batch changes."""
 
     def write_batch(batch: DataFrame, _batch_id: str) -> None:
-        upsert(namespace.table(spec), materialize(batch), keys)
+        upsert(namespace.table(spec), batch, keys)
 
     return start_stream(namespace, spec.name, aggregate, write_batch, every, output_mode="update")
 
@@ -125,10 +125,9 @@ def count_sector_load(
 
     def write_batch(batch: DataFrame, _batch_id: str) -> None:
         window_start = period_start("snapshot_time", QUARTER_HOUR).alias("window_start")
-        with cached(sectors.matches(batch).select("box.box_id", window_start, "icao24").distinct()) as seen:
-            append_unseen(presence, seen, seen.columns)
-            days = presence.read(presence.footprint(seen))
-        counts = days.groupBy("box_id", "window_start").agg(F.count("*").alias("aircraft"))
+        seen, days = stage(presence, sectors.matches(batch).select(window_start, "box.box_id", "icao24").distinct())
+        append_unseen(presence, seen, seen.columns)
+        counts = presence.read(days).groupBy("box_id", "window_start").agg(F.count("*").alias("aircraft"))
         load.replace_partitions(load.balanced(counts))
 
     flying = airborne_only(valid_rows(bronze.select(*SECTOR_INPUT)))
@@ -143,13 +142,12 @@ def track_signals(namespace: Namespace, silver: DataFrame, every: str | None = N
     table = namespace.table(HEARD_SPANS)
     last_report = {"last_report": (F.max, F.struct(*(name for name in SIGNAL_INPUT if name != "icao24")))}
 
-    def write_batch(batch: DataFrame, _batch_id: str) -> None:
-        def with_new_spans(stored: DataFrame) -> DataFrame:
-            dated = stored.unionByName(spans).withColumn("start_date", table.partition_value())
-            return _merge_heard(dated, "icao24", "start_date")
+    def merge_by_day(stored: DataFrame, spans: DataFrame) -> DataFrame:
+        dated = stored.unionByName(spans).withColumn("start_date", table.partition_value())
+        return _merge_heard(dated, "icao24", "start_date")
 
-        with cached(short_spans(batch, AIRCRAFT, SILENCE_SECONDS, last_report)) as spans:
-            merge_partitions(table, spans, with_new_spans)
+    def write_batch(batch: DataFrame, _batch_id: str) -> None:
+        merge_partitions(table, short_spans(batch, AIRCRAFT, SILENCE_SECONDS, last_report), merge_by_day)
 
     return start_stream(namespace, HEARD_SPANS.name, silver.select(*SIGNAL_INPUT), write_batch, every)
 

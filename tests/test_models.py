@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airtraffic.functions.clock import DAY, HOUR
 from airtraffic.models import altitude, corridors, forecast, ground_flag, next_position, phases, unusual
+from airtraffic.operators.glitches import repair_glitches
 from airtraffic.queries import estimates
 from airtraffic.queries.aircraft import FLIGHT_LEGS_SQL
 from airtraffic.sources import dataset
@@ -140,6 +141,18 @@ def test_an_untrained_model_reckons_straight_across_the_180th_meridian(spark):
     assert_same_rows(predicted.select("predicted_latitude", "predicted_longitude"), expected)
 
 
+def test_lone_glitches_are_repaired_and_lasting_oddities_are_not(spark):
+    true = flight("a1", (0, 10), (0, 20))
+    for row in true[7:9]:
+        row.update(altitude_ft=90_000.0)
+    # Made-up faults, the second at midnight.
+    faults = {2: {"velocity_kmh": 5000.0}, 5: {"latitude": 40.0, "altitude_ft": 0.0}}
+    sent = [row | faults.get(number, {}) for number, row in enumerate(true)]
+    repaired = repair_glitches(silver(spark, [*sent, report("a1", None)]))
+    assert_same_rows(repaired.drop("repaired"), silver(spark, true))
+    assert tuples(repaired.where("repaired"), "event_time") == [(at(-900),), (at(0),)]
+
+
 def test_planted_oddities_are_the_unusual_flights(spark):
     chance = random.Random(2)
     normal = [
@@ -152,6 +165,7 @@ def test_planted_oddities_are_the_unusual_flights(spark):
         row.update(latitude=40.65, true_track=260.0)
     too_high = flight("too high", (40, -100), (40, -91.5), altitude_ft=120_000.0)
     too_fast = flight("too fast", (40, -100), (40, -70), velocity_kmh=3000.0)
+    normal[5].update(latitude=0.0, longitude=0.0, altitude_ft=120_000.0)
     scored = unusual.unusual_flights(silver(spark, normal + zigzag + too_high + too_fast))
     expected = [("zigzag", "path"), ("too high", "height"), ("too fast", "speed")]
     assert_same_rows(scored.where("is_unusual").select("icao24", "main_aspect"), expected)
@@ -167,27 +181,36 @@ def test_every_flight_gets_a_score_and_few_are_unusual(spark, request, folder):
 
 
 def test_corridors_follow_the_planted_routes_in_their_direction(spark):
-    routes = [((40, -100), (40, -90)), ((40, -90), (40, -100)), ((0, 175), (6, 185))]
+    routes = [((40, -100), (40, -90)), ((40, -90), (40, -100)), ((0, 180), (6, 188)), ((40, -100), (40, -90))]
     rows = [
         {**row, "longitude": (row["longitude"] + 180) % 360 - 180}
         for index, (start, end) in enumerate(routes)
         for number in range(-5, 6)
         for row in flight(f"r{index}n{number}", np.add(start, number / 50), np.add(end, number / 50), 200 * number)
     ]
-    hop, stray = flight("hop", (40, -100), (40, -99.5)), flight("stray", (40, -100), (40, -90))
-    stray[5].update(latitude=0.0, longitude=0.0)
+    for number, detouring in enumerate(rows[-121:]):
+        detouring["latitude"] += 3 - 0.6 * abs(number % 11 - 5)
+    rows[5].update(latitude=0.0, longitude=0.0, altitude_ft=None)
+    hops = [row for number in range(5) for row in flight(f"hop{number}", (40, -100), (40, -99.5))]
+    reports = silver(spark, rows + hops + flight("one-off", (30, -100), (35, -95)))
 
     lines = defaultdict(list)
-    for point in records(corridors.air_corridors(silver(spark, rows + hop + stray), 3, 3).orderBy("point_number")):
+    for point in records(corridors.air_corridors(reports, waypoints=3).orderBy("point_number")):
         assert point["flights"] == 11 and point["spread_km"] < 15
         lines[point["corridor_id"]].append((round(point["latitude"]), round(point["longitude"]) % 360))
     assert sorted(lines.values()) == [
-        [(0, 175), (3, 180), (6, 185)],
+        [(0, 180), (3, 184), (6, 188)],
         [(40, 260), (40, 265), (40, 270)],
+        [(40, 260), (43, 265), (40, 270)],
         [(40, 270), (40, 265), (40, 260)],
     ]
 
 
-def test_corridors_are_narrow_compared_with_the_region(spark, sample_dir):
+def test_tracks_on_both_sides_of_a_cell_edge_share_a_corridor(spark):
+    rows = [row for n in range(6) for row in flight(f"a{n}", (40.45 + n / 50, 179.45 + n / 50), (40, 170))]
+    assert set(tuples(corridors.air_corridors(silver(spark, rows)), "flights")) == {(6,)}
+
+
+def test_corridors_in_the_sample_are_narrow(spark, sample_dir):
     points = records(estimates.air_corridors(spark, sample_dir))
-    assert np.average([point["spread_km"] for point in points], weights=[point["flights"] for point in points]) < 500
+    assert np.average([point["spread_km"] for point in points], weights=[point["flights"] for point in points]) < 60
