@@ -6,6 +6,7 @@ than three cells wide. No two tracks are ever compared.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,10 @@ GRID_AXES = ("start_y", "start_x", "end_y", "end_x", "aside")
 
 
 def air_corridors(silver: DataFrame, cell_degrees: float = 1.0, min_flights: int = 3, waypoints: int = 7) -> DataFrame:
-    """One row per corridor and waypoint of its centre line, with the flights' mean altitude and scatter there."""
+    """One row per corridor and waypoint of its centre line, with the flights' mean altitude and scatter there.
+
+    A line that fewer than `min_flights` flights follow is no corridor; `assign_corridors` lists every track.
+    """
     centre = from_cartesian(*map(F.avg, AXES))
     return (
         assign_corridors(resampled_tracks(silver, waypoints), cell_degrees)
@@ -94,23 +98,26 @@ def assign_corridors(tracks: DataFrame, cell_degrees: float) -> DataFrame:
     start, middle, end = map(_waypoint, (0.0, 0.5, 1.0))
     aside_km = distance_km(start, middle) * F.sin(F.radians(bearing(start, middle) - bearing(start, end)))
     degrees = (*start, *end, F.degrees(aside_km / EARTH_RADIUS_KM))
-    place = {axis: F.rint(value / cell_degrees).cast("bigint") for axis, value in zip(GRID_AXES, degrees)}
-    cell = _cell_id(cells_around=math.ceil(360 / cell_degrees))
-    placed = materialize(tracks.withColumns(place).withColumn("cell", cell))
+    around = math.ceil(360 / cell_degrees)
+    place = (F.pmod(F.rint(value / cell_degrees).cast("bigint"), F.lit(around)) for value in degrees)
+    placed = materialize(tracks.withColumns(dict(zip(GRID_AXES, place))).withColumn("cell", _cell_id(around)))
 
+    # Two neighbours meet in the cell that one reaches along two axes and the other along the remaining three. That
+    # takes 9 + 27 copies of each cell, where looking up all its neighbours would take 243.
     occupied = placed.groupBy("cell", *GRID_AXES).agg(F.count("*").alias("flights"))
-    surroundings = occupied.withColumnRenamed("cell", "centre")
-    for axis in GRID_AXES:
-        surroundings = surroundings.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
-    corridors = (
-        surroundings.withColumn("cell", cell)
-        .join(as_lookup(occupied.select("cell")), "cell", "left_semi")
-        .groupBy("cell")
-        .agg(F.max(F.struct("flights", "centre"))["centre"].alias("corridor_id"))
-    )
+    members = _moved(occupied, GRID_AXES[:2], around).select("meeting", "cell")
+    centres = _moved(occupied, GRID_AXES[2:], around).select("meeting", F.struct("flights", "cell").alias("centre"))
+    corridors = members.join(centres, "meeting").groupBy("cell").agg(F.max("centre")["cell"].alias("corridor_id"))
     return placed.join(as_lookup(corridors), "cell").select(*tracks.columns, "corridor_id")
 
 
+def _moved(cells: DataFrame, axes: Sequence[str], cells_around: int) -> DataFrame:
+    """Each cell once per `meeting` cell that is at most one step away along each of the axes."""
+    for axis in axes:
+        cells = cells.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    return cells.withColumn("meeting", _cell_id(cells_around))
+
+
 def _waypoint(share: float) -> Position:
     """The position of the one among `points` at this share of the track."""
     point = F.get("points", F.floor((F.array_size("points") - 1) * share).cast("int"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airtraffic.functions.clock import seconds_between
 from airtraffic.functions.columns import any_of, finite_or_null
-from airtraffic.functions.geo import bearing, distance_km, position, travel
+from airtraffic.functions.geo import distance_km, position, signed_angle
 from airtraffic.operators.timeline import with_neighbours
 
 
@@ -33,28 +33,22 @@ def repair_glitches(silver: DataFrame, reach: int = 1800) -> DataFrame:
     A value is a glitch if it is out of reach of both neighbours although they are within reach of each other. What
     lasts for several reports is left as it is, however odd. Readings that are not finite become null.
     """
-    values = ("latitude", "longitude", *READING_LIMITS)
-    finite = silver.withColumns({name: finite_or_null(name) for name in READING_LIMITS})
-    so_far, whole_time = (seconds_between("before.event_time", time) for time in ("event_time", "after.event_time"))
+    # Each value, and the column that says whether it is a glitch.
+    flags = {"latitude": "is_stray", "longitude": "is_stray", **{name: f"{name}_spikes" for name in READING_LIMITS}}
     verdicts = {
-        "bad_position": _is_glitch(_km_apart, FLYABLE_KM),
-        **{f"bad_{name}": _is_glitch(partial(_difference, name), limit) for name, limit in READING_LIMITS.items()},
+        "is_stray": _is_glitch(_km_apart, FLYABLE_KM),
+        **{flags[name]: _is_glitch(partial(_difference, name), limit) for name, limit in READING_LIMITS.items()},
     }
-    judged = (
-        with_neighbours(finite, reach, before=values, after=values)
-        .withColumns({"own": F.struct("event_time", *values), "progress": F.try_divide(so_far, whole_time)})
+    repairs = {name: F.when(F.col(flag), _interpolated(name)).otherwise(F.col(name)) for name, flag in flags.items()}
+    finite = silver.withColumns({name: finite_or_null(name) for name in READING_LIMITS})
+    return (
+        with_neighbours(finite, reach, before=list(flags), after=list(flags))
+        .withColumn("own", F.struct("event_time", *flags))
         .withColumns(verdicts)
+        .withColumns(repairs)
+        .select(*silver.columns, any_of(map(F.col, verdicts)).alias("repaired"))
     )
 
-    start, progress = position("before"), F.col("progress")
-    on_the_way = travel(start, bearing(start, position("after")), progress * _km_apart("before", "after"))
-    repairs = {name: F.when(F.col("bad_position"), value) for name, value in on_the_way._asdict().items()}
-    for name in READING_LIMITS:
-        between = (1 - progress) * F.col(f"before.{name}") + progress * F.col(f"after.{name}")
-        repairs[name] = F.when(F.col(f"bad_{name}"), between)
-    repaired = judged.withColumns({name: repair.otherwise(F.col(name)) for name, repair in repairs.items()})
-    return repaired.select(*silver.columns, any_of(map(F.col, verdicts)).alias("repaired"))
-
 
 def _is_glitch(change: Callable[[str, str], Column], limit: Limit) -> Column:
     """Whether the `own` report is the odd one out, going by the `change` between two named reports. Never null."""
@@ -72,3 +66,12 @@ def _km_apart(earlier: str, later: str) -> Column:
 
 def _difference(reading: str, earlier: str, later: str) -> Column:
     return F.abs(F.col(f"{later}.{reading}") - F.col(f"{earlier}.{reading}"))
+
+
+def _interpolated(name: str) -> Column:
+    """The value between the two neighbours' at this report's time. Longitude takes the shorter way."""
+    so_far, whole_time = (seconds_between("before.event_time", time) for time in ("event_time", "after.event_time"))
+    start, change = F.col(f"before.{name}"), F.col(f"after.{name}") - F.col(f"before.{name}")
+    if name == "longitude":
+        return signed_angle(start + signed_angle(change) * so_far / whole_time)
+    return start + change * so_far / whole_time

@@ -67,4 +67,4 @@ GOLD_TRAFFIC_BY_SNAPSHOT = TableSpec(
 def current_silver(namespace: Namespace) -> Table:
     """The Silver table to read: the rebuilt one, until the namespace has gone over to incremental upkeep."""
     merged = namespace.table(SILVER_BY_EVENT_DATE)
-    return merged if merged.exists() else namespace.table(SILVER)
+    return merged if merged.stored_partitions() else namespace.table(SILVER)

@@ -101,10 +101,6 @@ class Table:
         self._folder = f"{namespace.location}/{spec.name}"
         self._partition_names = [partition.name for partition in spec.partitions]
 
-    def exists(self) -> bool:
-        """Whether the jobs have ever created the table, whatever the catalog remembers."""
-        return _current_version(self._spark, self._folder) is not None
-
     def scan(self) -> DataFrame:
         """The current rows with their partition columns."""
         if not self._is_foreign():
@@ -130,8 +126,8 @@ class Table:
 
     def stored_partitions(self) -> set[str]:
         """The values, as text, of the top-level partitions that the table has."""
-        prefix = f"{self._partition_names[0]}="
-        folders = files.children(self._spark, self._register_current())
+        prefix, version = f"{self._partition_names[0]}=", _current_version(self._spark, self._folder)
+        folders = files.children(self._spark, version) if version else []
         return {folder.removeprefix(prefix) for folder in folders if folder.startswith(prefix)}
 
     def footprint(self, rows: DataFrame) -> dict[Any, int]:
@@ -208,12 +204,25 @@ class Table:
         if version is None or version != self._registered_version():
             self._refuse_foreign_table()
             if version is None:
-                version = _next_version(self._spark, self._folder)
+                # Version 0 can never hide a first rebuild that is still being written.
+                version = _version(self._folder, 0)
                 files.touch(self._spark, f"{version}/{PUBLISHED_MARKER}")
             self._register(version, {**self.spec.columns, **{p.name: p.kind for p in self.spec.partitions}})
         return version
 
     def _register(self, version: str, columns: Columns) -> None:
+        known = self._spark.catalog.tableExists(self.name)
+        if known and not self._partition_names and self._spark.table(self.name).dtypes == list(columns.items()):
+            self._repoint(version)
+        else:
+            self._recreate(version, columns)
+
+    def _repoint(self, version: str) -> None:
+        """Switch versions without a moment in which readers would miss the table."""
+        self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(version)}")
+        self._spark.sql(f"COMMENT ON TABLE {self.name} IS {_quoted(version)}")
+
+    def _recreate(self, version: str, columns: Columns) -> None:
         partitioning = f"PARTITIONED BY ({', '.join(self._partition_names)})" if self._partition_names else ""
         # The table is external, so dropping it leaves its files alone.
         self._spark.sql(f"DROP TABLE IF EXISTS {self.name}")
@@ -225,6 +234,10 @@ class Table:
             self._spark.catalog.recoverPartitions(self.name)
 
 
+def _version(table_folder: str, number: int) -> str:
+    return f"{table_folder}/v{number:08d}"
+
+
 def _versions(spark: SparkSession, table_folder: str) -> list[str]:
     return [f"{table_folder}/{name}" for name in files.children(spark, table_folder) if _VERSION_FOLDER.fullmatch(name)]
 
@@ -236,7 +249,7 @@ def _current_version(spark: SparkSession, table_folder: str) -> str | None:
 
 def _next_version(spark: SparkSession, table_folder: str) -> str:
     latest = max((int(version.rpartition("/v")[2]) for version in _versions(spark, table_folder)), default=0)
-    return f"{table_folder}/v{latest + 1:08d}"
+    return _version(table_folder, latest + 1)
 
 
 def _observed(rows: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:

@@ -47,7 +47,7 @@ def test_the_tasks_one_by_one(run, tables, landing):
     for task in ("compact", "clean", "metrics"):
         run(task, *tables)
     assert "Southland" in run("show", "countries", *tables)
-    assert run("superseded", *tables).endswith("/bronze_flights/v00000001\n")
+    assert run("superseded", *tables).endswith("/bronze_flights/v00000000\n")
 
 
 def test_one_stream_feeds_the_next(run, tables, landing):

@@ -2,7 +2,6 @@
 
 import json
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -94,7 +93,7 @@ def test_a_malformed_state_is_set_aside_and_its_neighbours_load(spark):
 
 def test_values_arrive_untransformed(spark):
     rows = [
-        raw("", 0, callsign=' a\t"b\\  ', origin_country="Île d'Est, ✈ 🛩", squawk="_null", sensors=[]),
+        raw("", 0, callsign=' a\t"b\\\u00a0 ', origin_country="Île d'Est, ✈ 🛩", squawk="_null", sensors=[]),
         raw(None, None, latitude=95.5, longitude=1e-7, time_position=2**63 - 1, sensors=[3, None, 3, -1], spi=True),
     ]
     assert records(decode.to_bronze(responses(spark, [poll(1, 0, rows)]))) == rows

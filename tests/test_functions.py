@@ -28,8 +28,9 @@ def place(latitude, longitude) -> geo.Position:
 
 
 def test_only_outer_spaces_leave_a_callsign(spark):
-    padded = [" a b  ", "\tX\t", " X ", "   ", "", None]
-    assert applied(spark, callsigns.normalize_callsign, "string", padded) == ["a b", "\tX\t", " X", *[None] * 3]
+    padded = [" a b  ", "\tX\t", "\u00a0X ", "   ", "", None]
+    tidied = ["a b", "\tX\t", "\u00a0X", None, None, None]
+    assert applied(spark, callsigns.normalize_callsign, "string", padded) == tidied
 
 
 def test_an_operator_code_is_three_ascii_letters_before_a_digit(spark):

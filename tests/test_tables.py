@@ -1,6 +1,7 @@
 """Appending to tables and replacing them."""
 
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,10 +54,17 @@ def test_a_failed_replacement_keeps_the_old_table(spark, namespace):
     assert namespace.superseded() == []
 
 
+def test_a_reader_during_the_first_rebuild_does_not_hide_it(spark, namespace):
+    table = namespace.table(SILVER)
+    table.replace(spark.range(3), check=lambda _: assert_same_rows(table.read(), []))
+    assert_same_rows(table.read(), spark.range(3))
+
+
 def test_old_versions_are_listed_but_not_deleted(spark, namespace):
     table = namespace.table(SILVER)
     for size in (1, 2, 3):
         table.replace(spark.range(size))
+        assert spark.table(table.name).count() == size
     assert [spark.read.parquet(folder).count() for folder in namespace.superseded()] == [1, 2]
 
 
@@ -75,13 +83,15 @@ def test_a_row_with_an_absurd_time_is_kept(spark, namespace):
     assert_same_rows(table.read([UNDATED]), rows)
 
 
-@pytest.mark.parametrize("file_format", ["parquet", "orc"])
-def test_tables_are_found_again_after_the_catalog_forgot_them(spark, tmp_path, file_format):
+@pytest.mark.parametrize(("file_format", "spec"), [("parquet", SILVER), ("orc", SILVER_BY_EVENT_DATE)])
+def test_tables_are_found_again_after_the_catalog_forgot_them(spark, tmp_path, file_format, spec):
     def table():
-        return Namespace(spark, f"spark_catalog.kept_{file_format}", f"{tmp_path}/it's here", file_format).table(BRONZE)
+        return Namespace(spark, f"spark_catalog.kept_{file_format}", f"{tmp_path}/it's here", file_format).table(spec)
 
-    rows = bronze(spark, [raw("a1", 0), raw("a2", DAY)])
-    table().append(rows)
+    rows = silver(spark, [report("a1", 0), report("a2", DAY)])
+    table().append(rows.limit(1))
+    table().replace(rows)
+    assert_same_rows(table().read(), rows)
     spark.sql(f"DROP TABLE {table().name}")
     assert_same_rows(table().read(), rows)
 
@@ -100,7 +110,7 @@ def test_a_namespace_name_is_no_place_for_sql(spark):
 
 
 def test_landed_responses_come_back_unchanged(spark, tmp_path):
-    bodies = [None, "", 'two\nlines, "quoted" and \\ é ']
+    bodies = [None, "", 'two\nlines, "quoted" and \\ é\u2028']
     rows = responses(spark, [response(number, text, 0.000001, http_status=None) for number, text in enumerate(bodies)])
     land_responses(rows, str(tmp_path))
     assert_same_rows(read_responses(spark, str(tmp_path)), rows)
@@ -110,3 +120,9 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     stored, found = scratch.materialize_and_measure(spark.range(4), total=F.sum("id"))
     assert (tuples(stored), found) == ([(0,), (1,), (2,), (3,)], {"total": 6})
     assert spark.sparkContext.getCheckpointDir().startswith(files.qualified(spark, scratch.shared_folder(spark)))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
