@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the rows, column names and types that DuckDB computes."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from airtraffic.queries.catalog import all_queries, sql_for
@@ -16,11 +18,27 @@ def empty_dir(tmp_path_factory):
     return data_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected comparisons' results. Small queries mostly wait, so they are started ahead, several at a time."""
+
+    def compute(name: str, data_dir: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query_matches_sql]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["folder"]): pool.submit(compute, case["name"], request.getfixturevalue(case["folder"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, sql_for(QUERIES[name])))
+def test_query_matches_sql(results, request, name, folder):
+    expected = run_sql(request.getfixturevalue(folder), sql_for(QUERIES[name]))
+    assert_same_rows(results[name, folder].result(), expected)
 
 
 @pytest.mark.parametrize("name", UNSTATED)
