@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from airtraffic.functions.geo import BoundingBox
-from airtraffic.plans import bronze, dashboard, gold, layers, maintenance, medallion, silver
+from airtraffic.plans import bronze, dashboard, gold, layers, maintenance, medallion, running_gold, silver
 from airtraffic.queries.catalog import all_queries
 from airtraffic.session import start_session
 from airtraffic.sources import landing
@@ -78,6 +78,11 @@ def metrics(spark: SparkSession, options: Options) -> None:
     gold.rebuild_gold(_namespace(spark, options))
 
 
+def rebuild(spark: SparkSession, options: Options) -> None:
+    """Rebuild the incrementally kept Silver and Gold tables from all of Bronze."""
+    running_gold.rebuild_from_bronze(_namespace(spark, options))
+
+
 def quarantine(spark: SparkSession, options: Options) -> None:
     """Rebuild the tables of what could not be loaded and of what failed validation."""
     namespace = _namespace(spark, options)
@@ -139,6 +144,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(ingest, tables, inbox, area, trigger)
     add(clean, tables)
     add(metrics, tables)
+    add(rebuild, tables)
     add(quarantine, tables, inbox)
     add(compact, tables).add_argument("--file-mb", type=int, default=128, help="file size (default: %(default)s)")
     add(stream, tables, trigger).add_argument("job", choices=STREAMS)

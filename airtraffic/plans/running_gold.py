@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtraffic.operators import metrics
+from airtraffic.operators.clean import build_silver
 from airtraffic.plans import layers
 from airtraffic.plans.incremental import merge_into_silver
 from airtraffic.schemas import Columns
@@ -67,6 +68,13 @@ def start_gold(namespace: Namespace, tables: Sequence[RunningGold] = ALL_TABLES)
         table.publish(namespace, table.aggregate(history, None).withColumn(LAST_BATCH, F.lit(None).cast("string")))
 
 
+def rebuild_from_bronze(namespace: Namespace) -> None:
+    """Replace Silver by event date, the sums and Gold, after damage or a change of rules. Updates can then go on."""
+    silver = namespace.table(layers.SILVER_BY_EVENT_DATE)
+    silver.replace(silver.balanced(build_silver(namespace.table(layers.BRONZE).read())))
+    start_gold(namespace)
+
+
 def update_gold(
     namespace: Namespace, bronze_batch: DataFrame, batch_id: str, tables: Sequence[RunningGold] = ALL_TABLES
 ) -> dict[str, int]:

@@ -50,6 +50,12 @@ def test_the_tasks_one_by_one(run, tables, landing):
     assert run("superseded", *tables).endswith("/bronze_flights/v00000000\n")
 
 
+def test_the_incrementally_kept_tables_can_be_rebuilt(run, tables, landing):
+    run("ingest", *tables, *landing)
+    run("rebuild", *tables)
+    assert "|silver_by_event_date    |2 " in run("show", "tables", *tables)
+
+
 def test_one_stream_feeds_the_next(run, tables, landing):
     run("ingest", *tables, *landing)
     for job in ("silver", "signals"):

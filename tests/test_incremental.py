@@ -93,6 +93,14 @@ def test_the_incremental_job_starts_from_stored_history_and_survives_compaction(
     assert_equals_rebuild(namespace, history.union(to_bronze(landed)))
 
 
+def test_a_rebuild_mends_damage_and_updates_go_on_from_it(spark, namespace):
+    namespace.table(BRONZE).append(bronze(spark, ON_TIME))
+    running_gold.update_gold(namespace, bronze(spark, [*ON_TIME[1:], raw("never loaded", 3 * DAY)]), "damaged")
+    running_gold.rebuild_from_bronze(namespace)
+    running_gold.update_gold(namespace, bronze(spark, LATE), "late")
+    assert_equals_rebuild(namespace, bronze(spark, ON_TIME + LATE))
+
+
 def test_only_a_strictly_newer_report_moves_an_aircraft(spark, namespace):
     stored = [report("same", 10), report("older", 10), report("newer", 10), report("timeless", None)]
     seconds = {"same": 10, "older": 9, "newer": 11, "timeless": 0, "unknown": None}
