@@ -37,6 +37,7 @@ from airtraffic.sources.scratch import materialize
 
 SLOTS = 1 << 20
 SHINGLES_PER_STEP = 512
+TRIAL_BUCKETS = 8
 TRIAL_BLOCK_ROWS = 32
 BLOCK_ROWS = 256
 # A bitmap has four to eight bits per shingle, between these powers of two. A smaller one is only a looser bound.
@@ -143,9 +144,11 @@ def _sketch(method: MinHash, texts: pa.Array) -> pa.Array:
 def _suspects(texts: DataFrame, originals: DataFrame, method: MinHash) -> DataFrame:
     """The documents that share a bucket, with those buckets. Only their sets are ever stored."""
     entries = originals.select(F.col("original").alias("doc_id"), F.explode("buckets").alias("bucket"))
-    shared = as_lookup(entries.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1))
+    shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1))
     buckets, ids = stored_with_ids(
-        entries.join(shared, "bucket").groupBy("doc_id").agg(F.array_agg(F.struct("bucket", "members")).alias("shared"))
+        entries.join(shared.hint("merge"), "bucket")
+        .groupBy("doc_id")
+        .agg(F.array_agg(F.struct("bucket", "members")).alias("shared"))
     )
     describe = chunked_udf(partial(_describe, method), "size long, parity binary, shingles array<long>")
     chosen = texts.join(ids, "doc_id", "left_semi").distinct().join(buckets, "doc_id")
@@ -195,7 +198,7 @@ def _similarity_bound(rows: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray]
 
 
 def _promising_pairs(suspects: DataFrame, method: MinHash) -> DataFrame:
-    """For each document, the closest and the smallest likely partner among a few members of each of its buckets."""
+    """For each document, the closest and the smallest likely partner among a few members of a few of its buckets."""
 
     def choose(rows: pa.RecordBatch, pairs: tiles.Pairs) -> Iterator[pa.RecordBatch]:
         ids, bound_of = rows["doc_id"].to_numpy(), _similarity_bound(rows)
@@ -210,7 +213,7 @@ def _promising_pairs(suspects: DataFrame, method: MinHash) -> DataFrame:
                 closest[own[bound == best[own]]] = peer[bound == best[own]]
         yield pa.record_batch({"doc_id": ids, "bound": best, "closest": closest, "smallest": smallest}).filter(best > 0)
 
-    members = suspects.select("doc_id", "size", "parity", F.inline("shared"))
+    members = suspects.select("doc_id", "size", "parity", F.inline(F.slice(F.sort_array("shared"), 1, TRIAL_BUCKETS)))
     tiled = tiles.within_blocks(members, F.xxhash64("doc_id", "bucket"), TRIAL_BLOCK_ROWS)
     choices = tiles.compare(tiled, ["bucket"], choose, "doc_id long, bound double, closest long, smallest long")
     peers = choices.groupBy("doc_id").agg(F.array(F.max_by("closest", "bound"), F.min("smallest")).alias("peers"))
