@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +55,18 @@ def list_array(values: np.ndarray | pa.Array, sizes: Sequence[int] | np.ndarray)
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
 
 
+def packed_array(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Like `list_array`, but each run is one binary value, which Spark moves without looking at its elements."""
+    offsets = pa.array(offsets_of(sizes) * values.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets.buffers()[1], pa.py_buffer(values)])
+
+
+def unpacked(packed: pa.Array, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    """The values and sizes from which `packed_array` was made."""
+    runs = as_bytes(packed)
+    return np.frombuffer(b"".join(runs), dtype), np.array([len(run) for run in runs]) // np.dtype(dtype).itemsize
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -72,11 +85,13 @@ def chunked_udf(
     return F.arrow_udf(run, result_type).asNondeterministic()
 
 
+def in_chunks(batches: Iterable[pa.RecordBatch], column: str, budget: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    return (batch[chunk] for batch in batches for chunk in chunks(batch[column], budget))
+
+
 def map_texts(rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Apply `kernel` to the rows, a chunk of their `text` column at a time."""
-    return rows.mapInArrow(
-        lambda batches: (kernel(batch[chunk]) for batch in batches for chunk in chunks(batch["text"])), schema
-    )
+    return rows.mapInArrow(lambda batches: map(kernel, in_chunks(batches, "text")), schema)
 
 
 def group_starts(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:

@@ -19,14 +19,28 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtraffic.llm.batches import as_bytes, chunks, list_array, map_texts, ranges, struct_array
+from airtraffic.llm.batches import (
+    as_bytes,
+    cuts,
+    in_chunks,
+    list_array,
+    map_texts,
+    offsets_of,
+    packed_array,
+    ranges,
+    struct_array,
+    unpacked,
+)
 from airtraffic.llm.corpus import stored_with_ids, texts_of
 from airtraffic.llm.windows import compact_windows, interval_join
-from airtraffic.llm.words import GOLDEN, multipliers, shingle_hashes, split_words
+from airtraffic.llm.words import GOLDEN, Words, multipliers, shingle_hashes, split_words
 from airtraffic.sources.scratch import materialize
 
 # Earlier texts are fetched in segments of this many words, each once, however many documents repeat it.
 SEGMENT_WORDS = 512
+# A very repetitive text has a match for every word, so one row holds only the matches of this many.
+PAGE_WORDS = 1 << 18
+WORDS_PER_STEP = 1 << 16
 # How far inserted or missing words may shift the ends of a passage against the earlier text.
 DRIFT_WORDS = 5
 # A run is shuffled as one long. Its passages start `far` to `near` words before the anchor, its first min-hash.
@@ -75,15 +89,18 @@ def remove_repeated_passages(docs: DataFrame, method: Passages = Passages()) ->
     """
     texts = texts_of(docs).where(F.col("doc_id").isNotNull())
     found = _repeats(texts, materialize(_matches(texts, method)), method)
-    spans, ids = stored_with_ids(
-        found.groupBy("doc_id", "variant").agg(F.collect_set(F.struct("first", "last", "source_id")).alias("spans"))
+    # Repeats that start less than a passage apart overlap, so they can be merged before they are gathered.
+    merged = found.groupBy("doc_id", "variant", F.floor(F.col("first") / method.min_words)).agg(
+        F.struct(F.min("first").alias("first"), F.max("last").alias("last"), F.min("source_id").alias("source_id"))
+        .alias("span")
     )
+    spans, ids = stored_with_ids(merged.groupBy("doc_id").agg(F.array_agg(F.struct("variant", "span")).alias("all")))
     rows = docs.drop("removed_words", "removed_passages").withColumn("text", F.col("text").cast("string"))
     rows = rows.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
 
-    touched = rows.join(ids, "doc_id", "left_semi").withColumn("variant", F.hash("text"))
-    by_variant = spans.groupBy("doc_id").agg(F.map_from_entries(F.array_agg(F.struct("variant", "spans"))).alias("of"))
-    touched = touched.join(by_variant, "doc_id").select("row", "text", F.try_element_at("of", "variant").alias("spans"))
+    touched = rows.join(ids, "doc_id", "left_semi").withColumn("variant", F.hash("text")).join(spans, "doc_id")
+    own_spans = F.filter("all", lambda entry: entry["variant"] == F.col("variant"))["span"]
+    touched = touched.select("row", "text", own_spans.alias("spans"))
     untouched = rows.join(ids, "doc_id", "left_anti").select(
         "row", "text", F.array().cast(REMOVED_PASSAGES).alias("removed_passages")
     )
@@ -115,7 +132,7 @@ def _matches(texts: DataFrame, method: Passages) -> DataFrame:
 
 
 def _runs(method: Passages, rows: pa.RecordBatch) -> pa.RecordBatch:
-    words = split_words([text.lower() for text in as_bytes(rows["text"])])
+    words = _lowered_words(rows)
     shingles = shingle_hashes(words.hashes(), method.shingle_words)
     lows, highs = words.bounds[:-1], words.bounds[1:] - method.shingle_words + 1
     signatures, runs = [], []
@@ -144,17 +161,23 @@ def _repeats(texts: DataFrame, matches: DataFrame, method: Passages) -> DataFram
         stored, ids = stored_with_ids(wishes)
         return texts.join(ids, "doc_id", "left_semi").join(stored.hint("merge"), "doc_id")
 
-    later = matches.groupBy("doc_id").agg(F.array_agg(F.struct("source_id", "segment", "shift", "runs")).alias("parts"))
-    earlier = matches.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("segment").alias("parts"))
-    excerpts = map_texts(
-        with_texts(later).withColumn("variant", F.hash("text")),
+    page = F.floor(F.shiftright(F.array_min("runs"), 32) / PAGE_WORDS).alias("page")
+    match = F.struct("source_id", "segment", "shift", "runs")
+    later = with_texts(matches.groupBy("doc_id", page).agg(F.array_agg(match).alias("matches")))
+    excerpts = later.withColumn("variant", F.hash("text")).mapInArrow(
         partial(_excerpts, method),
         "doc_id long, variant int, source_id long, segment long, shift long, start long, words binary, owed binary",
     )
-    segments = map_texts(with_texts(earlier), partial(_segments, method), "source_id long, segment long, source binary")
+    wanted = matches.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("segment").alias("segments"))
+    segments = with_texts(wanted).mapInArrow(partial(_segments, method), "source_id long, segment long, source binary")
+    # Each word is a code of four bytes.
+    place = F.col("start") + F.col("shift") - F.col("segment") * SEGMENT_WORDS + method.margin - DRIFT_WORDS
+    opposite = F.substring("source", (4 * place + 1).cast("int"), F.length("words") + 4 * 2 * DRIFT_WORDS)
     verdicts = materialize(
-        excerpts.join(materialize(segments.distinct()).hint("merge"), ["source_id", "segment"]).mapInArrow(
-            partial(_verify, method),
+        excerpts.join(materialize(segments.distinct()).hint("merge"), ["source_id", "segment"])
+        .withColumn("source", opposite)
+        .mapInArrow(
+            lambda batches: map(partial(_verify, method), in_chunks(batches, "source", 4 * WORDS_PER_STEP)),
             "doc_id long, variant int, source_id long, repeated array<struct<first: long, last: long>>,"
             " failed array<struct<fingerprint: long, first: long>>",
         )
@@ -167,81 +190,85 @@ def _repeats(texts: DataFrame, matches: DataFrame, method: Passages) -> DataFram
     return found.where(F.col("source_id") < F.col("doc_id"))
 
 
-def _word_codes(texts: pa.Array) -> list[np.ndarray]:
-    words = split_words([text.lower() for text in as_bytes(texts)])
-    return np.split(words.hashes().astype(np.uint32), words.bounds[1:-1])
+def _lowered_words(rows: pa.RecordBatch) -> Words:
+    return split_words([text.lower() for text in as_bytes(rows["text"])])
 
 
-def _padded(codes: np.ndarray, start: int, end: int) -> bytes:
-    """The codes from `start` to `end`, with zeros wherever that reaches beyond the text."""
-    return (bytes(4 * max(-start, 0)) + codes[max(start, 0) : end].tobytes()).ljust(4 * (end - start), b"\0")
+def _stretches(
+    rows: pa.RecordBatch, owners: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> Iterator[tuple[slice, pa.Array]]:
+    """The word codes of some stretches of the texts, a few at a time, with zeros for what lies outside a text."""
+    words = _lowered_words(rows)
+    codes = np.append(words.hashes().astype(np.uint32), np.uint32(0))
+    for step in cuts(sizes, WORDS_PER_STEP):
+        low, high = words.bounds[owners[step]], words.bounds[owners[step] + 1]
+        places = ranges(low + starts[step], sizes[step])
+        places[(places < low.repeat(sizes[step])) | (places >= high.repeat(sizes[step]))] = -1
+        yield step, packed_array(codes[places], sizes[step])
 
 
-def _excerpts(method: Passages, rows: pa.RecordBatch) -> pa.RecordBatch:
+def _excerpts(method: Passages, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words under each match. `owed` marks the passages that it has to hand on if they fail: those of one band."""
-    codes, parts, owners = _word_codes(rows["text"]), rows["parts"].flatten(), rows["parts"].value_parent_indices()
-    runs = parts.field("runs").values.to_numpy().view(RUN)
-    firsts, counts = runs["anchor"].astype(np.int64) - runs["far"], runs["far"].astype(np.int64) - runs["near"] + 1
-    starts, words, owed = [], [], []
-    for owner, (low, high) in zip(owners.to_pylist(), pairwise(parts.field("runs").offsets.to_pylist())):
-        first, count, first_band = firsts[low:high], counts[low:high], runs["band"][low:high] == 0
-        start, end = first.min(), (first + count).max()
-        marks = np.zeros(end - start, bool)
-        marks[ranges(first[first_band] - start, count[first_band])] = True
-        starts.append(start)
-        words.append(_padded(codes[owner], start, end + method.min_words - 1))
-        owed.append(marks.tobytes())
-    return pa.record_batch(
-        {name: rows[name].take(owners) for name in ("doc_id", "variant")}
-        | {name: parts.field(name) for name in ("source_id", "segment", "shift")}
-        | {"start": starts, "words": words, "owed": owed}
+    for rows in in_chunks(batches, "text"):
+        matches, owners = rows["matches"].flatten(), rows["matches"].value_parent_indices().to_numpy()
+        runs = matches.field("runs").flatten().to_numpy().view(RUN)
+        run_counts = matches.field("runs").value_lengths().to_numpy()
+        first, last = (runs["anchor"].astype(np.int64) - runs[end] for end in ("far", "near"))
+        starts = np.minimum.reduceat(first, offsets_of(run_counts)[:-1])
+        passages = np.maximum.reduceat(last, offsets_of(run_counts)[:-1]) - starts + 1
+        offsets, owed = offsets_of(passages), np.zeros(passages.sum(), np.uint8)
+        owed[ranges(first + (offsets[:-1] - starts).repeat(run_counts), (last - first + 1) * (runs["band"] == 0))] = 1
+        for step, words in _stretches(rows, owners, starts, passages + method.min_words - 1):
+            marks = packed_array(owed[offsets[step.start] : offsets[step.stop]], passages[step])
+            yield pa.record_batch(
+                {name: rows[name].take(owners[step]) for name in ("doc_id", "variant")}
+                | {name: matches.field(name)[step] for name in ("source_id", "segment", "shift")}
+                | {"start": starts[step], "words": words, "owed": marks}
+            )
+
+
+def _segments(method: Passages, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in in_chunks(batches, "text"):
+        numbers, owners = rows["segments"].flatten().to_numpy(), rows["segments"].value_parent_indices().to_numpy()
+        sizes = np.full(len(numbers), SEGMENT_WORDS + 2 * method.margin)
+        for step, words in _stretches(rows, owners, numbers * SEGMENT_WORDS - method.margin, sizes):
+            ids = rows["doc_id"].take(owners[step])
+            yield pa.record_batch({"source_id": ids, "segment": numbers[step], "source": words})
+
+
+def _verify(method: Passages, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Compare many excerpts at once, laid end to end opposite their sources, which are longer on both sides."""
+    (codes, counts), (source, sizes) = unpacked(rows["words"], np.uint32), unpacked(rows["source"], np.uint32)
+    owed, passages = unpacked(rows["owed"], bool)
+    origins = offsets_of(sizes) + DRIFT_WORDS
+    words, differs, inside = np.zeros_like(source), np.ones(len(source), bool), ranges(origins[:-1], counts)
+    words[inside], differs[inside] = codes, codes != source[inside]
+
+    shingles, starts = shingle_hashes(words, method.shingle_words), ranges(origins[:-1], passages)
+    repeated = np.zeros(len(source), bool)
+    repeated[starts] = _resemble(method, shingles, shingle_hashes(source, method.shingle_words), starts)
+    (first, last), failed = _extended(method, repeated, differs), starts[owed & ~repeated[starts]]
+    fingerprints = sliding_window_view(shingles, method.width)[failed] @ multipliers(method.width, method.seed)
+
+    to_text = rows["start"].to_numpy() - origins[:-1]
+    found, left = (np.diff(np.searchsorted(places, origins)) for places in (first, failed))
+    runs = struct_array(first=first + to_text.repeat(found), last=last + to_text.repeat(found))
+    handed_on = struct_array(fingerprint=fingerprints.view(np.int64), first=failed + to_text.repeat(left))
+    return (
+        rows.select(["doc_id", "variant", "source_id"])
+        .append_column("repeated", list_array(runs, found))
+        .append_column("failed", list_array(handed_on, left))
+        .filter(found + left > 0)
     )
 
 
-def _segments(method: Passages, rows: pa.RecordBatch) -> pa.RecordBatch:
-    codes, numbers, owners = _word_codes(rows["text"]), rows["parts"].flatten(), rows["parts"].value_parent_indices()
-    words = [
-        _padded(codes[owner], number * SEGMENT_WORDS - method.margin, (number + 1) * SEGMENT_WORDS + method.margin)
-        for owner, number in zip(owners.to_pylist(), numbers.to_pylist())
-    ]
-    return pa.record_batch({"source_id": rows["doc_id"].take(owners), "segment": numbers, "source": words})
-
-
-def _verify(method: Passages, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    factors = multipliers(method.width, method.seed)
-    for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["words"])):
-        edges, failed, fingerprints = [], [], []
-        for row in rows.to_pylist():
-            place = row["start"] + row["shift"] - row["segment"] * SEGMENT_WORDS + method.margin
-            words = np.frombuffer(row["words"], np.uint32)
-            source = np.frombuffer(row["source"], np.uint32)[place - DRIFT_WORDS : place + len(words) + DRIFT_WORDS]
-            shingles = shingle_hashes(words, method.shingle_words)
-            repeated = _resembles(method, shingles, shingle_hashes(source, method.shingle_words))
-            unsettled = np.flatnonzero(np.frombuffer(row["owed"], bool) & ~repeated)
-            edges.append(row["start"] + _extended(method, repeated, words != source[DRIFT_WORDS:-DRIFT_WORDS]))
-            failed.append(row["start"] + unsettled)
-            fingerprints.append(sliding_window_view(shingles, method.width)[unsettled] @ factors)
-        first, last = np.concatenate(edges, axis=1)
-        runs = struct_array(first=first, last=last)
-        handed_on = struct_array(fingerprint=np.concatenate(fingerprints).view(np.int64), first=np.concatenate(failed))
-        yield (
-            rows.select(["doc_id", "variant", "source_id"])
-            .append_column("repeated", list_array(runs, [found.shape[1] for found in edges]))
-            .append_column("failed", list_array(handed_on, [len(found) for found in failed]))
-        )
-
-
-def _resembles(method: Passages, shingles: np.ndarray, source: np.ndarray) -> np.ndarray:
-    """Whether each passage is a repeat of the one opposite in `source`, which has `DRIFT_WORDS` more on both sides."""
-    width, opposite = method.width, source[DRIFT_WORDS:-DRIFT_WORDS]
-    differences = np.concatenate([[0], np.cumsum(shingles != opposite)])
-    repeated = differences[width:] == differences[:-width]
-    if repeated.all():
-        return repeated
-    echoed = (sliding_window_view(source, len(shingles)) == shingles).any(axis=0)
-    doubtful = np.flatnonzero(~repeated & echoed[: len(repeated)] & echoed[width - 1 :])
-    places = doubtful[:, None] + np.arange(width)
-    own, other = shingles[places], opposite[places]
+def _resemble(method: Passages, shingles: np.ndarray, source: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether the passage at each start is a repeat of the one opposite in `source`."""
+    differences = offsets_of(shingles != source)
+    repeated = differences[starts + method.width] == differences[starts]
+    echoed = (sliding_window_view(np.pad(source, DRIFT_WORDS), len(source)) == shingles).any(axis=0)
+    doubtful = np.flatnonzero(~repeated & echoed[starts] & echoed[starts + method.width - 1])
+    own, other = (sliding_window_view(side, method.width)[starts[doubtful]] for side in (shingles, source))
     own_size, other_size, union = (
         1 + np.count_nonzero(np.diff(np.sort(sets)), axis=1) for sets in (own, other, np.hstack([own, other]))
     )
@@ -258,7 +285,7 @@ def _extended(method: Passages, repeated: np.ndarray, differs: np.ndarray) -> np
 
 
 def _cut(method: Passages, rows: pa.RecordBatch) -> pa.RecordBatch:
-    words, spans = split_words(as_bytes(rows["text"])), rows["spans"].fill_null([])
+    words, spans = split_words(as_bytes(rows["text"])), rows["spans"]
     firsts, lasts, sources = (spans.values.field(name).to_numpy() for name in ("first", "last", "source_id"))
     texts, removed = [], []
     for row, (low, high) in enumerate(pairwise(spans.offsets.to_pylist())):

@@ -90,5 +90,11 @@ def test_odd_rows_have_their_stated_results(spark):
     assert_same_rows(found.select(["doc_id", "text", "removed_words", "row"]), expected)
 
 
+def test_two_very_long_texts_of_one_repeated_word(spark):
+    docs = numbered([["la"] * 300_000, ["first"] + ["la"] * 300_000 + ["last"]])
+    found = remove_repeated_passages(frame(spark, docs, DOCUMENT))
+    assert tuples(found, "doc_id", "text", "removed_words") == [(*docs[0], 0), (1, "first last", 300_000)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert tuples(remove_repeated_passages(frame(spark, [], DOCUMENT))) == []
