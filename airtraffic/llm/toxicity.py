@@ -23,7 +23,7 @@ from airtraffic.llm import trees
 from airtraffic.llm.batches import as_bytes, chunked_udf, distinct, list_array, map_texts
 from airtraffic.llm.corpus import texts_of
 from airtraffic.llm.words import Words, mix, split_words
-from airtraffic.operators.relational import broadcast_if_small, first_per_key
+from airtraffic.operators.relational import broadcast_if_small
 from airtraffic.sources.scratch import materialize_and_measure
 
 # Common English terms of abuse.
@@ -233,21 +233,17 @@ def _learn_lexicons(examples: DataFrame, prior: float) -> list[Lexicon]:
     partial_counts = map_texts(examples, _count_terms, ", ".join(f"{name} long" for name in ["term", *columns]))
     counts = partial_counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in columns))
 
-    def without(fold: int) -> Column:
-        sums = (sum_of(map(F.col, _count_columns(label, fold))).alias(label) for label in ("clean", "toxic"))
-        return F.struct(F.lit(fold).alias("fold"), *sums)
-
-    toxic, clean = F.col("toxic"), F.col("clean")
-    share = F.try_divide(toxic, toxic + clean)
-    evidence = toxic * F.log(share / prior) + F.coalesce(clean * F.log((1 - share) / (1 - prior)), F.lit(0.0))
-    telling = (
-        counts.select("term", F.inline(F.array(*map(without, range(FOLDS + 1)))))
-        .where((toxic > 1) & (share >= prior + PURITY * (1 - prior)) & (evidence >= MIN_EVIDENCE))
-        .select("fold", "term", evidence.alias("evidence"))
-    )
-    best = first_per_key(telling, ["fold"], [F.desc("evidence"), F.asc("term")], LEXICON_TERMS).toArrow()
-    fold, term, weight = (column.to_numpy() for column in best.columns)
-    return [Lexicon(term[fold == k].view(np.uint64), weight[fold == k]) for k in range(FOLDS + 1)]
+    def evidence_without(fold: int) -> Column:
+        clean, toxic = (sum_of(map(F.col, _count_columns(label, fold))) for label in ("clean", "toxic"))
+        share = F.try_divide(toxic, toxic + clean)
+        evidence = toxic * F.log(share / prior) + F.coalesce(clean * F.log((1 - share) / (1 - prior)), F.lit(0.0))
+        return F.when((toxic > 1) & (share >= prior + PURITY * (1 - prior)), evidence).otherwise(0.0)
+
+    weighed = counts.select("term", *(evidence_without(fold).alias(f"without_{fold}") for fold in range(FOLDS + 1)))
+    strongest = F.greatest(*weighed.columns[1:])
+    best = weighed.where(strongest >= MIN_EVIDENCE).orderBy(strongest.desc(), "term").limit(LEXICON_TERMS)
+    terms, *evidences = (column.to_numpy() for column in best.toArrow().columns)
+    return [Lexicon(terms.view(np.uint64), evidence) for evidence in evidences]
 
 
 def _training_table(examples: DataFrame, lexicons: Sequence[Lexicon]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
