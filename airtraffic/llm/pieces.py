@@ -15,10 +15,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtraffic.llm.batches import as_bytes, chunked_udf, list_array, offsets_of, ranges
+from airtraffic.llm.batches import (
+    as_bytes,
+    chunked_udf,
+    list_array,
+    offsets_of,
+    packed_array,
+    ranges,
+    struct_array,
+    unpacked,
+)
 
 WORD_MARK = "▁"
 NO_PAIR = np.iinfo(np.int32).max
@@ -71,13 +80,13 @@ class PieceModel:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, between the begin and the end id."""
         marked = [b" " + text.replace(WORD_MARK.encode(), b" ") if text else b"" for text in as_bytes(texts)]
-        joined, origins = b"".join(marked), offsets_of([len(text) for text in marked])
+        joined, origins = np.frombuffer(b"".join(marked), np.uint8), offsets_of([len(text) for text in marked])
         # No piece has a space after another character, so merges never cross the start of a run of spaces.
-        is_space, is_edge = np.frombuffer(joined, np.uint8) == ord(" "), np.zeros(len(joined) + 1, bool)
+        is_space, is_edge = joined == ord(" "), np.zeros(len(joined) + 1, bool)
         is_edge[1:-1] = is_space[1:] & ~is_space[:-1]
         is_edge[origins] = True
         edges = np.flatnonzero(is_edge)
-        words = pc.dictionary_encode(_binary(joined, edges))
+        words = pc.dictionary_encode(packed_array(joined, np.diff(edges)))
         ids, counts = self._encode_words(words.dictionary.cast(pa.string()))
         word = words.indices.to_numpy()
         flat = ids[ranges(offsets_of(counts)[word], counts[word])]
@@ -193,7 +202,7 @@ def encode(docs: DataFrame, model: PieceModel, output: str = "token_ids", packed
     """
     kernel = (lambda texts: _pack(model.encode(texts))) if packed else model.encode
     to_ids = chunked_udf(kernel, "binary" if packed else "array<int>", ENCODE_CHUNK_BYTES)
-    return docs.withColumn(output, to_ids(F.make_valid_utf8(F.col("text").cast("string"))))
+    return docs.withColumn(output, to_ids(_valid_text()))
 
 
 def decode(rows: DataFrame, model: PieceModel, ids: str = "token_ids", output: str = "decoded") -> DataFrame:
@@ -206,22 +215,32 @@ def decode(rows: DataFrame, model: PieceModel, ids: str = "token_ids", output: s
     return rows.withColumn(output, chunked_udf(model.decode, "string")(F.col(ids).cast("array<int>")))
 
 
-def _open(path: str) -> sentencepiece.SentencePieceProcessor:
-    return sentencepiece.SentencePieceProcessor(model_file=path, add_bos=True, add_eos=True)
+def encode_and_decode(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """The packed `token_ids` of `encode` and their `decoded` text, from one Python worker per task instead of two."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        id_lists = model.encode(texts)
+        return struct_array(token_ids=_pack(id_lists), decoded=model.decode(id_lists))
+
+    result = chunked_udf(both, "token_ids binary, decoded string", ENCODE_CHUNK_BYTES)(_valid_text())
+    fields = {name: F.col("decoded")[name] for name in ("token_ids", "decoded")}
+    return docs.withColumn("decoded", result).withColumns(fields)
 
 
-def _binary(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+def _valid_text() -> Column:
+    return F.make_valid_utf8(F.col("text").cast("string"))
+
+
+def _open(path: str) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_file=path, add_bos=True, add_eos=True)
 
 
 def _pack(id_lists: pa.ListArray) -> pa.Array:
-    return _binary(id_lists.values.to_numpy().astype("<u4"), 4 * id_lists.offsets.to_numpy().astype(np.int64))
+    return packed_array(id_lists.flatten().to_numpy().astype("<u4"), id_lists.value_lengths().to_numpy())
 
 
 def _unpack(packed: pa.Array) -> pa.ListArray:
-    values = as_bytes(packed)
-    return list_array(np.frombuffer(b"".join(values), "<i4"), [len(value) // 4 for value in values])
+    return list_array(*unpacked(packed, "<i4"))
 
 
 def _utf8(data: memoryview) -> str:

@@ -37,8 +37,7 @@ def round_trip(docs: DataFrame) -> DataFrame:
         "ids_sha256": F.sha2("token_ids", 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    encoded = pieces.encode(docs, model, packed=True).drop("text")
-    return pieces.decode(encoded, model).withColumns(digests).drop("decoded")
+    return pieces.encode_and_decode(docs, model).withColumns(digests).drop("text", "decoded")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ kept. All but the last return the columns that they were given, whatever these a
 tables get the results that each stage's operator states.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,17 +15,39 @@ from airtraffic.llm import corpus, minhash, mixing, passages, queries, toxicity
 from airtraffic.llm.words import word_count
 from airtraffic.sources.scratch import new_folder
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+ARROW_BATCH_BYTES = 2 << 20
+
+
+def with_small_batches(stage: Stage) -> Stage:
+    """Have a stage lower the session's Arrow batch size first.
+
+    Each task holds several copies of a batch outside the JVM's heap, and their allocators keep that memory for later
+    stages. At Spark's default size, that comes to hundreds of megabytes per core for no gain in speed.
+    """
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
 
+@with_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a model, fitted on the labelled ones among them, takes for clean."""
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, queries.training_labels(spark, sf_dir)))
 
 
+@with_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of documents that share four fifths of their five-word shingles."""
     return minhash.drop_near_duplicates(docs)
 
 
+@with_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep each long passage only where it first occurs. `n_chars` follows, and a document with nothing left goes."""
     cut = passages.remove_repeated_passages(docs.select("doc_id", "text", F.struct(*_others(docs)).alias("others")))
@@ -34,6 +59,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cut.where(~changed | (F.col("text") != "")).select(*columns)
 
 
+@with_small_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the mix takes it: up to three times, or not at all."""
     sized = docs.select("doc_id", "source", word_count("text").alias("size"), F.struct("*").alias("document"))
@@ -41,6 +67,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return selected.select("document", F.explode("credited")).select("document.*")
 
 
+@with_small_batches
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ids, with digests of the ids and of the text that they decode to."""
     return queries.round_trip(docs)
