@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from airtraffic.schemas import Columns
 
-MILLION = 1_000_000
-# Larger values are added as doubles, so that no garbage reading can overflow the integer sums.
-EXACT_BELOW = 1_000_000_000
+# With whole parts of up to 23 digits, ten trillion rows cannot overflow a decimal.
+WHOLE_DIGITS = 23
+FRACTION = "decimal(38,22)"
 
 _PART_TYPES = {
     "count": "bigint",
-    "units": "bigint",
-    "millionths": "bigint",
-    "outsized": "double",
+    "whole": "decimal(38,0)",
+    "fraction": FRACTION,
+    "overflow": "double",
     "above_all": "bigint",
     "below_all": "bigint",
 }
@@ -25,9 +25,11 @@ _PART_TYPES = {
 class ExactMean:
     """The mean of `column` to `digits` decimals, with halves going away from zero.
 
-    A sum of doubles depends on the order of its terms, which can tip a mean that lies on a half. Values are
-    therefore added as integers: whole units and millionths. Infinities are counted, and NaN counts as both of
-    them, so every part is a plain sum to which rows can later be added or from which they can be taken back.
+    A sum of doubles depends on the order of its terms, which can tip a mean that lies on a half. Each value is
+    therefore read as the shortest decimal that names it, and added as one: the digits before and after the point each
+    fill a decimal sum. Infinities are counted, and NaN counts as both of them, so every part is a plain sum to which
+    rows can later be added or from which they can be taken back. Only garbage too long for a decimal is added as a
+    double; beside it, every digit after the point is lost anyway.
     """
 
     column: str
@@ -39,35 +41,38 @@ class ExactMean:
 
     def parts(self, sign: str | None = None) -> list[Column]:
         """The aggregates that fill `part_columns`. A row whose `sign` column is -1 takes back an earlier row."""
-        value = self.column
-        is_exact = f"abs({value}) < {EXACT_BELOW}"
+        value, weight = self.column, sign or 1
+        signed = f"({value} * {weight})"
+        whole = f"try_cast({signed} - {signed} % 1 AS decimal({WHOLE_DIGITS}))"
         terms = {
-            "count": f"{value} IS NOT NULL",
-            "units": f"IF({is_exact}, rint({value}), 0)",
-            "millionths": f"IF({is_exact}, rint(({value} - rint({value})) * {MILLION}), 0)",
-            "outsized": f"IF(NOT {is_exact} AND abs({value}) < double('inf'), {value}, 0)",
-            "above_all": f"isnan({value}) OR {value} = double('inf')",
-            "below_all": f"isnan({value}) OR {value} = double('-inf')",
+            "count": f"IF({value} IS NOT NULL, {weight}, 0)",
+            "whole": whole,
+            "fraction": f"IF({value} % 1 != 0, try_cast({signed} AS {FRACTION}) % 1, NULL)",
+            "overflow": f"IF({whole} IS NULL AND abs({value}) < double('inf'), {signed}, 0)",
+            "above_all": f"IF(isnan({value}) OR {value} = double('inf'), {weight}, 0)",
+            "below_all": f"IF(isnan({value}) OR {value} = double('-inf'), {weight}, 0)",
         }
         return [
-            F.expr(f"coalesce(sum(CAST({terms[part]} AS {kind}) * {sign or 1}), 0)").alias(f"{value}_{part}")
+            F.expr(f"coalesce(sum(CAST({terms[part]} AS {kind})), 0)").alias(f"{value}_{part}")
             for part, kind in _PART_TYPES.items()
         ]
 
     def result(self) -> Column:
         """The mean, from `part_columns`; null without values."""
-        count, units, millionths, outsized, above_all, below_all = self.part_columns
-        exact_sum = f"(CAST({units} AS decimal(19)) * {MILLION} + {millionths})"
-        per_step = f"(CAST({count} AS decimal(19)) * {MILLION // 10**self.digits})"
-        steps = f"((2 * abs({exact_sum}) + {per_step}) DIV (2 * {per_step}))"
+        count, whole, fraction, overflow, above_all, below_all = self.part_columns
+        # Rounding needs only the number of whole half steps in the sum, so nothing is divided inexactly.
+        halves, direction = 2 * 10**self.digits, f"IF({whole} + floor({fraction}) < 0, -1, 1)"
+        from_fraction = f"CAST({fraction} AS decimal(35,22)) * {halves}"
+        half_steps = f"abs({whole} * {halves} + IF({direction} < 0, ceil({from_fraction}), floor({from_fraction})))"
+        steps = f"({half_steps} + {count} - ({half_steps} + {count}) % (2 * {count})) / (2 * {count})"
         return F.expr(
             f"""
             CASE WHEN {count} = 0 THEN NULL
                  WHEN {above_all} > 0 AND {below_all} > 0 THEN double('nan')
                  WHEN {above_all} > 0 THEN double('inf')
                  WHEN {below_all} > 0 THEN double('-inf')
-                 WHEN {outsized} != 0 THEN round(({outsized} + {exact_sum} / {MILLION}) / {count}, {self.digits})
-                 ELSE IF({exact_sum} < 0, -{steps}, {steps}) / {10**self.digits}
+                 WHEN {overflow} != 0 THEN ({overflow} + {whole}) / {count}
+                 ELSE double({steps} * decimal({direction})) / {10**self.digits}
             END
             """
         )

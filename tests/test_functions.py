@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airtraffic.functions import bands, callsigns, clock, geo, units
 from airtraffic.functions.means import ExactMean
-from tests.compare import assert_same_rows, records
+from tests.compare import assert_same_rows, records, tuples
 from tests.rows import frame
 
 
@@ -78,6 +78,11 @@ def test_exact_mean_equals_decimal_arithmetic_on_halves(spark):
     assert_same_rows(means_by_group(spark, groups), list(enumerate(half_away_from_zero(mean, 1) for mean in exact)))
 
 
+def test_exact_mean_takes_every_digit_of_small_and_large_values(spark):
+    groups = [[0.0499996], [-0.049999999999999996], [0.1, -1e-20], [-0.1, 0.0], [3e12 + 0.05], [1e22, 0.45, -1e22]]
+    assert tuples(means_by_group(spark, groups)) == list(enumerate([0.0, 0.0, 0.0, -0.1, 3e12 + 0.1, 0.2]))
+
+
 def test_exact_mean_of_extreme_values_and_after_taking_them_back(spark):
     groups = [[None], [1.0, None], [1.0, math.nan], [1.0, math.inf], [math.inf, -math.inf], [1e300, 3e300]]
     expected = list(enumerate([None, 1.0, math.nan, math.inf, math.nan, 2e300]))
