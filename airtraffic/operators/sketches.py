@@ -15,9 +15,6 @@ from airtraffic.sources.scratch import materialize_and_measure
 HLL_LOG_REGISTERS = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
-# A count is off by at most 3.5 parts in this many, times the rows of its shard.
-TRACKED_CALLSIGNS = 10_000
-CALLSIGN_SHARDS = 64
 
 
 def daily_aircraft_sketches(bronze: DataFrame) -> DataFrame:
@@ -69,22 +66,13 @@ def flight_quantiles(
     )
 
 
-def frequent_callsigns(bronze: DataFrame, places: int = 20, tracked: int = TRACKED_CALLSIGNS) -> DataFrame:
-    """The callsigns with the most raw rows, with estimated counts.
+def frequent_callsigns(bronze: DataFrame, places: int = 20) -> DataFrame:
+    """The callsigns with the most raw rows.
 
-    Callsigns are divided by hash among frequent-items sketches, which are merged in parallel. A sketch names only
-    items that stand out from its error. If too few do, because the feed is that even, they are counted exactly.
+    Callsigns are so few beside the rows that each task can count all of its own, so these estimates are exact.
     """
     callsigns = bronze.select(normalize_callsign("callsign").alias("callsign")).dropna()
-    shards, found = materialize_and_measure(
-        callsigns.groupBy(F.pmod(F.xxhash64("callsign"), F.lit(CALLSIGN_SHARDS)).alias("shard")).agg(
-            F.count("*").alias("rows"),
-            F.call_function("approx_top_k", "callsign", F.lit(places), F.lit(tracked)).alias("top"),
-        ),
-        rows=total("rows"),
-        callsigns=total(F.array_size("top")),
-    )
-    counts = shards.select(F.inline("top")) if found["callsigns"] >= places else callsigns.groupBy("callsign").count()
+    counts, found = materialize_and_measure(callsigns.groupBy("callsign").count(), rows=total("count"))
     order = (F.desc("estimated_rows"), "callsign")
     return (
         counts.toDF("callsign", "estimated_rows")

@@ -69,9 +69,9 @@ def test_frequent_callsigns(spark, data_dir):
 
 
 @pytest.mark.parametrize("flood", [0, 6000], ids=["even", "flooded"])
-def test_frequent_callsigns_when_the_sketches_overflow(spark, flood):
+def test_frequent_callsigns_among_many_rare_ones(spark, flood):
     chance = random.Random(5)
     sent = [f"ONCE{number}" for number in range(12_000)] + [f"DEFAULT{chance.randrange(25)}" for _ in range(flood)]
     chance.shuffle(sent)
-    found = sketches.frequent_callsigns(bronze(spark, [raw("a1", 0, callsign=text) for text in sent]), tracked=40)
-    assert_frequent(tuples(found), Counter(sent), error=20)
+    found = sketches.frequent_callsigns(bronze(spark, [raw("a1", 0, callsign=text) for text in sent]))
+    assert_frequent(tuples(found), Counter(sent), error=0)
