@@ -20,7 +20,7 @@ from airtraffic.sources.scratch import materialize_and_measure
 PLACE = (*AXES, "altitude_ft")
 SPOT = (*PLACE, "snapshot_ts")
 # The side of a cell, in multiples of the separation. Larger cells mean fewer copies and more comparisons.
-CELL_SIDE = 5
+CELL_SIDE = 4
 # Cell numbers wrap after this many per axis, so that four fit into one key. Cells that share it are far apart.
 CELLS_PER_AXIS = 2**15
 BLOCK_SPOTS = 1000
@@ -40,15 +40,18 @@ def close_encounters(
 
     two_addresses = F.coalesce(F.col("sole_address") != _other("sole_address"), F.lit(True))
     is_itself = all_of(F.col(name) == _other(name) for name in PLACE)
-    partners = _other("reports") - is_itself.cast("int")
+    pairs = F.when(is_itself, F.expr("reports * (reports - 1) DIV 2")).otherwise(F.col("reports") * _other("reports"))
+    own_end = F.struct(F.col("sole_address").alias("address"), pairs.alias("pairs"))
+    other_end = F.struct(_other("sole_address").alias("address"), F.lit(0).cast("bigint").alias("pairs"))
     ends = (
         _close_spots(spots, chord_km(radius_km), height_ft, block_spots)
-        .where(partners > 0)
+        .where(pairs > 0)
+        .select("*", F.inline(F.array(own_end, other_end)))
         .select(
             "snapshot_ts",
-            F.when(two_addresses, F.col("sole_address")).alias("icao24"),
+            F.when(two_addresses, F.col("address")).alias("icao24"),
             F.when(two_addresses, _squared_chord()).alias("squared_chord"),
-            (F.when(F.isnull("owner"), 1).otherwise(-1) * F.col("reports") * partners).alias("pair_ends"),
+            (F.when(F.isnull("owner"), 1).otherwise(-1) * F.col("pairs")).alias("pairs"),
         )
     )
     if found["shared"]:
@@ -57,7 +60,7 @@ def close_encounters(
         sharers = reports.join(shared, list(SPOT), "left_semi").select("snapshot_ts", "icao24")
         ends = ends.unionByName(sharers, allowMissingColumns=True)
     encounters = ends.groupBy("snapshot_ts").agg(
-        F.expr("sum(pair_ends) DIV 2").alias("pairs"),
+        F.sum("pairs").alias("pairs"),
         F.count_distinct("icao24").alias("aircraft"),
         arc_km(F.sqrt(F.min("squared_chord"))).alias("nearest_km"),
     )
@@ -78,31 +81,34 @@ def _spots(reports: DataFrame) -> DataFrame:
 
 
 def _close_spots(spots: DataFrame, reach_km: float, height_ft: float, block_spots: int) -> DataFrame:
-    """Each spot beside each close `other_` spot of its snapshot and owner, itself included.
+    """Each two close spots of one snapshot and owner once, the second as `other_`, and each spot with itself.
 
-    A cell with more than `block_spots` spots is split into blocks of about that size, and each combination of two
-    blocks is a join key of its own, so no task is left with the comparisons of a crowded cell.
+    A cell with more than `block_spots` spots is split into blocks of about that size. A block meets only itself and the
+    later ones, each under a join key of its own, so no task is left with the comparisons of a crowded cell.
     """
     entries = _grid_entries(spots, {**dict.fromkeys(AXES, reach_km), "altitude_ft": height_ft})
     cells = entries.groupBy("cell").agg(F.ceil(F.count("*") / block_spots).alias("blocks"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    compared = (*PLACE, "reports", "sole_address", "visiting", "block")
-    keys = ("cell", "snapshot_ts", "owner", "lower_block", "upper_block")
-    placed = (
-        entries.join(as_lookup(cells.where(F.col("blocks") > 1)), "cell", "left")
-        .withColumn("block", F.pmod(F.xxhash64(*PLACE), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"lower_block": F.least("block", "partner"), "upper_block": F.greatest("block", "partner")})
-        .select(*keys, *compared)
-    )
-    # Columns are renamed only after the join, so that its two sides are the same and share one shuffle.
-    same_key = all_of(F.col(f"one.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys)
+    blocks, block = F.coalesce("blocks", F.lit(1)), F.col("block")
+    placed = entries.join(as_lookup(cells.where(F.col("blocks") > 1)), "cell", "left")
+    placed = placed.withColumn("block", F.pmod(F.xxhash64(*PLACE), blocks))
+    placed = placed.withColumn("grid", F.struct("snapshot_ts", "owner"))
+
+    keys, compared = ["cell", "grid", "lower_block", "upper_block"], (*PLACE, "reports", "sole_address", "visiting")
+    # A fixed number of tasks keeps Spark from merging keys that are small in bytes but large in comparisons.
+    tasks = int(spots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def side(prefix: str, lower: Column, upper: Column) -> DataFrame:
+        rows = placed.select("cell", "grid", lower, upper, *compared)
+        return rows.toDF(*keys, *(prefix + name for name in compared)).repartition(tasks, *keys)
+
+    one = side("", block, F.explode(F.sequence(block, blocks - 1)))
+    other = side("other_", F.explode(F.sequence(F.lit(0), block)), block)
+    in_order = F.struct(*PLACE) <= F.struct(*(_other(name).alias(name) for name in PLACE))
     return (
-        placed.alias("one")
-        .join(placed.alias("other").hint("merge"), same_key)
-        .select("one.*", *(F.col(f"other.{name}").alias(f"other_{name}") for name in compared))
+        one.join(other.hint("merge"), keys)
+        .select("*", "grid.*")
         .where(F.col("visiting").bitwiseAND(_other("visiting")) == 0)
-        .where(F.col("block") + _other("block") == F.col("lower_block") + F.col("upper_block"))
+        .where((F.col("lower_block") < F.col("upper_block")) | in_order)
         .where((F.abs(F.col("altitude_ft") - _other("altitude_ft")) < height_ft) & (_squared_chord() < reach_km**2))
     )
 

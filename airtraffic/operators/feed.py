@@ -11,6 +11,7 @@ from airtraffic.functions.geo import distance_km, position
 from airtraffic.operators.clean import valid_rows
 from airtraffic.operators.decode import parse_responses
 from airtraffic.operators.glitches import FLYABLE_KM, Limit
+from airtraffic.operators.sorted_scans import with_previous_fix
 from airtraffic.operators.timeline import as_series
 
 AGE_PERCENTILES = (50, 95, 99)
@@ -42,7 +43,9 @@ def poll_health(responses: DataFrame, boxes: DataFrame) -> DataFrame:
             *(count.alias(name) for name, count in counts.items()),
         )
     )
-    has_original = F.isnotnull("digest") & (F.row_number().over(Window.partitionBy("digest").orderBy("earliest")) == 1)
+    # Unusable responses have no digest, and are kept apart by their hour instead.
+    same_body = Window.partitionBy("digest", F.when(F.isnull("digest"), F.col("hour_start"))).orderBy("earliest")
+    has_original = F.isnotnull("digest") & (F.row_number().over(same_body) == 1)
     per_hour = (
         per_body.withColumn("repeats", F.col("usable") - has_original.cast("int"))
         .groupBy("box_id", "hour_start")
@@ -113,9 +116,9 @@ def position_jumps(bronze: DataFrame, flyable_km: Limit = FLYABLE_KM) -> DataFra
     """The addresses whose distinct fixes, in time order, lie farther apart than an aircraft can fly.
 
     Raw rows of a shared address are not bounded per second, so time slices would not spread them. They are
-    range-partitioned in their full order instead, which splits any hot address, second or row evenly. Steps are
-    tallied within each range, and the one step between two ranges is added afterwards. The result does not depend
-    on where the ranges fall, and a retried task gets the same range again.
+    range-partitioned in their full order instead, which splits any hot address, second or row evenly. That is their
+    only shuffle. Steps are tallied within each sorted batch, and the one step between two batches is added afterwards,
+    so the result does not depend on where ranges or batches fall.
     """
     order = ("last_contact", "latitude", "longitude")
     fixes = (
@@ -123,14 +126,13 @@ def position_jumps(bronze: DataFrame, flyable_km: Limit = FLYABLE_KM) -> DataFra
         .where(F.isnotnull("last_contact"))
         .select("icao24", *order, F.spark_partition_id().alias("input_split"))
         .repartitionByRange("icao24", *order, "input_split")
-        .withColumn("range", F.spark_partition_id())
+        .sortWithinPartitions("icao24", *order)
+        .select("icao24", F.struct(*order).alias("fix"), F.spark_partition_id().alias("range"))
     )
-    in_range = Window.partitionBy("range", "icao24").orderBy(*order)
-    previous_fix = F.struct(*(F.lag(name).over(in_range).alias(name) for name in order))
-    pairs = fixes.withColumn("before", previous_fix).withColumn("fix", F.struct(*order))
+    paired = fixes.withColumns({"batch": F.lit(0).cast("bigint"), "before": F.when(F.lit(False), F.col("fix"))}).schema
     ranges = (
-        _judge_steps(pairs, flyable_km)
-        .groupBy("range", "icao24")
+        _judge_steps(fixes.mapInArrow(with_previous_fix, paired), flyable_km)
+        .groupBy("range", "batch", "icao24")
         .agg(
             F.min("fix").alias("fix"),
             F.max("fix").alias("last_fix"),
@@ -140,7 +142,7 @@ def position_jumps(bronze: DataFrame, flyable_km: Limit = FLYABLE_KM) -> DataFra
             F.max("jump_km").alias("longest_jump_km"),
         )
     )
-    end_of_previous_range = F.lag("last_fix").over(Window.partitionBy("icao24").orderBy("range"))
+    end_of_previous_range = F.lag("last_fix").over(Window.partitionBy("icao24").orderBy("range", "batch"))
     return (
         _judge_steps(ranges.withColumn("before", end_of_previous_range), flyable_km)
         .groupBy("icao24")

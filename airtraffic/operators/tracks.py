@@ -1,15 +1,17 @@
 """What an aircraft's reports say when read in time order: flights, turnarounds, holding and emergencies."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtraffic.functions.clock import HOUR, MICROSECONDS, from_epoch, seconds_between
 from airtraffic.functions.columns import reversed_order
-from airtraffic.functions.geo import Position, distance_km, position
+from airtraffic.functions.geo import AXES, arc_km, chord_km, distance_km, position, to_cartesian
 from airtraffic.functions.validity import is_valid
 from airtraffic.operators.clean import airborne_only
+from airtraffic.operators.sorted_scans import lingering_reports
 from airtraffic.operators.timeline import AIRCRAFT, in_slice, sessions, sliced, summarize_runs, with_neighbours
 from airtraffic.schemas import CONTACT
 
@@ -85,38 +87,20 @@ def holding_detection(
 ) -> DataFrame:
     """The reports whose track over the last `look_back` seconds is wholly airborne and within `radius_km` of them.
 
-    No such track contains a grounded report or a step longer than its diameter. Histories are first cut at those
-    places, so positions are gathered only for aircraft that linger, and not for a shared address that jumps about.
+    Positions become points in space once, and tracks are compared by squared straight distances, without being listed.
     """
-    place = ("latitude", "longitude")
-    window, airborne = in_slice(), F.col("on_ground").eqNullSafe(False)
-    reports = sliced(silver.select(*CONTACT, *place, "altitude_ft", airborne.alias("airborne")), look_back=look_back)
-    before = F.struct(*(F.lag(name).over(window).alias(name) for name in ("event_time", *place, "airborne")))
-    cuts = ~F.col("before.airborne") | (distance_km(position("before"), position()) > 2 * radius_km)
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stretches = (
-        reports.withColumn("before", before)
-        .withColumn("cut_off", F.when(cuts, F.col("before.event_time")))
-        .withColumn("last_cut_off", F.max("cut_off").over(so_far))
-        .where("airborne")
-    )
-    recent = in_slice((*AIRCRAFT, "last_cut_off"), F.unix_micros("event_time")).rangeBetween(
-        -look_back * MICROSECONDS, Window.currentRow
-    )
-    uncut = F.isnull("last_cut_off") | (seconds_between("last_cut_off", "event_time") > look_back)
-    distances = F.transform("track", lambda other: distance_km(Position(other.latitude, other.longitude), position()))
-    return (
-        stretches.withColumn("track", F.collect_list(F.struct(*place)).over(recent))
-        .where(F.col("at_home") & uncut & (F.array_size("track") >= min_reports))
-        .select(
-            *CONTACT,
-            *place,
-            "altitude_ft",
-            F.array_size("track").cast("bigint").alias("track_reports"),
-            F.array_max(distances).alias("radius_km"),
-        )
-        .where(F.col("radius_km") < radius_km)
+    shown = (*CONTACT, "latitude", "longitude", "altitude_ft")
+    facts = {"airborne": F.col("on_ground").eqNullSafe(False), "micros": F.unix_micros("event_time")}
+    reports = (
+        sliced(silver.select(*shown, "on_ground"), look_back=look_back)
+        .repartition(*AIRCRAFT, "slice")
+        .sortWithinPartitions(*AIRCRAFT, "slice", "event_time")
+        .withColumns(facts | dict(zip(AXES, to_cartesian(position()))))
     )
+    limits = {"look_back": look_back * MICROSECONDS, "reach": chord_km(radius_km), "min_reports": min_reports}
+    schema = f"{reports.schema.toDDL()}, track_reports bigint, chord double"
+    lingering = reports.mapInArrow(partial(lingering_reports, **limits), schema).where("at_home")
+    return lingering.select(*shown, "track_reports", arc_km(F.col("chord")).alias("radius_km"))
 
 
 def emergency_episodes(bronze: DataFrame, max_gap: int = 900) -> DataFrame:
