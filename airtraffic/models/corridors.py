@@ -1,8 +1,8 @@
 """Air corridors: clusters of flights that follow a similar line in the same direction.
 
-A track is placed on a grid by where it starts, where it ends and how far its middle lies to the side of the direct
-line. Each cell then joins the busiest cell around it. Corridors are thus as many as the traffic has, and none is more
-than three cells wide. No two tracks are ever compared.
+A track is placed on a grid by where it starts, where it ends and how far its middle lies off the middle of the direct
+line. Each cell then joins the busiest cell around it. Clusters are thus as many as the traffic has, and none is more
+than three cells wide. No two tracks are ever compared, and none is left out.
 """
 
 import math
@@ -13,16 +13,7 @@ from pyspark.sql import functions as F
 
 from airtraffic.functions.clock import period, seconds_between
 from airtraffic.functions.columns import sum_of
-from airtraffic.functions.geo import (
-    AXES,
-    EARTH_RADIUS_KM,
-    Position,
-    bearing,
-    distance_km,
-    from_cartesian,
-    position,
-    to_cartesian,
-)
+from airtraffic.functions.geo import AXES, Position, from_cartesian, position, signed_angle, to_cartesian
 from airtraffic.operators.glitches import FLYABLE_KM, repair_glitches
 from airtraffic.operators.relational import as_lookup
 from airtraffic.operators.timeline import AIRCRAFT, summarize_runs
@@ -30,14 +21,13 @@ from airtraffic.operators.tracks import LEG_GAP, leg_steps
 from airtraffic.schemas import CONTACT
 from airtraffic.sources.scratch import materialize
 
-MIN_TRACK_KM = 100.0
-GRID_AXES = ("start_y", "start_x", "end_y", "end_x", "aside")
+GRID_AXES = ("start_y", "start_x", "end_y", "end_x", "off_y", "off_x")
 
 
 def air_corridors(silver: DataFrame, cell_degrees: float = 1.0, min_flights: int = 3, waypoints: int = 7) -> DataFrame:
-    """One row per corridor and waypoint of its centre line, with the flights' mean altitude and scatter there.
+    """One row per cluster and waypoint of its centre line, with the tracks' mean altitude and scatter there.
 
-    A line that fewer than `min_flights` flights follow is no corridor; `assign_corridors` lists every track.
+    Every track counts in the `flights` of exactly one cluster. Those with at least `min_flights` have `is_corridor`.
     """
     centre = from_cartesian(*map(F.avg, AXES))
     return (
@@ -51,27 +41,25 @@ def air_corridors(silver: DataFrame, cell_degrees: float = 1.0, min_flights: int
             F.sqrt(sum_of(map(F.var_pop, AXES))).alias("spread_km"),
             F.count("*").alias("flights"),
         )
-        .where(F.col("flights") >= min_flights)
+        .withColumn("is_corridor", F.col("flights") >= min_flights)
     )
 
 
 def resampled_tracks(silver: DataFrame, waypoints: int) -> DataFrame:
-    """One row per leg that could be flown and gets somewhere, with `points` in space at equal shares of its duration.
+    """One row per track, with `points` in space at equal shares of its duration.
 
-    Each waypoint is matched with the step during which it was passed by a join on aircraft and half hour.
+    A track is a leg, or a part of one between steps that no aircraft could fly; it may be a single report. Each
+    waypoint is matched with the step during which it was passed by a join on aircraft and half hour.
     """
-    needed = (*CONTACT, "slice", "latitude", "longitude", "altitude_ft", "before", "step_km")
+    flyable = F.col("step_km") <= FLYABLE_KM.within(seconds_between("before.event_time", "event_time"))
+    before = F.when(flyable, F.col("before")).alias("before")
+    needed = (*CONTACT, "slice", "latitude", "longitude", "altitude_ft", before)
     steps = materialize(leg_steps(repair_glitches(silver)).select(*needed))
-    start, end = F.col("before.event_time").cast("double"), F.col("event_time").cast("double")
-    measures = {
-        "departure": (F.min, "event_time"),
-        "arrival": (F.max, "event_time"),
-        "flyable": (F.bool_and, F.col("step_km") <= FLYABLE_KM.within(end - start)),
-    }
+    start, end = F.coalesce("before.event_time", "event_time").cast("double"), F.col("event_time").cast("double")
+    measures = {"departure": (F.min, "event_time"), "arrival": (F.max, "event_time")}
     elapsed = seconds_between("departure", "arrival") * F.col("index") / (waypoints - 1)
     wanted = (
         summarize_runs(steps, AIRCRAFT, F.isnull("before"), measures)
-        .where("flyable")
         .withColumn("index", F.explode(F.lit(list(range(waypoints)))))
         .withColumn("time", F.col("departure").cast("double") + elapsed)
         .select("icao24", "run_number", "index", "time", period("time", LEG_GAP).alias("period"))
@@ -79,34 +67,32 @@ def resampled_tracks(silver: DataFrame, waypoints: int) -> DataFrame:
     passing = steps.withColumn("period", F.explode(F.sequence(period(start, LEG_GAP), period(end, LEG_GAP))))
 
     time = F.col("time")
-    during_step = F.when(F.col("index") == 0, time == start).otherwise((start < time) & (time <= end))
     coordinates = (
-        (behind + (ahead - behind) * (time - start) / (end - start)).alias(axis)
+        F.when(time == end, ahead).otherwise(behind + (ahead - behind) * (time - start) / (end - start)).alias(axis)
         for axis, behind, ahead in zip(AXES, to_cartesian(position("before")), to_cartesian(position()))
     )
     return (
         wanted.join(passing, ["icao24", "period"])
-        .where(during_step)
-        .groupBy("icao24", F.col("run_number").alias("leg_number"))
+        .where((time == end) | (start < time) & (time < end))
+        .groupBy("icao24", F.col("run_number").alias("track_number"))
         .agg(F.sort_array(F.collect_list(F.struct("index", *coordinates, "altitude_ft"))).alias("points"))
-        .where(distance_km(_waypoint(0.0), _waypoint(1.0)) >= MIN_TRACK_KM)
     )
 
 
 def assign_corridors(tracks: DataFrame, cell_degrees: float) -> DataFrame:
-    """Add each resampled track's `corridor_id`, which is the id of the corridor's busiest cell."""
+    """Add each resampled track's `corridor_id`, which is the id of its cluster's busiest cell."""
     start, middle, end = map(_waypoint, (0.0, 0.5, 1.0))
-    aside_km = distance_km(start, middle) * F.sin(F.radians(bearing(start, middle) - bearing(start, end)))
-    degrees = (*start, *end, F.degrees(aside_km / EARTH_RADIUS_KM))
+    halfway = _waypoint(0.0, 1.0)
+    degrees = (*start, *end, middle.latitude - halfway.latitude, signed_angle(middle.longitude - halfway.longitude))
     around = math.ceil(360 / cell_degrees)
     place = (F.pmod(F.rint(value / cell_degrees).cast("bigint"), F.lit(around)) for value in degrees)
     placed = materialize(tracks.withColumns(dict(zip(GRID_AXES, place))).withColumn("cell", _cell_id(around)))
 
-    # Two neighbours meet in the cell that one reaches along two axes and the other along the remaining three. That
-    # takes 9 + 27 copies of each cell, where looking up all its neighbours would take 243.
+    # Two neighbours meet in the cell that one reaches along three axes and the other along the remaining three. That
+    # takes 27 + 27 copies of each cell, where looking up all its neighbours would take 729.
     occupied = placed.groupBy("cell", *GRID_AXES).agg(F.count("*").alias("flights"))
-    members = _moved(occupied, GRID_AXES[:2], around).select("meeting", "cell")
-    centres = _moved(occupied, GRID_AXES[2:], around).select("meeting", F.struct("flights", "cell").alias("centre"))
+    members = _moved(occupied, GRID_AXES[:3], around).select("meeting", "cell")
+    centres = _moved(occupied, GRID_AXES[3:], around).select("meeting", F.struct("flights", "cell").alias("centre"))
     corridors = members.join(centres, "meeting").groupBy("cell").agg(F.max("centre")["cell"].alias("corridor_id"))
     return placed.join(as_lookup(corridors), "cell").select(*tracks.columns, "corridor_id")
 
@@ -118,10 +104,10 @@ def _moved(cells: DataFrame, axes: Sequence[str], cells_around: int) -> DataFram
     return cells.withColumn("meeting", _cell_id(cells_around))
 
 
-def _waypoint(share: float) -> Position:
-    """The position of the one among `points` at this share of the track."""
-    point = F.get("points", F.floor((F.array_size("points") - 1) * share).cast("int"))
-    return from_cartesian(*(point[axis] for axis in AXES))
+def _waypoint(*shares: float) -> Position:
+    """The position of the one among `points` at this share of the track, or the centre of several."""
+    points = [F.get("points", F.floor((F.array_size("points") - 1) * share).cast("int")) for share in shares]
+    return from_cartesian(*(sum_of(point[axis] for point in points) for axis in AXES))
 
 
 def _cell_id(cells_around: int) -> Column:

@@ -59,6 +59,11 @@ def airfield_occupancy(silver: DataFrame, boxes: DataFrame, window_seconds: int
 
 def trips(silver: DataFrame, boxes: DataFrame, max_seconds: int = 8 * HOUR) -> DataFrame:
     """One row per time that an aircraft stood at one airfield and next, under the same callsign, at another."""
+    return named_trips(silver, boxes, max_seconds).drop("callsign")
+
+
+def named_trips(silver: DataFrame, boxes: DataFrame, max_seconds: int = 8 * HOUR) -> DataFrame:
+    """`trips`, each with its callsign."""
     grounded = silver.where(F.col("on_ground") & F.isnotnull("callsign"))
     stands = BoxIndex(boxes, "airfield").first_match(grounded.select(*CONTACT, "callsign", "latitude", "longitude"))
     return (
@@ -66,6 +71,7 @@ def trips(silver: DataFrame, boxes: DataFrame, max_seconds: int = 8 * HOUR) -> D
         .where(F.col("after.box_id") != F.col("box_id"))
         .select(
             "icao24",
+            "callsign",
             F.col("box_id").alias("origin_box_id"),
             F.col("after.box_id").alias("destination_box_id"),
             F.col("event_time").alias("departed_at"),

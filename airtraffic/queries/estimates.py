@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtraffic.functions.columns import finite_or_null
-from airtraffic.models import altitude, corridors, forecast, ground_flag, next_position, phases, unusual
+from airtraffic.models import altitude, arrival, corridors, forecast, ground_flag, next_position, phases, unusual
 from airtraffic.operators import sketches
 from airtraffic.plans.summaries import AIRCRAFT_SKETCHES, rebuild_aircraft_sketches
 from airtraffic.queries.workspace import bronze_workspace
@@ -35,7 +35,7 @@ def approx_flight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_callsigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 callsigns that flood the raw feed most, such as factory defaults, with estimated counts."""
+    """The 20 callsigns that flood the raw feed most, such as factory defaults, with their counts."""
     return sketches.frequent_callsigns(dataset.bronze(spark, data_dir))
 
 
@@ -88,11 +88,20 @@ def next_position_model(
     )
 
 
+def arrival_time_model(spark: SparkSession, data_dir: str, held_out_from: datetime = SILVER_HELD_OUT_FROM) -> DataFrame:
+    """The predicted time to landing of each airborne report, for the trips too recent to have been trained on."""
+    examples = materialize(arrival.examples(dataset.silver(spark, data_dir), dataset.boxes(spark, data_dir)))
+    trains = F.col("arrived_at") < held_out_from
+    predictions = arrival.ArrivalModel.fit(examples.where(trains)).predict(examples.where(~trains))
+    log.info("arrival model on held-out trips: %s", arrival.median_errors(predictions, examples.where(trains)))
+    return predictions.select(*CONTACT, "destination_box_id", "remaining_seconds", "predicted_seconds")
+
+
 def unusual_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight scored by how unusual its path, height and speed are."""
     return unusual.unusual_flights(dataset.silver(spark, data_dir))
 
 
 def air_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Similar flight tracks clustered into corridors, each with a centre line for the map."""
+    """All flight tracks in clusters, each with a centre line for the map and marked as a corridor if it is busy."""
     return corridors.air_corridors(dataset.silver(spark, data_dir))

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from statistics import median
 
 import numpy as np
@@ -16,7 +16,7 @@ from airtraffic.queries import estimates
 from airtraffic.queries.aircraft import FLIGHT_LEGS_SQL
 from airtraffic.sources import dataset
 from tests.compare import assert_same_rows, records, run_sql, tuples
-from tests.rows import at, bronze, raw, report, silver
+from tests.rows import at, box, bronze, data_folder, raw, report, silver
 
 
 def kilometres(lat_a: float, lon_a: float, lat_b: float, lon_b: float) -> float:
@@ -191,21 +191,61 @@ def test_corridors_follow_the_planted_routes_in_their_direction(spark):
     for number, detouring in enumerate(rows[-121:]):
         detouring["latitude"] += 3 - 0.6 * abs(number % 11 - 5)
     rows[5].update(latitude=0.0, longitude=0.0, altitude_ft=None)
-    hops = [row for number in range(5) for row in flight(f"hop{number}", (40, -100), (40, -99.5))]
-    reports = silver(spark, rows + hops + flight("one-off", (30, -100), (35, -95)))
+    hops = [row for number in range(5) for row in flight(f"hop{number}", (40, -100), (40, -99.6))]
+    out_and_back = flight("round trip", (30, -100), (35, -100)) + flight("round trip", (35, -100), (30, -100), 1500)[1:]
+    reports = silver(spark, rows + hops + out_and_back + flight("one-off", (30, -100), (34, -96)))
 
     lines = defaultdict(list)
     for point in records(corridors.air_corridors(reports, waypoints=3).orderBy("point_number")):
-        assert point["flights"] == 11 and point["spread_km"] < 15
-        lines[point["corridor_id"]].append((round(point["latitude"]), round(point["longitude"]) % 360))
-    assert sorted(lines.values()) == [
-        [(0, 180), (3, 184), (6, 188)],
-        [(40, 260), (40, 265), (40, 270)],
-        [(40, 260), (43, 265), (40, 270)],
-        [(40, 270), (40, 265), (40, 260)],
+        assert point["is_corridor"] == (point["flights"] >= 3) and point["spread_km"] < 15
+        place = round(point["latitude"]), round(point["longitude"]) % 360
+        lines[point["corridor_id"], point["flights"]].append(place)
+    assert sorted((flights, line) for (_, flights), line in lines.items()) == [
+        (1, [(30, 260), (32, 262), (34, 264)]),
+        (1, [(30, 260), (35, 260), (30, 260)]),
+        (5, [(40, 260), (40, 260), (40, 260)]),
+        (11, [(0, 180), (3, 184), (6, 188)]),
+        (11, [(40, 260), (40, 265), (40, 270)]),
+        (11, [(40, 260), (43, 265), (40, 270)]),
+        (11, [(40, 270), (40, 265), (40, 260)]),
     ]
 
 
+def test_a_leg_is_split_at_an_impossible_step_and_a_lone_report_is_a_track(spark):
+    shared = flight("shared", (40, -100), (40, -95)) + flight("shared", (10, 20), (15, 20), 1800)
+    points = corridors.air_corridors(silver(spark, [*shared, report("lone", 0, latitude=-30.0)]), waypoints=2)
+    expected = [(1, 40.0, -100.0), (2, 40.0, -95.0), (1, 10.0, 20.0), (2, 15.0, 20.0)]
+    expected += [(1, -30.0, -100.0), (2, -30.0, -100.0)]
+    assert_same_rows(points.select("point_number", "latitude", "longitude"), expected)
+
+
+def test_every_leg_of_the_smallest_sample_is_in_a_cluster(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    tracks = Counter(tuples(corridors.resampled_tracks(dataset.silver(spark, data_dir), 7), "icao24"))
+    assert tracks >= Counter(tuples(run_sql(data_dir, FLIGHT_LEGS_SQL), "icao24")) != Counter()
+    per_waypoint = estimates.air_corridors(spark, data_dir).groupBy("point_number").sum("flights")
+    assert tuples(per_waypoint) == [(number, tracks.total()) for number in range(1, 8)]
+
+
+def test_arrival_times_beat_the_usual_time_eightfold(spark, sample_dir):
+    rows = records(estimates.arrival_time_model(spark, sample_dir))
+    usual = median(row["remaining_seconds"] for row in rows)
+    error = median(abs(row["predicted_seconds"] - row["remaining_seconds"]) for row in rows)
+    assert len(rows) > 1000 and 8 * error < median(abs(usual - row["remaining_seconds"]) for row in rows)
+
+
+def test_every_airborne_report_of_a_trip_gets_an_arrival_time_even_without_training(spark, tmp_path):
+    airfields = [box(1, "airfield", 39, 41, -101, -99), box(2, "airfield", 39, 41, -91, -89)]
+    odd = {100: {"velocity_kmh": None, "altitude_ft": math.nan}, 3700: {"latitude": 0.0, "velocity_kmh": 0.0}}
+    ignored = {200: {"on_ground": None}, 300: {"callsign": "OTHER"}, 4100: {}}
+    stands = {0: {"on_ground": True}, 4000: {"on_ground": True, "longitude": -90.0}}
+    rows = [report("a1", second, callsign="ONE") | values for second, values in (odd | ignored | stands).items()]
+    data_dir = data_folder(tmp_path, silver_history=rows, bounding_boxes=airfields)
+    found = tuples(estimates.arrival_time_model(spark, data_dir))
+    assert [row[:4] for row in found] == [("a1", at(100), 2, 3900), ("a1", at(3700), 2, 300)]
+    assert [row[4] for row in found] == pytest.approx([3900, 300], abs=200)
+
+
 def test_tracks_on_both_sides_of_a_cell_edge_share_a_corridor(spark):
     rows = [row for n in range(6) for row in flight(f"a{n}", (40.45 + n / 50, 179.45 + n / 50), (40, 170))]
     assert set(tuples(corridors.air_corridors(silver(spark, rows)), "flights")) == {(6,)}
