@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from airtraffic.functions.geo import BoundingBox
-from airtraffic.plans import bronze, dashboard, gold, layers, maintenance, medallion, running_gold, silver
+from airtraffic.plans import bronze, dashboard, gold, incremental, layers, maintenance, medallion, running_gold, silver
 from airtraffic.queries.catalog import all_queries
 from airtraffic.session import start_session
 from airtraffic.sources import landing
@@ -16,6 +16,7 @@ from airtraffic.sources.tables import Namespace
 from airtraffic.streaming import monitors
 from airtraffic.streaming.ingest import ingest_new_snapshots
 from airtraffic.streaming.layers import clean_new_rows
+from airtraffic.streaming.runner import follow
 
 VIEWS = {
     "map": dashboard.flight_map,
@@ -53,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def refresh(spark: SparkSession, options: Options) -> None:
     """Run the whole job: append new responses to Bronze, then bring Silver and Gold up to date."""
     job = medallion.refresh_incrementally if options.incremental else medallion.refresh
-    job(_namespace(spark, options), options.landing, options.bbox)
+    job(_namespace(spark, options), options.landing, options.bbox, strict=options.strict)
 
 
 def land(spark: SparkSession, options: Options) -> None:
@@ -64,7 +65,8 @@ def land(spark: SparkSession, options: Options) -> None:
 def ingest(spark: SparkSession, options: Options) -> None:
     """Append to Bronze the responses that have landed since the last run."""
     namespace = _namespace(spark, options)
-    ingest_new_snapshots(namespace, options.landing, options.bbox, options.every).awaitTermination()
+    loading = ingest_new_snapshots(namespace, options.landing, options.bbox, options.every, strict=options.strict)
+    loading.awaitTermination()
     bronze.log_profile(namespace)
 
 
@@ -91,18 +93,23 @@ def quarantine(spark: SparkSession, options: Options) -> None:
 
 
 def compact(spark: SparkSession, options: Options) -> None:
-    """Rewrite Bronze's many small loads into few files per day."""
-    maintenance.compact_bronze(_namespace(spark, options), options.file_mb * 2**20)
+    """Rewrite Bronze's many small loads into few files per day, and fold Silver's corrections in."""
+    namespace = _namespace(spark, options)
+    incremental.fold_corrections(namespace)
+    maintenance.compact_bronze(namespace, options.file_mb * 2**20)
 
 
 def stream(spark: SparkSession, options: Options) -> None:
     """Bring one of the live tables up to date with the table that feeds it."""
     namespace, (job, source) = _namespace(spark, options), STREAMS[options.job]
-    job(namespace, namespace.table(source).stream(), options.every).awaitTermination()
+    sources = [namespace.table(source)]
+    if source is layers.SILVER_BY_EVENT_DATE and sources[0].exists():
+        sources.append(namespace.table(layers.SILVER_CORRECTIONS).created())
+    follow(sources, lambda rows: job(namespace, rows, options.every))
 
 
 def superseded(spark: SparkSession, options: Options) -> None:
-    """List the folders of earlier table versions, which can be deleted once nobody reads them."""
+    """List the folders that the tables no longer use, which can be deleted once nobody reads them."""
     for folder in _namespace(spark, options).superseded():
         print(folder)
 
@@ -127,21 +134,23 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    tables, inbox, area, trigger, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    tables, inbox, loading, trigger, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     tables.add_argument("--namespace", default="flights", help="schema or catalog.schema (default: %(default)s)")
     tables.add_argument("--location", help="folder of the tables; by default the catalog decides")
+    tables.add_argument("--format", default="parquet", help="storage format of the tables (default: %(default)s)")
     inbox.add_argument("--landing", required=True, help="folder of landed responses")
     edges = ("LAT_MIN", "LAT_MAX", "LON_MIN", "LON_MAX")
-    area.add_argument("--bbox", nargs=4, type=float, action=_StoreBox, metavar=edges, help="load only this area")
+    loading.add_argument("--bbox", nargs=4, type=float, action=_StoreBox, metavar=edges, help="load only this area")
+    loading.add_argument("--strict", action="store_true", help="load each response whole or not at all")
     trigger.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of stopping")
     result.add_argument("--rows", type=int, default=20, help="rows to print (default: %(default)s)")
     result.add_argument("--output", help="write all rows to this new Parquet folder instead of printing")
 
-    add(refresh, tables, inbox, area).add_argument(
+    add(refresh, tables, inbox, loading).add_argument(
         "--incremental", action="store_true", help="merge only the new rows instead of rebuilding"
     )
     add(land, inbox).add_argument("bodies", help="folder of response bodies")
-    add(ingest, tables, inbox, area, trigger)
+    add(ingest, tables, inbox, loading, trigger)
     add(clean, tables)
     add(metrics, tables)
     add(rebuild, tables)
@@ -170,7 +179,7 @@ def _summary(function: Callable) -> str:
 
 
 def _namespace(spark: SparkSession, options: Options) -> Namespace:
-    return Namespace(spark, options.namespace, options.location)
+    return Namespace(spark, options.namespace, options.location, options.format)
 
 
 def _deliver(rows: DataFrame, options: Options) -> None:

@@ -8,7 +8,7 @@ from airtraffic.functions import units, validity
 from airtraffic.functions.callsigns import normalize_callsign
 from airtraffic.functions.clock import from_epoch
 from airtraffic.functions.geo import NORTH_AMERICA, BoundingBox, position
-from airtraffic.operators.relational import first_per_key
+from airtraffic.operators.relational import first_per_key, join_with_nulls
 from airtraffic.schemas import CONTACT
 
 # A contact's key with the time first, so that deduplicated rows reach their files in time order.
@@ -69,10 +69,38 @@ def build_silver(bronze: DataFrame) -> DataFrame:
 def silver_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """What merging `incoming` into `stored` changes: rows to add have `sign` 1, rows that they replace have -1.
 
-    `stored` holds one row per contact, `incoming` any number. A tie goes to the stored row, so merging the same rows
-    again gives nothing. One shuffle is enough, and no task sends it more than two rows of a contact.
+    `replaces` is true on both rows of a replacement. `stored` holds one row per contact, `incoming` any number. A tie
+    goes to the stored row, so merging the same rows again gives nothing. One shuffle is enough, and no task sends it
+    more than two rows of a contact.
     """
     both = stored.withColumn("sign", F.lit(-1)).unionByName(incoming.withColumn("sign", F.lit(1)))
     contenders = first_per_key(both, CONTACT_BY_TIME, [F.asc("sign"), *survivor_order()], count=2)
     wins = F.row_number().over(Window.partitionBy(*CONTACT_BY_TIME).orderBy(*survivor_order(), "sign")) == 1
-    return contenders.withColumn("wins", wins).where(F.col("wins") == (F.col("sign") == 1)).drop("wins")
+    replaces = F.min("sign").over(Window.partitionBy(*CONTACT_BY_TIME)) < 0
+    judged = contenders.withColumns({"wins": wins, "replaces": replaces})
+    return judged.where(F.col("wins") == (F.col("sign") == 1)).drop("wins")
+
+
+def compare_silver(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """One row per contact of either table, with the `finding` added, lost or changed, or null if the two agree.
+
+    The load time is not compared. `changed_columns` lists the others that differ.
+    """
+    one, other = (
+        rows.select(*CONTACT, F.struct(*schemas.SILVER).alias(side))
+        for side, rows in (("stored", stored), ("rebuilt", rebuilt))
+    )
+    compared = (name for name in schemas.SILVER if name not in (*CONTACT, "ingested_at"))
+    differing = (F.when(~F.col("stored")[name].eqNullSafe(F.col("rebuilt")[name]), name) for name in compared)
+    in_both = F.isnotnull("stored") & F.isnotnull("rebuilt")
+    finding = F.when(F.isnull("stored"), "added").when(F.isnull("rebuilt"), "lost")
+    return (
+        join_with_nulls(one, other, CONTACT, "full")
+        .withColumn("changed_columns", F.when(in_both, F.nullif(F.concat_ws(",", *differing), F.lit(""))))
+        .select(
+            *(F.coalesce(f"stored.{key}", f"rebuilt.{key}").alias(key) for key in CONTACT),
+            finding.when(F.isnotnull("changed_columns"), "changed").alias("finding"),
+            "changed_columns",
+            *(F.col(f"{side}.snapshot_ts").alias(f"{side}_snapshot_ts") for side in ("stored", "rebuilt")),
+        )
+    )

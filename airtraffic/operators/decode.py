@@ -11,6 +11,7 @@ No input makes these functions fail. What cannot be loaded gets a `reason` inste
 * `no_time`: `time` is missing or not an integer.
 * `short_state`: a state is not a list of at least 17 elements.
 * `bad_type`: the state's element at `bad_position` does not fit its column.
+* `bad_state`: in a `strict` load, the response has a state with one of the last two faults, so none of it is loaded.
 """
 
 from datetime import datetime
@@ -40,6 +41,10 @@ _CONVERSIONS = {
     "boolean": "CASE {0} WHEN 'true' THEN true WHEN 'false' THEN false END",
     "array<bigint>": "from_json({0}, 'array<bigint>')",
 }
+# SQL over a state's `elements`: each column's element, its converted value, and whether there are too few.
+_ELEMENTS = {name: f"get(elements, {position})" for position, name in enumerate(schemas.STATE)}
+_FIELDS = {name: _CONVERSIONS[kind].format(_ELEMENTS[name]) for name, kind in schemas.STATE.items()}
+_IS_SHORT = f"coalesce(array_size(elements), 0) < {len(_ELEMENTS)}"
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -72,21 +77,19 @@ def explode_states(responses: DataFrame) -> DataFrame:
     return _states_or_response(responses).where(F.isnotnull("state_index"))
 
 
-def examine(responses: DataFrame) -> DataFrame:
+def examine(responses: DataFrame, strict: bool = False) -> DataFrame:
     """One row per state with its typed fields, and one with a null `state_index` per response that gives no state.
 
     Rejected rows of both kinds have a `reason` and their JSON in `raw_text`. Elements after the 17th are ignored.
     """
-    elements = {name: f"get(elements, {position})" for position, name in enumerate(schemas.STATE)}
-    fields = (f"{_CONVERSIONS[kind].format(elements[name])} AS {name}" for name, kind in schemas.STATE.items())
-    is_short = f"coalesce(array_size(elements), 0) < {len(elements)}"
+    fields = (f"{value} AS {name}" for name, value in _FIELDS.items())
     misfits = " ".join(
         f"WHEN {name} IS NULL AND {element} IS NOT NULL THEN {position}"
-        for position, (name, element) in enumerate(elements.items())
+        for position, (name, element) in enumerate(_ELEMENTS.items())
     )
     states = with_costly_columns(
-        _states_or_response(responses).selectExpr("*", *fields),
-        {"is_short": F.expr(is_short), "bad_position": F.expr(f"CASE WHEN {is_short} THEN NULL {misfits} END")},
+        _states_or_response(responses, strict).selectExpr("*", *fields),
+        {"is_short": F.expr(_IS_SHORT), "bad_position": F.expr(f"CASE WHEN {_IS_SHORT} THEN NULL {misfits} END")},
     )
     reason = (
         F.when(F.isnull("state_index"), F.col("reason"))
@@ -120,20 +123,29 @@ def rejects(responses: DataFrame) -> DataFrame:
     return rejected.select("response_id", "state_index", "reason", "bad_position", "raw_text", "fetched_at")
 
 
-def strict_outcomes(examined: DataFrame) -> DataFrame:
-    """For each examined response, whether an all-or-nothing load takes it and how many rows it then gives."""
-    loaded = F.count("reason") == 0
-    return examined.groupBy("response_id").agg(
-        loaded.alias("loaded"),
-        F.when(loaded, F.max("snapshot_time")).alias("snapshot_time"),
-        F.when(loaded, F.count("state_index")).otherwise(0).alias("rows_appended"),
+def strict_outcomes(responses: DataFrame) -> DataFrame:
+    """For each response, whether an all-or-nothing load takes it and how many rows it then gives."""
+    loaded, rows = F.isnull("reason").alias("loaded"), F.zeroifnull("state_count").alias("rows_appended")
+    return _parse_strictly(responses).select("response_id", loaded, "snapshot_time", rows)
+
+
+def _parse_strictly(responses: DataFrame) -> DataFrame:
+    """`parse_responses`, which also rejects a response with a malformed state. Each is judged within its own row."""
+    fits = " AND ".join(f"({_ELEMENTS[name]} IS NULL OR {value} IS NOT NULL)" for name, value in _FIELDS.items())
+    lists = "transform(states, state -> from_json(state, 'array<string>'))"
+    spoiled = F.expr(f"NOT forall({lists}, elements -> NOT {_IS_SHORT} AND {fits})").eqNullSafe(True)
+    contents = {name: F.when(~F.col("spoiled"), F.col(name)) for name in ("snapshot_time", "state_count", "states")}
+    return (
+        with_costly_columns(parse_responses(responses), {"spoiled": spoiled})
+        .withColumns({"reason": F.coalesce("reason", F.when(F.col("spoiled"), "bad_state")), **contents})
+        .drop("spoiled")
     )
 
 
-def _states_or_response(responses: DataFrame) -> DataFrame:
+def _states_or_response(responses: DataFrame, strict: bool = False) -> DataFrame:
     """One row per state, or a single one for a response without any. Only a rejected response keeps its `body`."""
     rows = (
-        parse_responses(responses)
+        (_parse_strictly if strict else parse_responses)(responses)
         .withColumn("body", F.when(F.isnotnull("reason"), F.col("payload")))
         .select(
             "response_id",

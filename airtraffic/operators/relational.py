@@ -23,7 +23,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left or anti join in which a null key matches a null key."""
+    """A join in which a null key matches a null key. The key columns that remain are the left side's."""
     renamed = {key: f"_right_{key}" for key in keys}
     same_key = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

@@ -1,7 +1,6 @@
 """Loading responses into the append-only Bronze table."""
 
 import logging
-import uuid
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,25 +9,28 @@ from airtraffic.functions.geo import BoundingBox
 from airtraffic.operators import decode
 from airtraffic.operators.clean import within_bbox
 from airtraffic.operators.quality import bronze_profile
-from airtraffic.operators.relational import broadcast_if_small
 from airtraffic.plans.layers import BRONZE, INGEST_QUARANTINE
-from airtraffic.sources.scratch import materialize, materialize_and_measure
 from airtraffic.sources.tables import Namespace
 
 log = logging.getLogger(__name__)
 
 
 def load_responses(
-    namespace: Namespace, responses: DataFrame, load_id: str | None = None, bbox: BoundingBox | None = None
+    namespace: Namespace,
+    responses: DataFrame,
+    load_id: str | None = None,
+    bbox: BoundingBox | None = None,
+    strict: bool = False,
 ) -> dict[str, int]:
     """Append the well-formed states of `responses` to Bronze and count the rejects, in one pass without a shuffle.
 
-    Loading the same responses under the same `load_id` again leaves Bronze as it is. With `bbox`, only states inside
-    it are kept.
+    Loading the same responses under the same `load_id` again leaves Bronze as it is, unless that is a table of the
+    user's own, which has no partitions by load. With `bbox`, only states inside it are kept. With `strict`, one
+    malformed state rejects its whole response.
     """
     rejects = Observation()
     named_counts = (count.alias(name) for name, count in _reject_counts().items())
-    states = decode.well_formed(decode.examine(responses).drop("raw_text").observe(rejects, *named_counts))
+    states = decode.well_formed(decode.examine(responses, strict).drop("raw_text").observe(rejects, *named_counts))
     appended = _append(namespace, within_bbox(states, bbox) if bbox else states, load_id)
     counts = {"appended_rows": appended, **rejects.get}
     log.info("loaded %s: %s", BRONZE.name, counts)
@@ -37,13 +39,8 @@ def load_responses(
 
 def load_responses_strictly(namespace: Namespace, responses: DataFrame, load_id: str | None = None) -> DataFrame:
     """Append each response whole, or not at all if any of its states is malformed, and return the outcome of each."""
-    examined = materialize(decode.examine(responses).drop("raw_text"))
-    failed = ~F.col("loaded")
-    outcomes, found = materialize_and_measure(decode.strict_outcomes(examined), failed_responses=F.count_if(failed))
-    failures = broadcast_if_small(outcomes.where(failed).select("response_id"), found["failed_responses"])
-    appended = _append(namespace, decode.well_formed(examined).join(failures, "response_id", "left_anti"), load_id)
-    log.info("loaded %s: %s", BRONZE.name, {"appended_rows": appended, **found})
-    return outcomes
+    load_responses(namespace, responses, load_id, strict=True)
+    return decode.strict_outcomes(responses)
 
 
 def log_profile(namespace: Namespace) -> None:
@@ -60,8 +57,10 @@ def quarantine_responses(namespace: Namespace, responses: DataFrame) -> dict[str
 
 def _append(namespace: Namespace, states: DataFrame, load_id: str | None) -> int:
     """Write states into the partitions of their load, which no other load shares, and return their number."""
-    rows = decode.stamp_ingestion(states).withColumn("load_id", F.lit(load_id or uuid.uuid4().hex))
-    return namespace.table(BRONZE).replace_partitions(rows)["rows"]
+    table, rows = namespace.table(BRONZE), decode.stamp_ingestion(states)
+    if load_id is None or table.is_foreign():
+        return table.append(rows)["rows"]
+    return table.replace_partitions(rows.withColumn("load_id", F.lit(load_id)))["rows"]
 
 
 def _reject_counts() -> dict[str, Column]:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 
 from airtraffic.operators import charts, maps
 from airtraffic.plans import layers
+from airtraffic.plans.incremental import read_silver
 from airtraffic.sources.tables import Namespace
 
 
 def flight_map(namespace: Namespace) -> DataFrame:
     """Each aircraft's newest position. No Gold table has coordinates, so this is the one that reads Silver."""
-    return maps.latest_positions(layers.current_silver(namespace).read())
+    return maps.latest_positions(read_silver(namespace))
 
 
 def country_chart(namespace: Namespace) -> DataFrame:

@@ -12,6 +12,7 @@ from airtraffic.functions.clock import to_epoch
 from airtraffic.functions.columns import total
 from airtraffic.operators import metrics
 from airtraffic.plans import layers
+from airtraffic.plans.incremental import read_silver
 from airtraffic.sources.tables import Namespace, TableSpec
 
 log = logging.getLogger(__name__)
@@ -37,7 +38,7 @@ GOLD_TABLES = (COUNTRY_TRAFFIC, ALTITUDE_BANDS, TRAFFIC_BY_SNAPSHOT)
 def rebuild_gold_table(namespace: Namespace, gold: GoldTable) -> dict[str, int]:
     """Replace one Gold table, and return its `rows` and the `reports` and `airborne_reports` that it covers."""
     counts = namespace.table(gold.spec).replace(
-        gold.aggregate(namespace.table(layers.SILVER).read()),
+        gold.aggregate(read_silver(namespace)),
         reports=total(gold.reports),
         airborne_reports=total(gold.airborne),
     )

@@ -1,17 +1,24 @@
 """Keeping Silver and the map's table current from new loads alone, without reading earlier loads again."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtraffic import schemas
-from airtraffic.functions.clock import to_epoch
-from airtraffic.operators.clean import CONTACT_BY_TIME, project_silver, silver_changes, survivor_order, valid_rows
+from airtraffic.functions.clock import DAY, from_epoch, period, to_epoch
+from airtraffic.operators.clean import (
+    CONTACT_BY_TIME,
+    dedup_contacts,
+    project_silver,
+    silver_changes,
+    survivor_order,
+    valid_rows,
+)
 from airtraffic.operators.maps import latest_positions, upsert_positions
-from airtraffic.operators.relational import broadcast_if_small, join_with_nulls, possible_matches
-from airtraffic.plans.layers import SILVER_BY_EVENT_DATE, SILVER_BY_SNAPSHOT_DATE
+from airtraffic.operators.relational import broadcast_if_small, join_with_nulls
+from airtraffic.plans.layers import SILVER_BY_EVENT_DATE, SILVER_BY_SNAPSHOT_DATE, SILVER_CORRECTIONS, current_silver
 from airtraffic.plans.merging import stored_candidates, unseen
 from airtraffic.schemas import CONTACT
 from airtraffic.sources.scratch import materialize, materialize_and_measure
@@ -22,39 +29,73 @@ log = logging.getLogger(__name__)
 LATEST_POSITIONS = TableSpec("latest_positions", {**schemas.SILVER, "outcome": "string"})
 
 
+def read_silver(namespace: Namespace) -> DataFrame:
+    """The namespace's cleaned rows, one per contact, whichever way they are kept."""
+    table = current_silver(namespace)
+    return read_merged(namespace) if table.spec is SILVER_BY_EVENT_DATE else table.read()
+
+
+def read_merged(namespace: Namespace, days: Collection[str] | None = None) -> DataFrame:
+    """Silver by event date, or some of its days, with the corrections applied."""
+    return _corrected(namespace, namespace.table(SILVER_BY_EVENT_DATE).read(days))
+
+
+def _corrected(namespace: Namespace, stored: DataFrame) -> DataFrame:
+    """Rows of Silver by event date, each replaced by its best correction if it has any."""
+    table = namespace.table(SILVER_CORRECTIONS)
+    if not table.stored_partitions():
+        return stored
+    corrections = table.read()
+    best = dedup_contacts(corrections).select(*CONTACT, F.struct(*schemas.SILVER).alias("correction"))
+    joined = join_with_nulls(stored, broadcast_if_small(best, corrections.count()), CONTACT, "left")
+    values = {
+        name: F.when(F.isnull("correction"), F.col(name)).otherwise(F.col("correction")[name])
+        for name in schemas.SILVER
+        if name not in CONTACT
+    }
+    return joined.withColumns(values).drop("correction")
+
+
 def merge_into_silver(
     namespace: Namespace, bronze_batch: DataFrame, on_changes: Callable[[DataFrame], None] | None = None
 ) -> dict[str, int]:
     """Merge raw rows into Silver by event date, and return how many rows were inserted and replaced.
 
-    Days that only gain rows are appended to; only days in which a row is replaced are rewritten. `on_changes` gets
-    the signed rows of `silver_changes` before Silver is written. After a failure it is therefore offered the same
-    changes again, and never misses any.
+    No stored file is rewritten: new contacts are appended to Silver, and better copies of stored ones to its
+    corrections. `on_changes` gets the signed rows of `silver_changes` before either is written. After a failure it is
+    therefore offered changes again, and never misses any.
     """
-    table = namespace.table(SILVER_BY_EVENT_DATE)
-    day, is_removal = table.partition_value(), F.col("sign") < 0
+    table = namespace.table(SILVER_BY_EVENT_DATE).created()
     incoming = project_silver(valid_rows(bronze_batch))
-    changes, found = materialize_and_measure(
-        silver_changes(stored_candidates(table, incoming, CONTACT), incoming),
-        additions=F.count_if(~is_removal),
-        removals=F.count_if(is_removal),
-        days_to_rewrite=F.collect_set(F.when(is_removal, day.cast("string"))),
+    kinds = {"inserted": ~F.col("replaces"), "replaced": F.col("replaces") & (F.col("sign") > 0)}
+    changes, counts = materialize_and_measure(
+        silver_changes(_corrected(namespace, stored_candidates(table, incoming, CONTACT)), incoming),
+        **{kind: F.count_if(is_kind) for kind, is_kind in kinds.items()},
     )
-    if found["additions"]:
-        if on_changes:
-            on_changes(changes)
-        days = list(found["days_to_rewrite"])
-        additions = changes.where(~is_removal).drop("sign")
-        table.append(table.balanced(additions.where(~day.isin(days))))
-        if days:
-            removals = broadcast_if_small(changes.where(is_removal).select(*CONTACT), found["removals"])
-            kept = join_with_nulls(table.read(days), removals, CONTACT, "left_anti")
-            table.replace_partitions(kept.unionByName(table.balanced(additions.where(day.isin(days)))))
-    counts = {"inserted": found["additions"] - found["removals"], "replaced": found["removals"]}
+    if on_changes and any(counts.values()):
+        on_changes(changes)
+    for kind, target in (("inserted", table), ("replaced", namespace.table(SILVER_CORRECTIONS))):
+        if counts[kind]:
+            target.append(target.balanced(changes.where(kinds[kind]).select(*schemas.SILVER)))
     log.info("merged into %s: %s", table.spec.name, counts)
     return counts
 
 
+def fold_corrections(namespace: Namespace) -> None:
+    """Rewrite the days of Silver that have corrections, and clear these. What `read_silver` gives stays the same."""
+    table, corrections = namespace.table(SILVER_BY_EVENT_DATE), namespace.table(SILVER_CORRECTIONS)
+    if days := corrections.stored_partitions():
+        written = table.replace_partitions(table.balanced(read_merged(namespace, days)))
+        clear_corrections(namespace)
+        log.info("folded corrections into %d days of %s: %s", len(days), table.spec.name, written)
+
+
+def clear_corrections(namespace: Namespace) -> None:
+    corrections = namespace.table(SILVER_CORRECTIONS)
+    if corrections.stored_partitions():
+        corrections.replace(corrections.read([]))
+
+
 def start_latest_positions(namespace: Namespace, silver: DataFrame) -> None:
     """Store each aircraft's newest report, as the base for `upsert_latest_positions`."""
     namespace.table(LATEST_POSITIONS).replace(latest_positions(silver).withColumn("outcome", F.lit("inserted")))
@@ -62,7 +103,7 @@ def start_latest_positions(namespace: Namespace, silver: DataFrame) -> None:
 
 def upsert_latest_positions(namespace: Namespace, bronze_batch: DataFrame) -> dict[str, int]:
     """Bring the map's table of one row per aircraft up to date, and return the number of rows per outcome."""
-    table = namespace.table(LATEST_POSITIONS)
+    table = namespace.table(LATEST_POSITIONS).created()
     newest = latest_positions(project_silver(valid_rows(bronze_batch)))
     outcomes = {name: F.count_if(F.col("outcome") == name) for name in ("inserted", "updated", "kept")}
     counts = table.replace(upsert_positions(table.read().drop("outcome"), newest), **outcomes)
@@ -77,22 +118,31 @@ def backfill_silver(namespace: Namespace, bronze: DataFrame) -> DataFrame:
     Returns one row per day, with its rows before and after.
     """
     table = namespace.table(SILVER_BY_SNAPSHOT_DATE)
-    before, stored = materialize_and_measure(
-        table.scan().groupBy("snapshot_date").agg(F.count("*").alias("rows_before"), F.max("snapshot_ts").alias("end")),
-        newest=to_epoch(F.max("end")),
-    )
-    late = project_silver(valid_rows(bronze.where(F.col("snapshot_time") <= F.lit(stored["newest"]))))
-    # A contact may be stored under any day, so the key columns of all days are searched.
-    candidates = possible_matches(table.read(), late, CONTACT, late.count())
+    before = materialize(table.scan().groupBy("snapshot_date").agg(F.count("*").alias("rows_before")))
+    # Labels sort by date, and that of the null partition comes last.
+    newest = table.read(sorted(table.stored_partitions())[-2:]).agg(to_epoch(F.max("snapshot_ts"))).first()[0]
+    late = project_silver(valid_rows(bronze.where(F.col("snapshot_time") <= F.lit(newest))))
+    candidates = table.read().where(_on_event_days_of(late))
     written = table.append(table.balanced(unseen(late, candidates, CONTACT_BY_TIME, survivor_order())))
     log.info("backfilled %s: %s", table.spec.name, written)
 
     after = materialize(table.scan().groupBy("snapshot_date").agg(F.count("*").alias("rows_after")))
     added = F.col("rows_after") - F.zeroifnull("rows_before")
-    return after.join(before, "snapshot_date", "left").select(
+    return join_with_nulls(after, before, ["snapshot_date"], "left").select(
         "snapshot_date",
         F.zeroifnull("rows_before").alias("rows_before"),
         added.alias("rows_added"),
         "rows_after",
         (added > 0).alias("rewritten"),
     )
+
+
+def _on_event_days_of(reports: DataFrame) -> Column:
+    """Whether a row's event time is on a day of these reports, or null like one of theirs.
+
+    A contact may be stored under any snapshot date. The plain range lets the scan skip files by their statistics.
+    """
+    time, day = F.col("event_time"), period("event_time", DAY)
+    days, has_null = reports.agg(F.collect_set(day), F.count_if(time.isNull()) > 0).first()
+    first, last = (from_epoch(F.lit(edge * DAY)) for edge in (min(days, default=0), max(days, default=0) + 1))
+    return time.between(first, last) & day.isin(days) | time.isNull() & F.lit(has_null)

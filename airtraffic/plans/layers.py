@@ -1,30 +1,33 @@
 """The tables of the three layers and how they are laid out."""
 
-from datetime import date
+import uuid
+from datetime import MAXYEAR, MINYEAR
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from airtraffic import schemas
-from airtraffic.functions.clock import utc_date
+from airtraffic.functions.clock import HOUR, period, utc_date
 from airtraffic.sources.tables import Namespace, Partition, Table, TableSpec
 
-UNDATED = date(1970, 1, 1)
-SETTLED_LOAD = "settled"
-
 
 def by_day(name: str, time: str) -> Partition:
-    """Partition by UTC date. Rows whose time is null or absurd share the partition `UNDATED`."""
+    """Partition by UTC date. A time that is null, or outside the years 1 to 9999, has the null partition."""
 
     def day() -> Column:
-        return F.when(utc_date(time).between(UNDATED, date.max), utc_date(time)).otherwise(UNDATED)
+        return F.when(F.year(utc_date(time)).between(MINYEAR, MAXYEAR), utc_date(time))
 
     return Partition(name, "date", day)
 
 
+def by_hour(name: str, time: str) -> Partition:
+    """Partition by the number of the hour, counted from the epoch."""
+    return Partition(name, "bigint", lambda: period(time, HOUR))
+
+
 # Each load has partitions of its own, so repeating an interrupted load replaces its rows instead of adding them
-# again. Rows that come without a load, from an import or from compaction, share one.
-BY_LOAD = Partition("load_id", "string", lambda: F.lit(SETTLED_LOAD))
+# again. Rows that come without a load, from an import or from compaction, count as a new one.
+BY_LOAD = Partition("load_id", "string", lambda: F.lit(uuid.uuid4().hex))
 
 BRONZE = TableSpec("bronze_flights", schemas.BRONZE, (by_day("snapshot_date", "snapshot_time"), BY_LOAD))
 
@@ -48,6 +51,9 @@ SILVER_BY_SNAPSHOT_DATE = TableSpec(
     "silver_by_snapshot_date", schemas.SILVER, (by_day("snapshot_date", "snapshot_ts"),)
 )
 
+# Rows that take the place of one in Silver by event date, until compaction folds them in.
+SILVER_CORRECTIONS = TableSpec("silver_corrections", schemas.SILVER, SILVER_BY_EVENT_DATE.partitions)
+
 SILVER_QUARANTINE = TableSpec("silver_quarantine", {**schemas.BRONZE, "reason": "string"})
 
 GOLD_COUNTRY_TRAFFIC = TableSpec(
@@ -65,6 +71,6 @@ GOLD_TRAFFIC_BY_SNAPSHOT = TableSpec(
 
 
 def current_silver(namespace: Namespace) -> Table:
-    """The Silver table to read: the rebuilt one, until the namespace has gone over to incremental upkeep."""
-    merged = namespace.table(SILVER_BY_EVENT_DATE)
-    return merged if merged.stored_partitions() else namespace.table(SILVER)
+    """The one Silver table that all jobs read and write: the rebuilt one, until rows are merged or streamed in."""
+    merged, rebuilt = namespace.table(SILVER_BY_EVENT_DATE), namespace.table(SILVER)
+    return merged if merged.version() and (merged.stored_partitions() or not rebuilt.exists()) else rebuilt

@@ -3,15 +3,15 @@
 import logging
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from airtraffic import schemas
 from airtraffic.functions.columns import sum_of, total
-from airtraffic.operators.relational import broadcast_if_small
+from airtraffic.operators.relational import broadcast_if_small, join_with_nulls
 from airtraffic.plans.layers import BRONZE, SILVER_BY_SNAPSHOT_DATE
 from airtraffic.sources.scratch import materialize_and_measure
-from airtraffic.sources.tables import Namespace
+from airtraffic.sources.tables import Namespace, partition_label
 
 log = logging.getLogger(__name__)
 
@@ -19,59 +19,60 @@ TARGET_FILE_BYTES = 128 * 2**20
 
 
 def compact_bronze(namespace: Namespace, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite Bronze's many small loads into files of about the target size, day by day.
+    """Rewrite the days of Bronze that would fit in half as many files of the target size. No other day is read.
 
     The new files take over only if they hold the same rows and no load arrived meanwhile. Loads lose their ids, so
     finish an interrupted load first.
     """
     table = namespace.table(BRONZE)
-    rows = table.scan().withColumns({"file": F.col("_metadata.file_path"), "bytes": F.col("_metadata.file_size")})
-    days, old = materialize_and_measure(
-        _plan_files(rows, target_file_bytes),
-        days=F.count("*"),
+    if table.is_foreign():
+        raise ValueError(f"{table.name} is not laid out by these jobs, so they cannot compact it")
+    days, plan = materialize_and_measure(
+        _plan_files(table.scan(), target_file_bytes),
+        labels=F.collect_list(partition_label(F.col("snapshot_date"))),
         files=total("files"),
-        rows=total("rows"),
-        checksum=F.sum("checksum").cast("string"),
         new_files=total("new_files"),
     )
-    if not old["rows"]:
+    labels = list(plan["labels"])
+    if not labels:
         return
+    old = _contents(table.scan(labels))
 
     def confirm_same_rows(written: DataFrame) -> None:
-        if table.scan().count() != old["rows"]:
+        if table.scan(labels).count() != old.rows:
             raise RuntimeError(f"{table.name} was written during compaction and is left as it is")
-        if written.agg(F.count("*"), _checksum().cast("string")).first() != (old["rows"], old["checksum"]):
+        if _contents(written) != old:
             raise RuntimeError(f"the compacted files differ from {table.name}, which is left as it was")
 
     # With the source file in the hash, even a flood of identical rows is spread over the day's files.
     new_file = F.col("first_file") + F.pmod(F.xxhash64("file", *schemas.BRONZE), "new_files")
-    plan = broadcast_if_small(days.select("snapshot_date", "first_file", "new_files"), old["days"])
+    rows = table.scan(labels).withColumn("file", F.col("_metadata.file_path"))
     compacted = (
-        rows.join(plan, "snapshot_date")
+        join_with_nulls(rows, broadcast_if_small(days, len(labels)), ["snapshot_date"])
         .select(*schemas.BRONZE, "snapshot_date", new_file.cast("int").alias("new_file"))
-        .repartitionById(old["new_files"], "new_file")
+        .repartitionById(plan["new_files"], "new_file")
         .drop("new_file")
     )
-    table.replace(table.sorted_within_files(compacted, "snapshot_time", "icao24"), check=confirm_same_rows)
-    log.info("compacted %s from %d files into at most %d", BRONZE.name, old["files"], old["new_files"])
+    table.consolidate(table.sorted_within_files(compacted, "snapshot_time", "icao24"), confirm_same_rows)
+    log.info("compacted %d days from %d files into at most %d", len(labels), plan["files"], plan["new_files"])
 
 
 def _plan_files(rows: DataFrame, target_file_bytes: int) -> DataFrame:
-    """Per day, its `files`, `rows` and `checksum`, and the `new_files` that it gets, numbered from `first_file`."""
+    """Per day that is worth rewriting, its `files`, and the `new_files` that it gets, numbered from `first_file`."""
     return (
-        rows.groupBy("snapshot_date", "file", "bytes")
-        .agg(F.count("*").alias("rows"), _checksum().alias("checksum"))
+        rows.select("snapshot_date", "_metadata.file_path", "_metadata.file_size")
+        .distinct()
         .groupBy("snapshot_date")
-        .agg(
-            F.count("*").alias("files"),
-            F.sum("rows").alias("rows"),
-            F.sum("checksum").alias("checksum"),
-            F.ceil(F.sum("bytes") / target_file_bytes).alias("new_files"),
-        )
+        .agg(F.count("*").alias("files"), F.ceil(F.sum("file_size") / target_file_bytes).alias("new_files"))
+        .where(F.col("files") >= 2 * F.col("new_files"))
         .withColumn("first_file", F.sum("new_files").over(Window.orderBy("snapshot_date")) - F.col("new_files"))
     )
 
 
+def _contents(rows: DataFrame) -> Row:
+    return rows.agg(F.count("*").alias("rows"), _checksum().alias("checksum")).first()
+
+
 def _checksum() -> Column:
     """Aggregate: a sum of 64-bit row hashes, which depends on the rows and their repeats but not on their order."""
     # The hash function skips nulls, so their places are hashed too. Those inside `sensors` show in its text.
@@ -93,7 +94,7 @@ def bronze_days(namespace: Namespace) -> DataFrame:
             F.count_distinct("file_path").alias("file_count"),
         )
     )
-    days = storage.join(aircraft, "snapshot_date")
+    days = join_with_nulls(storage, aircraft, ["snapshot_date"])
     return days.select("snapshot_date", "row_count", "aircraft", "loads", "file_count")
 
 

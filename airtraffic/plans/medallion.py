@@ -6,14 +6,16 @@ table only when it is complete.
 """
 
 import json
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtraffic.functions.columns import total
 from airtraffic.functions.geo import BoundingBox
 from airtraffic.operators.metrics import layer_counts
 from airtraffic.plans.gold import GOLD_TABLES, confirm_agreement, gold_summary, rebuild_gold_table
+from airtraffic.plans.incremental import read_silver
 from airtraffic.plans.layers import BRONZE, GOLD_TRAFFIC_BY_SNAPSHOT, SILVER, current_silver
 from airtraffic.plans.silver import rebuild_silver
 from airtraffic.sources.tables import Namespace, TableSpec
@@ -34,11 +36,17 @@ RUN_LOG = TableSpec(
 TASKS = (BRONZE.name, SILVER.name, *(gold.spec.name for gold in GOLD_TABLES))
 
 
-def refresh(namespace: Namespace, landing: str, bbox: BoundingBox | None = None, stop_after: str | None = None) -> None:
+def refresh(
+    namespace: Namespace,
+    landing: str,
+    bbox: BoundingBox | None = None,
+    stop_after: str | None = None,
+    strict: bool = False,
+) -> None:
     """Run the job once, or finish the last run if that was interrupted.
 
     Tasks run in order, and a failure keeps the later ones from starting. `stop_after` names a task after which to
-    stop on purpose; the next call carries on from there.
+    stop on purpose; the next call carries on from there. With `strict`, each response is loaded whole or not at all.
     """
     if stop_after not in (None, *TASKS):
         raise ValueError(f"no such task: {stop_after!r}")
@@ -46,7 +54,8 @@ def refresh(namespace: Namespace, landing: str, bbox: BoundingBox | None = None,
     record = partial(_record, namespace, run_number)
 
     def load_bronze() -> dict[str, int]:
-        ingest_new_snapshots(namespace, landing, bbox, on_load=partial(record, BRONZE.name)).awaitTermination()
+        on_load = partial(record, BRONZE.name)
+        ingest_new_snapshots(namespace, landing, bbox, on_load=on_load, strict=strict).awaitTermination()
         return {}
 
     actions = (
@@ -64,18 +73,20 @@ def refresh(namespace: Namespace, landing: str, bbox: BoundingBox | None = None,
         confirm_agreement(finished)
 
 
-def refresh_incrementally(namespace: Namespace, landing: str, bbox: BoundingBox | None = None) -> None:
+def refresh_incrementally(
+    namespace: Namespace, landing: str, bbox: BoundingBox | None = None, strict: bool = False
+) -> None:
     """Arrive at the Gold tables of `refresh` with work that grows with the new rows, not with the history.
 
     Silver is kept by event date. The first run takes in all of Bronze, and an interrupted run is finished by the next.
     """
-    ingest_new_snapshots(namespace, landing, bbox).awaitTermination()
+    ingest_new_snapshots(namespace, landing, bbox, strict=strict).awaitTermination()
     merge_new_rows(namespace, namespace.table(BRONZE).stream()).awaitTermination()
 
 
 def _open_run(namespace: Namespace) -> tuple[int, dict[str, dict[str, int]]]:
     """The number of the run to work on, and the counts of the tasks that it has already finished."""
-    tasks = namespace.table(RUN_LOG).read().where(F.isnull("load_id"))
+    tasks = namespace.table(RUN_LOG).created().read().where(F.isnull("load_id"))
     newest = tasks.orderBy(F.desc("run_number")).take(len(TASKS))
     last_run = newest[0].run_number if newest else 0
     finished = {entry.task: entry.counts for entry in newest if entry.run_number == last_run}
@@ -116,6 +127,24 @@ def run_summary(namespace: Namespace) -> DataFrame:
 def table_summary(namespace: Namespace) -> DataFrame:
     """One row per table that the job writes, with its size and its airborne reports."""
     summary = gold_summary(namespace)
-    for table in (namespace.table(BRONZE), current_silver(namespace)):
-        summary = summary.unionByName(layer_counts(table.read()).withColumn("table_name", F.lit(table.spec.name)))
+    silver = current_silver(namespace).spec
+    for spec, rows in ((BRONZE, namespace.table(BRONZE).read()), (silver, read_silver(namespace))):
+        summary = summary.unionByName(layer_counts(rows).withColumn("table_name", F.lit(spec.name)))
     return summary
+
+
+def catalog_report(namespace: Namespace) -> DataFrame:
+    """The job's five tables as any reader finds them by name: whether they exist, their format, and their sizes."""
+    spark, airborne = namespace.spark, {gold.spec.name: total(gold.airborne) for gold in GOLD_TABLES}
+
+    def describe(table: str) -> DataFrame:
+        name = f"{namespace.name}.{table}"
+        if not spark.catalog.tableExists(name):
+            return spark.range(1).select(F.lit(table), F.lit(False), *[F.lit(None)] * 4)
+        rows = spark.table(name)
+        provider = spark.sql(f"DESCRIBE EXTENDED {name}").where(F.col("col_name") == "Provider").first().data_type
+        facts = map(F.lit, (table, True, provider.lower(), len(rows.columns)))
+        return rows.agg(*facts, F.count("*"), airborne.get(table, F.count_if(~F.col("on_ground"))))
+
+    columns = ("table_name", "table_exists", "storage_format", "column_count", "row_count", "airborne_reports")
+    return reduce(DataFrame.union, map(describe, TASKS)).toDF(*columns)

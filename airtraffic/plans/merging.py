@@ -19,8 +19,8 @@ def stored_candidates(table: Table, batch: DataFrame, keys: Sequence[str]) -> Da
     stored = table.stored_partitions()
     if not stored:
         return table.read([])
-    overlap = {partition: rows for partition, rows in table.footprint(batch).items() if str(partition) in stored}
-    looked_up = batch.where(table.partition_value().isin(list(overlap)))
+    overlap = {partition: rows for partition, rows in table.footprint(batch).items() if partition in stored}
+    looked_up = batch.where(table.partition_label().isin(list(overlap)))
     return possible_matches(table.read(overlap), looked_up, keys, sum(overlap.values()))
 
 
@@ -38,7 +38,7 @@ def append_unseen(table: Table, batch: DataFrame, keys: Sequence[str], order: Se
 
 def stage(table: Table, batch: DataFrame) -> tuple[DataFrame, list[str]]:
     """Compute a batch once, and return it with the table's partitions that it touches."""
-    rows, found = materialize_and_measure(batch, partitions=F.collect_set(table.partition_value().cast("string")))
+    rows, found = materialize_and_measure(batch, partitions=F.collect_set(table.partition_label()))
     return rows, list(found["partitions"])
 
 

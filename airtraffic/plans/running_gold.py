@@ -1,7 +1,7 @@
 """Keeping the Gold tables current from the changes that each batch makes to Silver.
 
 Behind each Gold table stands a table of plain sums, to which changes are added and from which Gold is published. A
-batch thus costs what it changes, however long the history is.
+batch thus costs what it changes, plus a rewrite of the sums: one row per country, band or poll, whatever the traffic.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from airtraffic.operators import metrics
 from airtraffic.operators.clean import build_silver
 from airtraffic.plans import layers
-from airtraffic.plans.incremental import merge_into_silver
+from airtraffic.plans.incremental import clear_corrections, merge_into_silver, read_silver
 from airtraffic.schemas import Columns
 from airtraffic.sources.tables import Namespace, Table, TableSpec
 
@@ -63,16 +63,19 @@ ALL_TABLES = (COUNTRY_TRAFFIC, ALTITUDE_BANDS, TRAFFIC_BY_SNAPSHOT)
 
 def start_gold(namespace: Namespace, tables: Sequence[RunningGold] = ALL_TABLES) -> None:
     """Aggregate the history that Silver by event date already holds. An empty Silver table needs no start."""
-    history = namespace.table(layers.SILVER_BY_EVENT_DATE).read()
+    history = read_silver(namespace)
     for table in tables:
         table.publish(namespace, table.aggregate(history, None).withColumn(LAST_BATCH, F.lit(None).cast("string")))
 
 
-def rebuild_from_bronze(namespace: Namespace) -> None:
-    """Replace Silver by event date, the sums and Gold, after damage or a change of rules. Updates can then go on."""
+def rebuild_from_bronze(namespace: Namespace, tables: Sequence[RunningGold] = ALL_TABLES) -> int:
+    """Replace Silver by event date, the sums and Gold, so that updates can go on from there. Returns Silver's rows."""
     silver = namespace.table(layers.SILVER_BY_EVENT_DATE)
-    silver.replace(silver.balanced(build_silver(namespace.table(layers.BRONZE).read())))
-    start_gold(namespace)
+    written = silver.replace(silver.balanced(build_silver(namespace.table(layers.BRONZE).read())))
+    clear_corrections(namespace)
+    namespace.table(layers.SILVER).unregister()
+    start_gold(namespace, tables)
+    return written["rows"]
 
 
 def update_gold(
@@ -86,7 +89,8 @@ def update_gold(
     def add_changes(changes: DataFrame) -> None:
         for table in tables:
             increments = table.aggregate(changes, "sign")
-            table.publish(namespace, add_once(table.sums(namespace).read(), increments, table.keys, batch_id))
+            stored = table.sums(namespace).created().read()
+            table.publish(namespace, add_once(stored, increments, table.keys, batch_id))
 
     return merge_into_silver(namespace, bronze_batch, add_changes)
 

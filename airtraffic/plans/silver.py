@@ -1,28 +1,50 @@
-"""Rebuilding Silver, and its quarantine, from the stored Bronze table."""
+"""Rebuilding Silver, and its quarantine, from the stored Bronze table, and auditing what a rebuild would do."""
 
 import logging
 
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from airtraffic.functions.validity import RULES
-from airtraffic.operators.clean import build_silver, rejected_rows
+from airtraffic.operators.clean import build_silver, compare_silver, rejected_rows
 from airtraffic.operators.quality import rule_counts
-from airtraffic.plans.layers import BRONZE, SILVER, SILVER_QUARANTINE
+from airtraffic.plans import running_gold
+from airtraffic.plans.incremental import read_silver
+from airtraffic.plans.layers import BRONZE, SILVER, SILVER_QUARANTINE, current_silver
+from airtraffic.sources.scratch import materialize
 from airtraffic.sources.tables import Namespace
 
 log = logging.getLogger(__name__)
 
 
 def rebuild_silver(namespace: Namespace) -> dict[str, int]:
-    """Replace Silver, and return the total, valid, rejected and final row counts."""
+    """Replace Silver, and return the total, valid, rejected and final row counts.
+
+    Where Silver is kept by merging, that table is replaced, and with it the running sums that have to match it.
+    """
     bronze = namespace.table(BRONZE).read()
     # A scan of three columns. Counters ahead of the rebuild's shuffle would count the input of a lost executor twice.
     counts = rule_counts(bronze).first().asDict()
-    counts["silver_rows"] = namespace.table(SILVER).replace(build_silver(bronze))["rows"]
-    log.info("rebuilt %s: %s", SILVER.name, counts)
+    table = current_silver(namespace)
+    if table.spec is SILVER:
+        counts["silver_rows"] = table.replace(build_silver(bronze))["rows"]
+    else:
+        running = [gold for gold in running_gold.ALL_TABLES if gold.sums(namespace).exists()]
+        counts["silver_rows"] = running_gold.rebuild_from_bronze(namespace, running)
+    log.info("rebuilt %s: %s", table.spec.name, counts)
     return counts
 
 
+def reconcile_silver(namespace: Namespace) -> DataFrame:
+    """The contacts that rebuilding Silver would add, change or lose. Neither table is written."""
+    compared = compare_silver(read_silver(namespace), build_silver(namespace.table(BRONZE).read()))
+    finding, counts = F.coalesce("finding", F.lit("agreeing")), Observation()
+    tallies = (F.count_if(finding == name).alias(name) for name in ("added", "lost", "changed", "agreeing"))
+    findings = materialize(compared.observe(counts, *tallies).where(F.isnotnull("finding")))
+    log.info("a rebuild of Silver would leave: %s", counts.get)
+    return findings
+
+
 def quarantine_rows(namespace: Namespace) -> dict[str, int]:
     """Replace the table of Bronze rows that fail validation, and return their number per reason."""
     per_reason = {rule.reason: F.count_if(F.col("reason") == rule.reason) for rule in RULES}

@@ -1,6 +1,8 @@
 """The Gold tables, and the job that keeps all three layers."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +11,21 @@ from airtraffic.functions import bands
 from airtraffic.operators import metrics
 from airtraffic.operators.clean import build_silver
 from airtraffic.plans import gold, medallion
-from airtraffic.plans.layers import BRONZE, GOLD_COUNTRY_TRAFFIC
+from airtraffic.plans.layers import BRONZE, GOLD_COUNTRY_TRAFFIC, SILVER
+from airtraffic.plans.silver import rebuild_silver
 from airtraffic.queries.cleaning import IS_VALID, SILVER_CLEAN_SQL, converted_sql, survivors_sql
-from airtraffic.queries.ingestion import BRONZE_INGEST_SQL, SECOND_LOAD_FROM
+from airtraffic.queries.ingestion import (
+    BRONZE_INGEST_SQL,
+    BRONZE_INGEST_STRICT_SQL,
+    DECODE_STATES_SQL,
+    SECOND_LOAD_FROM,
+)
 from airtraffic.queries.workspace import empty_workspace, inbox, silver_workspace
 from airtraffic.schemas import CONTACT
 from airtraffic.sources import dataset
 from airtraffic.sources.landing import land_responses
-from airtraffic.sources.tables import Namespace
+from airtraffic.sources.scratch import materialize
+from airtraffic.sources.tables import MissingTableError, Namespace
 from airtraffic.streaming.replay import split_at
 
 SCHEDULED_RUNS = (datetime(2024, 3, 11, 18, tzinfo=UTC), datetime(2024, 3, 12, 12, tzinfo=UTC))
@@ -174,15 +183,16 @@ MEDALLION_REFRESH_SQL = f"WITH {_REFRESHED_TABLES} {_GOLD_ROWS}"
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the job incrementally, once per day of responses; returns every row of the three Gold tables."""
+    """Run the job incrementally on the raw history, once per day of responses; returns all rows of the Gold tables."""
     namespace = empty_workspace(spark)
+    namespace.table(BRONZE).append(dataset.bronze(spark, data_dir))
     for responses in split_at(dataset.responses(spark, data_dir), "fetched_at", [SECOND_LOAD_FROM]):
         land_responses(responses, inbox(namespace))
         medallion.refresh_incrementally(namespace, inbox(namespace))
     return gold.gold_rows(namespace)
 
 
-INCREMENTAL_REFRESH_SQL = f"WITH {_gold_tables_sql(survivors_sql(converted_sql(BRONZE_INGEST_SQL)))} {_GOLD_ROWS}"
+INCREMENTAL_REFRESH_SQL = MEDALLION_REFRESH_SQL
 
 
 def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,12 +203,81 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return medallion.table_summary(namespace)
 
 
-MEDALLION_RESTART_SQL = f"""
-    WITH {_REFRESHED_TABLES}
+_TABLE_SIZES = f"""
     {_GOLD_SIZES}
     UNION ALL SELECT 'bronze_flights', count(*), count(*) FILTER (NOT on_ground) FROM bronze
     UNION ALL SELECT 'silver_flights', count(*), count(*) FILTER (NOT on_ground) FROM silver
 """
+MEDALLION_RESTART_SQL = f"WITH {_REFRESHED_TABLES} {_TABLE_SIZES}"
+
+
+def existing_tables_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job, loading strictly, on ORC tables that were there before it; returns what the catalog then shows."""
+    namespace, note = empty_workspace(spark, "orc"), F.lit("kept by hand").alias("note")
+    earlier_tables = {
+        BRONZE.name: dataset.bronze(spark, data_dir),
+        SILVER.name: dataset.silver(spark, data_dir).select("*", note),
+        **{table.spec.name: spark.range(1).select(note) for table in gold.GOLD_TABLES},
+    }
+    for name, rows in earlier_tables.items():
+        rows.write.saveAsTable(f"{namespace.name}.{name}", "orc")
+    land_responses(dataset.responses(spark, data_dir), inbox(namespace))
+    medallion.refresh(namespace, inbox(namespace), strict=True)
+    return medallion.catalog_report(namespace).drop("table_exists")
+
+
+EXISTING_TABLES_REFRESH_SQL = f"""
+    WITH whole AS (SELECT response_id FROM ({BRONZE_INGEST_STRICT_SQL}) WHERE loaded),
+    bronze AS MATERIALIZED (
+        FROM bronze_flights UNION ALL
+        SELECT * EXCLUDE (response_id, state_index) FROM ({DECODE_STATES_SQL}) WHERE response_id IN (FROM whole)
+    ),
+    {_gold_tables_sql(survivors_sql(converted_sql("FROM bronze")))}
+    SELECT table_name, 'orc' AS storage_format, CASE table_name WHEN 'bronze_flights' THEN 19
+               WHEN 'silver_flights' THEN 15 WHEN 'gold_altitude_bands' THEN 3 ELSE 4 END AS column_count,
+           row_count, airborne_reports
+    FROM ({_TABLE_SIZES})
+"""
+
+
+def missing_input_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try the metrics and cleaning tasks without their inputs, then with them; returns the tables after each try."""
+    namespace = empty_workspace(spark)
+    for table in gold.GOLD_TABLES:
+        namespace.table(table.spec).replace(table.aggregate(dataset.silver(spark, data_dir)))
+
+    def attempt(number: int, task: Callable[[Namespace], object]) -> DataFrame:
+        missing = None
+        try:
+            task(namespace)
+        except MissingTableError as error:
+            missing = error.table.rpartition(".")[2]
+        return materialize(medallion.catalog_report(namespace)).select(
+            F.lit(number).alias("attempt"),
+            "table_name",
+            F.lit(missing).cast("string").alias("missing_table"),
+            "table_exists",
+            "row_count",
+            "airborne_reports",
+        )
+
+    reports = [attempt(1, gold.rebuild_gold), attempt(2, rebuild_silver)]
+    namespace.table(BRONZE).append(dataset.bronze(spark, data_dir))
+    return reduce(DataFrame.union, [*reports, attempt(3, rebuild_silver), attempt(4, gold.rebuild_gold)])
+
+
+MISSING_INPUT_GUARD_SQL = f"""
+    WITH at_first AS (WITH {_gold_tables_sql("FROM silver_history")} {_GOLD_SIZES}),
+    at_last AS (WITH bronze AS (FROM bronze_flights), {_gold_tables_sql(SILVER_CLEAN_SQL)} {_TABLE_SIZES}),
+    found AS (
+        SELECT unnest([1, 2, 3]) AS attempt, * FROM at_first
+        UNION ALL SELECT 3, * FROM at_last WHERE table_name NOT LIKE 'gold%'
+        UNION ALL SELECT 4, * FROM at_last
+    )
+    SELECT attempt, table_name, ['silver_flights', 'bronze_flights'][attempt] AS missing_table,
+           row_count IS NOT NULL AS table_exists, row_count, airborne_reports
+    FROM (SELECT unnest([1, 2, 3, 4]) AS attempt, table_name FROM at_last) LEFT JOIN found USING (attempt, table_name)
+"""
 
 
 def scheduled_run_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,11 @@ STREAM_GOLD_TRAFFIC_SQL = traffic_by_snapshot_sql(survivors_sql(converted_sql(BR
 
 def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling one-hour traffic per country, advanced every 15 minutes, from the stream of cleaned reports."""
-    namespace = _replayed(dataset.silver(spark, data_dir), monitors.WINDOWS_INPUT, monitors.roll_traffic_windows)
+    namespace = empty_workspace(spark)
+    silver = namespace.table(SILVER_BY_EVENT_DATE)
+    for delivery in split_evenly(dataset.silver(spark, data_dir), "ingested_at"):
+        silver.append(delivery)
+        monitors.roll_traffic_windows(namespace, silver.stream()).awaitTermination()
     return namespace.table(monitors.TRAFFIC_WINDOWS).read()
 
 

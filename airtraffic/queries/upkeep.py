@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtraffic.functions.clock import HOUR, period
 from airtraffic.plans import incremental, maintenance, running_gold
-from airtraffic.plans.layers import BRONZE, GOLD_COUNTRY_TRAFFIC, SILVER_BY_EVENT_DATE, SILVER_BY_SNAPSHOT_DATE
+from airtraffic.plans.layers import BRONZE, GOLD_COUNTRY_TRAFFIC, SILVER, SILVER_BY_EVENT_DATE, SILVER_BY_SNAPSHOT_DATE
+from airtraffic.plans.silver import reconcile_silver
 from airtraffic.queries.cleaning import PROJECT_SILVER_SQL, SILVER_CLEAN_SQL, survivors_sql
 from airtraffic.queries.dialect import utc_date
 from airtraffic.queries.metrics import country_traffic_sql
-from airtraffic.queries.workspace import empty_workspace
+from airtraffic.queries.workspace import bronze_workspace, empty_workspace
 from airtraffic.sources import dataset
 from airtraffic.sources.tables import Namespace, TableSpec
 from airtraffic.streaming.replay import split_at
@@ -29,12 +30,35 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     namespace = _stored_history(spark, data_dir, SILVER_BY_EVENT_DATE)
     for batch in split_at(dataset.bronze(spark, data_dir), "ingested_at", MERGE_TIMES):
         incremental.merge_into_silver(namespace, batch)
-    return namespace.table(SILVER_BY_EVENT_DATE).read()
+    return incremental.read_silver(namespace)
 
 
 SILVER_INCREMENTAL_MERGE_SQL = survivors_sql(f"FROM silver_history UNION ALL {PROJECT_SILVER_SQL}")
 
 
+def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the cleaned history against the raw one: each contact that a rebuild would add, change or lose."""
+    namespace = bronze_workspace(spark, data_dir)
+    namespace.mount(SILVER, dataset.path(data_dir, "silver_history"))
+    return reconcile_silver(namespace)
+
+
+_DIFFERING = ", ".join(
+    f"CASE WHEN s.{name} IS DISTINCT FROM r.{name} THEN '{name}' END"
+    for name in SILVER.columns
+    if name not in ("icao24", "event_time", "ingested_at")
+)
+SILVER_RECONCILIATION_SQL = f"""
+    SELECT coalesce(s.icao24, r.icao24) AS icao24, coalesce(s.event_time, r.event_time) AS event_time,
+           CASE WHEN s.icao24 IS NULL THEN 'added' WHEN r.icao24 IS NULL THEN 'lost' ELSE 'changed' END AS finding,
+           CASE WHEN finding = 'changed' THEN concat_ws(',', {_DIFFERING}) END AS changed_columns,
+           s.snapshot_ts AS stored_snapshot_ts, r.snapshot_ts AS rebuilt_snapshot_ts
+    FROM silver_history s FULL JOIN ({SILVER_CLEAN_SQL}) r
+      ON s.icao24 = r.icao24 AND s.event_time IS NOT DISTINCT FROM r.event_time
+    WHERE changed_columns IS DISTINCT FROM ''
+"""
+
+
 def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the country Gold table current over three batches from their changes alone; returns the table."""
     namespace = _stored_history(spark, data_dir, SILVER_BY_EVENT_DATE)

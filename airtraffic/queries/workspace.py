@@ -10,8 +10,8 @@ from airtraffic.sources.scratch import new_folder
 from airtraffic.sources.tables import Namespace
 
 
-def empty_workspace(spark: SparkSession) -> Namespace:
-    return Namespace(spark, f"flights_{uuid.uuid4().hex}", new_folder(spark, "flights"))
+def empty_workspace(spark: SparkSession, file_format: str = "parquet") -> Namespace:
+    return Namespace(spark, f"flights_{uuid.uuid4().hex}", new_folder(spark, "flights"), file_format)
 
 
 def bronze_workspace(spark: SparkSession, data_dir: str) -> Namespace:

@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+import re
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -29,12 +32,36 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(target)) if system.exists(target) else []
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern below a folder."""
+    system, target = _open(spark, re.sub(r"[][*?{}\\]", r"\\\g<0>", folder) + "/" + pattern)
+    return sorted(entry.getPath().toString() for entry in system.globStatus(target) or ())
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, source = _open(spark, path)
+    if not system.rename(source, _open(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file and the folders above it."""
     system, target = _open(spark, path)
     system.createNewFile(target)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    system, target = _open(spark, path)
+    with closing(system.create(target, False)) as output:
+        output.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, target = _open(spark, path)
+    with closing(system.open(target)) as source:
+        return source.readAllBytes().decode()
+
+
 def stream_reader(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
     """A reader that takes every new file, in batches of about `batch_bytes` if that is given."""
     reader = spark.readStream.option("maxFileAge", ANY_AGE)

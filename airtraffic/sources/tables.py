@@ -3,10 +3,15 @@
 * `append` adds files.
 * `replace_partitions` is Spark's dynamic partition overwrite.
 * `replace` writes a new version folder and only then points the table at it, so a failed rebuild leaves the old
-  table readable. Old versions are never deleted here; `superseded` lists them.
+  table readable.
+* `consolidate` gives some partitions one new subpartition in place of all they had. The table's folder stays the same,
+  so a running stream goes on.
+
+What the last two put out of use is never deleted here; `superseded` lists it.
 
 A table's folder is enough to register it again, so the jobs also work with a catalog that forgets its tables when
-the session ends. A table that was created in some other way is read, but never written.
+the session ends. A table that was created in some other way keeps its own layout: it is appended to by a plain
+insert and replaced by `saveAsTable`, which are as atomic as its format makes them.
 """
 
 import re
@@ -14,21 +19,35 @@ import secrets
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airtraffic.schemas import Columns, ddl
 from airtraffic.sources import files
+from airtraffic.sources.scratch import materialize_and_measure
 
 PUBLISHED_MARKER = "_PUBLISHED"
-WRITERS_PER_PARTITION = 16
+# In a consolidated subpartition, the file that lists those which it replaces.
+REPLACES_NOTE = "_REPLACES"
+MOUNTED_COMMENT = "mounted read-only"
+# What Spark calls the partition of null values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Writes with the same attempt number share a temporary folder, so one would commit what a killed one left there.
 _ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 _VERSION_FOLDER = re.compile(r"v\d{8}")
 _NAMESPACE_NAME = re.compile(r"\w+(\.\w+)?")
 
 
+class MissingTableError(LookupError):
+    """A table that was to be read does not exist. `table` is its qualified name."""
+
+    def __init__(self, table: str):
+        super().__init__(f"the table {table} does not exist")
+        self.table = table
+
+
 @dataclass(frozen=True)
 class Partition:
     """A partition column and how it follows from a row."""
@@ -43,6 +62,7 @@ class TableSpec:
     name: str
     columns: Columns
     partitions: tuple[Partition, ...] = ()
+    writers_per_partition: int = 16
 
 
 def _quoted(text: str) -> str:
@@ -69,25 +89,28 @@ class Namespace:
         return Table(self, spec)
 
     def mount(self, spec: TableSpec, path: str) -> None:
-        """Give existing unpartitioned Parquet files the table's name, so that jobs can read them in place."""
-        location = _quoted(files.qualified(self.spark, path))
-        self.spark.sql(f"CREATE TABLE {self.name}.{spec.name} ({ddl(spec.columns)}) USING parquet LOCATION {location}")
+        """Give existing unpartitioned Parquet files the table's name, so that jobs can read, never write, them."""
+        self.spark.sql(
+            f"CREATE TABLE {self.name}.{spec.name} ({ddl(spec.columns)}) USING parquet "
+            f"LOCATION {_quoted(files.qualified(self.spark, path))} COMMENT {_quoted(MOUNTED_COMMENT)}"
+        )
 
     def progress_folder(self, stream: str) -> str:
         return f"{self.location}/stream_progress/{stream}"
 
     def superseded(self) -> list[str]:
-        """The folders of all tables' earlier versions, which can be deleted once nobody reads them any more."""
+        """The folders that the tables no longer use, which can be deleted once nobody reads them any more."""
         earlier = []
         for name in files.children(self.spark, self.location):
             folder = f"{self.location}/{name}"
             if current := _current_version(self.spark, folder):
                 earlier += [version for version in _versions(self.spark, folder) if version < current]
+                earlier += [f"{current}/{subpartition}" for subpartition in _replaced(self.spark, current)]
         return earlier
 
 
 class Table:
-    """One table of a namespace. It is created empty when first used.
+    """One table of a namespace. Writing creates it if it is missing; reading never does.
 
     The write methods return `rows`, the number of rows written, and any further aggregates named as keywords.
     These are taken in the last stage of the write, where Spark counts a retried task only once.
@@ -101,22 +124,44 @@ class Table:
         self._folder = f"{namespace.location}/{spec.name}"
         self._partition_names = [partition.name for partition in spec.partitions]
 
-    def scan(self) -> DataFrame:
-        """The current rows with their partition columns."""
-        if not self._is_foreign():
-            self._register_current()
+    def exists(self) -> bool:
+        return self._spark.catalog.tableExists(self.name) or self.version() is not None
+
+    def version(self) -> str | None:
+        """The folder of the newest published version, if the jobs have written one."""
+        return _current_version(self._spark, self._folder)
+
+    def is_foreign(self) -> bool:
+        """Whether the table exists but was not created by these jobs."""
+        return self._is_foreign(self._comment())
+
+    def created(self) -> "Table":
+        """This table, created empty if it is missing, for a job that reads its own output."""
+        self._resolve(create=True)
+        return self
+
+    def unregister(self) -> None:
+        """Take a table that the jobs have stopped keeping out of the catalog. Its files stay."""
+        if not self.is_foreign():
+            self._spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+
+    def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows with their partition columns, from all top-level partitions or those with these labels."""
+        self._resolve(create=False)
         self._spark.catalog.refreshTable(self.name)
-        return self._spark.table(self.name)
+        rows = self._spark.table(self.name)
+        if partitions is None:
+            return rows
+        column = F.col(self._partition_names[0])
+        named = column.isin([label for label in partitions if label != NULL_PARTITION])
+        return rows.where(named | column.isNull() if NULL_PARTITION in partitions else named)
 
-    def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
-        """The current rows without partition columns, from all top-level partitions or only the given ones."""
-        rows = self.scan()
-        if partitions is not None:
-            rows = rows.where(F.col(self._partition_names[0]).isin(list(partitions)))
-        return rows.drop(*self._partition_names)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """`scan` without the partition columns."""
+        return self.scan(partitions).drop(*self._partition_names)
 
     def stream(self, batch_bytes: int | None = None) -> DataFrame:
-        """The rows of each new file. Rows come again when they are rewritten, for instance by compaction."""
+        """The rows of each new file of the current `version`. Rows come again when they are rewritten."""
         columns = self.read().columns
         return files.stream_reader(self._spark, batch_bytes).table(self.name).select(*columns)
 
@@ -124,22 +169,25 @@ class Table:
         """The top-level partition to which a row belongs."""
         return self.spec.partitions[0].value()
 
+    def partition_label(self) -> Column:
+        return partition_label(self.partition_value())
+
     def stored_partitions(self) -> set[str]:
-        """The values, as text, of the top-level partitions that the table has."""
-        prefix, version = f"{self._partition_names[0]}=", _current_version(self._spark, self._folder)
+        """The labels of the top-level partitions that the table has."""
+        prefix, version = f"{self._partition_names[0]}=", self.version()
         folders = files.children(self._spark, version) if version else []
         return {folder.removeprefix(prefix) for folder in folders if folder.startswith(prefix)}
 
-    def footprint(self, rows: DataFrame) -> dict[Any, int]:
-        """How many of `rows` belong to each top-level partition."""
-        return dict(rows.groupBy(self.partition_value()).count().collect())
+    def footprint(self, rows: DataFrame) -> dict[str, int]:
+        """How many of `rows` belong to each top-level partition, by its label."""
+        return dict(rows.groupBy(self.partition_label()).count().collect())
 
     def balanced(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that each partition gets few files.
 
         A partition's rows are dealt to a few writers. Spark merges those that get little and splits any that get much.
         """
-        writer = F.pmod(F.hash(*rows.columns), F.lit(WRITERS_PER_PARTITION))
+        writer = F.pmod(F.hash(*rows.columns), F.lit(self.spec.writers_per_partition))
         dealt = self._with_partitions(rows).withColumn("_writer", writer)
         return dealt.hint("rebalance", *self._partition_names, "_writer").select(*rows.columns)
 
@@ -160,7 +208,8 @@ class Table:
         self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, **aggregates: Column
     ) -> dict[str, Any]:
         """Replace rows and schema. `check` sees the written files first, and keeps the old table by raising."""
-        self._refuse_foreign_table()
+        if self._is_foreign(self._writable(self._comment())):
+            return self._overwrite_foreign(rows, check, aggregates)
         rows, observation = _observed(self._with_partitions(rows), aggregates)
         version = _next_version(self._spark, self._folder)
         rows.write.format(self._format).partitionBy(*self._partition_names).save(version)
@@ -170,11 +219,35 @@ class Table:
         self._register(version, dict(rows.dtypes))
         return observation.get
 
+    def consolidate(self, rows: DataFrame, check: Callable[[DataFrame], None]) -> None:
+        """In a table of two partition levels, let the new subpartitions of `rows` replace all others beside them.
+
+        They are written out of sight and shown to `check`. Each takes over by one rename, with the names of those that
+        it replaces inside it, so that after a failure the folders still say which rows count.
+        """
+        version, rows = self.version(), self._with_partitions(rows)
+        staging = f"{version}/_staging-{secrets.token_hex(8)}"
+        rows.write.format(self._format).partitionBy(*self._partition_names).save(staging)
+        written = _subpartitions(self._spark, staging)
+        replaced = []
+        for subpartition in written:
+            partition = subpartition.partition("/")[0]
+            older = [f"{partition}/{name}" for name in files.children(self._spark, f"{version}/{partition}")]
+            files.write_text(self._spark, f"{staging}/{subpartition}/{REPLACES_NOTE}", "\n".join(older))
+            replaced += older
+        check(self._spark.read.format(self._format).schema(rows.schema).load(f"{staging}/*=*", basePath=staging))
+        for subpartition in written:
+            files.rename(self._spark, f"{staging}/{subpartition}", f"{version}/{subpartition}")
+        self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(_partition_clause, written))}")
+        _drop_partitions(self._spark, self.name, replaced)
+
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({p.name: p.value() for p in self.spec.partitions if p.name not in rows.columns})
 
     def _insert(self, rows: DataFrame, aggregates: dict[str, Column], overwrite: bool) -> dict[str, Any]:
-        self._register_current()
+        is_foreign = self._is_foreign(self._writable(self._resolve(create=True)))
+        if is_foreign and overwrite:
+            raise ValueError(f"{self.name} is not partitioned by these jobs")
         # A stream writes through a session of its own, which may still know an earlier version of the table.
         session = rows.sparkSession
         session.catalog.refreshTable(self.name)
@@ -185,53 +258,98 @@ class Table:
         session.sql(f"INSERT {mode} {self.name} WITH ({own_attempt}) SELECT * FROM {{rows}}", rows=rows)
         return observation.get
 
-    def _registered_version(self) -> str | None:
-        """The catalog's comment on the table, which is its version folder; None if there is no such table."""
+    def _overwrite_foreign(
+        self, rows: DataFrame, check: Callable[[DataFrame], None] | None, aggregates: dict[str, Column]
+    ) -> dict[str, Any]:
+        """`saveAsTable` drops the table before it writes, so the rows are computed first, while it is still there."""
+        stored, counts = materialize_and_measure(rows, rows=F.count("*"), **aggregates)
+        if check:
+            check(stored)
+        stored.write.saveAsTable(self.name, self._format, "overwrite", overwriteSchema=True)
+        return counts
+
+    def _comment(self) -> str | None:
+        """The catalog's comment, which for the jobs' own tables is the version folder; None if there is no table."""
         catalog = self._spark.catalog
         return (catalog.getTable(self.name).description or "") if catalog.tableExists(self.name) else None
 
-    def _is_foreign(self) -> bool:
-        registered = self._registered_version()
-        return registered is not None and not registered.startswith(f"{self._folder}/")
-
-    def _refuse_foreign_table(self) -> None:
-        if self._is_foreign():
-            raise ValueError(f"{self.name} is not kept under {self._folder} by these jobs, so it is read-only here")
-
-    def _register_current(self) -> str:
-        """Make the catalog show the newest published version, or a new empty one, and return its folder."""
-        version = _current_version(self._spark, self._folder)
-        if version is None or version != self._registered_version():
-            self._refuse_foreign_table()
-            if version is None:
-                # Version 0 can never hide a first rebuild that is still being written.
-                version = _version(self._folder, 0)
-                files.touch(self._spark, f"{version}/{PUBLISHED_MARKER}")
+    def _is_foreign(self, comment: str | None) -> bool:
+        return comment is not None and not comment.startswith(f"{self._folder}/")
+
+    def _writable(self, comment: str | None) -> str | None:
+        """Pass a comment on, unless its table is mounted or is kept by these jobs under another location."""
+        kept_elsewhere = self._is_foreign(comment) and _VERSION_FOLDER.fullmatch(comment.rpartition("/")[2])
+        if comment == MOUNTED_COMMENT or kept_elsewhere:
+            raise ValueError(f"{self.name} is read-only here: {comment}")
+        return comment
+
+    def _resolve(self, create: bool) -> str:
+        """Make the catalog show the newest published version of one of the jobs' own tables; return the comment."""
+        comment = self._comment()
+        if self._is_foreign(comment):
+            return comment
+        version = self.version()
+        if version is None:
+            if not create:
+                raise MissingTableError(self.name)
+            # Version 0 can never hide a first rebuild that is still being written.
+            version = _version(self._folder, 0)
+            files.touch(self._spark, f"{version}/{PUBLISHED_MARKER}")
+        if version != comment:
             self._register(version, {**self.spec.columns, **{p.name: p.kind for p in self.spec.partitions}})
         return version
 
     def _register(self, version: str, columns: Columns) -> None:
-        known = self._spark.catalog.tableExists(self.name)
-        if known and not self._partition_names and self._spark.table(self.name).dtypes == list(columns.items()):
-            self._repoint(version)
+        if not self._spark.catalog.tableExists(self.name):
+            self._create(self.name, version, columns)
+        elif not self._partition_names and self._spark.table(self.name).dtypes == list(columns.items()):
+            self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(version)}")
+            self._spark.sql(f"COMMENT ON TABLE {self.name} IS {_quoted(version)}")
         else:
-            self._recreate(version, columns)
-
-    def _repoint(self, version: str) -> None:
-        """Switch versions without a moment in which readers would miss the table."""
-        self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(version)}")
-        self._spark.sql(f"COMMENT ON TABLE {self.name} IS {_quoted(version)}")
+            # The successor is complete before it gets the name. The table is external, so its files stay.
+            successor = f"{self.name}_{secrets.token_hex(4)}"
+            self._create(successor, version, columns)
+            self._spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            self._spark.sql(f"ALTER TABLE {successor} RENAME TO {'.'.join(self.name.split('.')[-2:])}")
 
-    def _recreate(self, version: str, columns: Columns) -> None:
+    def _create(self, name: str, version: str, columns: Columns) -> None:
         partitioning = f"PARTITIONED BY ({', '.join(self._partition_names)})" if self._partition_names else ""
-        # The table is external, so dropping it leaves its files alone.
-        self._spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(columns)}) USING {self._format} {partitioning} "
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(columns)}) USING {self._format} {partitioning} "
             f"OPTIONS (partitionOverwriteMode 'dynamic') LOCATION {_quoted(version)} COMMENT {_quoted(version)}"
         )
         if self._partition_names:
-            self._spark.catalog.recoverPartitions(self.name)
+            self._spark.catalog.recoverPartitions(name)
+            _drop_partitions(self._spark, name, _replaced(self._spark, version))
+
+
+def partition_label(value: Column) -> Column:
+    """A partition value as its folder spells it."""
+    return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))
+
+
+def _partition_clause(subpartition: str) -> str:
+    levels = (level.split("=") for level in subpartition.split("/"))
+    values = (f"{name} = {'NULL' if label == NULL_PARTITION else _quoted(unquote(label))}" for name, label in levels)
+    return f"PARTITION ({', '.join(values)})"
+
+
+def _subpartitions(spark: SparkSession, folder: str) -> list[str]:
+    """The partitions of the second level, as paths below the folder."""
+    return ["/".join(path.split("/")[-2:]) for path in files.matching(spark, folder, "*=*/*=*")]
+
+
+def _replaced(spark: SparkSession, version: str) -> list[str]:
+    """The subpartitions that a consolidated one has replaced, as far as their folders are still there."""
+    notes = files.matching(spark, version, f"*=*/*=*/{REPLACES_NOTE}")
+    listed = {line for note in notes for line in files.read_text(spark, note).splitlines()}
+    return sorted(listed.intersection(_subpartitions(spark, version))) if listed else []
+
+
+def _drop_partitions(spark: SparkSession, table: str, subpartitions: Collection[str]) -> None:
+    """Take subpartitions out of the catalog. The table is external, so their files stay."""
+    if subpartitions:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(map(_partition_clause, subpartitions))}")
 
 
 def _version(table_folder: str, number: int) -> str:

@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep tables current as rows arrive.
 
-Loads can be days late and must still count, so no job drops rows behind a watermark. State that is small whatever
-the traffic, one entry per aircraft or per window and country, lives in Spark's state store. State that grows with the
-rows lives in tables partitioned by day, of which a batch reads only the days that it touches.
+Loads can be days late and must still count, so no job drops rows behind a watermark. Only one entry per aircraft lives
+in Spark's state store. State that grows with time lives in tables partitioned by day or hour, of which a batch reads
+only those that it needs. A row that is delivered again, because its table was compacted or rebuilt, changes nothing.
 
 Each job returns its running query. By default that works off what has arrived and stops; `every="1 minute"` keeps it
 running. Progress is saved in the namespace, so starting a job again resumes it.

@@ -20,6 +20,7 @@ def ingest_new_snapshots(
     every: str | None = None,
     batch_bytes: int | None = None,
     on_load: Callable[[dict[str, int], str], None] | None = None,
+    strict: bool = False,
 ) -> StreamingQuery:
     """Append to Bronze the responses that have landed since the last run.
 
@@ -27,9 +28,10 @@ def ingest_new_snapshots(
     """
 
     def write_batch(batch: DataFrame, batch_id: str) -> None:
-        counts = load_responses(namespace, batch, batch_id, bbox)
+        counts = load_responses(namespace, batch, batch_id, bbox, strict)
         if on_load:
             on_load(counts, batch_id)
 
+    namespace.table(BRONZE).created()
     responses = stream_responses(namespace.spark, landing, batch_bytes)
     return start_stream(namespace, BRONZE.name, responses, write_batch, every)

@@ -1,6 +1,7 @@
 """Silver and Gold as streams. Silver by event date takes one writer, so run only one of these jobs per namespace."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from airtraffic.operators.clean import CONTACT_BY_TIME, project_silver, survivor_order, valid_rows
 from airtraffic.operators.decode import to_bronze
 from airtraffic.operators.quality import rule_counts
-from airtraffic.plans.layers import GOLD_TRAFFIC_BY_SNAPSHOT, SILVER_BY_EVENT_DATE
+from airtraffic.plans.layers import GOLD_TRAFFIC_BY_SNAPSHOT, SILVER, SILVER_BY_EVENT_DATE
 from airtraffic.plans.merging import append_unseen
-from airtraffic.plans.running_gold import TRAFFIC_BY_SNAPSHOT, update_gold
+from airtraffic.plans.running_gold import ALL_TABLES, TRAFFIC_BY_SNAPSHOT, RunningGold, start_gold, update_gold
 from airtraffic.schemas import SILVER_SOURCE
 from airtraffic.sources.scratch import cached
-from airtraffic.sources.tables import Namespace
+from airtraffic.sources.tables import Namespace, Table
 from airtraffic.streaming.runner import start_stream
 
 log = logging.getLogger(__name__)
@@ -26,7 +27,7 @@ def clean_new_rows(namespace: Namespace, bronze: DataFrame, every: str | None =
     Silver itself is the record of what has been seen, so copies are recognised however far apart they arrive. It is
     only ever appended to, and can therefore feed further streams.
     """
-    table = namespace.table(SILVER_BY_EVENT_DATE)
+    table = _take_over_silver(namespace)
 
     def write_batch(batch: DataFrame, batch_id: str) -> None:
         counts = rule_counts(batch).first().asDict()
@@ -39,6 +40,7 @@ def clean_new_rows(namespace: Namespace, bronze: DataFrame, every: str | None =
 
 def merge_new_rows(namespace: Namespace, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep Silver and all three Gold tables equal to a full rebuild from the rows of a Bronze stream."""
+    _take_over_silver(namespace, ALL_TABLES)
     rows = bronze.select(*SILVER_SOURCE)
     return start_stream(namespace, "silver_and_gold", rows, partial(update_gold, namespace), every)
 
@@ -53,4 +55,17 @@ def count_new_traffic(namespace: Namespace, responses: DataFrame, every: str | N
         with cached(to_bronze(batch).select(*SILVER_SOURCE)) as rows:
             update_gold(namespace, rows, batch_id, [TRAFFIC_BY_SNAPSHOT])
 
+    _take_over_silver(namespace, [TRAFFIC_BY_SNAPSHOT])
     return start_stream(namespace, GOLD_TRAFFIC_BY_SNAPSHOT.name, responses, write_batch, every)
+
+
+def _take_over_silver(namespace: Namespace, gold: Sequence[RunningGold] = ()) -> Table:
+    """Make Silver by event date the namespace's only Silver table, and start any running sums that are missing."""
+    table = namespace.table(SILVER_BY_EVENT_DATE).created()
+    namespace.table(SILVER).unregister()
+    unstarted = [running for running in gold if not running.sums(namespace).exists()]
+    if unstarted and table.stored_partitions():
+        start_gold(namespace, unstarted)
+    for running in unstarted:
+        namespace.table(running.gold).created()
+    return table

@@ -5,26 +5,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtraffic.functions.callsigns import normalize_callsign
-from airtraffic.functions.clock import QUARTER_HOUR, from_epoch, period_start, seconds_between
+from airtraffic.functions.clock import HOUR, QUARTER_HOUR, from_epoch, period, period_start, seconds_between
 from airtraffic.functions.columns import reversed_order
 from airtraffic.operators.boxes import BoxIndex
 from airtraffic.operators.clean import airborne_only, valid_rows
-from airtraffic.operators.timeline import AIRCRAFT, merge_spans, short_spans
-from airtraffic.plans.layers import by_day
+from airtraffic.operators.relational import broadcast_if_small, join_with_nulls
+from airtraffic.operators.timeline import AIRCRAFT, sessions
+from airtraffic.plans.incremental import read_merged
+from airtraffic.plans.layers import SILVER_BY_EVENT_DATE, by_hour
 from airtraffic.plans.merging import append_unseen, merge_partitions, stage, upsert
+from airtraffic.sources.scratch import materialize_and_measure
 from airtraffic.sources.tables import Namespace, Partition, TableSpec
 from airtraffic.streaming.runner import start_stream
 
+QUARTERS_PER_WINDOW = HOUR // QUARTER_HOUR
 SILENCE_SECONDS = 900
 MAP_SHARDS = 8
 
 # The columns that each view needs of its stream.
-WINDOWS_INPUT = ("event_time", "origin_country", "on_ground", "velocity_kmh")
 MAP_INPUT = ("icao24", "last_contact", "latitude", "longitude", "callsign", "snapshot_time", "ingested_at")
 SECTOR_INPUT = ("icao24", "latitude", "longitude", "on_ground", "snapshot_time")
 SIGNAL_INPUT = ("icao24", "event_time", "latitude", "longitude", "altitude_ft", "on_ground")
 
-BY_WINDOW_DATE = (by_day("window_date", "window_start"),)
+BY_WINDOW_HOUR = (by_hour("window_hour", "window_start"),)
 
 TRAFFIC_WINDOWS = TableSpec(
     "traffic_windows",
@@ -36,7 +39,8 @@ TRAFFIC_WINDOWS = TableSpec(
         "grounded": "bigint",
         "avg_velocity_kmh": "double",
     },
-    BY_WINDOW_DATE,
+    BY_WINDOW_HOUR,
+    writers_per_partition=1,
 )
 LIVE_MAP = TableSpec(
     "live_map",
@@ -51,27 +55,65 @@ LIVE_MAP = TableSpec(
     (Partition("shard", "int", lambda: F.pmod(F.hash("icao24"), F.lit(MAP_SHARDS))),),
 )
 SECTOR_PRESENCE = TableSpec(
-    "sector_presence", {"box_id": "bigint", "window_start": "timestamp", "icao24": "string"}, BY_WINDOW_DATE
+    "sector_presence",
+    {"box_id": "bigint", "window_start": "timestamp", "icao24": "string"},
+    BY_WINDOW_HOUR,
+    writers_per_partition=1,
 )
 SECTOR_LOAD = TableSpec(
-    "sector_load", {"box_id": "bigint", "window_start": "timestamp", "aircraft": "bigint"}, BY_WINDOW_DATE
+    "sector_load",
+    {"box_id": "bigint", "window_start": "timestamp", "aircraft": "bigint"},
+    BY_WINDOW_HOUR,
+    writers_per_partition=1,
 )
-HEARD_SPANS = TableSpec(
-    "heard_spans",
+# An aircraft's silences, each keyed by its end. The first has no `last_report`, and the last no `heard_again_at`.
+SILENCES = TableSpec(
+    "silences",
     {
         "icao24": "string",
-        "started_at": "timestamp",
-        "ended_at": "timestamp",
+        "heard_again_at": "timestamp",
         "last_report": (
             "struct<event_time:timestamp,latitude:double,longitude:double,altitude_ft:double,on_ground:boolean>"
         ),
+        "is_alert": "boolean",
     },
-    (by_day("start_date", "started_at"),),
+    (by_hour("end_hour", "heard_again_at"),),
+    writers_per_partition=1,
 )
 
 
 def roll_traffic_windows(namespace: Namespace, silver: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep each country's traffic in one-hour windows that start every quarter of an hour."""
+    """Keep each country's traffic in one-hour windows that start every quarter of an hour.
+
+    `silver` is the stream of the namespace's Silver by event date. It only says which windows have changed; these are
+    counted again from the table. So the job has no state, and neither a repeated nor a corrected row counts twice.
+    """
+    source, target = namespace.table(SILVER_BY_EVENT_DATE), namespace.table(TRAFFIC_WINDOWS).created()
+    quarter, reach = period("event_time", QUARTER_HOUR).alias("quarter"), QUARTERS_PER_WINDOW - 1
+
+    def write_batch(batch: DataFrame, _batch_id: str) -> None:
+        around = F.explode(F.sequence(F.col("quarter") - reach, F.col("quarter") + reach)).alias("needed")
+        nearby = batch.select(quarter).distinct().select("quarter", around)
+        changed, needed, days = (
+            nearby.withColumn("event_time", F.col("needed") * QUARTER_HOUR)
+            .agg(
+                F.collect_set(F.when(F.col("needed") <= F.col("quarter"), F.col("needed"))),
+                F.collect_set("needed"),
+                F.collect_set(source.partition_label()),
+            )
+            .first()
+        )
+        if changed:
+            first, last = (from_epoch(F.lit(edge * QUARTER_HOUR)) for edge in (min(needed), max(needed) + 1))
+            is_needed = F.col("event_time").between(first, last) & quarter.isin(needed)
+            reports = read_merged(namespace, days).where(is_needed)
+            windows = _traffic_windows(reports).where(period("window_start", QUARTER_HOUR).isin(changed))
+            upsert(target, windows, ["window_start"])
+
+    return start_stream(namespace, TRAFFIC_WINDOWS.name, silver.select("event_time"), write_batch, every)
+
+
+def _traffic_windows(silver: DataFrame) -> DataFrame:
     on_ground = F.col("on_ground")
     windows = silver.groupBy(F.window("event_time", "1 hour", "15 minutes"), "origin_country").agg(
         F.count("*").alias("reports"),
@@ -79,8 +121,7 @@ def roll_traffic_windows(namespace: Namespace, silver: DataFrame, every: str | N
         F.count_if(on_ground).alias("grounded"),
         F.avg(F.when(~on_ground, F.col("velocity_kmh"))).alias("avg_velocity_kmh"),
     )
-    updates = windows.withColumn("window_start", F.col("window.start")).drop("window")
-    return _store_updates(namespace, TRAFFIC_WINDOWS, ["window_start", "origin_country"], updates, every)
+    return windows.withColumn("window_start", F.col("window.start")).drop("window")
 
 
 def track_live_map(namespace: Namespace, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -99,18 +140,12 @@ def track_live_map(namespace: Namespace, bronze: DataFrame, every: str | None =
         )
     )
     updates = aircraft.select("icao24", "event_time", "fix.latitude", "fix.longitude", "named.callsign", "first_seen")
-    return _store_updates(namespace, LIVE_MAP, ["icao24"], updates, every)
-
-
-def _store_updates(
-    namespace: Namespace, spec: TableSpec, keys: list[str], aggregate: DataFrame, every: str | None
-) -> StreamingQuery:
-    """Mirror a streaming aggregate in a table by upserting the groups that each batch changes."""
+    table = namespace.table(LIVE_MAP).created()
 
     def write_batch(batch: DataFrame, _batch_id: str) -> None:
-        upsert(namespace.table(spec), batch, keys)
+        upsert(table, batch, ["icao24"])
 
-    return start_stream(namespace, spec.name, aggregate, write_batch, every, output_mode="update")
+    return start_stream(namespace, LIVE_MAP.name, updates, write_batch, every, output_mode="update")
 
 
 def count_sector_load(
@@ -118,16 +153,16 @@ def count_sector_load(
 ) -> StreamingQuery:
     """Keep the exact number of distinct airborne aircraft over each sector per quarter of an hour.
 
-    Each aircraft's presence is stored once, and the days that a batch touches are counted again from that.
+    Each aircraft's presence is stored once, and the hours that a batch touches are counted again from that.
     """
     sectors = BoxIndex(boxes, "sector")
-    presence, load = namespace.table(SECTOR_PRESENCE), namespace.table(SECTOR_LOAD)
+    presence, load = namespace.table(SECTOR_PRESENCE).created(), namespace.table(SECTOR_LOAD).created()
 
     def write_batch(batch: DataFrame, _batch_id: str) -> None:
         window_start = period_start("snapshot_time", QUARTER_HOUR).alias("window_start")
-        seen, days = stage(presence, sectors.matches(batch).select(window_start, "box.box_id", "icao24").distinct())
+        seen, hours = stage(presence, sectors.matches(batch).select(window_start, "box.box_id", "icao24").distinct())
         append_unseen(presence, seen, seen.columns)
-        counts = presence.read(days).groupBy("box_id", "window_start").agg(F.count("*").alias("aircraft"))
+        counts = presence.read(hours).groupBy("box_id", "window_start").agg(F.count("*").alias("aircraft"))
         load.replace_partitions(load.balanced(counts))
 
     flying = airborne_only(valid_rows(bronze.select(*SECTOR_INPUT)))
@@ -135,38 +170,65 @@ def count_sector_load(
 
 
 def track_signals(namespace: Namespace, silver: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the spans in which each aircraft was heard without a long silence, for `signal_alerts`.
+    """Keep each aircraft's silences, and mark as alerts the long ones that follow an airborne report.
 
-    A late report can only add a span or join two, so the spans and their last reports are all that must be kept.
+    The stream's newest report is the clock. A report can only shorten or split the silence that it falls in, so a batch
+    needs only its own aircraft's silences that end after its first report. A late report can withdraw an alert.
     """
-    table = namespace.table(HEARD_SPANS)
+    table, key = namespace.table(SILENCES).created(), ["icao24", "heard_again_at"]
     last_report = {"last_report": (F.max, F.struct(*(name for name in SIGNAL_INPUT if name != "icao24")))}
 
-    def merge_by_day(stored: DataFrame, spans: DataFrame) -> DataFrame:
-        dated = stored.unionByName(spans).withColumn("start_date", table.partition_value())
-        return _merge_heard(dated, "icao24", "start_date")
+    def with_alerts(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        silences = join_with_nulls(stored.drop("is_alert"), changed, key, "left_anti").unionByName(changed)
+        # The clock matters only to open silences, which all lie in one partition, and one of them has its time.
+        now = silences.where(F.isnull("heard_again_at")).agg(F.max("last_report.event_time")).scalar()
+        length = seconds_between("last_report.event_time", F.coalesce("heard_again_at", now))
+        is_alert = ~F.col("last_report.on_ground") & (length > SILENCE_SECONDS)
+        return silences.withColumn("is_alert", is_alert.eqNullSafe(True))
 
     def write_batch(batch: DataFrame, _batch_id: str) -> None:
-        merge_partitions(table, short_spans(batch, AIRCRAFT, SILENCE_SECONDS, last_report), merge_by_day)
+        spans, found = materialize_and_measure(
+            sessions(batch, AIRCRAFT, SILENCE_SECONDS, last_report),
+            rows=F.count("*"),
+            first_hour=F.min(period("started_at", HOUR)),
+        )
+        later = table.scan().where(F.isnull("end_hour") | (F.col("end_hour") >= F.lit(found["first_hour"])))
+        stored = later.join(broadcast_if_small(spans.select("icao24"), found["rows"]), "icao24", "left_semi")
+        merge_partitions(table, _changed_silences(stored, spans), with_alerts)
 
-    return start_stream(namespace, HEARD_SPANS.name, silver.select(*SIGNAL_INPUT), write_batch, every)
+    return start_stream(namespace, SILENCES.name, silver.select(*SIGNAL_INPUT), write_batch, every)
 
 
-def signal_alerts(namespace: Namespace) -> DataFrame:
-    """The alerts as of the last batch: each airborne report that a long silence followed, and when it ended.
+def _changed_silences(stored: DataFrame, spans: DataFrame) -> DataFrame:
+    """The stored silences that spans of new reports shorten, and the new ones that end where such a span starts.
 
-    The stream's newest report is the clock. An alert that a late report disproves disappears.
+    A silence that has shrunk to nothing keeps its row, so that storing the result never has to delete one.
     """
-    spans = namespace.table(HEARD_SPANS).read()
-    now = spans.agg(F.max("ended_at")).scalar()
-    heard_again_at = F.lead("started_at").over(Window.partitionBy("icao24").orderBy("started_at"))
+    end = F.col("started_at").alias("heard_again_at")
+    ends = (
+        stored.select("icao24", "heard_again_at", F.lit(False).alias("is_new"), "last_report")
+        .union(spans.select("icao24", end, F.lit(True), "last_report"))
+        .union(spans.select("icao24", F.lit(None), F.lit(False), F.lit(None)))
+        .repartition("icao24")
+        .groupBy("icao24", "heard_again_at", "is_new")
+        .agg(F.max("last_report").alias("own"))
+    )
+    is_new, aircraft, so_far = F.col("is_new"), Window.partitionBy("icao24"), (Window.unboundedPreceding, -1)
+    earlier = aircraft.orderBy(F.asc_nulls_last("heard_again_at"), "is_new").rowsBetween(*so_far)
+    later = aircraft.orderBy(F.desc_nulls_first("heard_again_at"), F.desc("is_new")).rowsBetween(*so_far)
+    # The struct tells a silence that has no last report from no silence.
+    enclosing = F.last(F.when(~is_new, F.struct("own")), ignorenulls=True).over(later)["own"]
+    known = F.when(is_new, enclosing).otherwise(F.col("own"))
+    length = seconds_between("last_report.event_time", "heard_again_at")
+    is_silence = F.isnull("last_report") | (length > SILENCE_SECONDS)
     return (
-        _merge_heard(spans, "icao24")
-        .select("icao24", F.col("ended_at").alias("lost_at"), "last_report.*", heard_again_at.alias("heard_again_at"))
-        .where(~F.col("on_ground") & (seconds_between("lost_at", now) > SILENCE_SECONDS))
-        .drop("event_time", "on_ground")
+        ends.withColumn("last_report", F.greatest(known, F.max(F.when(is_new, F.col("own"))).over(earlier)))
+        .where(F.when(is_new, is_silence).otherwise(~F.col("last_report").eqNullSafe(F.col("own"))))
+        .select("icao24", "heard_again_at", "last_report")
     )
 
 
-def _merge_heard(spans: DataFrame, *keys: str) -> DataFrame:
-    return merge_spans(spans, keys, SILENCE_SECONDS, {"last_report": (F.max, "last_report")})
+def signal_alerts(namespace: Namespace) -> DataFrame:
+    """The alerts that the stream has stored: where each aircraft fell silent, and when it was heard again."""
+    alerts = namespace.table(SILENCES).read().where("is_alert").select("icao24", "last_report.*", "heard_again_at")
+    return alerts.withColumnRenamed("event_time", "lost_at").drop("on_ground")

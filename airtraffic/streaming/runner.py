@@ -1,11 +1,12 @@
 """Starting a stream whose batches are written by a repeatable batch job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from airtraffic.sources.tables import Namespace
+from airtraffic.sources.tables import Namespace, Table
 
 # Where Spark keeps, on the stream's thread, the id that a query retains for as long as its checkpoint exists.
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -32,3 +33,19 @@ def start_stream(
     writer = stream.writeStream.foreachBatch(write).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", namespace.progress_folder(name)).start()
+
+
+def follow(tables: Sequence[Table], start: Callable[[DataFrame], StreamingQuery], check_seconds: int = 5) -> None:
+    """Run a job on the new rows of some tables until it ends, and move it over whenever one of them is rebuilt.
+
+    A file stream is bound to one version's folder. From a new version it gets all rows again.
+    """
+    while True:
+        versions = [table.version() for table in tables]
+        query = start(reduce(DataFrame.unionByName, (table.stream() for table in tables)))
+        while versions == [table.version() for table in tables]:
+            if query.awaitTermination(check_seconds):
+                return
+        # Saved progress must not be left with an unfinished batch from the old folder.
+        query.processAllAvailable()
+        query.stop()

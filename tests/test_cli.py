@@ -3,7 +3,11 @@
 import pytest
 
 from airtraffic import cli
-from tests.rows import body, raw, state
+from airtraffic.sources.landing import land_responses
+from airtraffic.sources.tables import MissingTableError
+from airtraffic.streaming.monitors import TRAFFIC_WINDOWS
+from tests.compare import tuples
+from tests.rows import body, bronze, poll, raw, response, responses, state
 
 
 @pytest.fixture
@@ -41,13 +45,35 @@ def test_from_saved_bodies_to_the_dashboard(run, tables, landing, mode):
     assert "|a1 " in flight_map and "|a2 " not in flight_map
 
 
-def test_the_tasks_one_by_one(run, tables, landing):
+def test_the_tasks_one_by_one(run, tables, landing, tmp_path):
+    run("ingest", *tables, *landing)
+    run("land", tmp_path / "bodies", *landing)
     run("ingest", *tables, *landing)
     run("quarantine", *tables, *landing)
     for task in ("compact", "clean", "metrics"):
         run(task, *tables)
     assert "Southland" in run("show", "countries", *tables)
-    assert run("superseded", *tables).endswith("/bronze_flights/v00000000\n")
+    assert run("superseded", *tables).count("/bronze_flights/v00000000/snapshot_date=2024-03-02/load_id=") == 2
+
+
+def test_a_task_without_its_input_fails_and_leaves_no_table(spark, run, tables, namespace):
+    for task, missing in (("clean", "bronze_flights"), ("metrics", "silver_flights"), ("rebuild", "bronze_flights")):
+        with pytest.raises(MissingTableError, match=missing):
+            run(task, *tables)
+    assert spark.sql(f"SHOW TABLES IN {namespace.name}").where("NOT isTemporary").isEmpty()
+
+
+def test_a_strict_refresh_writes_to_existing_tables_in_the_chosen_format(spark, run, tables, namespace, tmp_path):
+    bronze(spark, [raw("old", 0)]).write.saveAsTable(f"{namespace.name}.bronze_flights", "orc")
+    spark.range(1).write.saveAsTable(f"{namespace.name}.silver_flights", "parquet")
+    # The second response is made up with a state that is too short.
+    polls = [poll(1, 0, [raw("whole", 0)]), response(2, body(0, [state(raw("spoiled", 0)), []]))]
+    land_responses(responses(spark, polls), str(tmp_path))
+    run("refresh", *tables, "--landing", tmp_path, "--format", "orc", "--strict")
+    for name in ("bronze_flights", "silver_flights"):
+        assert tuples(spark.table(f"{namespace.name}.{name}"), "icao24") == [("old",), ("whole",)]
+    for name in ("bronze_flights", "silver_flights", "gold_altitude_bands"):
+        assert all(path.endswith(".orc") for path in spark.table(f"{namespace.name}.{name}").inputFiles())
 
 
 def test_the_incrementally_kept_tables_can_be_rebuilt(run, tables, landing):
@@ -63,6 +89,14 @@ def test_one_stream_feeds_the_next(run, tables, landing):
     assert "|a1 " in run("show", "alerts", *tables)
 
 
+def test_traffic_windows_count_each_report_once_after_a_rebuild(spark, run, tables, landing, namespace):
+    run("refresh", *tables, *landing, "--incremental")
+    for _ in range(2):
+        run("stream", "traffic-windows", *tables)
+        assert tuples(namespace.table(TRAFFIC_WINDOWS).read(), "reports") == [(1,)] * 8
+        run("rebuild", *tables)
+
+
 def test_a_query_is_written_whole(spark, run, awkward_dir, tmp_path):
     run("query", "altitude_distribution", awkward_dir, "--rows", 1, "--output", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 5

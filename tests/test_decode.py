@@ -106,9 +106,9 @@ def test_whole_numbers_fit_doubles_and_extra_elements_are_ignored(spark):
 
 def test_one_malformed_state_fails_its_whole_response_when_strict(spark):
     bodies = [body(0, [GOOD, GOOD]), body(0, [GOOD, None]), body(0, []), "{}"]
-    examined = decode.examine(responses(spark, [response(number, text) for number, text in enumerate(bodies)]))
+    rows = responses(spark, [response(number, text) for number, text in enumerate(bodies)])
     expected = [(0, True, MIDNIGHT, 2), (1, False, None, 0), (2, True, MIDNIGHT, 0), (3, False, None, 0)]
-    assert_same_rows(decode.strict_outcomes(examined), expected)
+    assert_same_rows(decode.strict_outcomes(rows), expected)
 
 
 def fits(value, kind: str) -> bool:

@@ -7,13 +7,13 @@ import pytest
 from airtraffic.functions.clock import DAY
 from airtraffic.operators.clean import build_silver
 from airtraffic.operators.decode import to_bronze
-from airtraffic.plans import incremental, maintenance, medallion, running_gold
-from airtraffic.plans.gold import GOLD_TABLES
-from airtraffic.plans.layers import BRONZE, SILVER_BY_EVENT_DATE, SILVER_BY_SNAPSHOT_DATE
+from airtraffic.plans import dashboard, incremental, maintenance, medallion, running_gold
+from airtraffic.plans.gold import GOLD_TABLES, rebuild_gold
+from airtraffic.plans.layers import BRONZE, SILVER, SILVER_BY_EVENT_DATE, SILVER_BY_SNAPSHOT_DATE, SILVER_CORRECTIONS
 from airtraffic.sources.landing import land_responses
 from tests.compare import assert_same_rows, tuples
 from tests.failures import cut_off_at
-from tests.rows import at, bronze, poll, raw, report, responses, silver
+from tests.rows import MIDNIGHT, at, bronze, poll, raw, report, responses, silver
 
 # The late batch replaces the only row of a country, of a band and of a snapshot, and one without a time.
 ON_TIME = [
@@ -35,7 +35,7 @@ LATE = [
 
 def assert_equals_rebuild(namespace, all_bronze):
     rebuilt = build_silver(all_bronze)
-    assert_same_rows(namespace.table(SILVER_BY_EVENT_DATE).read(), rebuilt)
+    assert_same_rows(incremental.read_silver(namespace), rebuilt)
     for table in GOLD_TABLES:
         assert_same_rows(namespace.table(table.spec).read(), table.aggregate(rebuilt))
 
@@ -67,11 +67,12 @@ def test_batch_order_and_replays_do_not_matter(spark, namespace, batches):
 def test_a_merge_too_large_to_broadcast_gives_the_same_table(spark, namespace):
     for batch in (ON_TIME, LATE):
         incremental.merge_into_silver(namespace, bronze(spark, batch))
-    assert_same_rows(namespace.table(SILVER_BY_EVENT_DATE).read(), build_silver(bronze(spark, ON_TIME + LATE)))
+    assert_same_rows(incremental.read_silver(namespace), build_silver(bronze(spark, ON_TIME + LATE)))
 
 
 @pytest.mark.parametrize(
-    ("table", "method"), [("gold_altitude_bands", "replace"), (SILVER_BY_EVENT_DATE.name, "replace_partitions")]
+    ("table", "method"),
+    [("gold_altitude_bands", "replace"), (SILVER_BY_EVENT_DATE.name, "append"), (SILVER_CORRECTIONS.name, "append")],
 )
 def test_a_batch_that_failed_halfway_counts_once(spark, namespace, table, method):
     incremental.merge_into_silver(namespace, bronze(spark, ON_TIME))
@@ -101,6 +102,47 @@ def test_a_rebuild_mends_damage_and_updates_go_on_from_it(spark, namespace):
     assert_equals_rebuild(namespace, bronze(spark, ON_TIME + LATE))
 
 
+def test_replacing_one_contact_of_a_large_day_writes_one_row_until_it_is_folded_in(spark, namespace):
+    table, corrections = namespace.table(SILVER_BY_EVENT_DATE), namespace.table(SILVER_CORRECTIONS)
+    rows = [raw("a1", second, polled=5000) for second in range(-1, 5000)]
+    incremental.merge_into_silver(namespace, bronze(spark, rows))
+    stored, other_day = set(table.read().inputFiles()), files_of(table, "2024-03-01")
+    for written, polled in enumerate((300, 100), 1):
+        rows.append(raw("a1", 7, polled=polled))
+        assert incremental.merge_into_silver(namespace, bronze(spark, rows[-1:])) == {"inserted": 0, "replaced": 1}
+        assert (set(table.read().inputFiles()), corrections.read().count()) == (stored, written)
+    assert_same_rows(incremental.read_silver(namespace), build_silver(bronze(spark, rows)))
+
+    incremental.fold_corrections(namespace)
+    assert_same_rows(table.read(), build_silver(bronze(spark, rows)))
+    assert corrections.read().isEmpty() and files_of(table, "2024-03-01") == other_day
+
+
+def test_full_and_incremental_runs_and_the_metrics_task_share_one_silver_table(spark, namespace, tmp_path):
+    polls = [poll(0, 900, ON_TIME[:1]), poll(1, 600, ON_TIME), poll(2, 0, LATE), poll(3, DAY, [raw("a7", DAY)])]
+    for number, job in enumerate([medallion.refresh, medallion.refresh_incrementally] * 2):
+        land_responses(responses(spark, [polls[number]]), str(tmp_path))
+        job(namespace, str(tmp_path))
+        if number == 1:
+            assert rebuild_gold(namespace) == {"silver_rows": 4, "airborne_rows": 4}
+        if number == 2:
+            assert ("a5",) in tuples(dashboard.flight_map(namespace), "icao24")
+    assert_equals_rebuild(namespace, to_bronze(responses(spark, polls)))
+    assert not spark.catalog.tableExists(namespace.table(SILVER).name)
+
+
+def test_a_backfill_keeps_dates_before_1970_and_looks_only_at_the_event_days_of_its_rows(spark, namespace):
+    stored = [report("a1", -MIDNIGHT - 100_000), report("a1", 5 - MIDNIGHT), report("a1", 0), report("a1", None)]
+    namespace.table(SILVER_BY_SNAPSHOT_DATE).append(silver(spark, stored))
+    assert tuples(incremental.backfill_silver(namespace, bronze(spark, [raw("a2", -MIDNIGHT - 100_000)]))) == [
+        (date(1969, 12, 30), 1, 1, 2, True),
+        (date(1970, 1, 1), 1, 0, 1, False),
+        (date(2024, 3, 2), 2, 0, 2, False),
+    ]
+    searched = silver(spark, stored).where(incremental._on_event_days_of(silver(spark, stored[:3:2])))
+    assert_same_rows(searched, silver(spark, stored[:3:2]))
+
+
 def test_only_a_strictly_newer_report_moves_an_aircraft(spark, namespace):
     stored = [report("same", 10), report("older", 10), report("newer", 10), report("timeless", None)]
     seconds = {"same": 10, "older": 9, "newer": 11, "timeless": 0, "unknown": None}

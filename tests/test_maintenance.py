@@ -1,11 +1,13 @@
 """Rewriting a table's files keeps exactly its rows."""
 
+from datetime import date
+
 import pytest
 
 from airtraffic.plans import maintenance
 from airtraffic.plans.layers import BRONZE, SILVER_BY_SNAPSHOT_DATE
 from airtraffic.queries import upkeep
-from airtraffic.sources import dataset
+from airtraffic.sources import dataset, tables
 from airtraffic.sources.tables import Table
 from tests.compare import assert_same_rows, records, run_sql, tuples
 from tests.rows import bronze, raw, report, silver
@@ -29,20 +31,53 @@ def test_compaction_keeps_every_row_and_follows_the_target_size(spark, namespace
     assert len(table.read().inputFiles()) < files_before / 2
 
 
+def test_only_days_of_small_files_are_rewritten_and_a_second_compaction_rewrites_nothing(spark, namespace):
+    table, compact = namespace.table(BRONZE), bronze(spark, [raw("a1", 0)])
+    odd_days = bronze(spark, [raw("a1", 0, snapshot_time=time) for time in (-100_000, 5, 2**62)])
+    table.append(compact)
+    untouched = set(table.read().inputFiles())
+    table.append(odd_days)
+    table.append(odd_days)
+    maintenance.compact_bronze(namespace)
+    compacted = set(table.read().inputFiles())
+    maintenance.compact_bronze(namespace)
+    assert untouched < compacted == set(table.read().inputFiles())
+    days = [(date(1969, 12, 30), 2, 1), (date(1970, 1, 1), 2, 1), (date(2024, 3, 2), 1, 1), (None, 2, 1)]
+    assert tuples(maintenance.bronze_days(namespace), "snapshot_date", "row_count", "file_count") == days
+    assert len(namespace.superseded()) == 6
+
+
+def test_replaced_loads_stay_out_when_the_catalog_forgets_or_missed_a_compaction(spark, namespace, monkeypatch):
+    table, rows = namespace.table(BRONZE), bronze(spark, [raw("a1", 0)])
+    table.append(rows)
+    table.append(rows)
+    maintenance.compact_bronze(namespace)
+    table.append(rows)
+    # A made-up failure after the new files are in place and before the catalog hears of them.
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(tables, "_partition_clause", None)
+        maintenance.compact_bronze(namespace)
+    assert table.read().count() == 3
+    spark.sql(f"DROP TABLE {table.name}")
+    assert (table.read().count(), len(table.read().inputFiles())) == (3, 1)
+
+
 def test_compacted_files_that_differ_do_not_take_over(spark, namespace, monkeypatch):
     table, rows = namespace.table(BRONZE), bronze(spark, [raw("a1", 0, true_track=1.0, vertical_rate=None)])
     table.append(rows)
+    table.append(rows)
     # A made-up fault that moves a value into the null column beside it.
     swap = {"true_track": "spare", "vertical_rate": "true_track", "spare": "vertical_rate"}
     monkeypatch.setattr(Table, "sorted_within_files", lambda _, written, *__: written.withColumnsRenamed(swap))
     with pytest.raises(RuntimeError, match="differ"):
         maintenance.compact_bronze(namespace)
-    assert_same_rows(table.read(), rows)
+    assert_same_rows(table.read(), rows.union(rows))
 
 
 def test_a_load_that_arrives_during_compaction_is_not_lost(spark, namespace, monkeypatch):
     table, rows = namespace.table(BRONZE), bronze(spark, [raw("a1", 0)])
     table.append(rows)
+    table.append(rows)
 
     def load_meanwhile(_table, written, *_columns):
         table.append(rows)
@@ -51,7 +86,7 @@ def test_a_load_that_arrives_during_compaction_is_not_lost(spark, namespace, mon
     monkeypatch.setattr(Table, "sorted_within_files", load_meanwhile)
     with pytest.raises(RuntimeError, match="during compaction"):
         maintenance.compact_bronze(namespace)
-    assert table.read().count() == 2
+    assert table.read().count() == 3
 
 
 def test_clustering_keeps_every_row(spark, namespace, awkward_dir):

@@ -106,7 +106,7 @@ def test_each_run_loads_only_new_files_and_repeats_change_no_gold_row(spark, nam
 def test_a_restart_after_a_failure_ends_like_an_unbroken_run(namespace, landing, table, method, after_writing):
     with cut_off_at(table, method, after_writing):
         medallion.refresh(namespace, landing)
-    assert namespace.table(GOLD_ALTITUDE_BANDS).read().isEmpty()
+    assert not namespace.table(GOLD_ALTITUDE_BANDS).exists()
 
     restarted = in_new_process(namespace)
     medallion.refresh(restarted, landing)
@@ -127,4 +127,4 @@ def test_a_damaged_landing_file_is_counted_and_stops_nothing(namespace, landing,
     Path(landing, "cut-off.json").write_text('{"response_id": 9, "fetched_at": "2024-03-0')
     medallion.refresh(namespace, landing, stop_after=BRONZE.name)
     assert "'appended_rows': 5, 'rejected_responses': 2" in job_log.text
-    assert namespace.table(SILVER).read().isEmpty()
+    assert not namespace.table(SILVER).exists()

@@ -32,12 +32,31 @@ def steps(plan: str) -> list[str]:
 
 
 def test_decoding_parses_each_body_once_without_a_shuffle_or_python(spark, sample_dir, plan_of):
-    plan = plan_of(decode.to_bronze(spark.read.parquet(dataset.path(sample_dir, "api_responses"))))
+    plan = plan_of(decode.to_bronze(dataset.responses(spark, sample_dir)))
     assert plan.count("regexp_replace(payload") == 1
     assert plan.count("from_json(ArrayType(StringType") == 1
     assert set(steps(plan)) <= {"Scan", "ColumnarToRow", "Project", "Filter", "Generate"}
 
 
+def test_the_strict_load_needs_no_shuffle_and_no_checkpoint(spark, sample_dir, plan_of):
+    responses = dataset.responses(spark, sample_dir)
+    for rows in (decode.well_formed(decode.examine(responses, strict=True)), decode.strict_outcomes(responses)):
+        plan = plan_of(rows)
+        assert set(steps(plan)) <= {"Scan", "ColumnarToRow", "Project", "Filter", "Generate"} and "RDD" not in plan
+
+
+def test_jumps_are_tallied_after_one_shuffle_of_the_fixes(spark, sample_dir, plan_of):
+    found = steps(plan_of(all_queries()["position_jumps"](spark, sample_dir)))
+    assert [step for step in found if step.endswith(("Aggregate", "Exchange"))][:2] == ["Exchange", "SortAggregate"]
+
+
+@pytest.mark.parametrize("name", ["position_jumps", "holding_detection"])
+def test_sorted_scans_do_not_depend_on_where_batches_end(spark, awkward_dir, setting, name):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    query = all_queries()[name]
+    assert_same_rows(query(spark, awkward_dir), run_sql(awkward_dir, sql_for(query)))
+
+
 def test_cleaning_filters_at_the_scan_and_drops_copies_before_its_only_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(clean.build_silver(dataset.bronze(spark, sample_dir)))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(latitude,-90.0\)", plan)

@@ -1,12 +1,16 @@
 """Streams give the batch result whatever the order of arrival, and across restarts and failures."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from airtraffic.functions.clock import DAY, HOUR
 from airtraffic.operators.clean import build_silver, project_silver, valid_rows
 from airtraffic.plans.layers import BRONZE, GOLD_TRAFFIC_BY_SNAPSHOT, SILVER_BY_EVENT_DATE
+from airtraffic.plans.maintenance import compact_bronze
 from airtraffic.queries import streams
 from airtraffic.schemas import CONTACT
 from airtraffic.sources import dataset
@@ -14,9 +18,10 @@ from airtraffic.sources.landing import land_responses
 from airtraffic.streaming import layers, monitors
 from airtraffic.streaming.ingest import ingest_new_snapshots
 from airtraffic.streaming.replay import replay
+from airtraffic.streaming.runner import follow
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.failures import cut_off_at
-from tests.rows import at, bronze, poll, raw, report, responses, silver
+from tests.rows import MIDNIGHT, at, box, boxes, bronze, poll, raw, report, responses, silver
 
 
 def test_each_landed_file_is_loaded_once(spark, namespace, tmp_path):
@@ -82,11 +87,10 @@ def test_a_late_report_withdraws_an_alert(spark, namespace, tmp_path):
 @pytest.mark.parametrize(
     ("source", "job", "table", "sql"),
     [
-        (dataset.silver, monitors.roll_traffic_windows, monitors.TRAFFIC_WINDOWS, streams.STREAM_TRAFFIC_WINDOWS_SQL),
         (dataset.bronze, monitors.track_live_map, monitors.LIVE_MAP, streams.STREAM_LIVE_MAP_SQL),
         (dataset.bronze, monitors.count_sector_load, monitors.SECTOR_LOAD, streams.STREAM_SECTOR_LOAD_SQL),
     ],
-    ids=["windows", "map", "sectors"],
+    ids=["map", "sectors"],
 )
 def test_live_tables_ignore_arrival_order_and_a_failure(
     spark, namespace, awkward_dir, tmp_path, source, job, table, sql
@@ -99,3 +103,98 @@ def test_live_tables_ignore_arrival_order_and_a_failure(
         replay([first], str(tmp_path), start)
     replay([second], str(tmp_path), start)
     assert_same_rows(namespace.table(table).read(), run_sql(awkward_dir, sql))
+
+
+def scattered(rows, parts):
+    return [rows.where(F.pmod(F.hash(*rows.columns), F.lit(parts)) == part) for part in range(parts)]
+
+
+def hours_written(table, action):
+    """The hours, counted from `MIDNIGHT`, in which the action gives the table new files."""
+    before = set(table.read().inputFiles())
+    action()
+    labels = {path.split("=")[1].split("/")[0] for path in set(table.read().inputFiles()) - before}
+    return {int(label) - MIDNIGHT // HOUR for label in labels if label.isdigit()}
+
+
+def test_traffic_windows_ignore_arrival_order_and_a_failure(spark, namespace, awkward_dir):
+    source, (first, second) = namespace.table(SILVER_BY_EVENT_DATE), scattered(dataset.silver(spark, awkward_dir), 2)
+    source.append(first)
+    with cut_off_at(monitors.TRAFFIC_WINDOWS.name, "replace_partitions", after_writing=True):
+        monitors.roll_traffic_windows(namespace, source.stream()).awaitTermination()
+    source.append(second)
+    monitors.roll_traffic_windows(namespace, source.stream()).awaitTermination()
+    expected = run_sql(awkward_dir, streams.STREAM_TRAFFIC_WINDOWS_SQL)
+    assert_same_rows(namespace.table(monitors.TRAFFIC_WINDOWS).read(), expected)
+
+
+def test_alerts_ignore_arrival_order_repeated_rows_and_a_failure(spark, namespace, awkward_dir, tmp_path):
+    first, *others = scattered(dataset.silver(spark, awkward_dir), 4)
+    start = partial(monitors.track_signals, namespace)
+    with cut_off_at(monitors.SILENCES.name, "replace_partitions", after_writing=True):
+        replay([first], str(tmp_path), start)
+    replay([*others, first], str(tmp_path), start)
+    assert_same_rows(monitors.signal_alerts(namespace), run_sql(awkward_dir, streams.STREAM_SIGNAL_LOSS_SQL))
+
+
+def test_a_small_batch_rewrites_only_the_hours_that_it_changes(spark, namespace, tmp_path):
+    source, sectors = namespace.table(SILVER_BY_EVENT_DATE), boxes(spark, [box(1, "sector", 35, 45, -105, -95)])
+
+    def windows(seconds):
+        source.append(silver(spark, [report("a1", second) for second in seconds]))
+        monitors.roll_traffic_windows(namespace, source.stream()).awaitTermination()
+
+    def sector_load(seconds):
+        job = partial(monitors.count_sector_load, namespace, boxes=sectors)
+        replay([bronze(spark, [raw("a1", second) for second in seconds])], f"{tmp_path}/raw", job)
+
+    def silences(seconds):
+        job = partial(monitors.track_signals, namespace)
+        replay([silver(spark, [report("a1", second) for second in seconds])], f"{tmp_path}/clean", job)
+
+    jobs = (windows, monitors.TRAFFIC_WINDOWS), (sector_load, monitors.SECTOR_LOAD), (silences, monitors.SILENCES)
+    for (deliver, spec), changed in zip(jobs, ({11, 12}, {12}, {12})):
+        deliver(range(0, DAY, 2400))
+        assert hours_written(namespace.table(spec), partial(deliver, [12 * HOUR + 1200])) == changed
+
+
+def test_a_running_stream_sees_rows_that_are_appended_after_compaction(spark, namespace):
+    table = namespace.table(BRONZE)
+    for address in ("a1", "a2"):
+        table.append(bronze(spark, [raw(address, 0)]))
+    query = layers.clean_new_rows(namespace, table.stream(), every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        compact_bronze(namespace)
+        table.append(bronze(spark, [raw("a3", 0)]))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(namespace.table(SILVER_BY_EVENT_DATE).read(), "icao24") == [("a1",), ("a2",), ("a3",)]
+
+
+def test_a_running_stream_moves_over_to_a_rebuilt_table(spark, namespace):
+    source, started = namespace.table(SILVER_BY_EVENT_DATE), []
+
+    def start(rows):
+        started.append(monitors.roll_traffic_windows(namespace, rows, every="200 milliseconds"))
+        return started[-1]
+
+    def caught_up(starts):
+        deadline = time.monotonic() + 120
+        while len(started) < starts and time.monotonic() < deadline:
+            time.sleep(0.1)
+        started[starts - 1].processAllAvailable()
+
+    source.append(silver(spark, [report("a1", 0)]))
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(follow, [source], start, check_seconds=1)
+        try:
+            caught_up(1)
+            source.replace(silver(spark, [report("a1", 0)]))
+            source.append(silver(spark, [report("a2", 0)]))
+            caught_up(2)
+        finally:
+            started[-1].stop()
+        following.result()
+    assert tuples(namespace.table(monitors.TRAFFIC_WINDOWS).read(), "reports") == [(2,)] * 4

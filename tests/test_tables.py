@@ -1,22 +1,26 @@
 """Appending to tables and replacing them."""
 
-from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from airtraffic.functions.clock import DAY
-from airtraffic.plans.layers import BRONZE, SILVER, SILVER_BY_EVENT_DATE, UNDATED
+from airtraffic.plans.layers import BRONZE, SILVER, SILVER_BY_EVENT_DATE
 from airtraffic.sources import dataset, files, scratch
 from airtraffic.sources.landing import land_responses, read_responses
-from airtraffic.sources.tables import Namespace
+from airtraffic.sources.tables import NULL_PARTITION, MissingTableError, Namespace
 from tests.compare import assert_same_rows, tuples
 from tests.rows import at, bronze, raw, report, response, responses, silver
 
 
-def test_a_new_table_is_empty_and_has_its_columns(spark, namespace):
-    assert_same_rows(namespace.table(BRONZE).read(), bronze(spark, []))
+def test_reading_never_creates_a_table_and_a_created_one_is_empty(spark, namespace):
+    table = namespace.table(BRONZE)
+    for read in (table.read, table.stream):
+        with pytest.raises(MissingTableError, match="bronze_flights"):
+            read()
+    assert not table.exists()
+    assert_same_rows(table.created().read(), bronze(spark, []))
 
 
 def test_appending_leaves_earlier_files_alone(spark, namespace):
@@ -56,7 +60,7 @@ def test_a_failed_replacement_keeps_the_old_table(spark, namespace):
 
 def test_a_reader_during_the_first_rebuild_does_not_hide_it(spark, namespace):
     table = namespace.table(SILVER)
-    table.replace(spark.range(3), check=lambda _: assert_same_rows(table.read(), []))
+    table.replace(spark.range(3), check=lambda _: assert_same_rows(table.created().read(), []))
     assert_same_rows(table.read(), spark.range(3))
 
 
@@ -73,14 +77,15 @@ def test_only_the_partitions_given_are_replaced(spark, namespace):
     table.append(silver(spark, [report("old", -1), report("old", 0), report("old", None)]))
     table.replace_partitions(silver(spark, [report("new", 5)]))
     assert_same_rows(table.read().select("icao24", "event_time"), [("old", at(-1)), ("new", at(5)), ("old", None)])
-    assert table.stored_partitions() == {"1970-01-01", "2024-03-01", "2024-03-02"}
-    assert table.read([UNDATED, date(2024, 3, 1)]).count() == 2
+    assert table.stored_partitions() == {NULL_PARTITION, "2024-03-01", "2024-03-02"}
+    assert table.read([NULL_PARTITION, "2024-03-01"]).count() == 2
 
 
 def test_a_row_with_an_absurd_time_is_kept(spark, namespace):
     table, rows = namespace.table(BRONZE), bronze(spark, [raw("a1", 0, snapshot_time=time) for time in (-5, 2**62)])
     table.append(rows)
-    assert_same_rows(table.read([UNDATED]), rows)
+    assert table.stored_partitions() == {"1969-12-31", NULL_PARTITION}
+    assert_same_rows(table.read(table.stored_partitions()), rows)
 
 
 @pytest.mark.parametrize(("file_format", "spec"), [("parquet", SILVER), ("orc", SILVER_BY_EVENT_DATE)])
@@ -96,7 +101,7 @@ def test_tables_are_found_again_after_the_catalog_forgot_them(spark, tmp_path, f
     assert_same_rows(table().read(), rows)
 
 
-def test_a_table_that_the_jobs_did_not_create_is_never_written(spark, namespace, awkward_dir):
+def test_a_mounted_table_is_never_written(spark, namespace, awkward_dir):
     namespace.mount(BRONZE, dataset.path(awkward_dir, "bronze_flights"))
     table = namespace.table(BRONZE)
     for write in (table.append, table.replace, table.replace_partitions):
@@ -104,6 +109,16 @@ def test_a_table_that_the_jobs_did_not_create_is_never_written(spark, namespace,
             write(bronze(spark, []))
 
 
+def test_a_table_of_the_users_own_keeps_its_layout_and_outlives_a_failed_replacement(spark, namespace):
+    table, rows = namespace.table(SILVER), silver(spark, [report("a1", 0)])
+    rows.write.saveAsTable(table.name, "orc", partitionBy="origin_country")
+    assert table.append(rows) == {"rows": 1}
+    assert all("origin_country=Northland" in path and path.endswith(".orc") for path in table.read().inputFiles())
+    with pytest.raises(Exception, match="made-up fault"):
+        table.replace(spark.range(100).where(F.assert_true(F.col("id") < 99, "made-up fault").isNull()))
+    assert_same_rows(table.read().select(*rows.columns), rows.union(rows))
+
+
 def test_a_namespace_name_is_no_place_for_sql(spark):
     with pytest.raises(ValueError, match="not a namespace name"):
         Namespace(spark, "flights LOCATION '/'")
