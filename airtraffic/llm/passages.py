@@ -5,7 +5,8 @@
    that Spark can split, so a passage in a third of all documents costs no more than as many different ones.
 3. Every passage of a matched run is verified against the text at that place.
 4. Passages that fail there may still equal each other, and then they fail together. They are compared among themselves
-   by fingerprint, so no exact repeat is lost to an unrelated text that had its signature first.
+   by fingerprint, within each task and then across tasks, so no exact repeat is lost to an unrelated text that had its
+   signature first.
 """
 
 from collections.abc import Iterable, Iterator
@@ -178,11 +179,11 @@ def _repeats(texts: DataFrame, matches: DataFrame, method: Passages) -> DataFram
         .withColumn("source", opposite)
         .mapInArrow(
             lambda batches: map(partial(_verify, method), in_chunks(batches, "source", 4 * WORDS_PER_STEP)),
-            "doc_id long, variant int, source_id long, repeated array<struct<first: long, last: long>>,"
+            "doc_id long, variant int, repeated array<struct<source_id: long, first: long, last: long>>,"
             " failed array<struct<fingerprint: long, first: long>>",
         )
     )
-    repeated = verdicts.select("doc_id", "variant", "source_id", F.inline("repeated"))
+    repeated = verdicts.select("doc_id", "variant", F.inline("repeated"))
     failed = verdicts.select(F.inline("failed"), "doc_id", "variant")
     twins = failed.groupBy("fingerprint").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("places"))
     equal = failed.join(materialize(twins.where(F.col("places") > 1)).hint("merge"), "fingerprint")
@@ -250,18 +251,35 @@ def _verify(method: Passages, rows: pa.RecordBatch) -> pa.RecordBatch:
     (first, last), failed = _extended(method, repeated, differs), starts[owed & ~repeated[starts]]
     fingerprints = sliding_window_view(shingles, method.width)[failed] @ multipliers(method.width, method.seed)
 
+    ids, source_ids = rows["doc_id"].to_numpy().repeat(sizes), rows["source_id"].to_numpy().repeat(sizes)
+    twins, is_open = _equal_passages(failed, fingerprints, ids[failed])
+    failed, fingerprints = failed[is_open], fingerprints[is_open]
+    repeats = np.hstack([[source_ids[first], first, last], twins])
+    source_id, first, last = repeats[:, np.argsort(repeats[1])]
+
     to_text = rows["start"].to_numpy() - origins[:-1]
     found, left = (np.diff(np.searchsorted(places, origins)) for places in (first, failed))
-    runs = struct_array(first=first + to_text.repeat(found), last=last + to_text.repeat(found))
+    runs = struct_array(source_id=source_id, first=first + to_text.repeat(found), last=last + to_text.repeat(found))
     handed_on = struct_array(fingerprint=fingerprints.view(np.int64), first=failed + to_text.repeat(left))
     return (
-        rows.select(["doc_id", "variant", "source_id"])
+        rows.select(["doc_id", "variant"])
         .append_column("repeated", list_array(runs, found))
         .append_column("failed", list_array(handed_on, left))
         .filter(found + left > 0)
     )
 
 
+def _equal_passages(starts: np.ndarray, fingerprints: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Source, first and last start of the runs of passages that a smaller id has too, and which passages are left."""
+    group = np.unique(fingerprints, return_inverse=True)[1]
+    earliest = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, group, ids)
+    is_open = ids == earliest[group]
+    repeats, sources = starts[~is_open], earliest[group][~is_open]
+    opens = np.diff(repeats, prepend=-2) > 1
+    return np.array([sources[opens], repeats[opens], repeats[np.roll(opens, -1)]]), is_open
+
+
 def _resemble(method: Passages, shingles: np.ndarray, source: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Whether the passage at each start is a repeat of the one opposite in `source`."""
     differences = offsets_of(shingles != source)

@@ -78,6 +78,13 @@ def test_exact_repeats_equal_brute_force_even_behind_earlier_texts_with_their_si
     assert_same_rows(found.select("doc_id", "text", "removed_words"), without_exact_repeats(numbered(texts), 50))
 
 
+def test_equal_passages_that_fail_in_different_batches_still_find_each_other(spark, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    texts = [text for seed in range(10) for text in (prose(49, seed) + ["decoy"], prose(50, seed), prose(50, seed))]
+    found = remove_repeated_passages(frame(spark, numbered(texts), DOCUMENT))
+    assert [words for _, words in tuples(found, "doc_id", "removed_words")] == [0, 0, 50] * 10
+
+
 def test_odd_rows_have_their_stated_results(spark):
     text, own, long = (" ".join(prose(length, length)) for length in (60, 61, 150_000))
     docs = [(1, text), (1, text), (2, f"Kept,\n {text}\nand kept. "), (2, f"Kept,\n {text}\nand kept. "), (2, None)]
