@@ -126,7 +126,7 @@ def fit_toxicity(
         return ToxicityModel(Lexicon.of(""), [[trees.Tree(0.0)]], (np.zeros(1), np.array([prior])))
 
     lexicons = _learn_lexicons(examples, prior)
-    features, toxic, fold = _training_table(examples, lexicons)
+    features, toxic, fold = _training_table(examples, lexicons, max_examples)
     ensembles = [trees.boost(features[fold != k], toxic[fold != k], tree_count, depth, rate) for k in range(FOLDS)]
     margins = np.choose(fold, [trees.log_odds(ensemble, features) for ensemble in ensembles])
     return ToxicityModel(lexicons[FOLDS], ensembles, trees.isotonic(margins, toxic))
@@ -246,7 +246,7 @@ def _learn_lexicons(examples: DataFrame, prior: float) -> list[Lexicon]:
     return [Lexicon(terms.view(np.uint64), evidence) for evidence in evidences]
 
 
-def _training_table(examples: DataFrame, lexicons: Sequence[Lexicon]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _training_table(examples: DataFrame, lexicons: Sequence[Lexicon], max_rows: int) -> tuple[np.ndarray, ...]:
     """Features, labels and folds of the sample, in an order that does not depend on its partitioning."""
 
     def describe(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -258,7 +258,8 @@ def _training_table(examples: DataFrame, lexicons: Sequence[Lexicon]) -> tuple[n
         values = np.concatenate(parts)
         return pa.record_batch({"values": list_array(values.ravel(), [values.shape[1]] * len(values))})
 
-    lists = map_texts(examples, describe, "values array<double>").toArrow()["values"]
+    # The sample's ids are bounded already, but many texts may share one.
+    vectors = map_texts(examples, describe, "values array<double>").orderBy(F.xxhash64("values")).limit(max_rows)
+    lists = vectors.toArrow()["values"]
     table = pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
-    table = table[np.lexsort(table.T)]
     return table[:, :-2], table[:, -2], table[:, -1].astype(int)

@@ -4,13 +4,28 @@ import zlib
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 
 from airtraffic.llm import pieces, queries, sharding
 from tests.compare import assert_same_rows, records, tuples
-from tests.llm.made_up import words_of
+from tests.llm.made_up import CLASHING, words_of
+
+TABLES = ("documents", "labels", "pages", "embeddings")
+OUTPUT_NAMES = ("size", "target", "taken", "score", "rank", "kept", "component_id", "shard", "n_tokens", "held_out")
+# The queries that give one row for each row of a table.
+ROW_BY_ROW = {
+    queries.main_texts: "pages",
+    queries.piece_round_trip: "documents",
+    queries.document_shards: "documents",
+    queries.source_mix: "documents",
+    queries.minhash_groups: "documents",
+    queries.repeated_passages: "documents",
+    queries.vector_groups: "embeddings",
+    queries.toxicity_scores: "documents",
+}
 
 
 def table(data_dir, name):
@@ -87,3 +102,26 @@ def test_every_sample_document_with_an_exact_repeat_loses_at_least_those_words(s
         repeated = {place for at, span in enumerate(spans) if span in seen for place in range(at, at + 50)}
         assert len(repeated) <= removed[doc["doc_id"]] <= len(words)
         seen.update(spans)
+
+
+@pytest.fixture(scope="module", params=[60, 0], ids=["odd", "empty"])
+def damaged_dir(request, sample_dir, tmp_path_factory):
+    """Sample rows, damaged on purpose: all repeated, with nulls in every column and more columns of clashing names."""
+    folder = tmp_path_factory.mktemp("damaged")
+    for name in TABLES:
+        rows = pq.read_table(f"{sample_dir}/{name}.parquet").slice(0, request.param)
+        nulled = [row | {rows.column_names[at % rows.num_columns]: None} for at, row in enumerate(rows.to_pylist())]
+        nulled += [{}] * bool(nulled)
+        rows = pa.concat_tables([rows, rows, pa.Table.from_pylist(nulled, rows.schema)])
+        for extra in (*CLASHING, *OUTPUT_NAMES):
+            rows = rows.append_column(extra, pa.repeat("other", len(rows)))
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", ROW_BY_ROW)
+def test_every_row_of_a_damaged_table_gets_a_result(spark, damaged_dir, query):
+    found = query(spark, damaged_dir).toArrow()
+    given = pq.read_table(f"{damaged_dir}/{ROW_BY_ROW[query]}.parquet")
+    assert_same_rows(found.select([0]), given.select([0]))
+    assert not any("other" in row for row in tuples(found))
