@@ -37,8 +37,9 @@ def with_small_batches(stage: Stage) -> Stage:
 
 @with_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model, fitted on the labelled ones among them, takes for clean."""
-    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, queries.training_labels(spark, sf_dir)))
+    """Keep the documents that a model, fitted on the data folder's labelled ones, takes for clean."""
+    model = toxicity.fit_toxicity(corpus.read(spark, sf_dir, "documents"), queries.training_labels(spark, sf_dir))
+    return toxicity.drop_toxic(docs, model)
 
 
 @with_small_batches
