@@ -17,7 +17,7 @@ from airtraffic.sources.scratch import new_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-ARROW_BATCH_BYTES = 2 << 20
+ARROW_BATCH_BYTES = 512 << 10
 
 
 def with_small_batches(stage: Stage) -> Stage:
