@@ -17,7 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtraffic.llm.batches import (
@@ -42,6 +42,7 @@ SEGMENT_WORDS = 512
 # A very repetitive text has a match for every word, so one row holds only the matches of this many.
 PAGE_WORDS = 1 << 18
 WORDS_PER_STEP = 1 << 16
+SALTS = 256
 # How far inserted or missing words may shift the ends of a passage against the earlier text.
 DRIFT_WORDS = 5
 # A run is shuffled as one long. Its passages start `far` to `near` words before the anchor, its first min-hash.
@@ -184,9 +185,12 @@ def _repeats(texts: DataFrame, matches: DataFrame, method: Passages) -> DataFram
         )
     )
     repeated = verdicts.select("doc_id", "variant", F.inline("repeated"))
+    # A fingerprint's smallest id is found per salt, and then among the few rows that were the smallest of their salt.
+    salt = F.pmod(F.hash("doc_id"), SALTS)
     failed = verdicts.select(F.inline("failed"), "doc_id", "variant")
-    twins = failed.groupBy("fingerprint").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("places"))
-    equal = failed.join(materialize(twins.where(F.col("places") > 1)).hint("merge"), "fingerprint")
+    salted = failed.withColumn("source_id", F.min("doc_id").over(Window.partitionBy("fingerprint", salt)))
+    across_salts = Window.partitionBy("fingerprint", F.when(F.col("source_id") < F.col("doc_id"), salt))
+    equal = salted.withColumn("source_id", F.min("source_id").over(across_salts))
     found = repeated.union(equal.select("doc_id", "variant", "source_id", "first", F.col("first").alias("last")))
     return found.where(F.col("source_id") < F.col("doc_id"))
 
