@@ -181,7 +181,7 @@ def _repeats(texts: DataFrame, matches: DataFrame, method: Passages) -> DataFram
         .mapInArrow(
             lambda batches: map(partial(_verify, method), in_chunks(batches, "source", 4 * WORDS_PER_STEP)),
             "doc_id long, variant int, repeated array<struct<source_id: long, first: long, last: long>>,"
-            " failed array<struct<fingerprint: long, first: long>>",
+            " failed array<struct<fingerprint: long, first: long, last: long>>",
         )
     )
     repeated = verdicts.select("doc_id", "variant", F.inline("repeated"))
@@ -191,7 +191,7 @@ def _repeats(texts: DataFrame, matches: DataFrame, method: Passages) -> DataFram
     salted = failed.withColumn("source_id", F.min("doc_id").over(Window.partitionBy("fingerprint", salt)))
     across_salts = Window.partitionBy("fingerprint", F.when(F.col("source_id") < F.col("doc_id"), salt))
     equal = salted.withColumn("source_id", F.min("source_id").over(across_salts))
-    found = repeated.union(equal.select("doc_id", "variant", "source_id", "first", F.col("first").alias("last")))
+    found = repeated.union(equal.select("doc_id", "variant", "source_id", "first", "last"))
     return found.where(F.col("source_id") < F.col("doc_id"))
 
 
@@ -257,14 +257,15 @@ def _verify(method: Passages, rows: pa.RecordBatch) -> pa.RecordBatch:
 
     ids, source_ids = rows["doc_id"].to_numpy().repeat(sizes), rows["source_id"].to_numpy().repeat(sizes)
     twins, is_open = _equal_passages(failed, fingerprints, ids[failed])
-    failed, fingerprints = failed[is_open], fingerprints[is_open]
+    fingerprints, failed, last_failed = _overlapping_equals(method, failed[is_open], fingerprints[is_open])
     repeats = np.hstack([[source_ids[first], first, last], twins])
     source_id, first, last = repeats[:, np.argsort(repeats[1])]
 
     to_text = rows["start"].to_numpy() - origins[:-1]
     found, left = (np.diff(np.searchsorted(places, origins)) for places in (first, failed))
     runs = struct_array(source_id=source_id, first=first + to_text.repeat(found), last=last + to_text.repeat(found))
-    handed_on = struct_array(fingerprint=fingerprints.view(np.int64), first=failed + to_text.repeat(left))
+    shift = to_text.repeat(left)
+    handed_on = struct_array(fingerprint=fingerprints, first=failed + shift, last=last_failed + shift)
     return (
         rows.select(["doc_id", "variant"])
         .append_column("repeated", list_array(runs, found))
@@ -284,6 +285,15 @@ def _equal_passages(starts: np.ndarray, fingerprints: np.ndarray, ids: np.ndarra
     return np.array([sources[opens], repeats[opens], repeats[np.roll(opens, -1)]]), is_open
 
 
+def _overlapping_equals(method: Passages, starts: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+    """Fingerprint, first and last start of each chain of equal passages that overlap, as in a text that loops."""
+    order = np.lexsort((starts, fingerprints))
+    starts, fingerprints, opens = starts[order], fingerprints[order].view(np.int64), np.ones(len(order), bool)
+    opens[1:] = (fingerprints[1:] != fingerprints[:-1]) | (np.diff(starts) > method.min_words)
+    chains = np.array([fingerprints[opens], starts[opens], starts[np.roll(opens, -1)]])
+    return chains[:, np.argsort(chains[1])]
+
+
 def _resemble(method: Passages, shingles: np.ndarray, source: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Whether the passage at each start is a repeat of the one opposite in `source`."""
     differences = offsets_of(shingles != source)

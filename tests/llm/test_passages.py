@@ -81,8 +81,9 @@ def test_exact_repeats_equal_brute_force_even_behind_earlier_texts_with_their_si
 def test_equal_passages_that_fail_in_different_batches_still_find_each_other(spark, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
     texts = [text for seed in range(10) for text in (prose(49, seed) + ["decoy"], prose(50, seed), prose(50, seed))]
+    texts += [["la"] * 49 + ["decoy"], ["la"] * 70, ["la"] * 90 + prose(9, 99) + ["la"] * 55]
     found = remove_repeated_passages(frame(spark, numbered(texts), DOCUMENT))
-    assert [words for _, words in tuples(found, "doc_id", "removed_words")] == [0, 0, 50] * 10
+    assert [words for _, words in tuples(found, "doc_id", "removed_words")] == [0, 0, 50] * 10 + [0, 0, 145]
 
 
 def test_odd_rows_have_their_stated_results(spark):
