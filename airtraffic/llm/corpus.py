@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airtraffic.operators import relational
 from airtraffic.sources import dataset
-from airtraffic.sources.scratch import materialize_and_measure
+from airtraffic.sources.scratch import materialize, materialize_and_measure
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -17,6 +17,13 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """`materialize`, then let Spark free the shuffles behind it, which it would keep until some garbage collection."""
+    stored = materialize(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
+
+
 def stored_with_ids(findings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Compute findings about some documents once, and give their `doc_id`s too, ready for a semi or anti join.
 

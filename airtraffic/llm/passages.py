@@ -32,10 +32,9 @@ from airtraffic.llm.batches import (
     struct_array,
     unpacked,
 )
-from airtraffic.llm.corpus import stored_with_ids, texts_of
+from airtraffic.llm.corpus import materialize_and_release, stored_with_ids, texts_of
 from airtraffic.llm.windows import compact_windows, interval_join
 from airtraffic.llm.words import GOLDEN, Words, multipliers, shingle_hashes, split_words
-from airtraffic.sources.scratch import materialize
 
 # Earlier texts are fetched in segments of this many words, each once, however many documents repeat it.
 SEGMENT_WORDS = 512
@@ -90,7 +89,7 @@ def remove_repeated_passages(docs: DataFrame, method: Passages = Passages()) ->
     columns pass through unless they have an output's name, and an empty table gives no rows.
     """
     texts = texts_of(docs).where(F.col("doc_id").isNotNull())
-    found = _repeats(texts, materialize(_matches(texts, method)), method)
+    found = _repeats(texts, materialize_and_release(_matches(texts, method)), method)
     # Repeats that start less than a passage apart overlap, so they can be merged before they are gathered.
     merged = found.groupBy("doc_id", "variant", F.floor(F.col("first") / method.min_words)).agg(
         F.struct(F.min("first").alias("first"), F.max("last").alias("last"), F.min("source_id").alias("source_id"))
@@ -125,7 +124,7 @@ def _matches(texts: DataFrame, method: Passages) -> DataFrame:
         .where(F.col("docs") > 1)
     )
     return (
-        runs.join(materialize(origins.drop("docs")).hint("merge"), "signature")
+        runs.join(materialize_and_release(origins.drop("docs")).hint("merge"), "signature")
         .withColumns({"segment": F.floor(F.col("place") / SEGMENT_WORDS), "shift": F.col("place") - anchor})
         .where((F.col("doc_id") != F.col("source_id")) | (F.col("shift") != 0))
         .groupBy("doc_id", "source_id", "segment", "shift")
@@ -175,8 +174,8 @@ def _repeats(texts: DataFrame, matches: DataFrame, method: Passages) -> DataFram
     # Each word is a code of four bytes.
     place = F.col("start") + F.col("shift") - F.col("segment") * SEGMENT_WORDS + method.margin - DRIFT_WORDS
     opposite = F.substring("source", (4 * place + 1).cast("int"), F.length("words") + 4 * 2 * DRIFT_WORDS)
-    verdicts = materialize(
-        excerpts.join(materialize(segments.distinct()).hint("merge"), ["source_id", "segment"])
+    verdicts = materialize_and_release(
+        excerpts.join(materialize_and_release(segments.distinct()).hint("merge"), ["source_id", "segment"])
         .withColumn("source", opposite)
         .mapInArrow(
             lambda batches: map(partial(_verify, method), in_chunks(batches, "source", 4 * WORDS_PER_STEP)),
