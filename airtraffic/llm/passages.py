@@ -256,15 +256,14 @@ def _verify(method: Passages, rows: pa.RecordBatch) -> pa.RecordBatch:
 
     ids, source_ids = rows["doc_id"].to_numpy().repeat(sizes), rows["source_id"].to_numpy().repeat(sizes)
     twins, is_open = _equal_passages(failed, fingerprints, ids[failed])
-    fingerprints, failed, last_failed = _overlapping_equals(method, failed[is_open], fingerprints[is_open])
     repeats = np.hstack([[source_ids[first], first, last], twins])
     source_id, first, last = repeats[:, np.argsort(repeats[1])]
 
     to_text = rows["start"].to_numpy() - origins[:-1]
-    found, left = (np.diff(np.searchsorted(places, origins)) for places in (first, failed))
+    found = np.diff(np.searchsorted(first, origins))
     runs = struct_array(source_id=source_id, first=first + to_text.repeat(found), last=last + to_text.repeat(found))
-    shift = to_text.repeat(left)
-    handed_on = struct_array(fingerprint=fingerprints, first=failed + shift, last=last_failed + shift)
+    row = np.searchsorted(origins, failed[is_open], "right") - 1
+    handed_on, left = _overlapping_equals(method, rows, row, failed[is_open] + to_text[row], fingerprints[is_open])
     return (
         rows.select(["doc_id", "variant"])
         .append_column("repeated", list_array(runs, found))
@@ -284,13 +283,18 @@ def _equal_passages(starts: np.ndarray, fingerprints: np.ndarray, ids: np.ndarra
     return np.array([sources[opens], repeats[opens], repeats[np.roll(opens, -1)]]), is_open
 
 
-def _overlapping_equals(method: Passages, starts: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
-    """Fingerprint, first and last start of each chain of equal passages that overlap, as in a text that loops."""
-    order = np.lexsort((starts, fingerprints))
-    starts, fingerprints, opens = starts[order], fingerprints[order].view(np.int64), np.ones(len(order), bool)
-    opens[1:] = (fingerprints[1:] != fingerprints[:-1]) | (np.diff(starts) > method.min_words)
-    chains = np.array([fingerprints[opens], starts[opens], starts[np.roll(opens, -1)]])
-    return chains[:, np.argsort(chains[1])]
+def _overlapping_equals(
+    method: Passages, rows: pa.RecordBatch, row: np.ndarray, starts: np.ndarray, fingerprints: np.ndarray
+) -> tuple[pa.Array, np.ndarray]:
+    """One span for each chain of equal passages that overlap, as in a text that loops, and how many each row gets."""
+    keys = np.array([rows["variant"].to_numpy()[row], rows["doc_id"].to_numpy()[row], fingerprints.view(np.int64)])
+    order = np.lexsort((starts, *keys))
+    opens = np.ones(len(order), bool)
+    opens[1:] = np.diff(keys[:, order]).any(axis=0) | (np.diff(starts[order]) > method.min_words)
+    ends = np.array([order[opens], order[np.roll(opens, -1)]])
+    first, last = ends[:, np.argsort(ends[0])]
+    spans = struct_array(fingerprint=keys[2, first], first=starts[first], last=starts[last])
+    return spans, np.bincount(row[first], minlength=len(rows))
 
 
 def _resemble(method: Passages, shingles: np.ndarray, source: np.ndarray, starts: np.ndarray) -> np.ndarray:
