@@ -19,9 +19,19 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-# Elements that the next of their kind ends, if nothing else has.
-SELF_ENDING_TAGS = frozenset("a dd dt li option p td th tr".split())
-HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
+# Elements whose end tag HTML lets authors omit, and the start tags that end them instead.
+ENDED_BY = {
+    "p": frozenset(
+        "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form "
+        "h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section table td th tr ul".split()
+    ),
+    "li": frozenset({"li"}),
+    "tr": frozenset({"tr"}),
+    **dict.fromkeys(("dd", "dt"), frozenset({"dd", "dt"})),
+    **dict.fromkeys(("td", "th"), frozenset({"td", "th", "tr"})),
+}
+HIDING_STYLE = re.compile(r"(?<![\w-])(display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 # Elements, and words in a class, id or role, that announce the furniture around an article.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_WORDS = frozenset(
@@ -39,14 +49,20 @@ NOT_MARKED, NAMED_AS_ARTICLE, IN_MAIN, IN_ARTICLE = range(4)
 
 
 class Place(NamedTuple):
-    """What the open elements say about the text inside them."""
+    """What the open elements say about the text inside them.
+
+    `container` is the innermost element that is not inline. `furniture` and `article` are the serial numbers of the
+    innermost such elements, and `heading` is a level; each is 0 if there is none.
+    """
 
     tag: str = ""
+    container: str = ""
     unseen: bool = False
     link: bool = False
-    heading: bool = False
-    furniture: bool = False
+    heading: int = 0
+    furniture: int = 0
     form: bool = False
+    article: int = 0
     marking: int = NOT_MARKED
 
 
@@ -57,9 +73,11 @@ class Block:
     text: str
     words: int
     link_density: float
-    heading: bool
-    furniture: bool
-    marking: int
+    place: Place
+
+    @property
+    def is_link(self) -> bool:
+        return self.link_density > 0.5
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -76,36 +94,73 @@ def block_features(blocks: list[Block]) -> np.ndarray:
 
     A block's `lag` is how much more clearly some other text of the page is marked as the article.
     """
-    clearest = max((block.marking for block in blocks if not block.furniture), default=NOT_MARKED)
+    furniture = _furniture(blocks)
+    clearest = max((block.place.marking for block, aside in zip(blocks, furniture) if not aside), default=NOT_MARKED)
     shapes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     rows = []
-    for block, before, own, after in zip(blocks, shapes, shapes[1:], shapes[2:]):
-        lag = clearest - block.marking
-        rows.append((block.furniture, lag, block.marking, block.heading, *own, *before, *after))
+    for block, aside, before, own, after in zip(blocks, furniture, shapes, shapes[1:], shapes[2:]):
+        lag = clearest - block.place.marking
+        rows.append((aside, lag, block.place.marking, block.place.heading > 0, *own, *before, *after))
     return np.array(rows, float).reshape(-1, 10)
 
 
+def _furniture(blocks: list[Block]) -> list[bool]:
+    """Whether the markup, read over the whole page, sets each block apart from the article."""
+    harmless = {0, _wrapper(blocks)}
+    announced = [block.place.form or block.place.furniture not in harmless for block in blocks]
+    teasers = _teasers([block for block, aside in zip(blocks, announced) if block.place.marking and not aside])
+    return [aside or block.place.article in teasers for block, aside in zip(blocks, announced)]
+
+
+def _wrapper(blocks: list[Block]) -> int:
+    """The element that only looks like furniture, such as `content-sidebar-wrap` or a menu that was never closed.
+
+    It holds an article with a first-level heading and more words than lie outside all furniture, where no article is.
+    """
+    outside = [block for block in blocks if not block.place.furniture]
+    if any(block.place.article for block in outside):
+        return 0
+    headed = {block.place.article for block in blocks if block.place.heading == 1 and not block.is_link} - {0}
+    words = Counter({0: sum(block.words for block in outside)})
+    for block in blocks:
+        if block.place.article in headed:
+            words[block.place.furniture] += block.words
+    return max(words, key=words.get)
+
+
+def _teasers(marked: list[Block]) -> set[int]:
+    """The articles that point to other pages: they open with a link and are shorter than the text of the headline."""
+    headline = next((block for block in marked if block.place.heading == 1 and not block.is_link), None)
+    if headline is None:
+        return set()
+    words, openings = Counter(), {}
+    for block in marked:
+        words[block.place.article] += block.words
+        openings.setdefault(block.place.article, block)
+    own_words = words[headline.place.article]
+    return {article for article, first in openings.items() if article and first.is_link and words[article] < own_words}
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self.open, self.open_tags = [Place()], Counter()
+        self.open, self.open_tags, self.elements = [Place()], Counter(), 0
         self.pieces, self.linked_chars, self.block_place = [], 0, None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "br":
-            self.pieces.append(" ")
-        elif self._divides(tag):
-            self.end_block()
-        if tag in SELF_ENDING_TAGS and self.open[-1].tag == tag:
+        self._separate(tag)
+        while tag in ENDED_BY.get(self.open[-1].container, ()):
+            self._close(self.open[-1].container)
+        if tag == "a" == self.open[-1].tag:
             self._close(tag)
         if tag not in VOID_TAGS:
-            self.open.append(_enter(self.open[-1], tag, dict(attrs)))
+            self.elements += 1
+            self.open.append(_enter(self.open[-1], tag, dict(attrs), self.elements))
             self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag != "br" and self._divides(tag):
-            self.end_block()
+        self._separate(tag)
         if self.open_tags[tag]:
             self._close(tag)
 
@@ -114,7 +169,8 @@ class _BlockReader(HTMLParser):
         if not place.unseen:
             self.pieces.append(data)
             self.linked_chars += sum(map(len, data.split())) if place.link else 0
-            if self.block_place is None and not data.isspace():
+            # Inline elements make a block furniture only if all its text lies in them.
+            if (self.block_place is None or self.block_place.furniture) and not data.isspace():
                 self.block_place = place
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
@@ -122,15 +178,18 @@ class _BlockReader(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def end_block(self) -> None:
-        words, place = "".join(self.pieces).split(), self.block_place
-        if words:
-            text, furniture = " ".join(words), place.furniture or place.form
+        if words := "".join(self.pieces).split():
+            text = " ".join(words)
             density = self.linked_chars / (len(text) - len(words) + 1)
-            self.blocks.append(Block(text, len(words), density, place.heading, furniture, place.marking))
+            self.blocks.append(Block(text, len(words), density, self.block_place))
         self.pieces, self.linked_chars, self.block_place = [], 0, None
 
-    def _divides(self, tag: str) -> bool:
-        return bool(self.pieces) and tag not in INLINE_TAGS and tag not in UNSEEN_TAGS
+    def _separate(self, tag: str) -> None:
+        """Part the texts on either side of a start or end tag, as far as it does."""
+        if tag == "br":
+            self.pieces.append(" ")
+        elif self.pieces and tag not in INLINE_TAGS and tag not in UNSEEN_TAGS:
+            self.end_block()
 
     def _close(self, tag: str) -> None:
         """End the innermost such element, and all that were left open inside it."""
@@ -141,25 +200,36 @@ class _BlockReader(HTMLParser):
                 return
 
 
-def _enter(outer: Place, tag: str, attributes: dict[str, str | None]) -> Place:
-    _, unseen, link, heading, furniture, form, marking = outer
-    names = frozenset()
+def _enter(outer: Place, tag: str, attributes: dict[str, str | None], serial: int) -> Place:
+    _, container, unseen, link, heading, furniture, form, article, marking = outer
+    unseen, names = unseen or tag in UNSEEN_TAGS, frozenset()
     if attributes:
-        unseen |= "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
-        if tag not in INLINE_TAGS and tag not in ("html", "body"):
-            names = _name_words(attributes)
-    is_main = tag == "main" or attributes.get("role") == "main"
+        unseen |= "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
+        link |= "href" in attributes
+        if tag not in ("html", "body"):
+            # The id of a heading, or of an anchor in it, is usually made from its words.
+            own_id = None if heading or tag in HEADING_LEVELS else attributes.get("id")
+            names = _name_words(attributes.get("class"), own_id, attributes.get("role"))
     is_page_header = (tag == "header" or "header" in names) and marking == NOT_MARKED
-    # The page's main part is no furniture, whatever wraps it or was left open before it.
-    furniture = not is_main and (furniture or is_page_header or tag in FURNITURE_TAGS or bool(names & FURNITURE_WORDS))
-    own = IN_ARTICLE if tag == "article" else IN_MAIN if is_main else NAMED_AS_ARTICLE * bool(names & ARTICLE_WORDS)
+    if is_page_header or tag in FURNITURE_TAGS or names & FURNITURE_WORDS:
+        furniture = serial
+    if tag in INLINE_TAGS:
+        return Place(tag, container, unseen, link, heading, furniture, form, article, marking)
+
+    own = NAMED_AS_ARTICLE if names & ARTICLE_WORDS else NOT_MARKED
+    if tag == "main" or attributes.get("role") == "main":
+        # The page's main part is no furniture, whatever wraps it or was left open before it.
+        own, furniture = IN_MAIN, 0
+    if tag == "article":
+        own, article = IN_ARTICLE, serial
     # Some sites wrap the whole page in one form.
     form = tag == "form" or form and own <= marking
-    unseen, link, heading = unseen or tag in UNSEEN_TAGS, link or "href" in attributes, heading or tag in HEADING_TAGS
-    return Place(tag, unseen, link, heading, furniture, form, max(marking, own))
+    return Place(tag, tag, unseen, link, HEADING_LEVELS.get(tag, heading), furniture, form, article, max(marking, own))
 
 
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
+def _name_words(*attributes: str | None) -> frozenset[str]:
+    names = " ".join(filter(None, attributes)).split()
+    if not names:
+        return frozenset()
     telling = " ".join(name for name in names if not name.startswith(DESCRIPTIVE_PREFIXES))
-    return {word.lower() for word in re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+", telling)}
+    return frozenset(word.lower() for word in re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+", telling))

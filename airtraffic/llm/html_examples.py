@@ -15,6 +15,7 @@ VARIATIONS = 3
 
 _MENU = "<ul><li><a href>-1</a><li><a href>-2</a><li><a href>-1</a><li><a href>-3</a></ul>"
 _TEASERS = "<h3>-2</h3><ul><li><a href>-9</a><li><a href>-12</a> -2<li><a href>-7</a></ul>"
+_CARDS = "<article><h2><a href>-7</a></h2><p>-20</article><article><h4><a href>-3</a></h4><p>-6</article>"
 _LEGAL = "<p>-6 <a href>-2</a> <a href>-2</a></p>"
 _TRAIL = "<div><a href>-1</a> -1 <a href>-2</a> -1 <a href>-2</a></div>"
 
@@ -43,6 +44,9 @@ MARKED_LAYOUTS = (
     f"<div id=header>-3{_MENU}</div><div id=content>{_TRAIL}@</div><div id=sidebar>-50</div><div id=footer>{_LEGAL}",
     "<div>-35</div><div class=post>@</div><div class=comments><p>-3<p>-55<p>-120</div>",
     f"<form><div>{_MENU}</div><div class=story>@</div><div>-18</div></form>",
+    f"<aside>{_CARDS}</aside><main>@</main><section class=related>{_CARDS}</section>",
+    f"<div class=entry>@</div><div class=promo>{_CARDS}</div>",
+    f"<article>@</article><footer>{_CARDS}</footer>",
 )
 PLAIN_LAYOUTS = (
     "@",

@@ -1,6 +1,7 @@
 import html
 import re
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -23,6 +24,25 @@ LAYOUTS = [
     f"<title>{NOISE}</title>{LINKS}<center>{BODY}</center>{LINKS}<div>© 2020 Someone</div>",
     f"<nav><div>{LINKS}</nav><ARTICLE>{BODY}<script>x = '</p>{NOISE}'</script><p hidden>{NOISE}</p><style>p</style>",
 ]
+TITLE, REST = "<h1>The title here</h1>", f"<div>So it was.</div><div>{SECOND}</div>"
+TEASER = "<article><h3><a href=/next>Another story</a></h3><p>A line about what it tells.</article>"
+MISLEADING_MARKUP = {
+    "notice left open": f"<article><p class=notice>{NOISE}{TITLE}<div>{FIRST}</div>{REST}</article>",
+    "list item left open": f"<article>{TITLE}<ul><li class=ad><b>{NOISE}<li>{FIRST}</ul>{REST}</article>",
+    "cell left open": f"<article>{TITLE}<table><tr class=ad><td><p>{NOISE}<tr><td>{FIRST}</table>{REST}</article>",
+    "menu left open": f"<nav>{LINKS}<article>{BODY}</article><div>{NOISE}</div>",
+    "wrapper named like a sidebar": f"<div class=content-sidebar-wrap><article>{BODY}</article><aside>{NOISE}</aside>",
+    "article named like comments": f"<article class='post comments-open'>{BODY}<div id=comments>{NOISE}</article>",
+    "heading named by its words": f"<article><h1 id=social-news>The title here</h1><p>{FIRST}{REST}</article>",
+    "teasers beside the text": f"<main>{BODY}</main><div>{TEASER * 3}</div>",
+    "teasers after the article": f"<article>{BODY}</article>{TEASER * 3}",
+    "article in a sidebar": f"<aside><article><h1>Also</h1>{NOISE}</article></aside><div class=post>{BODY}</div>",
+    "hidden by style": f"<article>{BODY}<p style='DISPLAY: NONE'>{NOISE}<p style='visibility:hidden'>{NOISE}</article>",
+    "not hidden by style": f"<article style='backface-visibility:hidden'>{BODY}</article>",
+    "inline advert": f"<article>{BODY}<ins class=ad>{NOISE}</ins> <span class=share>Pass it on</span></article>",
+    "inline name in a sentence": f"<article>{TITLE}<p>{FIRST}<p><span class=comment>So</span> it was.<p>{SECOND}",
+    "line break as an end tag": f"<article>{TITLE}<p>{FIRST}</br>So it was.<br/>{SECOND}</article>",
+}
 
 
 def test_the_article_is_found_in_layouts_that_the_tree_has_not_seen(spark):
@@ -30,6 +50,22 @@ def test_the_article_is_found_in_layouts_that_the_tree_has_not_seen(spark):
     assert tuples(found, "page_id", "text") == [(at, f"The title here {FIRST} So it was. {SECOND}") for at in range(5)]
 
 
+@pytest.fixture(scope="module")
+def texts_despite_markup(spark):
+    pages = frame(spark, MISLEADING_MARKUP.items(), "case string, html string")
+    return dict(tuples(extract_main_text(pages), "case", "text"))
+
+
+@pytest.mark.parametrize("case", MISLEADING_MARKUP)
+def test_misleading_markup_neither_loses_the_article_nor_adds_to_it(texts_despite_markup, case):
+    assert texts_despite_markup[case] == f"The title here {FIRST} So it was. {SECOND}"
+
+
+def test_comments_do_not_stand_in_for_a_missing_article(spark):
+    page = f"<header><h1>The site</h1></header><article></article><div id=comments><article><p>{NOISE}</article></div>"
+    assert tuples(extract_main_text(frame(spark, [(1, page)], PAGE)), "text") == [("",)]
+
+
 def test_every_sample_page_gives_the_text_of_its_article_element(spark, sample_dir):
     for page in records(extract_main_text(corpus.read(spark, sample_dir, "pages"))):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
