@@ -2,7 +2,10 @@
 
 The distinct words of a chunk of texts lie end to end in one array of symbols. Each round finds every word's best-ranked
 pair by a segmented minimum, merges the leftmost one in all words at once, and compacts the arrays. Words without a pair
-leave. The sentencepiece package only reads the model file and confirms on a probe that the results are its own.
+leave. A word also ends between two characters that no piece has side by side, since no merge can join them; this keeps
+the rounds few for scripts without spaces, links and encoded data.
+
+The sentencepiece package only reads the model file and confirms on a probe that the results are its own.
 """
 
 import heapq
@@ -64,6 +67,7 @@ class PieceModel:
         pairs = sorted((left << 32 | right, piece) for left, right, piece in halves if None not in (left, right))
         self.pair_keys, self.pair_ids = np.ascontiguousarray(np.array(pairs).T)
         self.pair_ranks = np.unique(-scores, return_inverse=True)[1][self.pair_ids].astype(np.int32)
+        self.bonds = np.unique([ord(left) << 32 | ord(right) for name in plain for left, right in pairwise(name)])
         self.byte_ids = np.array([library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
 
         surfaces = [name.replace(WORD_MARK, " ").encode() if usual else b"" for name, usual in zip(names, is_plain)]
@@ -119,11 +123,7 @@ class PieceModel:
         alphabet[self.code_points] = self.letter_ids
         symbols, word = alphabet[points], np.repeat(np.arange(len(words), dtype=np.int32), lengths)
 
-        # Each piece ends up at the place of its first character, with -1 at the others.
-        pieces, short = np.full(len(symbols), -1), np.flatnonzero(lengths[word] <= MAX_ROUNDS)
-        pieces[short] = self._merge_in_rounds(symbols[short], word[short])
-        for start, length in zip(offsets_of(lengths)[:-1][lengths > MAX_ROUNDS], lengths[lengths > MAX_ROUNDS]):
-            pieces[start : start + length] = self._merge_by_heap(symbols[start : start + length])
+        pieces = self._merge(symbols, self._unbreakable_lengths(points, word))
         pieces, word = pieces[pieces >= 0], word[pieces >= 0]
 
         unknown = pieces >= self.size
@@ -134,6 +134,22 @@ class PieceModel:
         ids[unknown.repeat(repeats)] = self.byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
         return ids, np.bincount(word.repeat(repeats), minlength=len(words))
 
+    def _unbreakable_lengths(self, points: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The lengths of the words once they are broken wherever no piece could span two characters."""
+        keys = points[:-1].astype(np.int64) << 32 | points[1:]
+        opens = np.ones(len(points), bool)
+        opens[1:] = (word[1:] != word[:-1]) | (self.bonds[np.searchsorted(self.bonds, keys, "right") - 1] != keys)
+        return np.diff(np.flatnonzero(opens), append=len(points))
+
+    def _merge(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The pieces of words of these lengths, each at the place of its first character, with -1 at the others."""
+        word, is_long = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), lengths > MAX_ROUNDS
+        pieces, short = np.full(len(symbols), -1), np.flatnonzero(~is_long[word])
+        pieces[short] = self._merge_in_rounds(symbols[short], word[short])
+        for start, length in zip(offsets_of(lengths)[:-1][is_long], lengths[is_long]):
+            pieces[start : start + length] = self._merge_by_heap(symbols[start : start + length])
+        return pieces
+
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rank of each pair of symbols, or `NO_PAIR`, and the piece that it would make."""
         keys = left << 32 | right

@@ -1,3 +1,5 @@
+import base64
+import random
 import struct
 
 import pyarrow as pa
@@ -34,6 +36,15 @@ def test_every_piece_run_of_spaces_and_very_long_word_encodes_as_in_the_library(
     assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_long_texts_without_spaces_are_merged_in_rounds(model, library, monkeypatch):
+    # Random Han characters and encoded bytes, made up for the test.
+    draw = random.Random(0)
+    han = "".join(chr(draw.randint(0x4E00, 0x5FFF)) for _ in range(20_000))
+    texts = [han, base64.b64encode(draw.randbytes(20_000)).decode(), draw.randbytes(20_000).hex()]
+    monkeypatch.delattr(pieces.PieceModel, "_merge_by_heap")
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.lists(st.sampled_from([0, 1, 2, 35, 198, 172, 229, 153, 132, 259, 264, 28705]), max_size=7)))
 def test_any_ids_decode_as_in_the_library(model, library, id_lists):
