@@ -9,7 +9,9 @@ import hashlib
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import combinations
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,7 +45,10 @@ class Turn:
 
 @dataclass(frozen=True)
 class Messages:
-    """One turn for each element of the array at `path`, with some roles `renamed`."""
+    """One turn for each element of the array at `path`, with some roles `renamed`.
+
+    The fields may be nested, as in `author.role`. The texts of an array, as in `content[].text`, are set as paragraphs.
+    """
 
     path: str
     role_field: str
@@ -56,29 +61,41 @@ class Messages:
 
     def turns(self, available: set[str]) -> Column:
         def turn(message: Column) -> Column:
-            given = role = message[self.role_field].cast("string")
+            given = role = _text_at(message, self.role_field)
             for old, new in self.renamed.items():
                 role = F.when(given == old, new).otherwise(role)
-            return F.struct(role, message[self.text_field])
+            return F.struct(role, _text_at(message, self.text_field))
 
         messages = F.transform(self.path, turn) if self.paths <= available else F.lit(None)
         return F.coalesce(messages.cast(TURNS), F.array().cast(TURNS))
 
 
+def _text_at(value: Column, path: str) -> Column:
+    fields, brackets, below = path.partition("[]")
+    value = reduce(getitem, filter(None, fields.split(".")), value)
+    if brackets:
+        return F.array_join(F.transform(value, lambda element: _text_at(element, below)), "\n\n")
+    return value.cast("string")
+
+
 @dataclass(frozen=True)
 class Layout:
-    """Turns in order, for records that fill the `required` paths and none outside the layout."""
+    """Turns in order, for records that fill the `required` paths and none outside the layout.
+
+    `redundant` paths may be filled too and are not read: many datasets also carry each example as ready-made text.
+    """
 
     name: str
     required: set[str]
     parts: Sequence[Turn | Messages]
+    redundant: set[str] = field(default_factory=set)
 
     @property
     def paths(self) -> set[str]:
         return set().union(self.required, *(part.paths for part in self.parts))
 
     def fingerprints(self) -> list[str]:
-        optional = self.paths - self.required
+        optional = (self.paths | self.redundant) - self.required
         subsets = (subset for count in range(len(optional) + 1) for subset in combinations(optional, count))
         return [fingerprint(self.required.union(subset)) for subset in subsets]
 
@@ -88,11 +105,11 @@ SYSTEM = Turn(("system",), "system", optional=True)
 
 def exchange(name: str, asked: tuple[str, ...], answered: str) -> Layout:
     """The layout of one request and its answer. Of the request's fields, only the first is required."""
-    return Layout(name, {asked[0], answered}, [SYSTEM, Turn(asked, "user"), Turn((answered,), "assistant")])
+    return Layout(name, {asked[0], answered}, [SYSTEM, Turn(asked, "user"), Turn((answered,), "assistant")], {"text"})
 
 
 def message_list(name: str, messages: Messages) -> Layout:
-    return Layout(name, messages.paths, [SYSTEM, messages])
+    return Layout(name, messages.paths, [SYSTEM, messages], {"text", "prompt"})
 
 
 LAYOUTS = (
@@ -103,6 +120,7 @@ LAYOUTS = (
     exchange("prompt_completion", ("prompt",), "completion"),
     exchange("prompt_response", ("prompt",), "response"),
     exchange("question_answer", ("question", "context"), "answer"),
+    message_list("message_parts", Messages("messages", "role", "content[].text")),
     Layout("turn_row", set(), [Turn(("text",), role_path="role")]),
 )
 
@@ -122,17 +140,19 @@ def field_paths(data_type: DataType, prefix: str = "") -> set[str]:
 
 
 def record_schema(layouts: Sequence[Layout] = LAYOUTS) -> StructType:
-    """The schema with which to read JSON records of any of the layouts."""
+    """The schema with which to read JSON records of the layouts. A field that is plain in any of them is a string."""
 
     def type_of(paths: list[list[str]]) -> DataType:
-        heads = sorted({path[0] for path in paths if path})
-        below = {head: type_of([path[1:] for path in paths if path[:1] == [head]]) for head in heads}
+        if [] in paths:
+            return StringType()
+        heads = sorted({path[0] for path in paths})
+        below = {head: type_of([path[1:] for path in paths if path[0] == head]) for head in heads}
         if "[]" in below:
             return ArrayType(below["[]"])
         struct = StructType()
         for head, data_type in below.items():
             struct.add(head, data_type)
-        return struct if below else StringType()
+        return struct
 
     return type_of([path.replace("[]", ".[]").split(".") for layout in layouts for path in layout.paths])
 

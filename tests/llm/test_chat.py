@@ -52,6 +52,26 @@ def test_a_layout_of_nested_fields_can_be_declared(spark):
     assert tuples(with_end, "loss_spans") == [([{"start": 51, "length": 7}],)]
 
 
+def test_a_ready_made_text_beside_the_fields_does_not_hide_the_layout(spark):
+    said = [{"role": "user", "content": "Hi"}, {"role": "assistant", "content": "Yes"}]
+    rows = [(1, "Hi", "Yes", "### Hi ### Yes", None, None, None), (2, None, None, "Hi Yes", "Hi", None, said)]
+    schema = (
+        "conv_id long, instruction string, output string, text string, prompt string, completion string,"
+        " messages array<struct<role string, content string>>"
+    )
+    found = tuples(chat.canonical_turns(frame(spark, rows, schema)), "conv_id", "layout", "turns")
+    turns = [{"role": "user", "text": "Hi"}, {"role": "assistant", "text": "Yes"}]
+    assert found == [(1, "instruction_output", turns), (2, "messages", turns)]
+
+
+def test_the_text_parts_of_a_message_become_paragraphs(spark):
+    parts = [{"type": "text", "text": "Look"}, {"type": "image"}, None, {"type": "text", "text": "here"}]
+    rows = [(1, [{"role": "user", "content": parts}, {"role": "assistant", "content": None}, None])]
+    schema = "conv_id long, messages array<struct<role string, content array<struct<type string, text string>>>>"
+    turns = [{"role": "user", "text": "Look\n\nhere"}, {"role": "assistant", "text": ""}, {"role": "", "text": ""}]
+    assert tuples(chat.canonical_turns(frame(spark, rows, schema)), "layout", "turns") == [("message_parts", turns)]
+
+
 def test_no_text_or_role_can_put_a_control_string_into_the_output(spark):
     rows = frame(spark, [(at, 0, text, text) for at, text in enumerate(HOSTILE)], TURN_ROW)
     for (formatted,) in tuples(chat.format_conversations(chat.canonical_turns(rows)), "formatted"):
