@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 1 << 20
 GROUPS_BYTES = 16 << 20
 ROW_OVERHEAD_BYTES = 64
+# Each task holds several copies of a batch outside the JVM's heap, and their allocators keep that memory for later
+# stages. At Spark's default size, that comes to hundreds of megabytes per core for no gain in speed.
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 512 << 10
 
 
 def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:

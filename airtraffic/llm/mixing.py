@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtraffic.llm.batches import group_starts, list_array
+from airtraffic.llm.words import word_count
 
 # A pattern is dealt into lots of about this size. Each lot supplies its own share, so no task sees a whole source.
 LOT_DOCUMENTS = 2048
@@ -40,6 +41,18 @@ class MixPlan:
     flows: dict[Pattern, dict[Source, int]]
 
 
+def mix_documents(
+    docs: DataFrame, weights: Weights, share: float = 1.0, max_epochs: int = 3, seed: int = 0
+) -> DataFrame:
+    """Each row of `doc_id`, `source` and `text`, with all its columns, as often as the mix takes it, if at all.
+
+    A document's size is its number of words. Odd rows fare as `plan_mix` and `select_documents` say.
+    """
+    sized = docs.select("doc_id", "source", word_count("text").alias("size"), F.struct("*").alias("document"))
+    selected = select_documents(sized, plan_mix(sized, weights, share, max_epochs), seed)
+    return selected.select("document", F.explode("credited")).select("document.*")
+
+
 def plan_mix(
     docs: DataFrame, weights: Weights, share: float = 1.0, max_epochs: int = 3, max_patterns: int = 200_000
 ) -> MixPlan:
