@@ -3,7 +3,8 @@
 1. Each text's compact windows are joined across the hashes of a band into runs of passages with one signature.
 2. Each run is matched with the first place of its signature in the corpus. That takes a partial aggregate and a join
    that Spark can split, so a passage in a third of all documents costs no more than as many different ones.
-3. Every passage of a matched run is verified against the text at that place.
+3. Every passage of a matched run is verified against the text at that place. So are those next to it, whose signatures
+   an edited word may have changed.
 4. Passages that fail there may still equal each other, and then they fail together. They are compared among themselves
    by fingerprint, within each task and then across tasks, so no exact repeat is lost to an unrelated text that had its
    signature first.
@@ -70,10 +71,15 @@ class Passages:
         """The shingles in the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def reach(self) -> int:
+        """The passages on each side of a match that are verified with it: as many as a run has on average."""
+        return self.width // (2 * self.band_hashes)
+
     @property
     def margin(self) -> int:
-        """The words that a segment needs on each side to hold every passage anchored in it."""
-        return self.min_words + DRIFT_WORDS
+        """The words that a segment needs on each side to hold every passage anchored in it, and those in reach."""
+        return self.min_words + self.reach + DRIFT_WORDS
 
 
 def remove_repeated_passages(docs: DataFrame, method: Passages = Passages()) -> DataFrame:
@@ -199,10 +205,9 @@ def _lowered_words(rows: pa.RecordBatch) -> Words:
 
 
 def _stretches(
-    rows: pa.RecordBatch, owners: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    words: Words, owners: np.ndarray, starts: np.ndarray, sizes: np.ndarray
 ) -> Iterator[tuple[slice, pa.Array]]:
     """The word codes of some stretches of the texts, a few at a time, with zeros for what lies outside a text."""
-    words = _lowered_words(rows)
     codes = np.append(words.hashes().astype(np.uint32), np.uint32(0))
     for step in cuts(sizes, WORDS_PER_STEP):
         low, high = words.bounds[owners[step]], words.bounds[owners[step] + 1]
@@ -218,11 +223,13 @@ def _excerpts(method: Passages, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         runs = matches.field("runs").flatten().to_numpy().view(RUN)
         run_counts = matches.field("runs").value_lengths().to_numpy()
         first, last = (runs["anchor"].astype(np.int64) - runs[end] for end in ("far", "near"))
-        starts = np.minimum.reduceat(first, offsets_of(run_counts)[:-1])
-        passages = np.maximum.reduceat(last, offsets_of(run_counts)[:-1]) - starts + 1
+        texts, heads = _lowered_words(rows), offsets_of(run_counts)[:-1]
+        starts, ends = np.maximum(np.minimum.reduceat(first, heads) - method.reach, 0), np.maximum.reduceat(last, heads)
+        room = np.diff(texts.bounds)[owners] - method.min_words - ends
+        passages = ends + np.clip(room, 0, method.reach) - starts + 1
         offsets, owed = offsets_of(passages), np.zeros(passages.sum(), np.uint8)
         owed[ranges(first + (offsets[:-1] - starts).repeat(run_counts), (last - first + 1) * (runs["band"] == 0))] = 1
-        for step, words in _stretches(rows, owners, starts, passages + method.min_words - 1):
+        for step, words in _stretches(texts, owners, starts, passages + method.min_words - 1):
             marks = packed_array(owed[offsets[step.start] : offsets[step.stop]], passages[step])
             yield pa.record_batch(
                 {name: rows[name].take(owners[step]) for name in ("doc_id", "variant")}
@@ -235,7 +242,7 @@ def _segments(method: Passages, batches: Iterable[pa.RecordBatch]) -> Iterator[p
     for rows in in_chunks(batches, "text"):
         numbers, owners = rows["segments"].flatten().to_numpy(), rows["segments"].value_parent_indices().to_numpy()
         sizes = np.full(len(numbers), SEGMENT_WORDS + 2 * method.margin)
-        for step, words in _stretches(rows, owners, numbers * SEGMENT_WORDS - method.margin, sizes):
+        for step, words in _stretches(_lowered_words(rows), owners, numbers * SEGMENT_WORDS - method.margin, sizes):
             ids = rows["doc_id"].take(owners[step])
             yield pa.record_batch({"source_id": ids, "segment": numbers[step], "source": words})
 

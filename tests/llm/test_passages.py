@@ -63,6 +63,24 @@ def test_near_repeats_go_and_loose_ones_stay(spark):
     assert tuples(found, "doc_id", "text") == numbered([original, prose(9, 1) + prose(9, 2), prose(9, 3), loose])
 
 
+def test_the_default_bands_find_nearly_all_repeats_right_on_the_threshold(spark):
+    # With a word replaced in the middle, every 50 words share 41 of 51 shingles with the original, and none is exact.
+    originals = [prose(60, seed) for seed in range(500)]
+    copies = [prose(9, 1000 + seed) + words[:30] + ["other"] + words[31:] for seed, words in enumerate(originals)]
+    found = remove_repeated_passages(frame(spark, numbered(originals + copies), DOCUMENT))
+    removed = [words for _, words in tuples(found, "doc_id", "removed_words")]
+    assert not any(removed[:500]) and set(removed[500:]) <= {0, 60}
+    assert removed.count(60) >= 0.9 * 500
+
+
+def test_texts_that_only_begin_or_end_with_the_same_49_words_stay(spark):
+    shared = [prose(49, seed) for seed in range(20)]
+    texts = [words + [own] for words in shared[:10] for own in ("one", "other")]
+    texts += [[own] + words for words in shared[10:] for own in ("one", "other")]
+    found = remove_repeated_passages(frame(spark, numbered(texts), DOCUMENT))
+    assert tuples(found, "doc_id", "text") == numbered(texts)
+
+
 def test_exact_repeats_equal_brute_force_even_behind_earlier_texts_with_their_signatures(
     spark, many_tasks, no_broadcasts
 ):
