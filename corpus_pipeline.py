@@ -12,24 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtraffic.llm import corpus, minhash, mixing, passages, queries, toxicity
-from airtraffic.llm.words import word_count
+from airtraffic.llm.batches import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING
 from airtraffic.sources.scratch import new_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-ARROW_BATCH_BYTES = 512 << 10
-
 
 def with_small_batches(stage: Stage) -> Stage:
-    """Have a stage lower the session's Arrow batch size first.
-
-    Each task holds several copies of a batch outside the JVM's heap, and their allocators keep that memory for later
-    stages. At Spark's default size, that comes to hundreds of megabytes per core for no gain in speed.
-    """
+    """Have a stage lower the session's Arrow batch size, which has to stay so until its result is written."""
 
     @wraps(stage)
     def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
         return stage(spark, docs, sf_dir)
 
     return configured
@@ -63,9 +57,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 @with_small_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the mix takes it: up to three times, or not at all."""
-    sized = docs.select("doc_id", "source", word_count("text").alias("size"), F.struct("*").alias("document"))
-    selected = mixing.select_documents(sized, mixing.plan_mix(sized, queries.alternating_weights))
-    return selected.select("document", F.explode("credited")).select("document.*")
+    return mixing.mix_documents(docs, queries.alternating_weights)
 
 
 @with_small_batches
@@ -84,12 +76,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet in the shared folder and read back."""
+    """Apply the stages to `documents`, and leave the session's settings as they were.
+
+    Each result is written as Parquet in the shared folder and read back.
+    """
     docs, folder = corpus.read(spark, sf_dir, "documents"), new_folder(spark, "corpus")
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+    batch_bytes = spark.conf.get(ARROW_BATCH_SETTING)
+    try:
+        for name, stage in STAGES:
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{folder}/{name}")
+            docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+    finally:
+        spark.conf.set(ARROW_BATCH_SETTING, batch_bytes)
     return docs
 
 
