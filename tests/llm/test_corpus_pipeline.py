@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from airtraffic.llm.batches import ARROW_BATCH_SETTING
 from tests.compare import records, tuples
 from tests.llm.made_up import edited, frame, prose, with_clashing_columns
 from tests.llm.test_toxicity import LABEL, remark
@@ -54,9 +55,11 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir, tmp_path):
     assert {digest for (digest,) in tuples(results[4], "decoded_sha256")} == texts
 
 
-def test_a_corpus_without_documents_gives_no_rows(spark, data_dir, tmp_path):
+def test_an_empty_corpus_gives_no_rows_and_the_session_keeps_its_settings(spark, data_dir, tmp_path, setting):
+    setting(ARROW_BATCH_SETTING, "7m")
     for name in ("documents", "labels"):
         spark.read.parquet(f"{data_dir}/{name}.parquet").where(F.lit(False)).write.parquet(f"{tmp_path}/{name}.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert {"doc_id", "token_ids", "n_tokens"} <= set(result.columns)
     assert tuples(result) == []
+    assert spark.conf.get(ARROW_BATCH_SETTING) == "7m"
