@@ -22,17 +22,30 @@ class Windows:
     centres: np.ndarray
 
 
+def possible_centres(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The few tokens that can be the centre of a wide node, which spares the trees all others.
+
+    With the tokens in blocks of half the width, a wide subtree covers the whole of its centre's block or of one next to
+    it. So the centre's hash is no greater than the least hash of one of these three.
+    """
+    size = (width + 1) // 2
+    least = np.pad(np.minimum.reduceat(hashes, np.arange(0, len(hashes), size)), 1)
+    bounds = np.max([least[:-2], least[1:-1], least[2:]], axis=0)
+    return np.flatnonzero(hashes <= bounds.repeat(size)[: len(hashes)])
+
+
 def cartesian_nodes(hashes: np.ndarray, lows: np.ndarray, highs: np.ndarray, width: int) -> np.ndarray:
     """Rows of left end, centre and exclusive right end of the wide nodes in the trees over some ranges of `hashes`.
 
     All trees grow together, a level at a time. Of equal hashes the leftmost is the ancestor; they are split off in one
     level, so that a repetitive text needs no more levels than another.
     """
-    levels = [np.empty((3, 0), np.int64)]
+    tokens, levels = possible_centres(hashes, width), [np.empty((3, 0), np.int64)]
     while (wide := highs - lows >= width).any():
         lows, highs = lows[wide], highs[wide]
-        sizes = highs - lows
-        places, heads = ranges(lows, sizes), offsets_of(sizes)[:-1]
+        firsts = np.searchsorted(tokens, lows)
+        sizes = np.searchsorted(tokens, highs) - firsts
+        places, heads = tokens[ranges(firsts, sizes)], offsets_of(sizes)[:-1]
         values = hashes[places]
         least = np.flatnonzero(values == np.repeat(np.minimum.reduceat(values, heads), sizes))
         centres, parents = places[least], np.searchsorted(heads, least, "right") - 1
