@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import dropwhile
 from typing import NamedTuple
 
 import numpy as np
@@ -44,6 +45,17 @@ FURNITURE_WORDS = frozenset(
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # Class names that begin like this tell of a state or a topic, not of what the element is.
 DESCRIPTIVE_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
+# Words that go with those of furniture in its own headings, as in "Related posts" or "Share this".
+COMPANION_WORDS = frozenset(
+    "article articles content links media news now our page policy post posts signup stories story this to us".split()
+)
+# Whole headings, in English, German, French and Spanish, under which the comments of readers follow.
+COMMENTS_HEADING = re.compile(
+    r"(\d+ |no |one )?(readers?['’]? |user |leser)?(comments?|kommentare?|commentaires?|comentarios?)( \(\d+\))?:?"
+    r"|(\d+|one) (comments?|responses?|reply|replies|thoughts?) (on|to) [\"“].*[\"”]"
+    r"|\d+ (responses|replies)|(add|leave|post|write) a (comment|reply)|join the (conversation|discussion)",
+    re.IGNORECASE,
+)
 
 NOT_MARKED, NAMED_AS_ARTICLE, IN_MAIN, IN_ARTICLE = range(4)
 
@@ -52,7 +64,8 @@ class Place(NamedTuple):
     """What the open elements say about the text inside them.
 
     `container` is the innermost element that is not inline. `furniture` and `article` are the serial numbers of the
-    innermost such elements, and `heading` is a level; each is 0 if there is none.
+    innermost such elements, and `heading` is a level; each is 0 if there is none. `slug` has the words of a section's
+    id, if nothing else makes the text furniture.
     """
 
     tag: str = ""
@@ -64,6 +77,7 @@ class Place(NamedTuple):
     form: bool = False
     article: int = 0
     marking: int = NOT_MARKED
+    slug: frozenset[str] = frozenset()
 
 
 @dataclass(frozen=True)
@@ -106,10 +120,41 @@ def block_features(blocks: list[Block]) -> np.ndarray:
 
 def _furniture(blocks: list[Block]) -> list[bool]:
     """Whether the markup, read over the whole page, sets each block apart from the article."""
-    harmless = {0, _wrapper(blocks)}
+    harmless = {0, _wrapper(blocks), *_titled_sections(blocks)}
     announced = [block.place.form or block.place.furniture not in harmless for block in blocks]
     teasers = _teasers([block for block, aside in zip(blocks, announced) if block.place.marking and not aside])
-    return [aside or block.place.article in teasers for block, aside in zip(blocks, announced)]
+    apart = [aside or block.place.article in teasers for block, aside in zip(blocks, announced)]
+    comments = _comments_start({at: block for at, block in enumerate(blocks) if not apart[at]})
+    return apart if comments is None else apart[:comments] + [True] * (len(blocks) - comments)
+
+
+def _titled_sections(blocks: list[Block]) -> set[int]:
+    """The sections that only look like furniture because their id is made from their heading, as `related-work` is."""
+    return {
+        block.place.furniture
+        for block in blocks
+        if block.place.heading
+        and block.place.slug - FURNITURE_WORDS - COMPANION_WORDS
+        and block.place.slug <= set(re.findall("[a-z0-9]+", block.text.lower()))
+        and not COMMENTS_HEADING.fullmatch(block.text)
+    }
+
+
+def _comments_start(remaining: dict[int, Block]) -> int | None:
+    """The place of the heading that is all that sets the comments of readers apart from the article, if there is one.
+
+    Such a heading is the article's own if no prose comes before it, or if an ordinary section of its level follows.
+    """
+    clearest = max((block.place.marking for block in remaining.values()), default=NOT_MARKED)
+    text = ((at, block) for at, block in remaining.items() if block.place.marking == clearest)
+    start, level = None, 0
+    for at, block in dropwhile(lambda placed: placed[1].place.heading or placed[1].is_link, text):
+        if block.place.heading > 1 and COMMENTS_HEADING.fullmatch(block.text):
+            if start is None:
+                start, level = at, block.place.heading
+        elif 0 < block.place.heading <= level:
+            start, level = None, 0
+    return start
 
 
 def _wrapper(blocks: list[Block]) -> int:
@@ -201,7 +246,7 @@ class _BlockReader(HTMLParser):
 
 
 def _enter(outer: Place, tag: str, attributes: dict[str, str | None], serial: int) -> Place:
-    _, container, unseen, link, heading, furniture, form, article, marking = outer
+    _, container, unseen, link, heading, furniture, form, article, marking, slug = outer
     unseen, names = unseen or tag in UNSEEN_TAGS, frozenset()
     if attributes:
         unseen |= "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
@@ -212,9 +257,10 @@ def _enter(outer: Place, tag: str, attributes: dict[str, str | None], serial: in
             names = _name_words(attributes.get("class"), own_id, attributes.get("role"))
     is_page_header = (tag == "header" or "header" in names) and marking == NOT_MARKED
     if is_page_header or tag in FURNITURE_TAGS or names & FURNITURE_WORDS:
+        slug = _slug(attributes) if tag == "section" and marking and not furniture else frozenset()
         furniture = serial
     if tag in INLINE_TAGS:
-        return Place(tag, container, unseen, link, heading, furniture, form, article, marking)
+        return Place(tag, container, unseen, link, heading, furniture, form, article, marking, slug)
 
     own = NAMED_AS_ARTICLE if names & ARTICLE_WORDS else NOT_MARKED
     if tag == "main" or attributes.get("role") == "main":
@@ -224,7 +270,13 @@ def _enter(outer: Place, tag: str, attributes: dict[str, str | None], serial: in
         own, article = IN_ARTICLE, serial
     # Some sites wrap the whole page in one form.
     form = tag == "form" or form and own <= marking
-    return Place(tag, tag, unseen, link, HEADING_LEVELS.get(tag, heading), furniture, form, article, max(marking, own))
+    heading = HEADING_LEVELS.get(tag, heading)
+    return Place(tag, tag, unseen, link, heading, furniture, form, article, max(marking, own), slug)
+
+
+def _slug(attributes: dict[str, str | None]) -> frozenset[str]:
+    is_declared = _name_words(attributes.get("class"), attributes.get("role")) & FURNITURE_WORDS
+    return frozenset() if is_declared else _name_words(attributes.get("id"))
 
 
 def _name_words(*attributes: str | None) -> frozenset[str]:

@@ -42,7 +42,20 @@ MISLEADING_MARKUP = {
     "inline advert": f"<article>{BODY}<ins class=ad>{NOISE}</ins> <span class=share>Pass it on</span></article>",
     "inline name in a sentence": f"<article>{TITLE}<p>{FIRST}<p><span class=comment>So</span> it was.<p>{SECOND}",
     "line break as an end tag": f"<article>{TITLE}<p>{FIRST}</br>So it was.<br/>{SECOND}</article>",
+    "comments under a heading": f"<article>{BODY}<h2>3 Comments</h2><h4>Someone</h4><p>{NOISE}</article>",
+    "comments on a plain page": f"{LINKS}{BODY}<h3>Kommentare (2)</h3><p>{NOISE}<h3>Leave a reply</h3><p>{NOISE}",
+    "comments that quote the title": f"<main>{BODY}<h2>2 thoughts on “It”</h2><p>{NOISE}</main><h2>About</h2>",
+    "furniture named by its heading": f"<article>{BODY}<section id=related-posts><h2>Related posts</h2><p>{NOISE}",
+    "furniture with a title of its own": f"<article>{BODY}<section id=ad-slot><h2>Buy a boat</h2><p>{NOISE}",
+    "furniture by class and id": f"<article>{BODY}<section class=promo id=social-club><h2>Social club</h2><p>{NOISE}",
 }
+OWN_SECTIONS = [
+    f"<article>{BODY}<section id=related-work><h2>2. Related work</h2><p>{FIRST}</section></article>",
+    f"<main>{BODY}<section id=the-social-contract><h2>The social contract</h2><p>{FIRST}</section></main>",
+    f"<article>{BODY}<h2>Comments</h2><p>{FIRST}<h2>Variables</h2><p>{SECOND}</article>",
+    f"<article><h2>Comments</h2><p>{FIRST}<p>{SECOND}</article>",
+    f"<article>{BODY}<h2>Comments on the ruling</h2><p>{FIRST}</article>",
+]
 
 
 def test_the_article_is_found_in_layouts_that_the_tree_has_not_seen(spark):
@@ -61,6 +74,11 @@ def test_misleading_markup_neither_loses_the_article_nor_adds_to_it(texts_despit
     assert texts_despite_markup[case] == f"The title here {FIRST} So it was. {SECOND}"
 
 
+def test_sections_that_are_only_named_like_furniture_stay(spark):
+    expected = [(at, " ".join(re.sub("<[^>]*>", " ", page).split())) for at, page in enumerate(OWN_SECTIONS)]
+    assert tuples(extract_main_text(frame(spark, enumerate(OWN_SECTIONS), PAGE)), "page_id", "text") == expected
+
+
 def test_comments_do_not_stand_in_for_a_missing_article(spark):
     page = f"<header><h1>The site</h1></header><article></article><div id=comments><article><p>{NOISE}</article></div>"
     assert tuples(extract_main_text(frame(spark, [(1, page)], PAGE)), "text") == [("",)]
