@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from airtraffic.llm import tiles
 from airtraffic.llm.batches import chunked_udf, distinct, list_array
 from airtraffic.llm.components import merge_roots, smallest_reachable, with_components
+from airtraffic.llm.corpus import materialize_and_release
 from airtraffic.llm.vectors import Matrix, usable_vectors
-from airtraffic.operators.relational import as_lookup
-from airtraffic.sources.scratch import materialize, materialize_and_measure
+from airtraffic.operators.relational import broadcast_if_small, possible_matches
+from airtraffic.sources.scratch import materialize
 
 ITERATIONS = 20
 MIN_KEY_BITS = 16
@@ -91,25 +92,29 @@ def near_duplicate_vectors(
     if not 0.9 <= similarity < 1:
         raise ValueError("similarity must be at least 0.9 and below 1; lower ones would take too many tables")
     labelled = rows.select("vec_id", "embedding", F.col("label").cast("string").alias("label")).dropna(subset="label")
-    vectors = materialize(usable_vectors(labelled, "label"))
-    content = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256)).alias("content")
-    originals, size = materialize_and_measure(
-        vectors.groupBy(content).agg(
-            F.min("vec_id").alias("original"),
-            F.count("*").alias("copies"),
-            *(F.first(name).alias(name) for name in ("label", "dimensions", "embedding")),
-        ),
-        rows=F.count("*"),
+    content = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))
+    vectors = materialize_and_release(usable_vectors(labelled, "label").withColumn("content", content))
+    originals = materialize_and_release(
+        vectors.groupBy("content").agg(F.min("vec_id").alias("original"), F.count("*").alias("copies"))
     )
+    distinct_vectors = originals.count()
+
+    def with_vectors(chosen: DataFrame, row_count: int) -> DataFrame:
+        by_id = vectors.drop("content").withColumnRenamed("vec_id", "original")
+        return by_id.join(broadcast_if_small(chosen, row_count), "original")
+
     # With about as many keys as vectors, the chance meetings of each vector stay few at any size.
-    key_bits = max(MIN_KEY_BITS, size["rows"].bit_length())
+    key_bits = max(MIN_KEY_BITS, distinct_vectors.bit_length())
     fit = partial(Index.fit, key_bits=key_bits, similarity=similarity, miss_rate=miss_rate, seed=seed)
-    sample = originals.orderBy("content").limit(sample_rows).select("embedding").toArrow()["embedding"].combine_chunks()
+    sampled = with_vectors(originals.orderBy("content").limit(sample_rows), sample_rows).select("content", "embedding")
+    sample = sampled.toArrow().sort_by("content")["embedding"].combine_chunks()
     indexes = {length: fit(Matrix(sample.take(at)).directions()) for length, at in _by_length(sample)}
 
     encode = chunked_udf(partial(_encode, indexes, fit), "keys array<long>, radius long")
-    coded = materialize(originals.withColumn("code", encode("embedding")).select("*", "code.*").drop("code", "content"))
-    found = materialize(_search(coded, similarity, block_rows))
+    indexed = with_vectors(originals.drop("content"), distinct_vectors).withColumn("code", encode("embedding"))
+    codes = materialize_and_release(indexed.select("*", "code.*").drop("code", "embedding"))
+    embeddings = vectors.select(F.col("vec_id").alias("original"), "embedding")
+    found = materialize_and_release(_search(codes, embeddings, similarity, block_rows))
 
     links = found.groupBy("original").agg(F.sum("links").alias("links"))
     classes = originals.join(links, "original", "left").select(
@@ -117,7 +122,7 @@ def near_duplicate_vectors(
     )
     components = smallest_reachable(found.select("original", "root"))
     classes = materialize(with_components(classes, "original", components))
-    linked = vectors.select("vec_id", content).join(classes, "content")
+    linked = vectors.select("vec_id", "content").join(classes, "content")
     component = F.coalesce("component_id", "vec_id")
     return (
         rows.select(F.col("vec_id").cast("long").alias("vec_id"))
@@ -148,16 +153,25 @@ def _encode(indexes: Mapping[int, Index], fit: partial, vectors: pa.Array) -> pa
     return pa.concat_arrays(codes).take(np.argsort(np.concatenate(places)))
 
 
-def _search(coded: DataFrame, similarity: float, block_rows: int) -> DataFrame:
+def _search(codes: DataFrame, embeddings: DataFrame, similarity: float, block_rows: int) -> DataFrame:
     """Rows of `original`, a share of its `links` and a `root` that they connect it to.
 
     The tables hold ids alone. A vector travels only to those of its buckets that have another member.
     """
-    entries = coded.select("original", "dimensions", "label", F.posexplode("keys").alias("table", "key"))
+    entries = codes.select("original", "dimensions", "label", F.posexplode("keys").alias("table", "key"))
     entries = entries.select("original", "table", F.xxhash64(*BUCKET).alias("bucket"))
-    shared = as_lookup(entries.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1))
-    visits = entries.join(shared, "bucket").select("original", "table", "members")
-    members = coded.join(visits.hint("merge"), "original").withColumn("key", F.get("keys", "table"))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("members"))
+    shared = materialize_and_release(sizes.where(F.col("members") > 1))
+    visitors = materialize_and_release(
+        entries.join(broadcast_if_small(shared, shared.count()), "bucket")
+        .groupBy("original")
+        .agg(F.array_agg(F.struct("table", "members")).alias("visits"))
+    )
+    members, visitor_count = visitors, visitors.count()
+    for details in (codes, embeddings):
+        needed = possible_matches(details, visitors, ["original"], visitor_count)
+        members = members.join(needed.hint("merge"), "original")
+    members = members.select("*", F.inline("visits")).drop("visits").withColumn("key", F.get("keys", "table"))
     tiled = tiles.across_blocks(members, F.xxhash64("original"), block_rows)
     return tiles.compare(tiled, BUCKET, partial(_rerank, similarity), "original long, links long, root long")
 
