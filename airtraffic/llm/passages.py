@@ -8,6 +8,8 @@
 4. Passages that fail there may still equal each other, and then they fail together. They are compared among themselves
    by fingerprint, within each task and then across tasks, so no exact repeat is lost to an unrelated text that had its
    signature first.
+5. Runs that still have uncut words meet all other places of their signature, in tiles of bounded size, so no near
+   repeat is lost that way either. An index of each tile's shingles spares them the places that cannot resemble them.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,9 +23,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtraffic.llm import tiles
 from airtraffic.llm.batches import (
     as_bytes,
     cuts,
+    group_starts,
     in_chunks,
     list_array,
     map_texts,
@@ -36,12 +40,15 @@ from airtraffic.llm.batches import (
 from airtraffic.llm.corpus import materialize_and_release, stored_with_ids, texts_of
 from airtraffic.llm.windows import compact_windows, interval_join
 from airtraffic.llm.words import GOLDEN, Words, multipliers, shingle_hashes, split_words
+from airtraffic.operators.relational import as_lookup
 
 # Earlier texts are fetched in segments of this many words, each once, however many documents repeat it.
 SEGMENT_WORDS = 512
 # A very repetitive text has a match for every word, so one row holds only the matches of this many.
 PAGE_WORDS = 1 << 18
 WORDS_PER_STEP = 1 << 16
+PASSAGES_PER_STEP = 1 << 12
+BLOCK_ROWS = 1 << 12
 SALTS = 256
 # How far inserted or missing words may shift the ends of a passage against the earlier text.
 DRIFT_WORDS = 5
@@ -81,6 +88,11 @@ class Passages:
         """The words that a segment needs on each side to hold every passage anchored in it, and those in reach."""
         return self.min_words + self.reach + DRIFT_WORDS
 
+    @property
+    def lead(self) -> int:
+        """The shingles that a context needs on each side of its anchor to hold every passage with that anchor."""
+        return self.width - 1 + DRIFT_WORDS
+
 
 def remove_repeated_passages(docs: DataFrame, method: Passages = Passages()) -> DataFrame:
     """All rows, with repeats cut from `text`, and with `removed_words` and `removed_passages` to say what was cut.
@@ -95,12 +107,9 @@ def remove_repeated_passages(docs: DataFrame, method: Passages = Passages()) ->
     columns pass through unless they have an output's name, and an empty table gives no rows.
     """
     texts = texts_of(docs).where(F.col("doc_id").isNotNull())
-    found = _repeats(texts, materialize_and_release(_matches(texts, method)), method)
-    # Repeats that start less than a passage apart overlap, so they can be merged before they are gathered.
-    merged = found.groupBy("doc_id", "variant", F.floor(F.col("first") / method.min_words)).agg(
-        F.struct(F.min("first").alias("first"), F.max("last").alias("last"), F.min("source_id").alias("source_id"))
-        .alias("span")
-    )
+    matches = materialize_and_release(_matches(texts, method))
+    bulk = materialize_and_release(_merged(_repeats(texts, matches, method), method))
+    merged = bulk.union(_merged(_remaining_repeats(texts, matches, bulk, method), method))
     spans, ids = stored_with_ids(merged.groupBy("doc_id").agg(F.array_agg(F.struct("variant", "span")).alias("all")))
     rows = docs.drop("removed_words", "removed_passages").withColumn("text", F.col("text").cast("string"))
     rows = rows.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
@@ -118,6 +127,18 @@ def remove_repeated_passages(docs: DataFrame, method: Passages = Passages()) ->
     )
 
 
+def _merged(found: DataFrame, method: Passages) -> DataFrame:
+    """Repeats that start less than a passage apart overlap, so they can be one `span` before they are gathered."""
+    span = F.struct(F.min("first").alias("first"), F.max("last").alias("last"), F.min("source_id").alias("source_id"))
+    close = found.groupBy("doc_id", "variant", F.floor(F.col("first") / method.min_words))
+    return close.agg(span.alias("span")).select("doc_id", "variant", "span")
+
+
+def _with_texts(texts: DataFrame, wishes: DataFrame) -> DataFrame:
+    stored, ids = stored_with_ids(wishes)
+    return texts.join(ids, "doc_id", "left_semi").join(stored.hint("merge"), "doc_id")
+
+
 def _matches(texts: DataFrame, method: Passages) -> DataFrame:
     """The `runs` of each document whose signatures first occur `shift` words later in a `segment` of `source_id`."""
     # Runs take about as much room as the texts, so they are computed twice rather than stored.
@@ -163,20 +184,16 @@ def _runs(method: Passages, rows: pa.RecordBatch) -> pa.RecordBatch:
 
 def _repeats(texts: DataFrame, matches: DataFrame, method: Passages) -> DataFrame:
     """Verified repeats, starting at words `first` to `last`. `variant` tells apart different texts under one id."""
-
-    def with_texts(wishes: DataFrame) -> DataFrame:
-        stored, ids = stored_with_ids(wishes)
-        return texts.join(ids, "doc_id", "left_semi").join(stored.hint("merge"), "doc_id")
-
     page = F.floor(F.shiftright(F.array_min("runs"), 32) / PAGE_WORDS).alias("page")
     match = F.struct("source_id", "segment", "shift", "runs")
-    later = with_texts(matches.groupBy("doc_id", page).agg(F.array_agg(match).alias("matches")))
+    later = _with_texts(texts, matches.groupBy("doc_id", page).agg(F.array_agg(match).alias("matches")))
     excerpts = later.withColumn("variant", F.hash("text")).mapInArrow(
         partial(_excerpts, method),
         "doc_id long, variant int, source_id long, segment long, shift long, start long, words binary, owed binary",
     )
     wanted = matches.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("segment").alias("segments"))
-    segments = with_texts(wanted).mapInArrow(partial(_segments, method), "source_id long, segment long, source binary")
+    earlier = _with_texts(texts, wanted)
+    segments = earlier.mapInArrow(partial(_segments, method), "source_id long, segment long, source binary")
     # Each word is a code of four bytes.
     place = F.col("start") + F.col("shift") - F.col("segment") * SEGMENT_WORDS + method.margin - DRIFT_WORDS
     opposite = F.substring("source", (4 * place + 1).cast("int"), F.length("words") + 4 * 2 * DRIFT_WORDS)
@@ -200,6 +217,76 @@ def _repeats(texts: DataFrame, matches: DataFrame, method: Passages) -> DataFram
     return found.where(F.col("source_id") < F.col("doc_id"))
 
 
+def _remaining_repeats(texts: DataFrame, matches: DataFrame, bulk: DataFrame, method: Passages) -> DataFrame:
+    """Like `_repeats`, for the runs that `bulk` does not cut whole, against every later place of their signatures."""
+    places = _unsettled_buckets(_places(texts, matches, bulk, method))
+    pages = places.groupBy("doc_id", "variant", F.floor(F.col("anchor") / PAGE_WORDS).alias("page"))
+    wishes = pages.agg(F.array_agg(F.struct("bucket", "anchor", "far", "near")).alias("places"))
+    contexts = _with_texts(texts, wishes).where(F.col("variant") == F.hash("text")).mapInArrow(
+        partial(_contexts, method),
+        "doc_id long, variant int, bucket long, anchor long, far int, near int, words binary",
+    )
+    # Equal contexts are one row. Only those that may yet be cut have to remember where they stand.
+    is_open = F.col("far").isNotNull()
+    owner = F.when(is_open, F.struct("doc_id", "variant")).alias("owner")
+    members = materialize_and_release(
+        contexts.groupBy("bucket", "words", "far", "near", owner)
+        .agg(F.min("doc_id").alias("doc_id"), F.array_agg(F.when(is_open, F.col("anchor"))).alias("anchors"))
+        .select("bucket", "words", "far", "near", "doc_id", "owner.variant", "anchors")
+    )
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("members"), F.count_if(~is_open).alias("settled_rows"))
+    tiled = tiles.across_blocks(
+        members.join(as_lookup(sizes), "bucket"), F.xxhash64("words"), BLOCK_ROWS, ~is_open, F.col("settled_rows")
+    )
+    schema = "doc_id long, variant int, anchors array<long>, source_id long, before long"
+    found = tiles.compare(tiled, ["bucket"], lambda rows, _: _search_tiles(method, rows), schema)
+    start = F.col("anchor") - F.col("before")
+    return materialize_and_release(found).withColumn("anchor", F.explode("anchors")).select(
+        "doc_id", "variant", "source_id", start.alias("first"), start.alias("last")
+    )
+
+
+def _places(texts: DataFrame, matches: DataFrame, bulk: DataFrame, method: Passages) -> DataFrame:
+    """The anchors of all matched runs. Those of one signature have one first place, and so one `bucket`.
+
+    The passages that may still have words to cut start `far` to `near` words before the anchor; null means none.
+    """
+    in_order = Window.partitionBy("doc_id", "variant").orderBy("span")
+    reached = F.max("span.last").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + method.min_words
+    gone = (
+        bulk.withColumn("opens", F.col("span.first") > reached)
+        .withColumn("stretch", F.count_if("opens").over(in_order))
+        .groupBy("doc_id", "variant", "stretch")
+        .agg(F.min("span.first").alias("first"), F.max("span.last").alias("last"))
+        .groupBy("doc_id", "variant")
+        .agg(F.array_agg(F.struct("first", "last")).alias("gone"))
+    )
+    variants = texts.select("doc_id", F.hash("text").alias("variant")).distinct()
+    anchor = F.shiftright("run", 32)
+    far, near = (F.shiftright("run", bits).bitwiseAND(255).cast("int") for bits in (0, 8))
+    is_gone = F.exists("gone", lambda cut: (cut["first"] <= anchor - far) & (anchor - near <= cut["last"]))
+    is_open = (F.col("doc_id") > F.col("source_id")) & ~F.coalesce(is_gone, F.lit(False))
+    bucket = F.xxhash64("source_id", anchor + F.col("shift"))
+    return (
+        matches.join(variants.join(gone, ["doc_id", "variant"], "left").hint("merge"), "doc_id")
+        .withColumn("run", F.explode("runs"))
+        .select("doc_id", "variant", bucket, anchor, far, near, is_open)
+        .toDF("doc_id", "variant", "bucket", "anchor", "far", "near", "is_open")
+        .withColumns({end: F.when(F.col("is_open"), F.col(end)) for end in ("far", "near")})
+        .groupBy("doc_id", "variant", "bucket", "anchor")
+        .agg(F.max("far").alias("far"), F.min("near").alias("near"))
+    )
+
+
+def _unsettled_buckets(places: DataFrame) -> DataFrame:
+    """The places of the buckets in which one with words to cut has an earlier document, up to the last such place."""
+    places = materialize_and_release(places)
+    latest = F.max(F.when(F.col("far").isNotNull(), F.col("doc_id")))
+    buckets = places.groupBy("bucket").agg(F.min("doc_id").alias("earliest"), latest.alias("latest"))
+    unsettled = buckets.where(F.col("earliest") < F.col("latest")).drop("earliest")
+    return places.join(as_lookup(unsettled), "bucket").where(F.col("doc_id") <= F.col("latest"))
+
+
 def _lowered_words(rows: pa.RecordBatch) -> Words:
     return split_words([text.lower() for text in as_bytes(rows["text"])])
 
@@ -247,6 +334,110 @@ def _segments(method: Passages, batches: Iterable[pa.RecordBatch]) -> Iterator[p
             yield pa.record_batch({"source_id": ids, "segment": numbers[step], "source": words})
 
 
+def _contexts(method: Passages, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words around each place's anchor."""
+    for rows in in_chunks(batches, "text"):
+        places, owners = rows["places"].flatten(), rows["places"].value_parent_indices().to_numpy()
+        starts = places.field("anchor").to_numpy() - method.lead
+        sizes = np.full(len(places), 2 * method.lead + method.shingle_words)
+        for step, words in _stretches(_lowered_words(rows), owners, starts, sizes):
+            yield pa.record_batch(
+                {name: rows[name].take(owners[step]) for name in ("doc_id", "variant")}
+                | {name: places.field(name)[step] for name in ("bucket", "anchor", "far", "near")}
+                | {"words": words}
+            )
+
+
+def _search_tiles(method: Passages, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The open passages that resemble an earlier document of their tile, and how far `before` the anchor they start."""
+    bounds = np.append(group_starts(rows, ["bucket", "low", "high"]), len(rows))
+    sizes = np.diff(bounds)
+    for step in cuts(sizes, BLOCK_ROWS):
+        part, tile = rows[bounds[step.start] : bounds[step.stop]], bounds[step].repeat(sizes[step])
+        part = part.take(np.lexsort((part["doc_id"].to_numpy(), tile)))
+        ids, codes = part["doc_id"].to_numpy(), unpacked(part["words"], np.uint32)[0]
+        shingles = shingle_hashes(np.pad(codes, (0, method.shingle_words - 1)), method.shingle_words)
+        index = _ShingleIndex(method, shingles.reshape(len(part), -1)[:, : 2 * method.lead + 1], tile, ids)
+        far, near = part["far"].fill_null(-1).to_numpy(), part["near"].fill_null(0).to_numpy()
+        row, before = np.arange(len(part)).repeat(far - near + 1), ranges(near, far - near + 1)
+        sources = index.sources(row, method.lead - before)
+        found = sources < ids[row]
+        yield pa.record_batch(
+            {name: part[name].take(row[found]) for name in ("doc_id", "variant", "anchors")}
+            | {"source_id": sources[found], "before": before[found]}
+        )
+
+
+class _ShingleIndex:
+    """Which earlier documents of its tile hold each shingle of each context. Contexts come in order of tile and id.
+
+    For a row and column of `shingles`, these are the `counts` rows that `holders` lists from `heads` on.
+    """
+
+    def __init__(self, method: Passages, shingles: np.ndarray, tile: np.ndarray, ids: np.ndarray) -> None:
+        self.method, self.shingles, self.ids = method, shingles, ids
+        # With its place in the low bits of each key, a plain sort does the work of a much slower stable one.
+        bits, places = shingles.size.bit_length(), np.arange(shingles.size)
+        keys = (shingles + tile.view(np.uint64)[:, None] * GOLDEN).ravel().view(np.int64)
+        keys = np.sort(keys << bits | places)
+        order = keys & (1 << bits) - 1
+        self.holders = order // shingles.shape[1]
+        new_shingle, new_doc, new_row = (
+            np.append(True, values[1:] != values[:-1]) for values in (keys >> bits, ids[self.holders], self.holders)
+        )
+        heads = np.maximum.accumulate(places * new_shingle)
+        self.heads, self.counts = np.empty((2, *shingles.shape), np.int64)
+        self.heads.ravel()[order] = heads
+        self.counts.ravel()[order] = np.maximum.accumulate(places * (new_shingle | new_doc)) - heads
+        # No passage of a row's tile has fewer distinct shingles than `least_sizes` says.
+        echoes = np.bincount(self.holders[~(new_shingle | new_row)], minlength=len(ids))
+        _, firsts, own_tile = np.unique(tile, return_index=True, return_inverse=True)
+        self.least_sizes = method.width - np.maximum.reduceat(echoes, firsts)[own_tile]
+
+    def sources(self, row: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """For the passage at each row and start, the id of an earlier document that it repeats, or else its own."""
+        sources = self.ids[row]
+        hopeful = np.flatnonzero((self.counts[row, start] > 0) & (self.counts[row, start + self.method.width - 1] > 0))
+        for first in range(0, len(hopeful), PASSAGES_PER_STEP):
+            step = hopeful[first : first + PASSAGES_PER_STEP]
+            sources[step] = self._search(row[step], start[step])
+        return sources
+
+    def _search(self, row: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Try ever more holders of each passage's probes, earliest first, until one resembles it or none is left."""
+        stretches = sliding_window_view(self.shingles, self.method.width + 2 * DRIFT_WORDS, axis=1)
+        (passage, heads, counts), sources, tries = self._probes(row, start), self.ids[row], 1
+        while (left := (counts > 0) & (sources[passage] == self.ids[row[passage]])).any():
+            passage, heads, counts = passage[left], heads[left], counts[left]
+            sizes = np.minimum(counts, tries)
+            for step in cuts(sizes, PASSAGES_PER_STEP):
+                one, holder = passage[step].repeat(sizes[step]), self.holders[ranges(heads[step], sizes[step])]
+                own, other = (stretches[side, start[one] - DRIFT_WORDS].ravel() for side in (row[one], holder))
+                alike = _resemble(self.method, own, other, np.arange(DRIFT_WORDS, len(own), stretches.shape[2]))
+                np.minimum.at(sources, one[alike], self.ids[holder[alike]])
+            heads, counts, tries = heads + sizes, counts - sizes, 2 * tries
+        return sources
+
+    def _probes(self, row: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Passage, head and count of a few shingles of each passage, one of which any text that it repeats must hold.
+
+        Its first or last shingle will do, and so will any one more than the threshold lets it lack. The rarest serve.
+        """
+        similarity, columns = self.method.similarity, start[:, None] + np.arange(self.method.width)
+        entries = self.counts[row[:, None], columns] << 32 | self.heads[row[:, None], columns]
+        end = np.minimum(entries[:, :1], entries[:, -1:])
+        entries.sort()
+        is_new = np.diff(entries, prepend=-1) != 0
+        size = is_new.sum(axis=1)
+        common = similarity * np.maximum(size, (size + self.least_sizes[row]) / (1 + similarity))
+        # The small allowance keeps a rounding error from asking for one common shingle too many.
+        rarest = is_new & (is_new.cumsum(axis=1) <= (size - np.ceil(common - 1e-9) + 1)[:, None])
+        by_end = end >> 32 <= ((entries >> 32) * rarest).sum(axis=1, keepdims=True)
+        passage, column = np.nonzero(np.hstack([by_end, rarest & ~by_end]))
+        chosen = np.hstack([end, entries])[passage, column]
+        return passage, chosen & 0xFFFFFFFF, chosen >> 32
+
+
 def _verify(method: Passages, rows: pa.RecordBatch) -> pa.RecordBatch:
     """Compare many excerpts at once, laid end to end opposite their sources, which are longer on both sides."""
     (codes, counts), (source, sizes) = unpacked(rows["words"], np.uint32), unpacked(rows["source"], np.uint32)

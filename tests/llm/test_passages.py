@@ -1,8 +1,9 @@
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from airtraffic.llm import windows
+from airtraffic.llm import passages, windows
 from airtraffic.llm.passages import Passages, remove_repeated_passages
 from tests.compare import assert_same_rows, records, tuples
 from tests.llm.made_up import CLASHING, DOCUMENT, frame, prose, with_clashing_columns, words_of
@@ -23,6 +24,27 @@ def without_exact_repeats(docs, length):
     return kept
 
 
+def without_near_repeats(docs):
+    """For texts whose words are only ever replaced, so that a repeat begins and ends just as its source does."""
+    seen, kept = {}, []
+    for doc_id, text in docs:
+        words = words_of(text)
+        shingles = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+        spans = [((shingles[at], shingles[at + 45]), set(shingles[at : at + 46])) for at in range(len(words) - 49)]
+        cut = set()
+        for at, (ends, own) in enumerate(spans):
+            if any(5 * len(own & other) >= 4 * len(own | other) for other in seen.get(ends, [])):
+                cut.update(range(at, at + 50))
+        kept.append((doc_id, " ".join(word for place, word in enumerate(words) if place not in cut), len(cut)))
+        for ends, own in spans:
+            seen.setdefault(ends, []).append(own)
+    return kept
+
+
+def with_other_words(words, *places):
+    return [f"other{place}" if place in places else word for place, word in enumerate(words)]
+
+
 @given(st.lists(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 99)), max_size=30), max_size=4), st.integers(1, 6))
 def test_joined_windows_give_every_passage_its_leftmost_min_hashes(texts, width):
     hashes = np.array(sum(texts, []), np.uint32).reshape(-1, 2).T
@@ -104,6 +126,37 @@ def test_equal_passages_that_fail_in_different_batches_still_find_each_other(spa
     assert [words for _, words in tuples(found, "doc_id", "removed_words")] == [0, 0, 50] * 10 + [0, 0, 145]
 
 
+@pytest.mark.parametrize("block_rows", [3, 4096])
+def test_near_repeats_equal_brute_force_even_behind_earlier_texts_with_their_signatures(
+    spark, many_tasks, no_broadcasts, monkeypatch, block_rows
+):
+    monkeypatch.setattr(passages, "BLOCK_ROWS", block_rows)
+    # The texts and their edits are made up for the test.
+    texts = []
+    for seed in range(0, 400, 10):
+        passage = prose(50 + seed % 3, seed)
+        copy = with_other_words(passage, 25)
+        texts += [prose(30, seed + 1) + copy[:47] + prose(30, seed + 2), prose(30, seed + 3) + copy[3:]]
+        texts += [passage + prose(5, seed + 4), prose(5, seed + 5) + copy]
+    # The last of each three resembles only the second, which is itself a repeat of the first.
+    for seed in range(1000, 1020):
+        texts += [with_other_words(prose(50, seed), *places) for places in ((), (24,), (24, 26))]
+    loop = prose(9, 2000) + prose(7, 2001) * 2 + prose(27, 2002)
+    texts += [loop[:47] + prose(9, 2003), prose(9, 2004) + loop[3:], loop, with_other_words(loop, 18) * 6]
+    found = remove_repeated_passages(frame(spark, numbered(texts), DOCUMENT), Passages(bands=7))
+    expected = without_near_repeats(numbered(texts))
+    assert all(words >= 50 for *_, words in expected[3:160:4] + expected[162:220:3])
+    assert_same_rows(found.select("doc_id", "text", "removed_words"), expected)
+
+
+def test_a_cut_in_one_text_does_not_hide_a_near_repeat_in_another_with_the_same_id(spark):
+    passage, other = prose(50, 0), prose(50, 1)
+    copy = with_other_words(passage, 25)
+    docs = [*numbered([copy[:49] + ["decoy"], passage, other, other]), (3, " ".join(copy))]
+    found = remove_repeated_passages(frame(spark, docs, DOCUMENT), Passages(bands=7))
+    assert tuples(found, "doc_id", "removed_words") == [(0, 0), (1, 0), (2, 0), (3, 50), (3, 50)]
+
+
 def test_odd_rows_have_their_stated_results(spark):
     text, own, long = (" ".join(prose(length, length)) for length in (60, 61, 150_000))
     docs = [(1, text), (1, text), (2, f"Kept,\n {text}\nand kept. "), (2, f"Kept,\n {text}\nand kept. "), (2, None)]
