@@ -12,10 +12,11 @@
    repeat is lost that way either. An index of each tile's shingles spares them the places that cannot resemble them.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,8 @@ PAGE_WORDS = 1 << 18
 WORDS_PER_STEP = 1 << 16
 PASSAGES_PER_STEP = 1 << 12
 BLOCK_ROWS = 1 << 12
+# Each band's runs take most of the texts' room on disk, so only this many bands are shuffled at a time.
+BANDS_PER_PASS = 4
 SALTS = 256
 # How far inserted or missing words may shift the ends of a passage against the earlier text.
 DRIFT_WORDS = 5
@@ -59,19 +62,26 @@ REMOVED_PASSAGES = "array<struct<first_word: long, words: long, source_id: long>
 
 @dataclass(frozen=True)
 class Passages:
-    """What counts as a repeat. Candidates agree on all `band_hashes` min-hashes of one of the `bands`."""
+    """What counts as a repeat. Candidates agree on all `band_hashes` min-hashes of one of the `bands`.
+
+    Unless given, `bands` is the least number that misses a pair right on the threshold with at most `miss_rate`.
+    """
 
     min_words: int = 50
     shingle_words: int = 5
     similarity: float = 0.8
-    bands: int = 2
+    bands: int | None = None
     band_hashes: int = 2
     seed: int = 0
+    miss_rate: float = 1e-3
 
     def __post_init__(self) -> None:
-        counts = (self.shingle_words, self.width, self.bands, self.band_hashes)
-        if not (min(counts) > 0 and self.width <= 256 and 0 < self.similarity <= 1):
+        counts = (self.shingle_words, self.width, 1 if self.bands is None else self.bands, self.band_hashes)
+        if not (min(counts) > 0 and self.width <= 256 and 0 < self.similarity <= 1 and 0 < self.miss_rate < 1):
             raise ValueError(f"parameters out of range: {self}")
+        if self.bands is None:
+            band_misses = 1 - self.similarity**self.band_hashes
+            object.__setattr__(self, "bands", math.ceil(math.log(self.miss_rate, band_misses)) if band_misses else 1)
 
     @property
     def width(self) -> int:
@@ -99,7 +109,7 @@ def remove_repeated_passages(docs: DataFrame, method: Passages = Passages()) ->
 
     A repeat is `min_words` words in a row that resemble as many in a document with a smaller `doc_id`: their sets of
     shingles reach the Jaccard threshold, and the first and last shingle occur there too. Words are split at ASCII white
-    space, with A-Z lowered. Every exact repeat is found; inexact ones are likely to be, more so with more bands.
+    space, with A-Z lowered. Every exact repeat is found; the bands miss an inexact one with at most `miss_rate`.
     Overlapping repeats are cut as one passage, listed with its place in the original words and a document that has it.
 
     Null, empty and short texts, and texts that only repeat themselves, stay as they are; a text that is all repeats
@@ -141,8 +151,17 @@ def _with_texts(texts: DataFrame, wishes: DataFrame) -> DataFrame:
 
 def _matches(texts: DataFrame, method: Passages) -> DataFrame:
     """The `runs` of each document whose signatures first occur `shift` words later in a `segment` of `source_id`."""
-    # Runs take about as much room as the texts, so they are computed twice rather than stored.
-    runs = map_texts(texts, partial(_runs, method), "signature long, run long, doc_id long, is_first boolean")
+    passes = [
+        materialize_and_release(_band_matches(texts, method, bands))
+        for bands in batched(range(method.bands), BANDS_PER_PASS)
+    ]
+    together = reduce(lambda rows, more: rows.union(more), passes).groupBy("doc_id", "source_id", "segment", "shift")
+    return together.agg(F.flatten(F.array_agg("runs")).alias("runs"))
+
+
+def _band_matches(texts: DataFrame, method: Passages, bands: tuple[int, ...]) -> DataFrame:
+    # Runs take more room than the texts, so they are computed twice rather than stored.
+    runs = map_texts(texts, partial(_runs, method, bands), "signature long, run long, doc_id long, is_first boolean")
     anchor = F.shiftright("run", 32)
     origins = (
         runs.where("is_first")
@@ -159,12 +178,13 @@ def _matches(texts: DataFrame, method: Passages) -> DataFrame:
     )
 
 
-def _runs(method: Passages, rows: pa.RecordBatch) -> pa.RecordBatch:
+def _runs(method: Passages, bands: tuple[int, ...], rows: pa.RecordBatch) -> pa.RecordBatch:
     words = _lowered_words(rows)
     shingles = shingle_hashes(words.hashes(), method.shingle_words)
     lows, highs = words.bounds[:-1], words.bounds[1:] - method.shingle_words + 1
     signatures, runs = [], []
-    for band, factors in enumerate(np.split(multipliers(method.bands * method.band_hashes, method.seed), method.bands)):
+    for band in bands:
+        factors = multipliers(method.bands * method.band_hashes, method.seed).reshape(method.bands, -1)[band]
         orders = ((shingles * factor >> 32).astype(np.uint32) for factor in factors)
         joined = interval_join([compact_windows(order, lows, highs, method.width) for order in orders])
         anchors = joined.centres[0]

@@ -95,6 +95,21 @@ def test_the_default_bands_find_nearly_all_repeats_right_on_the_threshold(spark)
     assert removed.count(60) >= 0.9 * 500
 
 
+def test_the_default_bands_miss_hardly_any_of_the_shortest_repeats_on_the_threshold(spark):
+    # Each made-up text is a single passage, so no neighbouring one can make up for a miss.
+    originals = [prose(50, seed) for seed in range(2000)]
+    copies = [with_other_words(words, 25) for words in originals]
+    found = remove_repeated_passages(frame(spark, numbered(originals + copies), DOCUMENT))
+    removed = [words for _, words in tuples(found, "doc_id", "removed_words")]
+    assert not any(removed[:2000])
+    assert removed.count(50) >= 1994
+
+
+@pytest.mark.parametrize("similarity, miss_rate, bands", [(0.8, 1e-3, 7), (0.8, 1e-6, 14), (0.5, 0.1, 9), (1, 0.1, 1)])
+def test_the_bands_follow_from_the_threshold_and_the_miss_rate(similarity, miss_rate, bands):
+    assert Passages(similarity=similarity, miss_rate=miss_rate).bands == bands
+
+
 def test_texts_that_only_begin_or_end_with_the_same_49_words_stay(spark):
     shared = [prose(49, seed) for seed in range(20)]
     texts = [words + [own] for words in shared[:10] for own in ("one", "other")]
