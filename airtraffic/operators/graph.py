@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtraffic.operators.relational import as_lookup
-from airtraffic.sources.scratch import materialize, materialize_and_measure
+from airtraffic.sources.scratch import materialize, materialize_and_measure, without_size_estimate
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -23,6 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges, size = materialize_and_measure(edges.where(F.col("node") != F.col("peer")).distinct(), rows=F.count("*"))
         if not size["rows"]:
             break
+        edges = without_size_estimate(edges)
         merger = as_lookup(_choose_mergers(edges, seed=len(mergers)))
         mergers.append(merger)
         # Edges run both ways, so twice renaming one end and turning the edge about renames both ends.

@@ -42,6 +42,16 @@ def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[D
     return stored, observation.get
 
 
+def without_size_estimate(stored: DataFrame) -> DataFrame:
+    """Stored rows whose size Spark takes as unknown, for a loop that joins its own results.
+
+    A checkpoint keeps the estimate of the plan behind it, and a join multiplies those of its sides. The number's digits
+    would multiply with every pass, until planning a pass took far longer than running it.
+    """
+    spark = stored.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(stored._jdf.rdd(), stored._jdf.schema()), spark)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions. Lost blocks are computed again from their lineage."""

@@ -72,6 +72,12 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert sorted(members.values(), key=len) == [{1000, 1001}, set(chain), set(star)]
 
 
+def test_size_estimates_do_not_compound_over_the_passes_of_a_long_chain(spark):
+    components = connected_components(spark.range(500).selectExpr("id", "id + 1 AS next"))
+    assert components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 2000
+    assert list(Counter(component for _, component in tuples(components)).values()) == [501]
+
+
 @pytest.mark.parametrize(
     "routes",
     [[(1, 2), (2, 3), (3, 1), (1, 3), (1, 3)], [(1, 2), (1, 3), (1, 3), (4, 1), (4, 5)]],
