@@ -16,13 +16,16 @@ from airtraffic.sources.tables import Namespace, partition_label
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 2**20
+# One task sorts a whole file, at about 300 bytes of memory a row however well the rows compress. Counting each row as
+# at least this many bytes of the target keeps that memory within about five times the target.
+MIN_ROW_BYTES = 64
 
 
 def compact_bronze(namespace: Namespace, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite the days of Bronze that would fit in half as many files of the target size. No other day is read.
 
     The new files take over only if they hold the same rows and no load arrived meanwhile. Loads lose their ids, so
-    finish an interrupted load first.
+    finish an interrupted load first. Rows that compress to less than `MIN_ROW_BYTES` give files below the target size.
     """
     table = namespace.table(BRONZE)
     if table.is_foreign():
@@ -59,11 +62,12 @@ def compact_bronze(namespace: Namespace, target_file_bytes: int = TARGET_FILE_BY
 
 def _plan_files(rows: DataFrame, target_file_bytes: int) -> DataFrame:
     """Per day that is worth rewriting, its `files`, and the `new_files` that it gets, numbered from `first_file`."""
+    size = F.greatest(F.sum("file_size"), F.sum("count") * MIN_ROW_BYTES)
     return (
-        rows.select("snapshot_date", "_metadata.file_path", "_metadata.file_size")
-        .distinct()
+        rows.groupBy("snapshot_date", "_metadata.file_path", "_metadata.file_size")
+        .count()
         .groupBy("snapshot_date")
-        .agg(F.count("*").alias("files"), F.ceil(F.sum("file_size") / target_file_bytes).alias("new_files"))
+        .agg(F.count("*").alias("files"), F.ceil(size / target_file_bytes).alias("new_files"))
         .where(F.col("files") >= 2 * F.col("new_files"))
         .withColumn("first_file", F.sum("new_files").over(Window.orderBy("snapshot_date")) - F.col("new_files"))
     )

@@ -31,6 +31,17 @@ def test_compaction_keeps_every_row_and_follows_the_target_size(spark, namespace
     assert len(table.read().inputFiles()) < files_before / 2
 
 
+def test_rows_that_compress_well_are_not_all_sorted_into_one_file(spark, namespace):
+    table, target = namespace.table(BRONZE), 2**20
+    rows = spark.range(0, 60_000, numPartitions=60).crossJoin(bronze(spark, [raw("a1", 0)]).hint("broadcast"))
+    rows = rows.withColumn("last_contact", rows["id"] % 100).drop("id")
+    table.append(rows)
+    maintenance.compact_bronze(namespace, target)
+    sizes = [size for size, in tuples(table.scan().groupBy("_metadata.file_path").count(), "count")]
+    assert len(sizes) == 4 and max(sizes) <= target / maintenance.MIN_ROW_BYTES
+    assert sum(sizes) == 60_000 and rows.exceptAll(table.read()).isEmpty()
+
+
 def test_only_days_of_small_files_are_rewritten_and_a_second_compaction_rewrites_nothing(spark, namespace):
     table, compact = namespace.table(BRONZE), bronze(spark, [raw("a1", 0)])
     odd_days = bronze(spark, [raw("a1", 0, snapshot_time=time) for time in (-100_000, 5, 2**62)])
