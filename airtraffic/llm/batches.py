@@ -67,8 +67,10 @@ def packed_array(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 def unpacked(packed: pa.Array, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
     """The values and sizes from which `packed_array` was made."""
-    runs = as_bytes(packed)
-    return np.frombuffer(b"".join(runs), dtype), np.array([len(run) for run in runs]) // np.dtype(dtype).itemsize
+    runs = packed.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = runs.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(runs) + 1, 8 * runs.offset)
+    return np.frombuffer(data[offsets[0] : offsets[-1]], dtype), np.diff(offsets) // np.dtype(dtype).itemsize
 
 
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:

@@ -1,5 +1,8 @@
 """The corpus tables of a data folder, and picking documents out of them."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +10,8 @@ from airtraffic.operators import relational
 from airtraffic.sources import dataset
 from airtraffic.sources.scratch import materialize, materialize_and_measure
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(dataset.path(data_dir, table))
@@ -24,6 +29,23 @@ def materialize_and_release(rows: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def interim_results(spark: SparkSession) -> Iterator[Store]:
+    """A `materialize_and_release` for rows that nothing reads after the block, when Spark drops their checkpoints."""
+    made = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        stored = materialize_and_release(rows)
+        made.append(stored._jdf.queryExecution().analyzed().rdd().id())
+        return stored
+
+    yield store
+    cleaner = spark.sparkContext._jsc.sc().cleaner()
+    if cleaner.isDefined():
+        for checkpoint in made:
+            cleaner.get().doCleanCheckpoint(checkpoint)
+
+
 def stored_with_ids(findings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Compute findings about some documents once, and give their `doc_id`s too, ready for a semi or anti join.
 

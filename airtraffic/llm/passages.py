@@ -1,8 +1,9 @@
 """Cutting passages that repeat, exactly or nearly, an earlier document.
 
 1. Each text's compact windows are joined across the hashes of a band into runs of passages with one signature.
-2. Each run is matched with the first place of its signature in the corpus. That takes a partial aggregate and a join
-   that Spark can split, so a passage in a third of all documents costs no more than as many different ones.
+2. Each run is matched with the first place of its signature in the corpus, in one shuffle of packed runs. A task sends
+   only a few runs of a frequent signature to that meeting. The others learn the place from a join that Spark can split,
+   so a passage in a third of all documents overloads no task.
 3. Every passage of a matched run is verified against the text at that place. So are those next to it, whose signatures
    an edited word may have changed.
 4. Passages that fail there may still equal each other, and then they fail together. They are compared among themselves
@@ -24,10 +25,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtraffic.llm import tiles
+from airtraffic.llm import parcels, tiles
 from airtraffic.llm.batches import (
     as_bytes,
     cuts,
+    distinct,
     group_starts,
     in_chunks,
     list_array,
@@ -38,9 +40,9 @@ from airtraffic.llm.batches import (
     struct_array,
     unpacked,
 )
-from airtraffic.llm.corpus import materialize_and_release, stored_with_ids, texts_of
+from airtraffic.llm.corpus import Store, interim_results, materialize_and_release, stored_with_ids, texts_of
 from airtraffic.llm.windows import compact_windows, interval_join
-from airtraffic.llm.words import GOLDEN, Words, multipliers, shingle_hashes, split_words
+from airtraffic.llm.words import GOLDEN, Words, mix, multipliers, shingle_hashes, split_words
 from airtraffic.operators.relational import as_lookup
 
 # Earlier texts are fetched in segments of this many words, each once, however many documents repeat it.
@@ -52,6 +54,12 @@ PASSAGES_PER_STEP = 1 << 12
 BLOCK_ROWS = 1 << 12
 # Each band's runs take most of the texts' room on disk, so only this many bands are shuffled at a time.
 BANDS_PER_PASS = 4
+RUNS_PER_STEP = 1 << 19
+# Runs are shuffled in one lot for this much text, so that a lot stays small however large the corpus is.
+LOT_TEXT_BYTES = 2 << 20
+MIN_LOTS = 1 << 12
+# Of one step's runs with the same signature, no more than this many go to the signature's lot.
+CROWD_RUNS = 16
 SALTS = 256
 # How far inserted or missing words may shift the ends of a passage against the earlier text.
 DRIFT_WORDS = 5
@@ -117,9 +125,11 @@ def remove_repeated_passages(docs: DataFrame, method: Passages = Passages()) ->
     columns pass through unless they have an output's name, and an empty table gives no rows.
     """
     texts = texts_of(docs).where(F.col("doc_id").isNotNull())
-    matches = materialize_and_release(_matches(texts, method))
-    bulk = materialize_and_release(_merged(_repeats(texts, matches, method), method))
-    merged = bulk.union(_merged(_remaining_repeats(texts, matches, bulk, method), method))
+    with interim_results(docs.sparkSession) as store:
+        matches = _matches(texts, method, store)
+        bulk = materialize_and_release(_merged(_repeats(texts, matches, method, store), method))
+        unsettled = _unsettled_texts(texts, store(_places(texts, matches, bulk, method)))
+    merged = bulk.union(_merged(_remaining_repeats(unsettled, method), method))
     spans, ids = stored_with_ids(merged.groupBy("doc_id").agg(F.array_agg(F.struct("variant", "span")).alias("all")))
     rows = docs.drop("removed_words", "removed_passages").withColumn("text", F.col("text").cast("string"))
     rows = rows.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
@@ -149,60 +159,126 @@ def _with_texts(texts: DataFrame, wishes: DataFrame) -> DataFrame:
     return texts.join(ids, "doc_id", "left_semi").join(stored.hint("merge"), "doc_id")
 
 
-def _matches(texts: DataFrame, method: Passages) -> DataFrame:
+def _matches(texts: DataFrame, method: Passages, store: Store) -> DataFrame:
     """The `runs` of each document whose signatures first occur `shift` words later in a `segment` of `source_id`."""
-    passes = [
-        materialize_and_release(_band_matches(texts, method, bands))
-        for bands in batched(range(method.bands), BANDS_PER_PASS)
-    ]
-    together = reduce(lambda rows, more: rows.union(more), passes).groupBy("doc_id", "source_id", "segment", "shift")
-    return together.agg(F.flatten(F.array_agg("runs")).alias("runs"))
-
-
-def _band_matches(texts: DataFrame, method: Passages, bands: tuple[int, ...]) -> DataFrame:
-    # Runs take more room than the texts, so they are computed twice rather than stored.
-    runs = map_texts(texts, partial(_runs, method, bands), "signature long, run long, doc_id long, is_first boolean")
-    anchor = F.shiftright("run", 32)
-    origins = (
-        runs.where("is_first")
-        .groupBy("signature")
-        .agg(F.min_by(anchor, "doc_id").alias("place"), F.min("doc_id").alias("source_id"), F.count("*").alias("docs"))
-        .where(F.col("docs") > 1)
-    )
-    return (
-        runs.join(materialize_and_release(origins.drop("docs")).hint("merge"), "signature")
-        .withColumns({"segment": F.floor(F.col("place") / SEGMENT_WORDS), "shift": F.col("place") - anchor})
-        .where((F.col("doc_id") != F.col("source_id")) | (F.col("shift") != 0))
-        .groupBy("doc_id", "source_id", "segment", "shift")
-        .agg(F.collect_set("run").alias("runs"))
-    )
-
-
-def _runs(method: Passages, bands: tuple[int, ...], rows: pa.RecordBatch) -> pa.RecordBatch:
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    lots = max(MIN_LOTS, text_bytes // LOT_TEXT_BYTES)
+    with interim_results(texts.sparkSession) as store_pass:
+        passes = [
+            _band_matches(texts, method, bands, lots, store_pass)
+            for bands in batched(range(method.bands), BANDS_PER_PASS)
+        ]
+        schema = "doc_id long, source_id long, segment long, shift long, runs array<long>"
+        return store(parcels.map_lots(reduce(lambda rows, more: rows.union(more), passes), _aligned_runs, schema))
+
+
+def _band_matches(texts: DataFrame, method: Passages, bands: tuple[int, ...], lots: int, store: Store) -> DataFrame:
+    """Parcels, by document, of the runs whose signatures several documents have: id, run, source id and place there."""
+    runs = texts.mapInArrow(partial(_packed_runs, method, bands, lots), parcels.SCHEMA)
+    met = store(parcels.map_lots(runs, partial(_meet, lots), f"{parcels.SCHEMA}, kind string"))
+    matched, origins, waiting = (met.where(F.col("kind") == kind) for kind in ("matched", "origins", "waiting"))
+    places = parcels.as_rows(origins, "signature", "source_id", "place").hint("merge")
+    crowds = waiting.join(places, F.col("lot") == F.col("signature")).drop("kind", "signature")
+    return matched.drop("kind").union(crowds.mapInArrow(partial(_placed_crowds, lots), parcels.SCHEMA))
+
+
+def _runs(method: Passages, bands: tuple[int, ...], rows: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """For each band, records of signature, document id and run."""
     words = _lowered_words(rows)
     shingles = shingle_hashes(words.hashes(), method.shingle_words)
     lows, highs = words.bounds[:-1], words.bounds[1:] - method.shingle_words + 1
-    signatures, runs = [], []
     for band in bands:
         factors = multipliers(method.bands * method.band_hashes, method.seed).reshape(method.bands, -1)[band]
         orders = ((shingles * factor >> 32).astype(np.uint32) for factor in factors)
         joined = interval_join([compact_windows(order, lows, highs, method.width) for order in orders])
         anchors = joined.centres[0]
-        fields = [anchors - joined.first, anchors - joined.last, np.full_like(anchors, band), anchors]
-        signatures.append(factors @ shingles[joined.centres])
-        runs.append(np.rec.fromarrays(fields, dtype=RUN))
-    signatures, runs = np.concatenate(signatures), np.concatenate(runs)
-    row = np.searchsorted(words.bounds, runs["anchor"], "right") - 1
-    runs["anchor"] = runs["anchor"] - lows[row]
-    is_first = np.zeros(len(runs), bool)
-    is_first[np.unique(signatures + row.view(np.uint64) * GOLDEN, return_index=True)[1]] = True
-    ids = rows["doc_id"].take(row)
-    return pa.record_batch(
-        {"signature": signatures.view(np.int64), "run": runs.view("<i8"), "doc_id": ids, "is_first": is_first}
-    )
-
-
-def _repeats(texts: DataFrame, matches: DataFrame, method: Passages) -> DataFrame:
+        counts = np.diff(np.searchsorted(anchors, words.bounds))
+        runs = np.empty(len(anchors), RUN)
+        runs["far"], runs["near"] = anchors - joined.first, anchors - joined.last
+        runs["band"], runs["anchor"] = band, anchors - lows.repeat(counts)
+        # Min-hashes are small, so their sum has to be mixed before it can choose a lot.
+        signatures = mix(factors @ shingles[joined.centres]).view(np.int64)
+        yield np.column_stack([signatures, rows["doc_id"].to_numpy().repeat(counts), runs.view("<i8")])
+
+
+def _packed_runs(
+    method: Passages, bands: tuple[int, ...], lots: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    held, count = [], 0
+    for rows in in_chunks(batches, "text"):
+        for runs in _runs(method, bands, rows):
+            held.append(runs)
+            count += len(runs)
+            if count >= RUNS_PER_STEP:
+                yield from _by_signature(lots, np.concatenate(held))
+                held, count = [], 0
+    if count:
+        yield from _by_signature(lots, np.concatenate(held))
+
+
+def _by_signature(lots: int, runs: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Parcels for the signatures' lots. Of a crowd, the first runs and the last go there; the rest wait in any lot."""
+    runs = runs.take(np.argsort(runs[:, 0]), axis=0)
+    heads, sizes = parcels.equal_stretches(runs[:, 0])
+    heads, sizes = heads[sizes > CROWD_RUNS], sizes[sizes > CROWD_RUNS]
+    crowds = ranges(heads, sizes)
+    runs[crowds] = runs[crowds[np.lexsort(runs[crowds].T[::-1])]]
+    waits = np.zeros(len(runs), bool)
+    waits[ranges(heads + CROWD_RUNS - 1, sizes - CROWD_RUNS)] = True
+    sent, waiting = runs.compress(~waits, axis=0), runs.compress(waits, axis=0)
+    yield parcels.pack(sent, parcels.lots_of(sent[:, 0], lots))
+    if len(waiting):
+        yield parcels.pack(waiting, (runs.sum() % lots + np.arange(len(waiting)) * lots // len(runs)) % lots)
+
+
+def _meet(lots: int, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Match the runs that are in their signature's lot. Hand on the others by signature, and the crowds' origins."""
+    runs, lot = parcels.unpack(rows, 3)
+    waits = parcels.lots_of(runs[:, 0], lots) != lot
+    waiting, runs = runs.compress(waits, axis=0), runs.compress(~waits, axis=0)
+    signature, doc_id, run = runs.take(np.argsort(runs[:, 0]), axis=0).T
+    heads, sizes = parcels.equal_stretches(signature)
+    several, sizes = ranges(heads[sizes > 1], sizes[sizes > 1]), sizes[sizes > 1]
+    signature, doc_id, run, heads = signature[several], doc_id[several], run[several], offsets_of(sizes)[:-1]
+
+    source_id = np.minimum.reduceat(doc_id, heads)
+    place = np.minimum.reduceat(np.where(doc_id == source_id.repeat(sizes), run >> 32, 1 << 32), heads)
+    shared = np.maximum.reduceat(doc_id, heads) > source_id
+    placed = np.column_stack([doc_id, run, source_id.repeat(sizes), place.repeat(sizes)])
+    crowds = np.column_stack([signature[heads], source_id, place])[shared & (sizes >= CROWD_RUNS)]
+    kinds = {
+        "matched": _by_document(lots, placed.compress(shared.repeat(sizes), axis=0)),
+        "origins": parcels.pack(crowds, parcels.lots_of(crowds[:, 0], lots)),
+        "waiting": parcels.pack(waiting, waiting[:, 0]),
+    }
+    return (found.append_column("kind", pa.repeat(kind, len(found))) for kind, found in kinds.items() if len(found))
+
+
+def _placed_crowds(lots: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in in_chunks(batches, "records"):
+        runs, sizes = unpacked(rows["records"], np.int64)
+        origin = (rows[name].to_numpy().repeat(sizes // 3) for name in ("source_id", "place"))
+        yield _by_document(lots, np.column_stack([runs[1::3], runs[2::3], *origin]))
+
+
+def _by_document(lots: int, placed: np.ndarray) -> pa.RecordBatch:
+    """Parcels for the documents' lots, without the runs that are their signature's first place themselves."""
+    doc_id, run, source_id, place = placed.T
+    later = np.flatnonzero((doc_id != source_id) | (run >> 32 != place))
+    lot = parcels.lots_of(mix(doc_id[later].view(np.uint64)), lots)
+    order = np.argsort(lot)
+    return parcels.pack(placed.take(later[order], axis=0), lot[order])
+
+
+def _aligned_runs(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """One row for the distinct runs of a document that have the same source, segment and shift."""
+    doc_id, run, source_id, place = parcels.unpack(rows, 4)[0].T
+    keys = {"doc_id": doc_id, "source_id": source_id, "segment": place // SEGMENT_WORDS, "shift": place - (run >> 32)}
+    grouped = pa.table(keys | {"run": run}).group_by(list(keys), use_threads=False).aggregate([("run", "distinct")])
+    yield from grouped.select([*keys, "run_distinct"]).rename_columns([*keys, "runs"]).to_batches()
+
+
+def _repeats(texts: DataFrame, matches: DataFrame, method: Passages, store: Store) -> DataFrame:
     """Verified repeats, starting at words `first` to `last`. `variant` tells apart different texts under one id."""
     page = F.floor(F.shiftright(F.array_min("runs"), 32) / PAGE_WORDS).alias("page")
     match = F.struct("source_id", "segment", "shift", "runs")
@@ -217,8 +293,8 @@ def _repeats(texts: DataFrame, matches: DataFrame, method: Passages) -> DataFram
     # Each word is a code of four bytes.
     place = F.col("start") + F.col("shift") - F.col("segment") * SEGMENT_WORDS + method.margin - DRIFT_WORDS
     opposite = F.substring("source", (4 * place + 1).cast("int"), F.length("words") + 4 * 2 * DRIFT_WORDS)
-    verdicts = materialize_and_release(
-        excerpts.join(materialize_and_release(segments.distinct()).hint("merge"), ["source_id", "segment"])
+    verdicts = store(
+        excerpts.join(store(segments.distinct()).hint("merge"), ["source_id", "segment"])
         .withColumn("source", opposite)
         .mapInArrow(
             lambda batches: map(partial(_verify, method), in_chunks(batches, "source", 4 * WORDS_PER_STEP)),
@@ -237,12 +313,17 @@ def _repeats(texts: DataFrame, matches: DataFrame, method: Passages) -> DataFram
     return found.where(F.col("source_id") < F.col("doc_id"))
 
 
-def _remaining_repeats(texts: DataFrame, matches: DataFrame, bulk: DataFrame, method: Passages) -> DataFrame:
-    """Like `_repeats`, for the runs that `bulk` does not cut whole, against every later place of their signatures."""
-    places = _unsettled_buckets(_places(texts, matches, bulk, method))
-    pages = places.groupBy("doc_id", "variant", F.floor(F.col("anchor") / PAGE_WORDS).alias("page"))
+def _unsettled_texts(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The texts that have `places` in unsettled buckets, once for each page of them."""
+    page = F.floor(F.col("anchor") / PAGE_WORDS).alias("page")
+    pages = _unsettled_buckets(places).groupBy("doc_id", "variant", page)
     wishes = pages.agg(F.array_agg(F.struct("bucket", "anchor", "far", "near")).alias("places"))
-    contexts = _with_texts(texts, wishes).where(F.col("variant") == F.hash("text")).mapInArrow(
+    return _with_texts(texts, wishes).where(F.col("variant") == F.hash("text"))
+
+
+def _remaining_repeats(unsettled: DataFrame, method: Passages) -> DataFrame:
+    """Like `_repeats`, for the runs that those do not cut whole, against every later place of their signatures."""
+    contexts = unsettled.mapInArrow(
         partial(_contexts, method),
         "doc_id long, variant int, bucket long, anchor long, far int, near int, words binary",
     )
@@ -300,7 +381,6 @@ def _places(texts: DataFrame, matches: DataFrame, bulk: DataFrame, method: Passa
 
 def _unsettled_buckets(places: DataFrame) -> DataFrame:
     """The places of the buckets in which one with words to cut has an earlier document, up to the last such place."""
-    places = materialize_and_release(places)
     latest = F.max(F.when(F.col("far").isNotNull(), F.col("doc_id")))
     buckets = places.groupBy("bucket").agg(F.min("doc_id").alias("earliest"), latest.alias("latest"))
     unsettled = buckets.where(F.col("earliest") < F.col("latest")).drop("earliest")
@@ -395,7 +475,7 @@ class _ShingleIndex:
     """
 
     def __init__(self, method: Passages, shingles: np.ndarray, tile: np.ndarray, ids: np.ndarray) -> None:
-        self.method, self.shingles, self.ids = method, shingles, ids
+        self.method, self.shingles, self.ids = method, np.ascontiguousarray(shingles), ids
         # With its place in the low bits of each key, a plain sort does the work of a much slower stable one.
         bits, places = shingles.size.bit_length(), np.arange(shingles.size)
         keys = (shingles + tile.view(np.uint64)[:, None] * GOLDEN).ravel().view(np.int64)
@@ -426,12 +506,20 @@ class _ShingleIndex:
     def _search(self, row: np.ndarray, start: np.ndarray) -> np.ndarray:
         """Try ever more holders of each passage's probes, earliest first, until one resembles it or none is left."""
         stretches = sliding_window_view(self.shingles, self.method.width + 2 * DRIFT_WORDS, axis=1)
+        flat = self.shingles.ravel()
         (passage, heads, counts), sources, tries = self._probes(row, start), self.ids[row], 1
         while (left := (counts > 0) & (sources[passage] == self.ids[row[passage]])).any():
             passage, heads, counts = passage[left], heads[left], counts[left]
             sizes = np.minimum(counts, tries)
             for step in cuts(sizes, PASSAGES_PER_STEP):
                 one, holder = passage[step].repeat(sizes[step]), self.holders[ranges(heads[step], sizes[step])]
+                # Several probes of a passage often lead to the same holder, and most holders lack one of its ends.
+                one, holder = np.divmod(distinct(one * len(self.ids) + holder), len(self.ids))
+                own, other = (side * self.shingles.shape[1] + start[one] for side in (row[one], holder))
+                hopeful = _ends_echoed(self.method, flat, own, flat, other - DRIFT_WORDS)
+                if not len(hopeful):
+                    continue
+                one, holder = one[hopeful], holder[hopeful]
                 own, other = (stretches[side, start[one] - DRIFT_WORDS].ravel() for side in (row[one], holder))
                 alike = _resemble(self.method, own, other, np.arange(DRIFT_WORDS, len(own), stretches.shape[2]))
                 np.minimum.at(sources, one[alike], self.ids[holder[alike]])
@@ -519,16 +607,28 @@ def _resemble(method: Passages, shingles: np.ndarray, source: np.ndarray, starts
     """Whether the passage at each start is a repeat of the one opposite in `source`."""
     differences = offsets_of(shingles != source)
     repeated = differences[starts + method.width] == differences[starts]
-    echoed = (sliding_window_view(np.pad(source, DRIFT_WORDS), len(source)) == shingles).any(axis=0)
-    doubtful = np.flatnonzero(~repeated & echoed[starts] & echoed[starts + method.width - 1])
-    own, other = (sliding_window_view(side, method.width)[starts[doubtful]] for side in (shingles, source))
-    own_size, other_size, union = (
-        1 + np.count_nonzero(np.diff(np.sort(sets)), axis=1) for sets in (own, other, np.hstack([own, other]))
-    )
-    repeated[doubtful] = (own_size + other_size - union) / union >= method.similarity
+    doubtful = np.flatnonzero(~repeated)
+    doubtful = doubtful[_ends_echoed(method, shingles, starts[doubtful], np.pad(source, DRIFT_WORDS), starts[doubtful])]
+    # With its side in the lowest bit of each shingle, one sort gives the sizes of both sets and of their union.
+    sides = (shingles << 1, source << 1 | 1)
+    both = np.hstack([sliding_window_view(side, method.width)[starts[doubtful]] for side in sides])
+    both.sort()
+    changes = both[:, 1:] ^ both[:, :-1]
+    sizes, union = (1 + (changes > least).sum(axis=1, dtype=np.uint16) for least in (0, 1))
+    repeated[doubtful] = (sizes - union) / union >= method.similarity
     return repeated
 
 
+def _ends_echoed(
+    method: Passages, shingles: np.ndarray, starts: np.ndarray, source: np.ndarray, earliest: np.ndarray
+) -> np.ndarray:
+    """Which passages have their first and last shingle in `source`, where drift lets each start from `earliest` on."""
+    found, drift = np.arange(len(starts)), np.arange(2 * DRIFT_WORDS + 1)[:, None]
+    for end in (0, method.width - 1):
+        found = found[(source[earliest[found] + end + drift] == shingles[starts[found] + end]).any(axis=0)]
+    return found
+
+
 def _extended(method: Passages, repeated: np.ndarray, differs: np.ndarray) -> np.ndarray:
     """The first and last start of each run of repeats, moved outwards as long as the words agree."""
     first, after = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T

@@ -41,18 +41,21 @@ def cartesian_nodes(hashes: np.ndarray, lows: np.ndarray, highs: np.ndarray, wid
     level, so that a repetitive text needs no more levels than another.
     """
     tokens, levels = possible_centres(hashes, width), [np.empty((3, 0), np.int64)]
-    while (wide := highs - lows >= width).any():
-        lows, highs = lows[wide], highs[wide]
-        firsts = np.searchsorted(tokens, lows)
-        sizes = np.searchsorted(tokens, highs) - firsts
-        places, heads = tokens[ranges(firsts, sizes)], offsets_of(sizes)[:-1]
-        values = hashes[places]
-        least = np.flatnonzero(values == np.repeat(np.minimum.reduceat(values, heads), sizes))
-        centres, parents = places[least], np.searchsorted(heads, least, "right") - 1
-        lefts = np.where(np.diff(parents, prepend=-1), lows[parents], np.roll(centres, 1) + 1)
+    token_hashes, firsts, stops = hashes[tokens], np.searchsorted(tokens, lows), np.searchsorted(tokens, highs)
+    while len(wide := np.flatnonzero(highs - lows >= width)):
+        lows, highs, firsts, stops = lows[wide], highs[wide], firsts[wide], stops[wide]
+        sizes = stops - firsts
+        members, owners = ranges(firsts, sizes), np.arange(len(sizes)).repeat(sizes)
+        values = token_hashes[members]
+        least = np.flatnonzero(values == np.minimum.reduceat(values, sizes.cumsum() - sizes)[owners])
+        chosen, parents = members[least], owners[least]
+        centres, lefts, left_firsts = tokens[chosen], lows[parents], firsts[parents]
+        tied = np.flatnonzero(parents[1:] == parents[:-1])
+        lefts[tied + 1], left_firsts[tied + 1] = centres[tied] + 1, chosen[tied] + 1
         levels.append(np.array([lefts, centres, highs[parents]]))
-        rightmost = centres[np.diff(parents, append=len(lows)) > 0]
-        lows, highs = np.concatenate([lefts, rightmost + 1]), np.concatenate([centres, highs])
+        rightmost = np.delete(chosen, tied)
+        lows, highs = np.concatenate([lefts, tokens[rightmost] + 1]), np.concatenate([centres, highs])
+        firsts, stops = np.concatenate([left_firsts, rightmost + 1]), np.concatenate([chosen, stops])
     nodes = np.concatenate(levels, axis=1)
     nodes = nodes[:, nodes[2] - nodes[0] >= width]
     return nodes[:, np.argsort(nodes[1])]

@@ -8,7 +8,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from airtraffic.llm import batches, components, tiles, trees, words
+from airtraffic.llm import batches, components, corpus, tiles, trees, words
+from airtraffic.sources import files
 from tests.compare import tuples
 from tests.llm import made_up
 from tests.llm.made_up import frame
@@ -74,3 +75,20 @@ def test_isotonic_calibration_pools_violators_and_ties():
     scores, chances = trees.isotonic(np.array([1.0, 2, 3, 4, 4, 6]), np.array([0.0, 1, 0, 0, 1, 1]))
     assert scores.tolist() == [1, 3.25, 6]
     assert chances.tolist() == [0, 0.5, 1]
+
+
+def test_interim_results_are_dropped_after_their_block_and_no_others(spark):
+    with corpus.interim_results(spark) as store:
+        interim = store(spark.range(10))
+        kept = corpus.materialize_and_release(interim.where("id < 2"))
+    folders = [rows._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get() for rows in (interim, kept)]
+    assert [files.exists(spark, folder) for folder in folders] == [False, True]
+    assert tuples(kept) == [(0,), (1,)]
+
+
+@given(st.lists(st.none() | st.lists(st.integers(0, 2**32 - 1), max_size=4), max_size=6), st.integers(0, 6))
+def test_packed_runs_come_back_from_any_slice_with_null_as_empty(runs, skip):
+    packed = pa.array([run if run is None else np.array(run, np.uint32).tobytes() for run in runs], pa.binary())
+    values, sizes = batches.unpacked(packed[skip:], np.uint32)
+    expected = [run or [] for run in runs[skip:]]
+    assert (values.tolist(), sizes.tolist()) == (sum(expected, []), list(map(len, expected)))

@@ -1,9 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from airtraffic.llm import passages, windows
+from airtraffic.llm import parcels, passages, windows
 from airtraffic.llm.passages import Passages, remove_repeated_passages
 from tests.compare import assert_same_rows, records, tuples
 from tests.llm.made_up import CLASHING, DOCUMENT, frame, prose, with_clashing_columns, words_of
@@ -190,5 +191,35 @@ def test_two_very_long_texts_of_one_repeated_word(spark):
     assert tuples(found, "doc_id", "text", "removed_words") == [(*docs[0], 0), (1, "first last", 300_000)]
 
 
+def test_each_pass_of_bands_reads_the_texts_once(spark):
+    def rows_read(passes):
+        read = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for rows in batches:
+                read.add(len(rows))
+                yield rows
+
+        docs = frame(spark, numbered([prose(60, 0)] * 2), DOCUMENT).coalesce(1)
+        method = Passages(bands=passes * passages.BANDS_PER_PASS)
+        found = remove_repeated_passages(docs.mapInArrow(counted, docs.schema), method)
+        assert tuples(found, "doc_id", "removed_words") == [(0, 0), (1, 60)]
+        return read.value
+
+    assert rows_read(2) - rows_read(1) == 2
+
+
+def test_a_crowded_signature_is_spread_over_the_lots_and_keeps_its_first_place():
+    ids = np.random.default_rng(0).permutation(10_000) - 5
+    runs = np.column_stack([np.full_like(ids, 77), ids, (ids + 12) << 32])
+    sent = pa.concat_batches(list(passages._by_signature(100, runs)))
+    kept, lot = parcels.unpack(sent, 3)
+    assert sorted(kept.tolist()) == sorted(runs.tolist())
+    assert np.bincount(lot).max() <= 100 + passages.CROWD_RUNS
+    met = {rows["kind"][0].as_py(): rows for rows in passages._meet(100, sent)}
+    assert parcels.unpack(met["origins"], 3)[0].tolist() == [[77, -5, 7]]
+    assert len(parcels.unpack(met["matched"], 4)[0]) + len(parcels.unpack(met["waiting"], 3)[0]) == 9_999
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert tuples(remove_repeated_passages(frame(spark, [], DOCUMENT))) == []
