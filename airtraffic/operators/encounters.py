close_encounters: shuffle reports once, by tile, unless it is crowded

Symptom: close_encounters shuffled almost ten times the size of its input.
Evidence: On 1.25 million rows (36 MB) it wrote and read 349 MB of shuffle. 268 MB came from entering each report in 2.4 grid cells and shuffling those for each side of the join, and 80 MB from merging spots and counting senders and cells, which only crowds need.
Fix: Reports first meet in tiles of eight cells a side, where both sides of the join read one narrow shuffle. Tiles with more than a block of reports, or with an incomplete one, still go through spots, cells and blocks, so crowds stay split and results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 604 -> 251 s, shuffle 3.80 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.42 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 168 -> 105 MB; at 6 GB of input CPU 2047 -> 1344 s, shuffle 22.78 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 3.80 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 570 -> 168 MB; with hot keys, at 1 GB of input CPU 586 -> 413 s, shuffle 3.80 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.42 GB, longest task 6 -> 13 s, peak JVM execution memory of a task 168 -> 105 MB.

@@ -1,13 +1,19 @@
 """Aircraft that come close to each other: a distance self-join on a grid.
 
-Reports at exactly the same position and altitude, such as a default that many transponders send, are first merged
-into one weighted spot. Their pairs are counted by multiplication and never listed.
-
 The grid has three axes through the Earth, so that poles and the 180th meridian need no special care, and one for
-altitude. A spot is also entered in the next cell up on each axis where it lies within reach of that cell. Two close
-spots then always share a cell, and exactly one in which they are not both visitors along the same axis.
+altitude. A row is also entered in the next cell up on each axis where it lies within reach of that cell. Two close
+rows then always share a cell, and exactly one in which they are not both visitors along the same axis.
+
+The same holds for tiles, cubes of many cells, which need far fewer such copies. Most tiles hold few reports, and these
+are compared with each other directly.
+
+Only crowded tiles are joined cell by cell. There, reports at exactly the same position and altitude, such as a default
+that many transponders send, are first merged into one weighted spot. Their pairs are counted by multiplication and
+never listed.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +21,14 @@ from airtraffic.functions.columns import all_of, is_finite, sum_of
 from airtraffic.functions.geo import AXES, arc_km, chord_km, position, to_cartesian
 from airtraffic.operators.clean import airborne_only
 from airtraffic.operators.relational import as_lookup, broadcast_if_small
-from airtraffic.sources.scratch import materialize_and_measure
+from airtraffic.sources.scratch import materialize, materialize_and_measure
 
 PLACE = (*AXES, "altitude_ft")
 SPOT = (*PLACE, "snapshot_ts")
 # The side of a cell, in multiples of the separation. Larger cells mean fewer copies and more comparisons.
 CELL_SIDE = 4
+# A tile is 2**3 cells wide. On average a row is entered in 1.13 tiles, against 2.44 cells.
+TILE_LEVEL = 3
 # Cell numbers wrap after this many per axis, so that four fit into one key. Cells that share it are far apart.
 CELLS_PER_AXIS = 2**15
 BLOCK_SPOTS = 1000
@@ -31,11 +39,60 @@ def close_encounters(
 ) -> DataFrame:
     """Per snapshot: the pairs of airborne reports closer than both limits, their aircraft and their least distance.
 
-    Pairs of one address do not count. They are found by the same join, in which the reports of an address that
-    occurs several times in a snapshot take part a second time under that `owner`, and are subtracted.
+    Pairs of one address do not count.
     """
+    reach_km = chord_km(radius_km)
     flying = airborne_only(silver).where(is_finite("altitude_ft"))
-    reports = flying.withColumns(dict(zip(AXES, to_cartesian(position())))).select(*SPOT, "icao24")
+    reports = _grid_entries(_with_axes(flying), reach_km, height_ft, TILE_LEVEL).select(
+        _grid_key((F.col(f"{axis}_cell") for axis in PLACE), "snapshot_ts").alias("tile"),
+        *("snapshot_ts", "visiting", "altitude_ft", "latitude", "longitude", "icao24"),
+    )
+    crowded = as_lookup(_crowded_tiles(reports, block_spots))
+    ends = _ends_by_tile(reports.join(crowded, "tile", "left_anti"), reach_km, height_ft).unionByName(
+        _ends_by_cell(materialize(reports.join(crowded, "tile", "left_semi")), reach_km, height_ft, block_spots)
+    )
+    encounters = ends.groupBy("snapshot_ts").agg(
+        F.sum("pairs").alias("pairs"),
+        F.count_distinct("icao24").alias("aircraft"),
+        arc_km(F.sqrt(F.min("squared_chord"))).alias("nearest_km"),
+    )
+    return encounters.where(F.col("pairs") > 0)
+
+
+def _crowded_tiles(reports: DataFrame, most_reports: int) -> DataFrame:
+    """The tiles that cannot be compared directly: with too many reports, or one without a time, address or place."""
+    is_complete = all_of([*map(F.isnotnull, ("snapshot_ts", "icao24")), *map(is_finite, position())])
+    is_crowded = (F.count("*") > most_reports) | ~F.bool_and(is_complete)
+    return reports.groupBy("tile").agg(is_crowded.alias("is_crowded")).where("is_crowded").select("tile")
+
+
+def _ends_by_tile(reports: DataFrame, reach_km: float, height_ft: float) -> DataFrame:
+    """Both ends of each close pair, of which one counts it in `pairs`.
+
+    The two sides of the join read the same shuffle, which carries two coordinates instead of three.
+    """
+    keys, compared = ["tile", "snapshot_ts"], (*PLACE, "icao24", "visiting")
+    one = _with_axes(_dealt_out(reports, keys)).select(*keys, *compared)
+    other = one.toDF(*keys, *(f"other_{name}" for name in compared))
+    return (
+        one.join(other.hint("merge"), keys)
+        .where(_meet_here(reach_km, height_ft) & (F.col("icao24") != _other("icao24")))
+        .select(
+            "snapshot_ts",
+            "icao24",
+            _squared_chord().alias("squared_chord"),
+            (F.col("icao24") < _other("icao24")).cast("bigint").alias("pairs"),
+        )
+    )
+
+
+def _ends_by_cell(crowded: DataFrame, reach_km: float, height_ft: float, block_spots: int) -> DataFrame:
+    """Both ends of each two close spots, of which one counts their `pairs`.
+
+    Pairs of one address are found by the same join, in which the reports of an address that occurs several times in
+    a snapshot's tile take part a second time under that `owner`, and are subtracted.
+    """
+    reports = _with_axes(crowded).select(*SPOT, "tile", "icao24")
     spots, found = materialize_and_measure(_spots(reports), shared=F.count_if(F.isnull("sole_address")))
 
     two_addresses = F.coalesce(F.col("sole_address") != _other("sole_address"), F.lit(True))
@@ -44,7 +101,7 @@ def close_encounters(
     own_end = F.struct(F.col("sole_address").alias("address"), pairs.alias("pairs"))
     other_end = F.struct(_other("sole_address").alias("address"), F.lit(0).cast("bigint").alias("pairs"))
     ends = (
-        _close_spots(spots, chord_km(radius_km), height_ft, block_spots)
+        _close_spots(spots, reach_km, height_ft, block_spots)
         .where(pairs > 0)
         .select("*", F.inline(F.array(own_end, other_end)))
         .select(
@@ -59,23 +116,18 @@ def close_encounters(
         shared = broadcast_if_small(spots.where(F.isnull("sole_address")).select(*SPOT), found["shared"])
         sharers = reports.join(shared, list(SPOT), "left_semi").select("snapshot_ts", "icao24")
         ends = ends.unionByName(sharers, allowMissingColumns=True)
-    encounters = ends.groupBy("snapshot_ts").agg(
-        F.sum("pairs").alias("pairs"),
-        F.count_distinct("icao24").alias("aircraft"),
-        arc_km(F.sqrt(F.min("squared_chord"))).alias("nearest_km"),
-    )
-    return encounters.where(F.col("pairs") > 0)
+    return ends
 
 
 def _spots(reports: DataFrame) -> DataFrame:
-    """One row per spot and `owner`, null for everyone, with its `reports` and its address if it has only one."""
-    sender = ["snapshot_ts", "icao24"]
+    """One row per spot, tile and `owner`, null for everyone, with its `reports` and its address if it has only one."""
+    sender = ["snapshot_ts", "tile", "icao24"]
     repeated = as_lookup(reports.groupBy(*sender).count().where(F.col("count") > 1))
     owned = reports.join(repeated, sender, "left_semi").withColumn("owner", F.col("icao24"))
     sole_address = F.when(F.min("icao24") == F.max("icao24"), F.min("icao24"))
     return (
         reports.unionByName(owned, allowMissingColumns=True)
-        .groupBy(*SPOT, "owner")
+        .groupBy(*SPOT, "tile", "owner")
         .agg(F.count("*").alias("reports"), sole_address.alias("sole_address"))
     )
 
@@ -86,7 +138,10 @@ def _close_spots(spots: DataFrame, reach_km: float, height_ft: float, block_spot
     A cell with more than `block_spots` spots is split into blocks of about that size. A block meets only itself and the
     later ones, each under a join key of its own, so no task is left with the comparisons of a crowded cell.
     """
-    entries = _grid_entries(spots, {**dict.fromkeys(AXES, reach_km), "altitude_ft": height_ft})
+    numbers = [F.col(f"{axis}_cell") for axis in PLACE]
+    tile_of_cell = _grid_key((F.shiftright(number, TILE_LEVEL) for number in numbers), "snapshot_ts")
+    entries = _grid_entries(spots, reach_km, height_ft).where(tile_of_cell == F.col("tile"))
+    entries = entries.withColumn("cell", _grid_key(numbers, "snapshot_ts", "owner"))
     cells = entries.groupBy("cell").agg(F.ceil(F.count("*") / block_spots).alias("blocks"))
     blocks, block = F.coalesce("blocks", F.lit(1)), F.col("block")
     placed = entries.join(as_lookup(cells.where(F.col("blocks") > 1)), "cell", "left")
@@ -94,12 +149,10 @@ def _close_spots(spots: DataFrame, reach_km: float, height_ft: float, block_spot
     placed = placed.withColumn("grid", F.struct("snapshot_ts", "owner"))
 
     keys, compared = ["cell", "grid", "lower_block", "upper_block"], (*PLACE, "reports", "sole_address", "visiting")
-    # A fixed number of tasks keeps Spark from merging keys that are small in bytes but large in comparisons.
-    tasks = int(spots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def side(prefix: str, lower: Column, upper: Column) -> DataFrame:
         rows = placed.select("cell", "grid", lower, upper, *compared)
-        return rows.toDF(*keys, *(prefix + name for name in compared)).repartition(tasks, *keys)
+        return _dealt_out(rows.toDF(*keys, *(prefix + name for name in compared)), keys)
 
     one = side("", block, F.explode(F.sequence(block, blocks - 1)))
     other = side("other_", F.explode(F.sequence(F.lit(0), block)), block)
@@ -107,22 +160,47 @@ def _close_spots(spots: DataFrame, reach_km: float, height_ft: float, block_spot
     return (
         one.join(other.hint("merge"), keys)
         .select("*", "grid.*")
-        .where(F.col("visiting").bitwiseAND(_other("visiting")) == 0)
+        .where(_meet_here(reach_km, height_ft))
         .where((F.col("lower_block") < F.col("upper_block")) | in_order)
-        .where((F.abs(F.col("altitude_ft") - _other("altitude_ft")) < height_ft) & (_squared_chord() < reach_km**2))
     )
 
 
-def _grid_entries(spots: DataFrame, reach: dict[str, float]) -> DataFrame:
-    """Each spot once per `cell` that it is entered in. `visiting` has a bit for each axis along which it moved up."""
-    entries, cell, visiting = spots, [], []
-    for number, (axis, distance) in enumerate(reach.items()):
-        home, farthest = (F.floor((F.col(axis) + offset) / (CELL_SIDE * distance)) for offset in (0, distance))
+def _grid_entries(rows: DataFrame, reach_km: float, height_ft: float, level: int = 0) -> DataFrame:
+    """Each row once per cube of 2**`level` cells a side that it is entered in, with its numbers as `<axis>_cell`.
+
+    `visiting` has a bit for each axis along which the row moved up.
+    """
+    entries, visiting = rows, []
+    for number, (axis, distance) in enumerate({**dict.fromkeys(AXES, reach_km), "altitude_ft": height_ft}.items()):
+        cells = (F.floor((F.col(axis) + offset) / (CELL_SIDE * distance)) for offset in (0, distance))
+        home, farthest = (F.shiftright(cell, level) for cell in cells)
         entries = entries.withColumn(f"{axis}_cell", F.explode(F.sequence(home, farthest)))
-        cell.append(F.pmod(f"{axis}_cell", F.lit(CELLS_PER_AXIS)) * CELLS_PER_AXIS**number)
         visiting.append((F.col(f"{axis}_cell") - home) * 2**number)
-    own_grid = F.xxhash64("snapshot_ts", "owner")
-    return entries.withColumns({"cell": sum_of(cell).bitwiseXOR(own_grid), "visiting": sum_of(visiting)})
+    return entries.withColumn("visiting", sum_of(visiting))
+
+
+def _grid_key(numbers: Iterable[Column], *grid: str) -> Column:
+    """One number for a cell or tile, from its number on each axis and the columns that say whose grid it is."""
+    place = sum_of(F.pmod(number, F.lit(CELLS_PER_AXIS)) * CELLS_PER_AXIS**axis for axis, number in enumerate(numbers))
+    return place.bitwiseXOR(F.xxhash64(*grid))
+
+
+def _with_axes(reports: DataFrame) -> DataFrame:
+    return reports.withColumns(dict(zip(AXES, to_cartesian(position()))))
+
+
+def _dealt_out(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """A fixed number of tasks keeps Spark from merging keys that are small in bytes but large in comparisons."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _meet_here(reach_km: float, height_ft: float) -> Column:
+    """Whether two entries are close, and this is the one cell or tile in which they count."""
+    return (
+        (F.abs(F.col("altitude_ft") - _other("altitude_ft")) < height_ft)
+        & (F.col("visiting").bitwiseAND(_other("visiting")) == 0)
+        & (_squared_chord() < reach_km**2)
+    )
 
 
 def _other(name: str) -> Column:

@@ -1,5 +1,7 @@
 """The properties of query plans that matter on a large cluster, and the routes that only large inputs take."""
 
+import math
+import random
 import re
 
 import pytest
@@ -15,7 +17,7 @@ from airtraffic.queries.catalog import all_queries, sql_for
 from airtraffic.queries.maps import CLOSE_ENCOUNTERS_SQL
 from airtraffic.sources import dataset
 from tests.compare import assert_same_rows, run_sql, tuples
-from tests.rows import at, report, silver
+from tests.rows import at, data_folder, report, silver
 
 
 @pytest.fixture
@@ -119,3 +121,45 @@ def test_crowded_cells_are_split_into_blocks_without_losing_a_pair(spark, awkwar
 def test_the_pairs_of_a_crowd_on_one_spot_are_counted_without_being_listed(spark):
     crowd = silver(spark, [report("", 0)]).withColumn("icao24", F.explode(F.sequence(F.lit(1), F.lit(200_000))))
     assert tuples(close_encounters(crowd)) == [(at(0), 200_000 * 199_999 // 2, 200_000, 0.0)]
+
+
+def test_both_sides_of_the_encounter_join_read_one_shuffle_of_the_reports(spark, sample_dir, plan_of):
+    found = close_encounters(dataset.silver(spark, sample_dir))
+    assert found.collect()
+    assert re.search(r"\) ReusedExchange .*\nOutput .*latitude#\d+, longitude#", plan_of(found))
+
+
+@pytest.mark.parametrize("block_spots", [5, 150, 1000])
+def test_a_pair_across_the_edge_of_a_tile_counts_once_whichever_side_is_crowded(spark, tmp_path, block_spots):
+    # Tiles meet at the equator, the zero meridian and 32,000 ft. The cloud lies off centre, so they fill unevenly.
+    chance = random.Random(3)
+    cloud = [
+        report(
+            f"a{chance.randrange(150)}",
+            second,
+            polled=0,
+            latitude=chance.randint(-3, 8) / 40,
+            longitude=chance.randint(-3, 8) / 40,
+            altitude_ft=32_000 + 500.0 * chance.randint(-3, 3),
+        )
+        for second in range(400)
+    ]
+    expected = run_sql(data_folder(tmp_path, silver_history=cloud), CLOSE_ENCOUNTERS_SQL)
+    assert_same_rows(close_encounters(silver(spark, cloud), block_spots=block_spots), expected)
+
+
+@pytest.mark.parametrize("block_spots", [1, 1000])
+def test_incomplete_and_repeated_reports_count_alike_in_crowded_and_quiet_tiles(spark, block_spots):
+    reports = [
+        *(report(address, 0) for address in ("a1", "a1", "a2")),
+        *(report(address, 1) for address in ("a1", "a1")),
+        *(report(address, 2) for address in ("a1", None)),
+        *(report(address, 3, altitude_ft=feet) for address, feet in (("a1", 0.0), (None, 1.0), (None, 2.0))),
+        *(report(address, 4, latitude=degrees) for address in ("a1", "a2") for degrees in (None, math.nan)),
+        *(report(address, 5, altitude_ft=feet) for address in ("", "A1") for feet in (None, math.inf, 1e23, 1e300)),
+        *(report(f"a{feet % 2}", 6, snapshot_ts=None, altitude_ft=float(feet)) for feet in range(3)),
+    ]
+    assert_same_rows(
+        close_encounters(silver(spark, reports), block_spots=block_spots),
+        [(at(0), 2, 2, 0.0), (at(2), 1, 0, None), (at(3), 3, 1, 0.0), (at(5), 2, 2, 0.0), (None, 3, 2, 0.0)],
+    )
