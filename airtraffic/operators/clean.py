@@ -1,5 +1,7 @@
 """From Bronze to Silver: validate, convert, and keep one row per contact."""
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from airtraffic.schemas import CONTACT
 
 # A contact's key with the time first, so that deduplicated rows reach their files in time order.
 CONTACT_BY_TIME = ("event_time", "icao24")
+# The same key without nulls, as `fill_keys` gives it.
+FILLED_CONTACT = (*CONTACT_BY_TIME, "null_keys")
 
 
 def valid_rows(bronze: DataFrame) -> DataFrame:
@@ -38,32 +42,53 @@ def project_silver(bronze: DataFrame) -> DataFrame:
     """Bronze rows in Silver's columns: a tidy callsign, timestamps, feet and km/h."""
     derived = {
         "callsign": normalize_callsign("callsign"),
-        "altitude_ft": units.altitude_ft("baro_altitude"),
-        "velocity_kmh": units.velocity_kmh("velocity"),
+        **_converted_units(),
         "event_time": from_epoch("last_contact"),
         "snapshot_ts": from_epoch("snapshot_time"),
     }
     return bronze.withColumns(derived).select(*schemas.SILVER)
 
 
-def survivor_order() -> list[Column]:
+def _converted_units() -> dict[str, Column]:
+    return {"altitude_ft": units.altitude_ft("baro_altitude"), "velocity_kmh": units.velocity_kmh("velocity")}
+
+
+def fill_keys(reports: DataFrame) -> DataFrame:
+    """Put stand-ins in place of a null time or address, unless that is done. `null_keys` names those that were null."""
+    if "null_keys" in reports.columns:
+        return reports
+    null_keys = F.concat_ws(",", *(F.when(F.isnull(key), key) for key in CONTACT))
+    return reports.withColumn("null_keys", null_keys).withColumns(
+        {"icao24": F.coalesce("icao24", F.lit("")), "event_time": F.coalesce("event_time", from_epoch(F.lit(0)))}
+    )
+
+
+def survivor_order(columns: Collection[str] = schemas.SILVER) -> list[Column]:
     """Which copy of a contact survives: the first one polled, then the first loaded, then the least by value.
 
     The order is total, so the choice depends on neither row order nor batch boundaries, and a later poll never
     changes the counts of an earlier snapshot.
     """
     arrival = ("snapshot_ts", "ingested_at")
-    values = (name for name in schemas.SILVER if name not in CONTACT + arrival)
+    values = (name for name in schemas.SILVER if name in columns and name not in CONTACT + arrival)
     return [F.asc_nulls_last(name) for name in (*arrival, *values)]
 
 
-def dedup_contacts(reports: DataFrame) -> DataFrame:
-    return first_per_key(reports, CONTACT_BY_TIME, survivor_order())
+def dedup_contacts(reports: DataFrame, keys: Sequence[str] = CONTACT_BY_TIME) -> DataFrame:
+    return first_per_key(reports, keys, survivor_order(reports.columns))
+
 
+def build_silver(bronze: DataFrame, filled_keys: bool = False) -> DataFrame:
+    """The whole cleaning step, in one shuffle.
 
-def build_silver(bronze: DataFrame) -> DataFrame:
-    """The whole cleaning step, in one shuffle."""
-    return dedup_contacts(project_silver(valid_rows(bronze)))
+    With `filled_keys`, the rows are as `fill_keys` gives them, and a join on those keys does not shuffle them again.
+    """
+    reports, keys = project_silver(valid_rows(bronze)), CONTACT_BY_TIME
+    if filled_keys:
+        reports, keys = fill_keys(reports), FILLED_CONTACT
+    # Feet and km/h follow from columns that are compared before them, so they decide no tie and skip the shuffle.
+    converted = _converted_units()
+    return dedup_contacts(reports.drop(*converted), keys).withColumns(converted).select(*reports.columns)
 
 
 def silver_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -84,23 +109,24 @@ def silver_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def compare_silver(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """One row per contact of either table, with the `finding` added, lost or changed, or null if the two agree.
 
-    The load time is not compared. `changed_columns` lists the others that differ.
+    The load time is not compared. `changed_columns` lists the others that differ. Either table may come with its keys
+    already filled.
     """
-    one, other = (
-        rows.select(*CONTACT, F.struct(*schemas.SILVER).alias(side))
-        for side, rows in (("stored", stored), ("rebuilt", rebuilt))
-    )
+    other = fill_keys(rebuilt).select(*FILLED_CONTACT, F.struct(*schemas.SILVER, "null_keys").alias("rebuilt"))
     compared = (name for name in schemas.SILVER if name not in (*CONTACT, "ingested_at"))
-    differing = (F.when(~F.col("stored")[name].eqNullSafe(F.col("rebuilt")[name]), name) for name in compared)
-    in_both = F.isnotnull("stored") & F.isnotnull("rebuilt")
-    finding = F.when(F.isnull("stored"), "added").when(F.isnull("rebuilt"), "lost")
+    differing = (F.when(~F.col(name).eqNullSafe(F.col("rebuilt")[name]), name) for name in compared)
+    is_stored, is_rebuilt = F.isnotnull("null_keys"), F.isnotnull("rebuilt")
+    changed_columns = F.when(is_stored & is_rebuilt, F.nullif(F.concat_ws(",", *differing), F.lit("")))
+    finding = F.when(~is_stored, "added").when(~is_rebuilt, "lost")
+    contact = {key: F.coalesce(key, f"rebuilt.{key}") for key in FILLED_CONTACT}
     return (
-        join_with_nulls(one, other, CONTACT, "full")
-        .withColumn("changed_columns", F.when(in_both, F.nullif(F.concat_ws(",", *differing), F.lit(""))))
+        join_with_nulls(fill_keys(stored), other, FILLED_CONTACT, "full")
+        .withColumn("changed_columns", changed_columns)
         .select(
-            *(F.coalesce(f"stored.{key}", f"rebuilt.{key}").alias(key) for key in CONTACT),
+            *(F.when(~contact["null_keys"].contains(key), contact[key]).alias(key) for key in CONTACT),
             finding.when(F.isnotnull("changed_columns"), "changed").alias("finding"),
             "changed_columns",
-            *(F.col(f"{side}.snapshot_ts").alias(f"{side}_snapshot_ts") for side in ("stored", "rebuilt")),
+            F.col("snapshot_ts").alias("stored_snapshot_ts"),
+            F.col("rebuilt.snapshot_ts").alias("rebuilt_snapshot_ts"),
         )
     )

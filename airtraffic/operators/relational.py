@@ -1,5 +1,6 @@
 """Relational building blocks that several operators share."""
 
+import operator
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,9 +24,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A join in which a null key matches a null key. The key columns that remain are the left side's."""
+    """A join in which a null key matches a null key. The key columns that remain are the left side's.
+
+    For a null-safe comparison Spark shuffles even a side that is already partitioned by the keys, so it is used only
+    if one of them can be null.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
-    same_key = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
+    equal = F.equal_null if any(left.schema[key].nullable for key in keys) else operator.eq
+    same_key = all_of(equal(F.col(key), F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 

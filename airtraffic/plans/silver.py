@@ -37,7 +37,7 @@ def rebuild_silver(namespace: Namespace) -> dict[str, int]:
 
 def reconcile_silver(namespace: Namespace) -> DataFrame:
     """The contacts that rebuilding Silver would add, change or lose. Neither table is written."""
-    compared = compare_silver(read_silver(namespace), build_silver(namespace.table(BRONZE).read()))
+    compared = compare_silver(read_silver(namespace), build_silver(namespace.table(BRONZE).read(), filled_keys=True))
     finding, counts = F.coalesce("finding", F.lit("agreeing")), Observation()
     tallies = (F.count_if(finding == name).alias(name) for name in ("added", "lost", "changed", "agreeing"))
     findings = materialize(compared.observe(counts, *tallies).where(F.isnotnull("finding")))
