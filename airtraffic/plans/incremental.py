silver_incremental_merge: read each batch once

Symptom: silver_incremental_merge read about four times as many rows as its inputs hold.
Evidence: For 2.85 million input rows it read 11.68 million. Each batch was scanned three times: to find its days, to collect its keys and to compare its rows, 6 million rows in all.
Fix: merge_into_silver scans the batch once and stores it instead of all its changes. Only rows on days that Silver already has are looked up and compared; the others are deduplicated and appended. Merges with an on_changes callback must store all changes anyway and keep their plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1182 -> 821 s, shuffle 2.66 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.33 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 5149 -> 3879 s, shuffle 33.83 -> 33.52 GB, spill 0.00 -> 0.00 GB, read 16.54 -> 14.14 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 910 -> 910 MB; with hot keys, at 1 GB of input CPU 1032 -> 1196 s, shuffle 2.38 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 2.25 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -19,7 +19,7 @@ from airtraffic.operators.clean import (
 from airtraffic.operators.maps import latest_positions, upsert_positions
 from airtraffic.operators.relational import broadcast_if_small, join_with_nulls
 from airtraffic.plans.layers import SILVER_BY_EVENT_DATE, SILVER_BY_SNAPSHOT_DATE, SILVER_CORRECTIONS, current_silver
-from airtraffic.plans.merging import stored_candidates, unseen
+from airtraffic.plans.merging import split_off_new_partitions, stored_candidates, unseen
 from airtraffic.schemas import CONTACT
 from airtraffic.sources.scratch import materialize, materialize_and_measure
 from airtraffic.sources.tables import Namespace, TableSpec
@@ -64,9 +64,14 @@ def merge_into_silver(
     No stored file is rewritten: new contacts are appended to Silver, and better copies of stored ones to its
     corrections. `on_changes` gets the signed rows of `silver_changes` before either is written. After a failure it is
     therefore offered changes again, and never misses any.
+
+    Rows of days that Silver lacks replace nothing. Unless `on_changes` needs them among the stored changes, they skip
+    the comparison, and the batch is stored in their place, so that it is read only once.
     """
-    table = namespace.table(SILVER_BY_EVENT_DATE).created()
-    incoming = project_silver(valid_rows(bronze_batch))
+    table, corrections = namespace.table(SILVER_BY_EVENT_DATE).created(), namespace.table(SILVER_CORRECTIONS)
+    incoming, on_new_days = project_silver(valid_rows(bronze_batch)), None
+    if not on_changes:
+        incoming, on_new_days = split_off_new_partitions(table, incoming)
     kinds = {"inserted": ~F.col("replaces"), "replaced": F.col("replaces") & (F.col("sign") > 0)}
     changes, counts = materialize_and_measure(
         silver_changes(_corrected(namespace, stored_candidates(table, incoming, CONTACT)), incoming),
@@ -74,9 +79,13 @@ def merge_into_silver(
     )
     if on_changes and any(counts.values()):
         on_changes(changes)
-    for kind, target in (("inserted", table), ("replaced", namespace.table(SILVER_CORRECTIONS))):
-        if counts[kind]:
-            target.append(target.balanced(changes.where(kinds[kind]).select(*schemas.SILVER)))
+    inserted, replaced = (changes.where(is_kind).select(*schemas.SILVER) for is_kind in kinds.values())
+    if on_new_days is not None:
+        inserted = inserted.unionByName(dedup_contacts(on_new_days))
+    if counts["inserted"] or on_new_days is not None:
+        counts["inserted"] = table.append(table.balanced(inserted))["rows"]
+    if counts["replaced"]:
+        corrections.append(corrections.balanced(replaced))
     log.info("merged into %s: %s", table.spec.name, counts)
     return counts
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtraffic.operators.relational import first_per_key, join_with_nulls, possible_matches
-from airtraffic.sources.scratch import materialize_and_measure
+from airtraffic.sources.scratch import materialize, materialize_and_measure
 from airtraffic.sources.tables import Table
 
 
@@ -42,6 +42,18 @@ def stage(table: Table, batch: DataFrame) -> tuple[DataFrame, list[str]]:
     return rows, list(found["partitions"])
 
 
+def split_off_new_partitions(table: Table, batch: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Compute a batch once, and return its rows for partitions that the table has, and the others if there are any."""
+    marked = batch.withColumn("_overlaps", table.partition_label().isin(list(table.stored_partitions())))
+    overlaps = F.col("_overlaps")
+    rows, found = materialize_and_measure(marked, overlapping=F.count_if(overlaps), new=F.count_if(~overlaps))
+    overlapping, new = (rows.where(part).drop("_overlaps") for part in (overlaps, ~overlaps))
+    if found["overlapping"] < found["new"]:
+        # Looking these up takes several passes, which need not go through the bulk of the batch.
+        overlapping = materialize(overlapping)
+    return overlapping, new if found["new"] else None
+
+
 def merge_partitions(table: Table, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     """Replace the partitions that the batch touches with what `combine` makes of their stored rows and the batch."""
     rows, partitions = stage(table, batch)

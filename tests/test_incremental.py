@@ -56,6 +56,33 @@ def test_a_merge_counts_its_changes_and_leaves_other_days_alone(spark, namespace
     assert set(table.read().inputFiles()) == all_files
 
 
+def test_a_merge_reads_its_batch_once(spark, namespace):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            rows_read.add(part.num_rows)
+            yield part
+
+    incremental.merge_into_silver(namespace, bronze(spark, ON_TIME))
+    late = bronze(spark, LATE)
+    incremental.merge_into_silver(namespace, late.mapInArrow(counted, late.schema))
+    assert rows_read.value == len(LATE)
+
+
+def test_null_keys_copies_and_empty_batches_are_merged_alike_on_new_and_stored_days(spark, namespace):
+    stored = [*[report("a1", 10, polled=600)] * 2, *[report("a2", 10)] * 2, report(None, 10)]
+    namespace.table(SILVER_BY_EVENT_DATE).append(silver(spark, stored))
+    on_new_days = [raw("", second, polled=polled) for second in (None, DAY) for polled in (300, 0, 0)]
+    mixed = [raw("a1", 10, polled=300), raw("", None, polled=-300), raw("a3", 10), raw("a3", 2 * DAY)]
+    batches = [([], 0, 0), ([raw(None, DAY)], 0, 0), (on_new_days, 2, 0), (on_new_days, 0, 0), (mixed, 2, 1)]
+    for batch, inserted, replaced in batches:
+        counts = incremental.merge_into_silver(namespace, bronze(spark, batch))
+        assert counts == {"inserted": inserted, "replaced": replaced}
+    added = [report("", None, polled=-300), report("", DAY, polled=0), report("a3", 10), report("a3", 2 * DAY)]
+    assert_same_rows(incremental.read_silver(namespace), silver(spark, stored + added))
+
+
 @pytest.mark.parametrize("batches", [(ON_TIME, LATE, LATE), (LATE, [], ON_TIME)])
 def test_batch_order_and_replays_do_not_matter(spark, namespace, batches):
     for number, batch in enumerate(batches):
